@@ -27,7 +27,8 @@ def disk_traits(readings: DataFrame) -> DataFrame:
 def cluster_disks(readings: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
     """Each disk's traits and its ``cluster_id``, by k-means over the standardised traits."""
     disks = materialize(disk_traits(readings), "disk-traits")
-    if disks.isEmpty():
+    # K-means needs at least two different points.
+    if not disks.agg(F.greatest(*(F.min(trait) < F.max(trait) for trait in _TRAITS))).first()[0]:
         return disks.withColumn("cluster_id", F.lit(0))
     stages = [
         VectorAssembler(inputCols=_TRAITS, outputCol="traits"),

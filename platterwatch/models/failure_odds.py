@@ -5,7 +5,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.operators.common import having, without_copies
+from platterwatch.operators.common import having, small_table, without_copies
 from platterwatch.schemas import HOURS, PENDING, REALLOCATED, TEMPERATURE
 from platterwatch.sources.scratch import materialize
 
@@ -37,4 +37,4 @@ def failure_odds(readings: DataFrame) -> DataFrame:
         model = regression.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(pooled))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     rows = [(name, coefficient, total) for name, coefficient in zip(("intercept", *terms), coefficients)]
-    return readings.sparkSession.createDataFrame(rows, "term string, coefficient double, readings bigint")
+    return small_table(readings.sparkSession, rows, "term string, coefficient double, readings bigint")

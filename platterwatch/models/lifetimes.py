@@ -73,7 +73,8 @@ def weibull_fits(table: DataFrame, min_failures: int = 2) -> DataFrame:
         .where(F.col("failures") >= min_failures)
     )
     keys = fits.columns
-    ages = table.select("model", log_age.alias("log_age"), (F.col("exits") - F.col("entries")).alias("net_exits"))
+    ages = table.select("model", log_age, F.col("exits") - F.col("entries")).toDF("of_model", "log_age", "net_exits")
+    same_model = F.col("of_model").eqNullSafe(F.col("model"))
     low, high, shape, slope = map(F.col, ("low", "high", "shape", "slope"))
     exposure = F.col("net_exits") * F.exp(shape * F.col("log_age"))
 
@@ -82,7 +83,7 @@ def weibull_fits(table: DataFrame, min_failures: int = 2) -> DataFrame:
         grid = F.array(*(low + (high - low) * (step / _GRID_STEPS) for step in range(_GRID_STEPS)), high)
         exposed_log_age = F.try_divide(F.sum(exposure * F.col("log_age")), F.sum(exposure))
         fits = (
-            ages.join(fits, "model")
+            ages.join(fits, same_model)
             .withColumn("shape", F.explode(grid))
             .groupBy(*keys, "shape")
             .agg((1 / shape + F.col("failure_log_age") - exposed_log_age).alias("slope"))
@@ -97,7 +98,7 @@ def weibull_fits(table: DataFrame, min_failures: int = 2) -> DataFrame:
 
     crossing = F.coalesce(F.col("rise") / (F.col("rise") - F.col("fall")), F.lit(0))
     return (
-        ages.join(fits.withColumn("shape", low + (high - low) * crossing), "model")
+        ages.join(fits.withColumn("shape", low + (high - low) * crossing), same_model)
         .groupBy("model", "disks", "failures", "shape")
         .agg(F.pow(F.sum(exposure) / F.col("failures"), 1 / shape).alias("scale_hours"))
     )

@@ -72,7 +72,7 @@ def spares_needed(outlook: DataFrame, service_level: float = 0.95) -> DataFrame:
     """Per model of a ``remaining_life`` outlook: expected failures, and the spares that cover them.
 
     Disks are taken to fail independently, so the number of failures is close to normal. ``spares`` is its
-    quantile at ``service_level``.
+    quantile at ``service_level``. Incidents that destroy many disks at once count only at their average rate.
     """
     chance = F.col("failure_chance")
     margin = NormalDist().inv_cdf(service_level) * F.sqrt(F.sum(chance * (1 - chance)))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platterwatch.schemas import READING_FIELDS
@@ -57,3 +57,9 @@ def top_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, or none, as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
+    values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))

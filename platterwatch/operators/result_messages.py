@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.fields import wholly_matches
 from platterwatch.functions.json_shapes import INTEGER, NUMBER, STRING, list_of, tuple_of
-from platterwatch.operators.cleaning import rejected
+from platterwatch.operators.cleaning import rejected, valid
 from platterwatch.operators.common import computed_once
 from platterwatch.operators.failures import TOP_PLACES
 
@@ -126,6 +126,16 @@ def _ranking_in_range(ranking: Column) -> Column:
     return ranking.ts.isNotNull() & F.size(ranking.entries).between(1, TOP_PLACES) & typed
 
 
+def decode_statistics(messages: DataFrame) -> DataFrame:
+    """The ``topic`` and the five fields of every readable statistics message."""
+    return valid(judge_results(messages.where(route() == "statistics"))).select("topic", "statistics.*")
+
+
+def decode_rankings(messages: DataFrame) -> DataFrame:
+    """The ``topic``, ``ts`` and ``entries`` of every readable ranking message."""
+    return valid(judge_results(messages.where(route() == "ranking"))).select("topic", "ranking.*")
+
+
 def as_errors(judged: DataFrame) -> DataFrame:
     """The rejected messages, unchanged, with the reason."""
     return rejected(judged).select("message_id", "received_at", "topic", "reason", "payload")

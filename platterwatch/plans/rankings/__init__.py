@@ -8,7 +8,7 @@ from platterwatch.functions.days import day_start_ms
 from platterwatch.functions.disks import disks_text
 from platterwatch.jobs import csv_runs, derived_tables, upserts
 from platterwatch.operators import failures, ranking_trends
-from platterwatch.operators.result_messages import judge_results
+from platterwatch.operators.result_messages import decode_rankings
 from platterwatch.operators.windows import LONG_WINDOWS, WINDOW_KEYS, Windows
 from platterwatch.plans.tables import Tables
 from platterwatch.sources import parquet, reports, topics
@@ -108,5 +108,5 @@ def ranked_vault_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_job(spark: SparkSession, data_dir: str, table: str, feed: str) -> DataFrame:
     settings, bus = Tables(spark, data_dir).new_stream(table)
     window_results.ranking_job(spark, settings, bus, feed).finish()
-    rankings = judge_results(topics.read_messages(spark, bus)).select("topic", "ranking.*")
+    rankings = decode_rankings(topics.read_messages(spark, bus))
     return failures.as_listing(failures.as_places(rankings, ["topic", "ts"]), ["topic", "ts"])

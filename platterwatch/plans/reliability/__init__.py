@@ -64,5 +64,5 @@ def remaining_disk_life(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spare_disk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures to expect of each model in the next 30 days, and the spares that cover them 19 times in 20."""
+    """The failures to expect of each model in the next 30 days, and the spares to keep for them."""
     return remaining_life.spares_needed(remaining_disk_life(spark, data_dir))

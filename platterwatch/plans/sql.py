@@ -1,31 +1,40 @@
 """The DuckDB statements that say what the ready-made queries return, over views named after the tables."""
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _ROOT = files("platterwatch.plans")
+_SHARED = "views"
+
+
+def statement_names() -> set[str]:
+    """The names of all statements that lie beside the queries."""
+    return set(_statements())
 
 
 def statement(name: str) -> str:
     """The text of ``<name>.sql``, with the shared views that it mentions defined in front."""
-    texts = {
-        entry.name.removesuffix(".sql"): entry.read_text()
-        for folder in _ROOT.iterdir()
-        if folder.is_dir()
-        for entry in folder.iterdir()
-        if entry.name.endswith(".sql")
-    }
-    shared = {entry.name.removesuffix(".sql") for entry in (_ROOT / "views").iterdir()}
+    text, views = _statements()[name], _texts(_SHARED)
     needed: list[str] = []
 
-    def require(text: str) -> None:
-        for view in sorted(shared.intersection(re.findall(r"\w+", text))):
+    def require(sql: str) -> None:
+        for view in sorted(views.keys() & re.findall(r"\w+", sql)):
             if view not in needed:
-                require(texts[view])
+                require(views[view])
                 needed.append(view)
 
-    require(texts[name])
-    if not needed:
-        return texts[name]
-    views = ",\n".join(f"{view} AS (\n{texts[view]})" for view in needed)
-    return f"WITH {views}\nSELECT * FROM (\n{texts[name]})"
+    require(text)
+    definitions = ",\n".join(f"{view} AS (\n{views[view]})" for view in needed)
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})" if needed else text
+
+
+def _statements() -> dict[str, str]:
+    folders = (entry.name for entry in _ROOT.iterdir() if entry.is_dir() and entry.name != _SHARED)
+    return {name: text for folder in folders for name, text in _texts(folder).items()}
+
+
+@cache
+def _texts(folder: str) -> dict[str, str]:
+    entries = (entry for entry in (_ROOT / folder).iterdir() if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): entry.read_text() for entry in entries}

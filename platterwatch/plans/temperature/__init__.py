@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platterwatch.jobs import csv_runs, derived_tables, upserts
 from platterwatch.operators import temperature
 from platterwatch.operators.arrival import arrival_loads
-from platterwatch.operators.result_messages import judge_results
+from platterwatch.operators.result_messages import decode_statistics
 from platterwatch.operators.windows import LONG_WINDOWS, Windows
 from platterwatch.plans.tables import Tables
 from platterwatch.sources import parquet, reports, topics
@@ -79,4 +79,4 @@ def stream_temperature_drop_late(spark: SparkSession, data_dir: str) -> DataFram
 def _run_job(spark: SparkSession, data_dir: str, table: str, feed: str) -> DataFrame:
     settings, bus = Tables(spark, data_dir).new_stream(table)
     window_results.temperature_job(spark, settings, bus, feed).finish()
-    return judge_results(topics.read_messages(spark, bus)).select("topic", "statistics.*")
+    return decode_statistics(topics.read_messages(spark, bus))

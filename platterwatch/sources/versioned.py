@@ -54,8 +54,10 @@ class VersionedTable:
         self._written: set[str] = set()
         self._retired: deque[set[str]] = deque()
 
-    def exists(self) -> bool:
-        return self._latest().number > 0
+    def create(self, template: DataFrame) -> None:
+        """Commit an empty table with the columns of ``template``, unless there is a table already."""
+        if not self._latest().number:
+            self._record(_Commit(1, _ddl(template), self.partition_by))
 
     def read(self) -> DataFrame:
         """The current contents. A filter on the partition column skips the other partitions' files."""
@@ -125,13 +127,15 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, head: _Commit, kept: dict[str, str], loads: list[str]) -> None:
         number = head.number + 1
         written = self._write(rows, f"version={number:06d}-{uuid.uuid4().hex[:8]}")
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        commit = _Commit(number, schema, self.partition_by, {**kept, **written}, loads)
-        if not self._folder.write_if_absent(_commit_file(number), json.dumps(asdict(commit))):
+        partitions = {**kept, **written}
+        self._record(_Commit(number, _ddl(rows), self.partition_by, partitions, loads))
+        self._written.update(written.values())
+        self._retire(set(head.partitions.values()) - set(partitions.values()))
+
+    def _record(self, commit: _Commit) -> None:
+        if not self._folder.write_if_absent(_commit_file(commit.number), json.dumps(asdict(commit))):
             raise RuntimeError(f"another job changed {self._folder.path} meanwhile; run this one again")
         self._head = commit
-        self._written.update(written.values())
-        self._retire(set(head.partitions.values()) - set(commit.partitions.values()))
 
     def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
         if self.partition_by is None:
@@ -151,6 +155,10 @@ class VersionedTable:
                 self._folder.remove(location)
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 def _commit_file(number: int) -> str:
     return f"{_COMMITS}/{number:012d}.json"
 

@@ -54,7 +54,7 @@ def bursts_job(
     Folder(spark, target).make()
     writer = each_batch(ended.unionByName(arrived, allowMissingColumns=True), settings, settle)
     merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return StreamJob(spark, "failure-bursts", settings, writer, merge_before_shuffle)
+    return StreamJob(spark, "failure-bursts", settings, writer, merge_before_shuffle, state_per_vault=True)
 
 
 def _count_failures(sessions: DataFrame, failures: DataFrame, gap: timedelta) -> DataFrame:

@@ -1,7 +1,7 @@
 """Evaluation mode: the throughput and latency of each of the six results, run as a job of its own."""
 
 import time
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platterwatch.operators.arrival import arrival_slice
+from platterwatch.operators.common import small_table
 from platterwatch.operators.histograms import quantile, with_positions
 from platterwatch.operators.result_messages import RANKING_PREFIX, STATISTICS_PREFIX, topic_name
 from platterwatch.operators.windows import ALL_WINDOWS, Windows
 from platterwatch.sources import topics
-from platterwatch.streaming.job import StreamJob, StreamSettings, running
+from platterwatch.streaming.job import StreamJob, StreamSettings, completed_batches, running
 from platterwatch.streaming.replay import Replay
 from platterwatch.streaming.window_results import ranking_job, temperature_job
 
-_BATCH_SCHEMA = "topic string, messages bigint, busy_ms bigint, latency_ms bigint, state_rows bigint"
+_DELIVERY_SCHEMA = "topic string, batches int, messages bigint, busy_ms bigint, latency_ms bigint, state_rows bigint"
 
 
 def separate_jobs(
@@ -36,48 +37,59 @@ def separate_jobs(
 def evaluate(spark: SparkSession, settings: StreamSettings, target: str, feed: str = "raw", deliveries: int = 4) -> DataFrame:
     """Replay a recorded topic through all six jobs at once, and report one row per result topic.
 
-    A message's latency runs from the release of its delivery to the commit of the micro-batch that took it.
-    Throughput is messages per second that the job was busy. The checkpoint and ``target`` must be new.
+    A message's latency runs from the release of its delivery until the job has taken that in and published
+    the windows that it closes. Throughput is messages per second that the job was busy. The checkpoint and
+    ``target`` must be new.
     """
     messages = topics.read_messages(spark, settings.source).select("received_at", "payload")
     replay = Replay(messages, arrival_slice(messages, deliveries), f"{settings.checkpoint}/replay")
     jobs = separate_jobs(spark, replace(settings, source=replay.inbox), target, feed)
-    batches: dict[tuple[str, int], tuple] = {}
+    timings = []
     with running(jobs) as queries:
-        named = {job.name: query for job, query in zip(jobs, queries)}
+        watches = [_Stopwatch(job.name, query) for job, query in zip(jobs, queries)]
+
+        def time_all() -> None:
+            released_ms = time.time() * 1000
+            timings.extend(watch.until_settled(released_ms) for watch in watches)
+
         for _ in replay:
-            _await_and_record(named, batches)
+            time_all()
         for job in jobs:
             job.mark_end()
-        _await_and_record(named, batches)
-    published = topics.read_messages(spark, topics.addresses(target, list(named))).groupBy("topic").count()
-    return _summarise(spark.createDataFrame(list(batches.values()), _BATCH_SCHEMA), published)
-
-
-def _await_and_record(queries: dict[str, StreamingQuery], batches: dict[tuple[str, int], tuple]) -> None:
-    """Wait until every query has taken the input released just now, and note its new micro-batches."""
-    released_ms = time.time() * 1000
-    for topic, query in queries.items():
-        query.processAllAvailable()
-        for progress in query.recentProgress:
-            if "addBatch" in progress.durationMs and (topic, progress.batchId) not in batches:
-                busy_ms = progress.durationMs["triggerExecution"]
-                committed_ms = datetime.fromisoformat(progress.timestamp).timestamp() * 1000 + busy_ms
-                batches[topic, progress.batchId] = (
-                    topic,
-                    progress.sources[0].numInputRows,
-                    busy_ms,
-                    round(committed_ms - released_ms),
-                    sum(state.numRowsTotal for state in progress.stateOperators),
-                )
-
-
-def _summarise(batches: DataFrame, published: DataFrame) -> DataFrame:
+        time_all()
+    published = topics.read_messages(spark, topics.addresses(target, [job.name for job in jobs]))
+    return _summarise(small_table(spark, timings, _DELIVERY_SCHEMA), published.groupBy("topic").count())
+
+
+@dataclass
+class _Stopwatch:
+    topic: str
+    query: StreamingQuery
+    last_batch: int = -1
+
+    def until_settled(self, released_ms: float) -> tuple:
+        """Wait until the query has nothing left to do, and time its batches by their own progress reports."""
+        self.query.processAllAvailable()
+        batches = completed_batches(self.query, after=self.last_batch)
+        self.last_batch = max((batch.batchId for batch in batches), default=self.last_batch)
+        busy_ms = [batch.durationMs["triggerExecution"] for batch in batches]
+        started_ms = [datetime.fromisoformat(batch.timestamp).timestamp() * 1000 for batch in batches]
+        return (
+            self.topic,
+            len(batches),
+            sum(batch.sources[0].numInputRows for batch in batches),
+            sum(busy_ms),
+            round(max(map(sum, zip(started_ms, busy_ms)), default=released_ms) - released_ms),
+            max((state.numRowsTotal for batch in batches for state in batch.stateOperators), default=0),
+        )
+
+
+def _summarise(deliveries: DataFrame, published: DataFrame) -> DataFrame:
     per_topic = (
-        with_positions(batches, ["topic"], "latency_ms", weight="messages")
+        with_positions(deliveries, ["topic"], "latency_ms", weight="messages")
         .groupBy("topic")
         .agg(
-            F.count("*").alias("batches"),
+            F.sum("batches").alias("batches"),
             F.sum("messages").alias("messages_in"),
             (F.sum("busy_ms") / 1000).alias("busy_seconds"),
             quantile("latency_ms", 1, 2).alias("p50_latency_ms"),

@@ -48,7 +48,7 @@ def percentiles_job(spark: SparkSession, settings: StreamSettings, target: str,
 
     Folder(spark, target).make()
     degrees = histogram(windowed, [*OPEN_WINDOW_KEYS, "vault_id"], TEMPERATURE)
-    return StreamJob(spark, "percentiles", settings, each_batch(degrees, settings, append))
+    return StreamJob(spark, "percentiles", settings, each_batch(degrees, settings, append), state_per_vault=True)
 
 
 def episodes_job(

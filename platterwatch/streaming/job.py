@@ -1,9 +1,9 @@
 """Starting, resuming and finishing streaming jobs."""
 
 import logging
+import math
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
@@ -11,6 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from platterwatch.operators.cleaning import INTAKE
 from platterwatch.sources.files import Folder
@@ -34,6 +35,7 @@ _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 2
 _session_settings_lock = threading.Lock()
 
@@ -74,38 +76,53 @@ class RunSummary:
 
     def update(self, query: StreamingQuery) -> None:
         """Add the micro-batches that ``query`` has completed since the last call."""
-        for progress in query.recentProgress:
-            if progress.batchId > self._last_batch and "addBatch" in progress.durationMs:
-                intake = progress.observedMetrics.get(INTAKE)
-                counts = Counter(intake.asDict() if intake else {})
-                self._last_batch = progress.batchId
-                self.batches += 1
-                self.received += counts["received"]
-                self.rejected += counts["rejected"]
-                self.late += sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        for batch in completed_batches(query, after=self._last_batch):
+            self._last_batch = batch.batchId
+            self.batches += 1
+            self.late += sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if intake := batch.observedMetrics.get(INTAKE):
+                self.received += intake.received
+                self.rejected += intake.rejected
+
+
+def completed_batches(query: StreamingQuery, after: int) -> list[StreamingQueryProgress]:
+    """The progress reports of the micro-batches with an id above ``after``, leaving out those of idle spells."""
+    return [batch for batch in query.recentProgress if batch.batchId > after and "addBatch" in batch.durationMs]
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query that is ready to run. ``overrides`` are Spark settings that it depends on."""
+    """A streaming query that is ready to run. ``overrides`` are Spark settings that it depends on.
+
+    Every state partition costs a checkpoint file per micro-batch. A job with ``state_per_vault``, rather than
+    per disk or reading, therefore uses a quarter of the session's shuffle partitions.
+    """
 
     spark: SparkSession
     name: str
     settings: StreamSettings
     writer: DataStreamWriter
     overrides: Mapping[str, str] = field(default_factory=dict)
+    state_per_vault: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query. Without a ``trigger`` it runs until stopped."""
         checkpoint = Folder(self.spark, self.settings.checkpoint)
         defaults = {**_STATE_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if checkpoint.is_local else {})}
-        with _session_settings(self.spark, defaults, self.overrides):
+        overrides = {_SHUFFLE_PARTITIONS: str(self._state_partitions(checkpoint)), **self.overrides}
+        with _session_settings(self.spark, defaults, overrides):
             return (
                 self.writer.queryName(f"{self.name}-{_writer_id(checkpoint)}")
                 .trigger(**(trigger or {"processingTime": "0 seconds"}))
                 .start(checkpointLocation=checkpoint / "query")
             )
 
+    def _state_partitions(self, checkpoint: Folder) -> int:
+        partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
+        if checkpoint.is_local and self.spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+            partitions = self.spark.sparkContext.defaultParallelism
+        return math.ceil(partitions / 4) if self.state_per_vault else partitions
+
     def mark_end(self) -> None:
         """Tell the job that no more input will come, so that it closes everything that is still open."""
         Folder(self.spark, self.settings.end_marker_folder).write_if_absent("end", "end\n")

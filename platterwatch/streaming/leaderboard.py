@@ -17,10 +17,9 @@ def leaderboard_job(spark: SparkSession, settings: StreamSettings, target: str,
     """
     changed_days = failures.daily_failures(stream_readings(spark, settings, feed))
     board = VersionedTable(spark, target)
-    if not board.exists():
-        board.replace(_board(spark.createDataFrame([], changed_days.schema)))
+    board.create(_board(spark.createDataFrame([], changed_days.schema)))
     writer = each_batch(changed_days, settings, lambda days, _: board.merge(_board(days), _board), "update")
-    return StreamJob(spark, "leaderboard", settings, writer)
+    return StreamJob(spark, "leaderboard", settings, writer, state_per_vault=True)
 
 
 def _board(days: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def temperature_job(
     messages = result_messages.encode_statistics(with_topic(statistics, STATISTICS_PREFIX, windows.days))
     topics.prepare(spark, target)
     writer = each_batch(messages, settings, lambda batch, key: topics.publish_batch(batch, target, key))
-    return StreamJob(spark, "temperature", settings, writer)
+    return StreamJob(spark, "temperature", settings, writer, state_per_vault=True)
 
 
 def temperature_table_job(
@@ -63,7 +63,7 @@ def temperature_table_job(
 ) -> StreamJob:
     """Append the temperature statistics of closed windows, which may slide, to the table ``target``."""
     statistics = closed_statistics(stream_readings(spark, settings, feed), settings, windows, vaults)
-    return StreamJob(spark, "temperature-table", settings, table_writer(statistics, target))
+    return StreamJob(spark, "temperature-table", settings, table_writer(statistics, target), state_per_vault=True)
 
 
 def ranking_job(
@@ -105,4 +105,4 @@ def _ranking_job(
     def rank(closed: DataFrame, batch_key: str) -> None:
         deliver(failures.rank_vaults(failures.peak_days(closed)), batch_key)
 
-    return StreamJob(readings.sparkSession, name, settings, each_batch(daily, settings, rank))
+    return StreamJob(readings.sparkSession, name, settings, each_batch(daily, settings, rank), state_per_vault=True)
