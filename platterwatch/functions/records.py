@@ -34,6 +34,6 @@ def is_string_array(payload: Column, fields: Column) -> Column:
     than the full pattern.
     """
     spaced, compact = (
-        payload == F.concat(F.lit('["'), F.concat_ws(comma, fields), F.lit('"]')) for comma in ('", "', '","')
+        payload == F.concat(F.lit('["'), F.array_join(fields, comma), F.lit('"]')) for comma in ('", "', '","')
     )
     return fields.isNotNull() & (spaced | compact | wholly_matches(payload, _STRING_ARRAY))

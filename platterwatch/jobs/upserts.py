@@ -8,7 +8,7 @@ from platterwatch.functions.moments import merged_moments, moments, temperature_
 from platterwatch.operators.common import complete, having, latest
 from platterwatch.operators.ranking_trends import daily_ranking, on_time, ranking_changes
 from platterwatch.schemas import TEMPERATURE
-from platterwatch.sources.scratch import materialize
+from platterwatch.sources.scratch import cached, materialize
 from platterwatch.sources.versioned import VersionedTable
 
 
@@ -27,14 +27,11 @@ class CurrentReadings:
 
     def apply(self, load: DataFrame) -> None:
         versions = having(load, *self.KEY).select(event_date(), *self.KEY, *self.VERSION, *self.VALUES)
-        self.table.merge(self._newest(versions), self._newest)
+        self.table.merge(versions, lambda rows: latest(rows, (*self.KEY, "event_date"), self.VERSION))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEY, "reading_id", *self.VALUES)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest(versions, ("event_date", *self.KEY), self.VERSION)
-
 
 class DailyTemperature:
     """Temperature statistics per vault and day that stay right as late readings arrive.
@@ -42,8 +39,6 @@ class DailyTemperature:
     The table holds exact moments, so a load is added to it without reading any earlier readings again.
     """
 
-    KEY = ("event_date", "vault_id")
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, "event_date")
 
@@ -51,7 +46,12 @@ class DailyTemperature:
         """Add a load, unless one with this id is already in."""
         last_arrival = F.max("received_at").alias("received_at")
         summary = complete(load).groupBy(event_date(), "vault_id").agg(*moments(TEMPERATURE), last_arrival)
-        self.table.merge(summary, lambda rows: rows.groupBy(*self.KEY).agg(*merged_moments(), last_arrival), load_id)
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("event_date", "vault_id").agg(*merged_moments(), last_arrival)
+
+        with cached(summary):
+            self.table.merge(summary, add_up, load_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(

@@ -30,22 +30,18 @@ def anomaly_scores(readings: DataFrame, min_model_days: int = 100) -> DataFrame:
     own = tables.where(~F.col("is_fleet") & (F.col("days") >= min_model_days)).select("model", "surprises")
     fleet = tables.where("is_fleet").select("surprises").scalar()
     surprises = [
-        F.coalesce(F.try_element_at("surprises", _code(F.lit(index), F.col(name))), F.lit(0.0))
+        F.coalesce(F.get("surprises", _code(F.lit(index), F.col(name))), F.lit(0.0)).alias(name)
         for index, name in enumerate(ATTRIBUTES)
     ]
     scored = (
         days.join(own, "model", "left")
         .withColumn("surprises", F.coalesce("surprises", fleet))
-        .select("serial_number", "event_date", "model", *(value.alias(name) for name, value in zip(ATTRIBUTES, surprises)))
-    )
-    top = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("attribute")) for name in ATTRIBUTES))
-    return scored.select(
-        "serial_number",
-        "event_date",
-        "model",
-        sum(map(F.col, ATTRIBUTES)).alias("score"),
-        F.when(top.surprise > 0, top.attribute).alias("top_attribute"),
+        .select("serial_number", "event_date", "model", *surprises)
     )
+    highest = F.greatest(*ATTRIBUTES)
+    top = F.coalesce(*(F.when(F.col(name) == highest, name) for name in ATTRIBUTES))
+    verdict = {"score": sum(map(F.col, ATTRIBUTES)), "top_attribute": F.when(highest > 0, top)}
+    return scored.withColumns(verdict).drop(*ATTRIBUTES)
 
 
 def _binned_disk_days(readings: DataFrame) -> DataFrame:
@@ -78,7 +74,7 @@ def _binned_disk_days(readings: DataFrame) -> DataFrame:
 
 
 def _surprise_tables(days: DataFrame) -> DataFrame:
-    """For each model and for the fleet, a map from attribute and bin to surprise: a few hundred entries at most."""
+    """For each model and for the fleet, an array of fixed size with the surprise of every attribute and bin."""
     values = having(days.select("model", F.posexplode(F.array(*ATTRIBUTES)).alias("attribute", "bin")), "bin")
     bins = (
         histogram(values, ["model", "attribute"], "bin")
@@ -88,11 +84,13 @@ def _surprise_tables(days: DataFrame) -> DataFrame:
     size, upto = F.col("size"), F.col("upto")
     as_high = size - upto + F.col("weight")
     as_extreme = F.when(F.col("attribute") == 0, F.least(2 * as_high, 2 * upto, size)).otherwise(as_high)
+    codes = F.sequence(F.lit(0), F.lit(len(ATTRIBUTES) * _CODES_PER_ATTRIBUTE - 1))
     entry = F.struct(_code(F.col("attribute"), F.col("bin")), F.log10(size / as_extreme))
     return (
         with_positions(bins, ["is_fleet", "model", "attribute"], "bin")
         .groupBy("is_fleet", "model")
-        .agg(F.max(size).alias("days"), F.map_from_entries(F.collect_list(entry)).alias("surprises"))
+        .agg(F.max(size).alias("days"), F.map_from_entries(F.collect_list(entry)).alias("by_code"))
+        .select("is_fleet", "model", "days", F.transform(codes, lambda code: F.col("by_code")[code]).alias("surprises"))
     )
 
 

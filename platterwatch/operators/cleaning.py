@@ -32,14 +32,20 @@ INTAKE = "intake"
 
 def decode_raw(messages: DataFrame) -> DataFrame:
     """Add ``fields``, the named text fields and any undecodable ``reason`` to rows with a JSON ``payload``."""
-    parsed = computed_once(messages, {"fields": records.json_fields(F.col("payload"))})
+    parsed = messages.withColumn("fields", records.json_fields(F.col("payload")))
     well_formed = records.is_string_array(F.col("payload"), F.col("fields"))
     return _name_fields(parsed, F.when(~well_formed, "not_array").otherwise(_too_short()))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the named text fields and any undecodable ``reason`` to rows with a CSV ``line_text``."""
-    return _name_fields(computed_once(lines, {"fields": records.csv_fields(F.col("line_text"))}), _too_short())
+    return _name_fields(lines.withColumn("fields", records.csv_fields(F.col("line_text"))), _too_short())
+
+
+def named_fields(messages: DataFrame) -> DataFrame:
+    """The ``message_id`` and the named text fields of every raw message that has them, not validated."""
+    columns = {name: F.col(name) for name in (*FIELD_POSITIONS, "reason")}
+    return valid(computed_once(decode_raw(messages), columns)).select("message_id", *FIELD_POSITIONS)
 
 
 def _too_short() -> Column:

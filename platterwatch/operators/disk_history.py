@@ -1,7 +1,7 @@
 """The history of each disk: where it was, how warm, and whether its story is possible at all.
 
-A placeholder serial number can stand for a large share of all readings. So nothing here orders a disk's raw
-readings in one window: they are first reduced to a bounded number of rows per day or hour.
+A placeholder serial number can stand for a large share of all readings. So no window here spans all raw
+readings of a serial number: they are reduced to one row per day, or split by the hour.
 """
 
 from collections.abc import Sequence
@@ -15,25 +15,32 @@ from platterwatch.schemas import ERROR_COUNTERS, HOURS, REALLOCATED, TEMPERATURE
 from platterwatch.sources.scratch import materialize
 
 
-def vault_history(readings: DataFrame) -> DataFrame:
+def vault_history(readings: DataFrame, crowded_above: int = 500_000) -> DataFrame:
     """Each disk's stays in vaults, as periods from ``valid_from`` up to ``valid_to``, which is null for the last.
 
-    Of several readings with the same time, the last delivered one counts. Stays are first found within each
-    hour. One summary per disk and hour then links the hours, and ends the stays that cross them.
+    Of several readings with the same time, the last delivered one counts. A serial number with more than
+    ``crowded_above`` readings is cut into hourly slices that are ordered separately. An outline of at most
+    three rows per slice then joins up the stays that cross slices.
     """
     key, version = ("serial_number", "event_time"), ("received_at", "reading_id")
-    current = latest(having(readings, *key, "vault_id").select(*key, *version, "vault_id"), key, version)
-    moments = current.select("serial_number", F.col("event_time").alias("valid_from"), "vault_id", F.lit(1).alias("readings"))
-    hourly = moments.withColumn("hour", floor_to(F.unix_millis("valid_from"), HOUR_MS))
-    pieces = materialize(_runs(hourly, ["serial_number", "hour"]), "hourly-stays")
+    used = having(readings, *key, "vault_id").select(*key, *version, "vault_id")
+    crowded = materialize(used.groupBy("serial_number").count().where(F.col("count") > crowded_above), "crowded")
+    hour = floor_to(F.unix_millis("event_time"), HOUR_MS)
+    sightings = (
+        latest(used, key, version)
+        .join(crowded, "serial_number", "left")
+        .withColumns({"slice": F.when(F.col("count").isNotNull(), hour), "readings": F.lit(1)})
+        .withColumnRenamed("event_time", "valid_from")
+    )
+    pieces = materialize(_runs(sightings, ["serial_number", "slice"]), "sliced-stays")
 
-    # A piece with a neighbour on both sides in its hour is a whole stay. The first of these stands in for
-    # all of them, without a vault, to keep the hour's outer pieces apart.
+    # A piece with a neighbour on both sides in its slice is a whole stay. The first of these stands in for
+    # all of them, without a vault, to keep the slice's outer pieces apart.
     is_inner = (F.col("run") > 1) & F.col("valid_to").isNotNull()
     outline = pieces.where(~is_inner | (F.col("run") == 2)).withColumn("vault_id", F.when(~is_inner, F.col("vault_id")))
-    crossing = having(_runs(outline, ["serial_number"]), "vault_id")
+    outer = having(_runs(outline, ["serial_number"]), "vault_id")
     columns = ["serial_number", "valid_from", "valid_to", "vault_id", "readings"]
-    return crossing.select(*columns).union(pieces.where(is_inner).select(*columns))
+    return outer.select(*columns).union(pieces.where(is_inner).select(*columns))
 
 
 def _runs(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,40 +84,24 @@ def filled_series(readings: DataFrame, max_gap_days: int = 7) -> DataFrame:
 
 def consistency_audit(readings: DataFrame) -> DataFrame:
     """Disks with several models, readings after their first failure, or hours that run backwards."""
-    per_model_day = (
-        having(readings, "serial_number", "event_time")
-        .groupBy("serial_number", event_date(), "model")
+    used = having(readings, "serial_number", "event_time")
+    life = Window.partitionBy("serial_number").orderBy("event_date")
+    earlier = life.rowsBetween(Window.unboundedPreceding, -1)
+    timelines = (
+        used.groupBy("serial_number", event_date())
         .agg(F.max(HOURS).alias("hours"), F.bool_or("failure").alias("failed"))
-    )
-    # One row per disk and day, and one per disk and model; the latter have no date.
-    days_and_models = per_model_day.groupingSets(
-        [["serial_number", "event_date"], ["serial_number", "model"]], "serial_number", "event_date", "model"
-    ).agg(F.max("hours").alias("hours"), F.bool_or("failed").alias("failed"))
-    dated = F.col("event_date").isNotNull()
-    timeline = days_and_models.groupBy("serial_number", "event_date").agg(
-        F.count("model").alias("models"),
-        F.max(F.when(dated, F.col("hours"))).alias("hours"),
-        F.bool_or("failed").alias("failed"),
-    )
-
-    life = Window.partitionBy("serial_number")
-    earlier = life.orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
-    failed_on = F.min(F.when(F.col("failed"), F.col("event_date"))).over(life)
-    findings = (
-        timeline.withColumns(
-            {
-                "after_failure": F.col("event_date") > failed_on,
-                "dropped": F.col("hours") < F.last("hours", ignorenulls=True).over(earlier),
-            }
+        .select(
+            "serial_number",
+            F.bool_or("failed").over(earlier).alias("after_failure"),
+            (F.col("hours") < F.last("hours", ignorenulls=True).over(earlier)).alias("dropped"),
         )
         .groupBy("serial_number")
-        .agg(
-            F.sum("models").alias("models"),
-            F.count_if("after_failure").alias("days_after_failure"),
-            F.count_if("dropped").alias("hour_drops"),
-        )
+        .agg(F.count_if("after_failure").alias("days_after_failure"), F.count_if("dropped").alias("hour_drops"))
+    )
+    models = used.groupBy("serial_number").agg(F.count_distinct("model").alias("models"))
+    return models.join(timelines, "serial_number").where(
+        (F.col("models") > 1) | (F.col("days_after_failure") > 0) | (F.col("hour_drops") > 0)
     )
-    return findings.where((F.col("models") > 1) | (F.col("days_after_failure") > 0) | (F.col("hour_drops") > 0))
 
 
 def pre_failure_profile(readings: DataFrame, lookback_days: int = 14) -> DataFrame:

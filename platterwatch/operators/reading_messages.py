@@ -51,7 +51,7 @@ def judge_cleaned(messages: DataFrame) -> DataFrame:
     message = F.when(F.size("objects") == 1, F.get("objects", 0))
     millis = message["timestamp"]
     typed = computed_once(
-        computed_once(messages, {"objects": objects}),
+        messages.withColumn("objects", objects),
         {
             "event_time": F.timestamp_millis(F.when(millis.between(-TIME_LIMIT_MS, TIME_LIMIT_MS), millis)),
             "serial_number": _json_string(message["serial_number"]),

@@ -24,8 +24,7 @@ def publish_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven named text fields of every raw message that has them, before any validation."""
-    decoded = cleaning.decode_raw(Tables(spark, data_dir).messages("raw_messages"))
-    return cleaning.valid(decoded).select("message_id", *cleaning.FIELD_POSITIONS)
+    return cleaning.named_fields(Tables(spark, data_dir).messages("raw_messages"))
 
 
 def clean_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
 def build_session(name: str = "platterwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that shows times in UTC. The master and all sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})})
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

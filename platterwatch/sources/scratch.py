@@ -1,6 +1,8 @@
 """Working space for intermediate tables, in storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +34,13 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     path = f"{work_folder(rows.sparkSession, name)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors while a block uses them repeatedly. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.sources.files import Folder
+from platterwatch.sources.scratch import cached
 
 _COMMITS = "_commits"
 
@@ -91,23 +92,16 @@ class VersionedTable:
         self._commit(rows, head, head.partitions, head.loads)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str | None = None) -> None:
-        """Fold ``changes``, which have the table's form, into the partitions they touch.
+        """Fold ``changes``, which have the table's columns, into the partitions they touch.
 
         ``combine`` reduces the stored rows together with the changes. If applying the same changes twice
         would alter its result, name them with a ``load_id``: a load that is already in is then skipped.
+        The changes are read twice, once just for their partitions, so cache them if they are costly.
         """
         head = self._latest()
-        if load_id in head.loads:
-            return
-        loads = head.loads if load_id is None else [*head.loads, load_id]
-        if not head.partitions:
-            self._commit(changes, head, {}, loads)
-            return
-        changes.persist()
-        try:
-            self._commit(combine(self._touched_by(changes).unionByName(changes)), head, head.partitions, loads)
-        finally:
-            changes.unpersist()
+        if load_id not in head.loads:
+            rows = self._touched_by(changes).unionByName(changes) if head.partitions else changes
+            self._commit(combine(rows), head, head.partitions, [*head.loads, load_id] if load_id else head.loads)
 
     def _touched_by(self, changes: DataFrame) -> DataFrame:
         if self.partition_by is None:
@@ -186,8 +180,9 @@ class KeyedTable:
         return self._table.read().drop("bucket")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """As ``VersionedTable.merge``. The bucket column is hidden from ``combine``."""
-        self._table.merge(
-            changes.withColumn("bucket", self._bucket),
-            lambda rows: combine(rows.drop("bucket")).withColumn("bucket", self._bucket),
-        )
+        """As ``VersionedTable.merge``, but computing the changes once. ``combine`` sees no bucket column."""
+        with cached(changes):
+            self._table.merge(
+                changes.withColumn("bucket", self._bucket),
+                lambda rows: combine(rows.drop("bucket")).withColumn("bucket", self._bucket),
+            )

@@ -46,7 +46,9 @@ def deduplication_job(spark: SparkSession, settings: StreamSettings, target: str
 def landing_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:
     """Append the valid readings of the raw topic to a table divided by event day, however late they are."""
     rows = stream_readings(spark, settings, "raw").select("message_id", *READING_FIELDS, event_date())
-    return StreamJob(spark, "landing", settings, table_writer(rows, target).partitionBy("event_date"))
+    # Without rebalancing, every task would write a tiny file for each day that it has a late reading of.
+    writer = table_writer(rows.hint("rebalance", "event_date"), target).partitionBy("event_date")
+    return StreamJob(spark, "landing", settings, writer)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

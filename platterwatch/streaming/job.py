@@ -15,6 +15,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from platterwatch.operators.cleaning import INTAKE
 from platterwatch.sources.files import Folder
+from platterwatch.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -188,13 +189,10 @@ def each_batch(
     writer_id = _writer_id(Folder(rows.sparkSession, settings.checkpoint))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # Counting visits every partition, which each state store needs in order to commit.
             if batch.count():
                 handle(batch, f"batch-{writer_id}-{batch_id:09d}")
-        finally:
-            batch.unpersist()
 
     return rows.writeStream.outputMode(mode).foreachBatch(on_batch)
 

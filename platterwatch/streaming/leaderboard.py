@@ -18,7 +18,11 @@ def leaderboard_job(spark: SparkSession, settings: StreamSettings, target: str,
     changed_days = failures.daily_failures(stream_readings(spark, settings, feed))
     board = VersionedTable(spark, target)
     board.create(_board(spark.createDataFrame([], changed_days.schema)))
-    writer = each_batch(changed_days, settings, lambda days, _: board.merge(_board(days), _board), "update")
+
+    def redraw(days: DataFrame, _batch_key: str) -> None:
+        board.replace(_board(board.read().drop("place").unionByName(days)))
+
+    writer = each_batch(changed_days, settings, redraw, "update")
     return StreamJob(spark, "leaderboard", settings, writer, state_per_vault=True)
 
 

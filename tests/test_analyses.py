@@ -10,8 +10,10 @@ import pytest
 from platterwatch.operators import arrival, disk_history, fleet, heat, outliers, population, reliability
 from platterwatch.plans.fleet import approx_active_disks
 from platterwatch.plans.quality import approx_delivery_latency
+from platterwatch.plans.tables import Tables
+from tests import awkward
 from tests.builders import at, failed, frame, reading, rows_of
-from tests.comparing import connect, run_statement
+from tests.comparing import assert_matches_statement, connect, run_statement
 
 
 def april(day: int) -> date:
@@ -39,16 +41,23 @@ def test_a_rise_of_exactly_five_degrees_alerts_although_doubles_fall_short(spark
     assert rows_of(shifts, "event_date", "alert") == [(april(day), day == 9) for day in days]
 
 
-def test_a_stay_ends_with_a_move_even_within_one_hour(spark):
+@pytest.mark.parametrize("crowded_above", [1, 1000])
+def test_a_stay_ends_with_a_move_even_within_one_hour(spark, crowded_above):
     minutes_and_vaults = [(-5, 1), (0, 1), (1, 2), (2, 3), (3, 3), (4, 2), (5, 1), (6000, 1)]
     rows = [reading(at(2, minutes=minutes), vault=vault) for minutes, vault in minutes_and_vaults]
     overruled = reading(at(2, minutes=3), vault=9, received_at=at(1))
-    stays = disk_history.vault_history(frame(spark, [*rows, overruled]))
+    stays = disk_history.vault_history(frame(spark, [*rows, overruled]), crowded_above)
     starts = [at(2, minutes=minutes) for minutes in (-5, 1, 2, 4, 5)]
     expected = list(zip(starts, [*starts[1:], None], [1, 2, 3, 2, 1], [2, 1, 2, 1, 2]))
     assert rows_of(stays, "valid_from", "valid_to", "vault_id", "readings") == expected
 
 
+def test_slicing_a_crowded_serial_number_changes_no_stay(spark, tmp_path):
+    tables = awkward.write_tables(tmp_path)
+    stays = disk_history.vault_history(Tables(spark, tables).archive(), crowded_above=30)
+    assert assert_matches_statement(stays, "disk_vault_history", tables) > 1000
+
+
 def test_gaps_of_seven_days_are_filled_and_gaps_of_eight_are_not(spark):
     series = disk_history.filled_series(frame(spark, [reading(1, degrees=20), reading(9, degrees=36), reading(18)]))
     line = [(april(day), 18 + 2 * day, 1 < day < 9) for day in range(1, 10)]

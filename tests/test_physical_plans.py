@@ -60,10 +60,12 @@ def test_each_message_is_parsed_once(plan_of, query, feeds):
         reliability.model_survival_curves,
     ],
 )
-def test_one_scan_is_aggregated_before_anything_is_shuffled(plan_of, query):
+def test_every_scan_is_aggregated_before_it_is_shuffled(plan_of, query):
     steps = operators(plan_of(query))
-    assert steps.count("Scan") == 1
-    assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
+    scans = [index for index, step in enumerate(steps) if step == "Scan"]
+    # The audit reads the models apart from the timelines, which is cheaper than carrying them along.
+    assert len(scans) == (2 if query is fleet.disk_consistency_audit else 1)
+    assert all(steps[steps.index("Exchange", scan) - 1].endswith("Aggregate") for scan in scans)
     assert not [step for step in steps if re.search("Python|Pandas|Cartesian|NestedLoop", step)]
 
 
