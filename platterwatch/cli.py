@@ -25,6 +25,7 @@ from platterwatch.streaming import (
     disks,
     evaluation,
     heat,
+    heat_failures,
     ingest,
     job,
     leaderboard,
@@ -50,7 +51,7 @@ WATCHERS = {
     "bursts": bursts.bursts_job,
     "percentiles": heat.percentiles_job,
     "overheating": heat.episodes_job,
-    "failures-after-heat": heat.failures_after_heat_job,
+    "failures-after-heat": heat_failures.failures_after_heat_job,
 }
 
 # Tables derived from an archive of readings.

@@ -17,9 +17,14 @@ def floor_to(value: Column, step: Column | int, origin: int = 0) -> Column:
     return value - F.pmod(value - origin if origin else value, step)
 
 
+def utc_day(time: Column | str) -> Column:
+    """The number of a timestamp's UTC day, counting from the epoch."""
+    return F.floor(F.unix_seconds(time) / 86_400).cast("int")
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+    return F.date_from_unix_date(utc_day(time))
 
 
 def event_date() -> Column:
@@ -40,3 +45,13 @@ def day_start_ms(date: Column | str) -> Column:
 def micros(span: timedelta) -> int:
     """The length of ``span`` in whole microseconds."""
     return span // timedelta(microseconds=1)
+
+
+def earlier_by(time: Column | str, span: timedelta) -> Column:
+    """The instant exactly ``span`` before ``time``. Subtracting an interval would follow daylight saving."""
+    return F.timestamp_micros(F.unix_micros(time) - micros(span))
+
+
+def period_of(time: Column | str, length: timedelta) -> Column:
+    """The start, in epoch microseconds, of the period of this ``length`` that holds ``time``."""
+    return floor_to(F.unix_micros(time), micros(length))

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def distinct_disks() -> Column:
-    """Aggregate giving a group's distinct disks, sorted by model and then serial number."""
-    return F.sort_array(F.collect_set(F.struct("model", "serial_number")))
+def disk_list() -> Column:
+    """Aggregate over one row per disk: the disks, sorted by model and then serial number."""
+    return F.sort_array(F.collect_list(F.struct("model", "serial_number")))
 
 
 def disks_text(disks: Column | str) -> Column:

@@ -76,5 +76,5 @@ class DailyRankings:
         """Replace the days that late failure reports have changed, and return the corrections."""
         final = materialize(daily_ranking(complete(readings)), "final-rankings")
         corrections = materialize(ranking_changes(self.table.read(), final), "corrections")
-        self.table.replace_partitions(final.join(corrections, "event_date", "semi"))
+        self.table.add(final.join(corrections, "event_date", "semi"))
         return corrections

@@ -10,19 +10,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions import fields, records
 from platterwatch.operators.common import computed_once
-from platterwatch.schemas import HOURS, TEMPERATURE
-
-# Where each named field lies in a record, counting from 0.
-FIELD_POSITIONS = {
-    "date_text": 0,
-    "serial_number": 1,
-    "model": 2,
-    "failure": 3,
-    "vault_id": 4,
-    HOURS: 12,
-    TEMPERATURE: 25,
-}
-RECORD_WIDTH = max(FIELD_POSITIONS.values()) + 1
+from platterwatch.schemas import FIELD_POSITIONS, RECORD_WIDTH, TEMPERATURE
 
 # Reasons given to a record that cannot even be taken apart.
 UNDECODABLE = ("not_array", "too_short")

@@ -59,6 +59,14 @@ def top_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash ``rows`` over all shuffle partitions, ahead of work that is far larger than its input.
+
+    Adaptive execution goes by input size, and would otherwise give that work to a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, or none, as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
     values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))

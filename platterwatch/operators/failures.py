@@ -3,6 +3,9 @@
 A vault's score in a window is its highest count of failure readings on one UTC day, never the sum over
 days: many failures at once are what endangers a vault's redundancy. Ties go to the earlier day, then to
 the lower vault id, so a ranking does not depend on the order of its input.
+
+Places are decided on counts alone. The failed disks are gathered afterwards, and only for the days that
+won a place, so the one list that a task ever builds is a cell of the result.
 """
 
 from collections.abc import Sequence
@@ -11,20 +14,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import day_start_ms, event_date
-from platterwatch.functions.disks import disks_text, distinct_disks, failures_text
-from platterwatch.operators.common import top_places
+from platterwatch.functions.disks import disk_list, disks_text, failures_text
+from platterwatch.operators.common import having, top_places
 from platterwatch.operators.windows import ALL_WINDOWS, WINDOW_KEYS, Windows
+from platterwatch.schemas import TOP_PLACES
+
+VAULT_DAY = ("event_date", "vault_id")
+_DISK = ("model", "serial_number")
+
 
-TOP_PLACES = 10
+def failed_disks(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per day, vault and disk that failed there, with how many ``failures`` it reported."""
+    return daily_failures(readings, [*keys, *_DISK])
 
 
 def daily_failures(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``failures`` and failed ``disks`` per day and vault. A repeated report counts twice but is listed once."""
-    return (
-        readings.where("failure")
-        .groupBy(*keys, event_date(), "vault_id")
-        .agg(F.count("*").alias("failures"), distinct_disks().alias("disks"))
-    )
+    """The number of ``failures`` per day and vault. A repeated report counts again."""
+    dated = having(readings.where("failure").withColumn("event_date", event_date()), *VAULT_DAY)
+    return dated.groupBy(*keys, *VAULT_DAY).agg(F.count("*").alias("failures"))
+
+
+def add_up(counts: DataFrame) -> DataFrame:
+    """Sum the ``failures`` of rows that agree in all other columns."""
+    return counts.groupBy(*counts.drop("failures").columns).agg(F.sum("failures").alias("failures"))
+
+
+def vault_totals(disks: DataFrame) -> DataFrame:
+    """The ``daily_failures`` that a table of ``failed_disks`` amounts to."""
+    return add_up(disks.drop(*_DISK))
+
+
+def list_disks(disks: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Fold ``failed_disks`` into ``failures`` and sorted ``disks`` per day and vault, or per row of ``days``."""
+    if days is not None:
+        days = days.drop("failures")
+        disks = disks.join(days, [name for name in days.columns if name in disks.columns])
+    keys = disks.drop("failures", *_DISK).columns
+    return disks.groupBy(*keys).agg(F.sum("failures").alias("failures"), disk_list().alias("disks"))
 
 
 def days_in_windows(daily: DataFrame, windows: Windows) -> DataFrame:
@@ -58,7 +84,8 @@ def rank_windows(daily: DataFrame, windows: Windows, places: int = TOP_PLACES) -
 
 def failure_ranking(readings: DataFrame, windows: Windows = ALL_WINDOWS, places: int = TOP_PLACES) -> DataFrame:
     """One row per window and ``place``: the vault, its worst ``event_date``, ``failures`` and ``disks``."""
-    return rank_windows(daily_failures(readings), windows, places)
+    disks = failed_disks(readings)
+    return list_disks(disks, rank_windows(vault_totals(disks), windows, places))
 
 
 def as_entries(ranking: DataFrame, keys: Sequence[str]) -> DataFrame:

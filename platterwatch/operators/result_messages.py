@@ -11,21 +11,13 @@ from platterwatch.functions.fields import wholly_matches
 from platterwatch.functions.json_shapes import INTEGER, NUMBER, STRING, list_of, tuple_of
 from platterwatch.operators.cleaning import rejected, valid
 from platterwatch.operators.common import computed_once
-from platterwatch.operators.failures import TOP_PLACES
+from platterwatch.schemas import STATISTICS_FIELDS, TOP_PLACES
 
 # A result topic is named "<prefix>_<window name>", such as "query1_3days".
 STATISTICS_PREFIX = "query1"
 RANKING_PREFIX = "query2"
 WINDOW_NAMES = {1: "day", 3: "3days", 23: "alldays"}
 
-STATISTICS_FIELDS = {
-    "ts": "bigint",
-    "vault_id": "int",
-    "count": "bigint",
-    "mean_s194": "double",
-    "stddev_s194": "double",
-}
-
 _STATISTICS_SHAPE = tuple_of(INTEGER, INTEGER, INTEGER, NUMBER, f"{NUMBER}|NaN")
 _RANKING_SHAPE = tuple_of(INTEGER, list_of(tuple_of(INTEGER, INTEGER, list_of(tuple_of(STRING, STRING)))))
 

@@ -5,19 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import floor_to, micros
+from platterwatch.functions.days import micros, period_of
 from platterwatch.operators.common import having
 
 SILENCE_LIMIT = timedelta(hours=72)
 
 
 def activity_spans(readings: DataFrame, limit: timedelta = SILENCE_LIMIT) -> DataFrame:
-    """Each disk's spans of readings with no gap longer than ``limit``.
+    """Each disk's readings, reduced to the two ends of every period of length ``limit``.
 
-    No such gap fits inside a period of that length, so each period is first reduced to its two ends.
+    No silence longer than ``limit`` fits inside such a period, so none is lost.
     """
-    period = floor_to(F.unix_micros("event_time"), micros(limit))
-    pieces = (
+    period = period_of("event_time", limit).alias("period")
+    return (
         having(readings, "serial_number", "event_time")
         .groupBy("serial_number", period)
         .agg(
@@ -25,8 +25,8 @@ def activity_spans(readings: DataFrame, limit: timedelta = SILENCE_LIMIT) -> Dat
             F.max("event_time").alias("last_seen"),
             F.max(F.when(F.col("failure"), F.col("event_time"))).alias("last_failure"),
         )
+        .drop("period")
     )
-    return merge_spans(pieces, limit)
 
 
 def merge_spans(spans: DataFrame, limit: timedelta = SILENCE_LIMIT) -> DataFrame:

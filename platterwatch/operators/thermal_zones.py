@@ -8,61 +8,77 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platterwatch.operators.common import spread_by
 from platterwatch.operators.components import connected_components
 from platterwatch.operators.heat import daily_totals
 from platterwatch.sources.scratch import materialize
 
 
 def thermal_zones(
-    readings: DataFrame, min_correlation: float = 0.9, min_days: int = 14, block_vaults: int = 256
+    readings: DataFrame, min_correlation: float = 0.9, min_days: int = 14, block_vaults: int = 1024
 ) -> DataFrame:
     """Each vault's ``zone_id`` and ``zone_size``. A zone is a chain of strongly correlated vaults.
 
     A pair is correlated over the days that both vaults have, so no index or sketch of single series can rule
-    it out, and every pair has to be examined. Vaults are hashed into blocks of about ``block_vaults``, and
-    each task compares two blocks in memory. It emits no pairs, only one link per vault to keep those it found
-    connected. The readings themselves are touched once, to get the daily means.
+    it out. The readings are touched once, to get one short series per vault. These are hashed into blocks of
+    about ``block_vaults``, and a task multiplies two blocks as matrices. It emits no pairs, only one link per
+    vault to keep those that it found connected.
     """
-    means = daily_totals(readings).select("vault_id", F.unix_date("event_date").alias("day"), "mean_s194")
-    means = materialize(means, "vault-means")
-    vaults = means.select(F.col("vault_id").alias("node")).distinct()
-    blocks = max(1, math.ceil(vaults.count() / block_vaults))
-    links = (
-        means.withColumn("block", F.pmod(F.xxhash64("vault_id"), F.lit(blocks)))
+    day_means = F.collect_list(F.struct(F.unix_date("event_date").alias("day"), "mean_s194"))
+    per_vault = daily_totals(readings).groupBy("vault_id")
+    series = materialize(per_vault.agg(day_means.day.alias("days"), day_means.mean_s194.alias("means")), "series")
+    blocks = max(1, math.ceil(series.count() / block_vaults))
+    tiles = (
+        series.withColumn("block", F.pmod(F.xxhash64("vault_id"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .groupBy(F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"))
-        .applyInPandas(_tile_linker(min_correlation, min_days), "node bigint, other bigint")
+        .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
     )
-    return connected_components(vaults, links).toDF("vault_id", "zone_id", "zone_size")
+    link_tile = _tile_linker(min_correlation, min_days)
+    links = spread_by(tiles, "tile").groupBy("tile").applyInPandas(link_tile, "node bigint, other bigint")
+    zones = connected_components(series.select(F.col("vault_id").alias("node")), links)
+    return zones.toDF("vault_id", "zone_id", "zone_size")
 
 
 def _tile_linker(min_correlation: float, min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The work of one task. As closures these travel with it, so executors need not have this package."""
 
+    def as_matrix(tile: pd.DataFrame) -> np.ndarray:
+        days, column = np.unique(np.concatenate(tile.days.to_numpy()), return_inverse=True)
+        matrix = np.full((len(tile), len(days)), np.nan)
+        matrix[np.repeat(np.arange(len(tile)), tile.days.map(len)), column] = np.concatenate(tile.means.to_numpy())
+        return matrix - np.nanmedian(matrix, axis=1, keepdims=True)
+
+    def may_correlate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Sums over shared days, for all pairs at once. Their rounding error is granted in every pair's favour."""
+        has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
+        x, y = np.nan_to_num(left), np.nan_to_num(right).T
+        days, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+        squares_x, squares_y = days * (x * x @ has_y), days * (has_x @ (y * y))
+        scale = np.sqrt(np.abs((squares_x - sum_x**2) * (squares_y - sum_y**2)))
+        rounding = 1e-6 * np.sqrt(squares_x * squares_y)
+        return (days >= min_days) & (days * (x @ y) - sum_x * sum_y + rounding > min_correlation * scale)
+
     def centred(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
         # Measuring from the first shared day makes a constant series exactly zero, free of rounding.
         first = np.take_along_axis(values, shared.argmax(axis=1, keepdims=True), axis=1)
         shifted = np.where(shared, values - first, 0.0)
-        mean = shifted.sum(axis=1, keepdims=True) / np.maximum(shared.sum(axis=1, keepdims=True), 1)
-        return np.where(shared, shifted - mean, 0.0)
+        return np.where(shared, shifted - shifted.sum(axis=1, keepdims=True) / shared.sum(axis=1, keepdims=True), 0.0)
 
     def correlated(one: np.ndarray, others: np.ndarray) -> np.ndarray:
         shared = ~np.isnan(others) & ~np.isnan(one)
         x, y = centred(np.broadcast_to(one, others.shape), shared), centred(others, shared)
         scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-        return (shared.sum(axis=1) >= min_days) & (scale > 0) & ((x * y).sum(axis=1) >= min_correlation * scale)
+        return (scale > 0) & ((x * y).sum(axis=1) >= min_correlation * scale)
 
     def link_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        table = tile.pivot(index=["vault_id", "block"], columns="day", values="mean_s194").sort_index()
-        series = table.to_numpy()
-        ids, block = (table.index.get_level_values(level).to_numpy() for level in ("vault_id", "block"))
-        own = np.flatnonzero(block == block.min())
-        partners = np.flatnonzero(block == block.max())
+        series, ids, block = as_matrix(tile), tile.vault_id.to_numpy(), tile.block.to_numpy()
+        own, partners = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
         zone = ids.copy()
-        for row in own:
-            apart = partners[zone[partners] != zone[row]]
-            joined = np.append(zone[apart[correlated(series[row], series[apart])]], zone[row])
-            zone[np.isin(zone, joined)] = joined.min()
+        for row, is_candidate in zip(own, may_correlate(series[own], series[partners])):
+            apart = partners[is_candidate & (zone[partners] != zone[row])]
+            if apart.size:
+                joined = np.append(zone[apart[correlated(series[row], series[apart])]], zone[row])
+                zone[np.isin(zone, joined)] = joined.min()
         return pd.DataFrame({"node": ids, "other": zone})[ids != zone]
 
     return link_tile

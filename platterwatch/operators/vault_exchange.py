@@ -7,15 +7,13 @@ from platterwatch.operators.common import having
 from platterwatch.operators.components import connected_components
 from platterwatch.sources.scratch import materialize
 
-_WORD_SHIFT = 6
-_WORD_BITS = 1 << _WORD_SHIFT
 
-
-def exchange_groups(readings: DataFrame) -> DataFrame:
+def exchange_groups(readings: DataFrame, roaming_above: int = 16) -> DataFrame:
     """Each vault's ``group_id`` and ``group_size``, and the number of ``neighbours`` it shares a disk with.
 
-    A placeholder serial number may turn up in every vault, so a disk's vaults are never paired off. For the
-    groups it is enough to link each of them to the lowest one.
+    A placeholder serial number may turn up in every vault, so nothing here grows with the square of its vaults.
+    For the groups it is enough to link each of a disk's vaults to the lowest one. ``roaming_above`` only chooses
+    between two exact ways of counting neighbours.
     """
     stays = materialize(having(readings, "vault_id").select("serial_number", "vault_id").distinct(), "stays")
     named = stays.where(F.col("serial_number") != "")
@@ -29,25 +27,49 @@ def exchange_groups(readings: DataFrame) -> DataFrame:
         stays.select(F.col("vault_id").alias("node")).distinct(),
         moves.select(F.col("vault_id").alias("node"), F.col("lowest").alias("other")),
     ).toDF("vault_id", "group_id", "group_size")
-    return groups.join(_neighbour_counts(moves), "vault_id", "left").fillna({"neighbours": 0})
+    is_roaming = F.col("vaults") > roaming_above
+    neighbours = _count_neighbours(moves.where(~is_roaming), moves.where(is_roaming))
+    return groups.join(neighbours, "vault_id", "left").fillna({"neighbours": 0})
+
 
+def _count_neighbours(ordinary: DataFrame, roaming: DataFrame) -> DataFrame:
+    """An ordinary disk names its few other vaults. Vaults reached by roaming serials are counted in cohorts."""
+    links = _meetings(ordinary, "vault_id", "other").where(F.col("vault_id") != F.col("other"))
+    if roaming.isEmpty():
+        return links.groupBy("vault_id").agg(F.count("*").alias("neighbours"))
 
-def _neighbour_counts(moves: DataFrame) -> DataFrame:
-    """Count each vault's neighbours as the union of its disks' vault sets, held as bitmaps of 64 vaults a word."""
-    vault = F.col("vault_id").cast("long")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(vault, F.lit(_WORD_BITS)).cast("int"))
-    words = moves.groupBy("serial_number", F.shiftright(vault, _WORD_SHIFT).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    cohorts = materialize(_cohorts(roaming), "cohorts")
+    leaders = cohorts.where(F.col("vault_id") == F.col("cohort"))
+    touching = materialize(_meetings(roaming.join(leaders, "vault_id"), "cohort", "other_cohort"), "touching")
     reach = (
-        words.toDF("serial_number", "own_word", "own_bits")
-        .join(words, "serial_number")
-        .groupBy("own_word", "own_bits", "word")
-        .agg(F.bit_or("bits").alias("bits"))
+        touching.join(leaders.select(F.col("cohort").alias("other_cohort"), "members"), "other_cohort")
+        .groupBy("cohort")
+        .agg((F.sum("members") - 1).alias("neighbours"))
     )
-    return (
-        reach.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
-        .where(F.bit_get("own_bits", "offset") == 1)
-        .groupBy((F.col("own_word") * _WORD_BITS + F.col("offset")).alias("vault_id"), "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("vaults"))
-        .groupBy("vault_id")
-        .agg((F.sum("vaults") - 1).alias("neighbours"))
+    beyond_reach = (
+        links.join(cohorts.select("vault_id", "cohort").toDF("other", "other_cohort"), "other", "left")
+        .groupBy("vault_id", "other_cohort")
+        .agg(F.count("*").alias("neighbours"))
+        .join(cohorts, "vault_id", "left")
+        .join(touching, ["cohort", "other_cohort"], "anti")
     )
+    both = cohorts.join(reach, "cohort").unionByName(beyond_reach.drop("other_cohort"))
+    return both.groupBy("vault_id").agg(F.sum("neighbours").alias("neighbours"))
+
+
+def _cohorts(roaming: DataFrame) -> DataFrame:
+    """Vaults with exactly the same roaming serials form a ``cohort``, named after the lowest of its ``members``.
+
+    A set of serials is told from others by the sum of their 96-bit digests, which needs no list of them.
+    """
+    digest = F.sha2("serial_number", 256)
+    halves = [F.conv(digest.substr(start, 12), 16, 10).cast("decimal(20,0)") for start in (1, 13)]
+    signed = roaming.groupBy("vault_id").agg(F.struct(*map(F.sum, halves)).alias("signature"))
+    named = signed.groupBy("signature").agg(F.min("vault_id").alias("cohort"), F.count("*").alias("members"))
+    return signed.join(named, "signature").drop("signature")
+
+
+def _meetings(visits: DataFrame, column: str, other: str) -> DataFrame:
+    """The distinct values of ``column`` that share a serial number, each with itself too."""
+    ends = visits.select("serial_number", column)
+    return ends.join(ends.withColumnRenamed(column, other), "serial_number").select(column, other).distinct()

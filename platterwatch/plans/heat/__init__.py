@@ -9,6 +9,7 @@ from platterwatch.plans.tables import Tables
 from platterwatch.sources import parquet
 from platterwatch.sources.scratch import work_folder
 from platterwatch.streaming import heat as live
+from platterwatch.streaming import heat_failures
 
 
 def fleet_temperature_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +69,8 @@ def stream_overheat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failures_after_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive, matching each failure with its disk's hot readings of the three days before."""
     settings, table = Tables(spark, data_dir).new_stream("disk_readings")
-    live.failures_after_heat_job(spark, settings, table).finish()
-    return parquet.read_files(spark, table, live.MATCHES_SCHEMA)
+    heat_failures.failures_after_heat_job(spark, settings, table).finish()
+    return parquet.read_files(spark, table, heat_failures.MATCHES_SCHEMA)
 
 
 def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,16 @@ def failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_vault_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure count and the failed disks of every vault and day, not only of the top ten."""
-    daily = failures.daily_failures(Tables(spark, data_dir).complete_readings())
-    return daily.select(day_start_ms("event_date").alias("ts"), "vault_id", "failures", disks_text("disks").alias("disks"))
+    daily = failures.list_disks(failures.failed_disks(Tables(spark, data_dir).complete_readings()))
+    day_start = day_start_ms("event_date").alias("ts")
+    return daily.select(day_start, "vault_id", "failures", disks_text("disks").alias("disks"))
 
 
 def peak_failure_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vault's worst day in each 3-day and 23-day window, with the disks that failed on it."""
-    daily = failures.daily_failures(Tables(spark, data_dir).complete_readings())
-    peaks = failures.peak_days(failures.days_in_windows(daily, LONG_WINDOWS)).withColumnRenamed("event_date", "peak_date")
+    disks = failures.failed_disks(Tables(spark, data_dir).complete_readings())
+    days = failures.peak_days(failures.days_in_windows(failures.vault_totals(disks), LONG_WINDOWS))
+    peaks = failures.list_disks(disks, days).withColumnRenamed("event_date", "peak_date")
     return peaks.select(*WINDOW_KEYS, "vault_id", "peak_date", "failures", disks_text("disks").alias("disks"))
 
 

@@ -1,4 +1,4 @@
-"""Column names and declared schemas of everything the library reads."""
+"""Column names and declared schemas of everything the library reads and publishes."""
 
 TEMPERATURE = "s194_temperature_celsius"
 HOURS = "s9_power_on_hours"
@@ -36,3 +36,27 @@ ARCHIVE_SCHEMA = ", ".join(
 MESSAGE_SCHEMA = "message_id bigint, received_at timestamp, topic string, payload string"
 
 CSV_LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line_text string"
+
+# Where each named field lies in a CSV line or raw message, counting from 0.
+FIELD_POSITIONS = {
+    "date_text": 0,
+    "serial_number": 1,
+    "model": 2,
+    "failure": 3,
+    "vault_id": 4,
+    HOURS: 12,
+    TEMPERATURE: 25,
+}
+RECORD_WIDTH = max(FIELD_POSITIONS.values()) + 1
+
+# The fields of published temperature statistics, in the order of a message and of a report.
+STATISTICS_FIELDS = {
+    "ts": "bigint",
+    "vault_id": "int",
+    "count": "bigint",
+    "mean_s194": "double",
+    "stddev_s194": "double",
+}
+
+# The length of a published failure ranking.
+TOP_PLACES = 10

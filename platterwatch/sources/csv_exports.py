@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platterwatch.operators.cleaning import FIELD_POSITIONS, RECORD_WIDTH
+from platterwatch.schemas import FIELD_POSITIONS, RECORD_WIDTH
 
 _NAMES = {position: name for name, position in FIELD_POSITIONS.items()}
 RECORD_COLUMNS = [_NAMES.get(position, f"field_{position}") for position in range(RECORD_WIDTH)]

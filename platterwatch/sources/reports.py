@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from platterwatch.operators.failures import TOP_PLACES
-from platterwatch.operators.result_messages import STATISTICS_FIELDS
+from platterwatch.schemas import STATISTICS_FIELDS, TOP_PLACES
 from platterwatch.sources.versioned import VersionedTable
 
 # The columns of each kind of report, in the order of its header.

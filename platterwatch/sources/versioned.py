@@ -8,27 +8,29 @@ subfolder holds each partition. A job that stops before its commit leaves the ta
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.sources.files import Folder
-from platterwatch.sources.scratch import cached
+
+# Reduces rows that share a key to one, keeping the columns.
+Combine = Callable[[DataFrame], DataFrame]
 
 _COMMITS = "_commits"
 
-# How many commits a superseded partition stays on disk for, so that running readers can finish.
+# How many commits a superseded folder stays on disk for, so that running readers can finish.
 _GRACE_COMMITS = 10
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    schema: str = ""
+    columns: dict[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, str] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
 
 
@@ -58,40 +60,45 @@ class VersionedTable:
     def create(self, template: DataFrame) -> None:
         """Commit an empty table with the columns of ``template``, unless there is a table already."""
         if not self._latest().number:
-            self._record(_Commit(1, _ddl(template), self.partition_by))
+            self._record(_Commit(1, dict(template.dtypes), self.partition_by))
 
     def read(self) -> DataFrame:
         """The current contents. A filter on the partition column skips the other partitions' files."""
         head = self._latest()
         if not head.number:
             raise FileNotFoundError(f"no table has been committed in {self._folder.path}")
-        empty = self.spark.createDataFrame([], head.schema)
-        if not head.partitions:
-            return empty
-        paths = list(self.locations().values())
-        rows = self.spark.read.load(paths, self._format, head.schema, basePath=self._folder.path, **self._options)
-        return rows.select(*empty.columns)
+        if not head.parts:
+            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in head.columns.items()]
+            return self.spark.range(0).select(*nulls)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in head.columns.items())
+        paths = [self._folder / location for location in head.parts.values()]
+        rows = self.spark.read.load(paths, self._format, schema, basePath=self._folder.path, **self._options)
+        return rows.select(*head.columns)
 
     def locations(self) -> dict[str, str]:
-        """The folder that now holds each partition, for tools that read the files directly."""
-        return {name: self._folder / location for name, location in self._latest().partitions.items()}
+        """The folder that now holds each part of the table, for tools that read the files directly."""
+        return {name: self._folder / location for name, location in self._latest().parts.items()}
 
     def superseded(self) -> list[str]:
         """Version folders that the table no longer uses."""
-        used = {location.partition("/")[0] for location in self._latest().partitions.values()}
+        used = {location.partition("/")[0] for location in self._latest().parts.values()}
         versions = (name for name in self._folder.names() if name.startswith("version="))
         return [self._folder / name for name in versions if name not in used]
 
-    def replace(self, rows: DataFrame) -> None:
+    def holds(self, load_id: str | None) -> bool:
+        """Whether a write with this ``load_id`` has been committed since the table was last replaced."""
+        return load_id in self._latest().loads
+
+    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._latest(), kept={}, loads=[])
+        self._commit(rows, self._latest(), kept={}, loads=[load_id])
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others untouched."""
+    def add(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add ``rows``. In a divided table they replace the partitions they fall in and leave the others."""
         head = self._latest()
-        self._commit(rows, head, head.partitions, head.loads)
+        self._commit(rows, head, head.parts, [*head.loads, load_id])
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, load_id: str | None = None) -> None:
         """Fold ``changes``, which have the table's columns, into the partitions they touch.
 
         ``combine`` reduces the stored rows together with the changes. If applying the same changes twice
@@ -99,9 +106,9 @@ class VersionedTable:
         The changes are read twice, once just for their partitions, so cache them if they are costly.
         """
         head = self._latest()
-        if load_id not in head.loads:
-            rows = self._touched_by(changes).unionByName(changes) if head.partitions else changes
-            self._commit(combine(rows), head, head.partitions, [*head.loads, load_id] if load_id else head.loads)
+        if not self.holds(load_id):
+            rows = self._touched_by(changes).unionByName(changes) if head.parts else changes
+            self._commit(combine(rows), head, head.parts if self.partition_by else {}, [*head.loads, load_id])
 
     def _touched_by(self, changes: DataFrame) -> DataFrame:
         if self.partition_by is None:
@@ -118,13 +125,13 @@ class VersionedTable:
             self._head = head
         return self._head
 
-    def _commit(self, rows: DataFrame, head: _Commit, kept: dict[str, str], loads: list[str]) -> None:
+    def _commit(self, rows: DataFrame, head: _Commit, kept: dict[str, str], loads: list[str | None]) -> None:
         number = head.number + 1
         written = self._write(rows, f"version={number:06d}-{uuid.uuid4().hex[:8]}")
-        partitions = {**kept, **written}
-        self._record(_Commit(number, _ddl(rows), self.partition_by, partitions, loads))
+        parts = {**kept, **written}
+        self._record(_Commit(number, dict(rows.dtypes), self.partition_by, parts, list(filter(None, loads))))
         self._written.update(written.values())
-        self._retire(set(head.partitions.values()) - set(partitions.values()))
+        self._retire(set(head.parts.values()) - set(parts.values()))
 
     def _record(self, commit: _Commit) -> None:
         if not self._folder.write_if_absent(_commit_file(commit.number), json.dumps(asdict(commit))):
@@ -134,7 +141,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
         if self.partition_by is None:
             rows.write.save(self._folder / version, self._format, **self._options)
-            return {"": version}
+            return {version: version}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows.hint("rebalance", self.partition_by).write.save(
             self._folder / version, self._format, partitionBy=self.partition_by, **self._options
@@ -149,10 +156,6 @@ class VersionedTable:
                 self._folder.remove(location)
 
 
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-
-
 def _commit_file(number: int) -> str:
     return f"{_COMMITS}/{number:012d}.json"
 
@@ -164,25 +167,28 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return table.read()
 
 
-class KeyedTable:
-    """A versioned table divided into buckets by a hash of its ``key``, for data with no natural partition.
+class LiveTable:
+    """A keyed table that a stream upserts into, paying for its changes rather than for the table's size.
 
-    A merge rewrites only the buckets of the keys that it changes.
+    A micro-batch changes keys all over the table, so no partitioning would spare it a full rewrite. Its rows
+    are added beside the others instead, and ``combine`` resolves them when the table is read. Once there
+    are ``max_parts`` such additions, the next one rewrites the table as one.
     """
 
-    BUCKETS = 16
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        self._table = VersionedTable(spark, path, "bucket")
-        self._bucket = F.pmod(F.xxhash64(*key), F.lit(self.BUCKETS))
+    def __init__(self, spark: SparkSession, path: str, combine: Combine, max_parts: int = 32) -> None:
+        self.stored = VersionedTable(spark, path)
+        self._combine = combine
+        self._max_parts = max_parts
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """As ``VersionedTable.merge``, but computing the changes once. ``combine`` sees no bucket column."""
-        with cached(changes):
-            self._table.merge(
-                changes.withColumn("bucket", self._bucket),
-                lambda rows: combine(rows.drop("bucket")).withColumn("bucket", self._bucket),
-            )
+        """One row per key."""
+        return self._combine(self.stored.read())
+
+    def upsert(self, changes: DataFrame, batch_key: str) -> None:
+        """Take in ``changes``, one row per key, unless they are those of the last batch running again."""
+        if self.stored.holds(batch_key):
+            return
+        if len(self.stored.locations()) < self._max_parts:
+            self.stored.add(changes, batch_key)
+        else:
+            self.stored.replace(self._combine(self.stored.read().unionByName(changes)), batch_key)

@@ -1,22 +1,26 @@
 """Bursts of failures in one vault, which threaten its redundancy."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import floor_to, micros
+from platterwatch.functions.days import micros, period_of
 from platterwatch.operators.common import having
-from platterwatch.sources import parquet
-from platterwatch.sources.files import Folder
 from platterwatch.streaming.clock import TICK, with_event_clock
 from platterwatch.streaming.feeds import stream_archive
-from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch
+from platterwatch.streaming.job import StreamJob, StreamSettings
+from platterwatch.streaming.lookback import settling_writer
 
 BURSTS_SCHEMA = "vault_id bigint, first_time timestamp, last_time timestamp, failures bigint, failed_disks bigint"
 
 _FAILURE_COLUMNS = ("vault_id", "serial_number", "event_time")
-_LOG_PERIOD = timedelta(days=16)
+
+# How many tasks share the failures that one vault has in one period.
+_SALTS = 16
+
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def bursts_job(
@@ -25,8 +29,7 @@ def bursts_job(
     """Append each burst that hit ``min_disks`` or more disks to the table ``target``, once it has ended.
 
     A burst is a session of failures at most ``gap`` apart. In a large vault it may go on for months, so the
-    session state holds only its two ends. The failures themselves go to a log beside the checkpoint, and
-    are counted from there when the session closes.
+    session state holds only its two ends, and its failures are counted from the job's history when it closes.
     """
     readings = having(stream_archive(spark, settings), *_FAILURE_COLUMNS)
     ended = (
@@ -36,38 +39,22 @@ def bursts_job(
         .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
         .drop("session_window")
     )
-    arrived = readings.where("failure").select(*_FAILURE_COLUMNS)
-    failure_log = Folder(spark, f"{settings.checkpoint}/failures")
-
-    def settle(batch: DataFrame, batch_key: str) -> None:
-        new_failures = having(batch, "event_time").select(*_FAILURE_COLUMNS)
-        parquet.append_once(new_failures, failure_log.path, batch_key, _period("event_time", _LOG_PERIOD))
-        sessions = having(batch, "first_time").select("vault_id", "first_time", "last_time")
-        low, high = sessions.agg(
-            F.min(_period("first_time", _LOG_PERIOD)), F.max(_period("last_time", _LOG_PERIOD))
-        ).first()
-        if low is not None:
-            paths = [failure_log / name for name in failure_log.names() if low <= int(name) <= high]
-            bursts = _count_failures(sessions, parquet.read_files(spark, paths, arrived.schema), gap)
-            parquet.append_once(bursts.where(F.col("failed_disks") >= min_disks), target, batch_key)
+    failures = readings.where("failure").select(*_FAILURE_COLUMNS)
+    count = partial(_count_failures, gap=gap, min_disks=min_disks)
+    writer = settling_writer(ended, F.col("first_time"), failures, count, settings, target)
+    return StreamJob(spark, "failure-bursts", settings, writer, _MERGE_BEFORE_SHUFFLE, small_state=True)
 
-    Folder(spark, target).make()
-    writer = each_batch(ended.unionByName(arrived, allowMissingColumns=True), settings, settle)
-    merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return StreamJob(spark, "failure-bursts", settings, writer, merge_before_shuffle, state_per_vault=True)
 
-
-def _count_failures(sessions: DataFrame, failures: DataFrame, gap: timedelta) -> DataFrame:
+def _count_failures(failures: DataFrame, sessions: DataFrame, gap: timedelta, min_disks: int) -> DataFrame:
     """A vault's failures within one period of length ``gap`` share a session, which makes this an equi-join."""
-    periods = F.sequence(_period("first_time", gap), _period("last_time", gap), F.lit(micros(gap)).cast("long"))
+    periods = F.sequence(period_of("first_time", gap), period_of("last_time", gap), F.lit(micros(gap)).cast("long"))
+    cells = sessions.withColumn("period", F.explode(periods)).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    salt = F.pmod(F.hash("serial_number", "event_time"), F.lit(_SALTS))
     return (
-        failures.withColumn("period", _period("event_time", gap))
-        .join(sessions.withColumn("period", F.explode(periods)), ["vault_id", "period"])
+        failures.withColumns({"period": period_of("event_time", gap), "salt": salt})
+        .join(cells, ["vault_id", "period", "salt"])
         .where(F.col("event_time").between(F.col("first_time"), F.col("last_time")))
         .groupBy("vault_id", "first_time", "last_time")
-        .agg(F.count("*").alias("failures"), F.count_distinct("serial_number").alias("failed_disks"))
+        .agg(F.sum("count").alias("failures"), F.count_distinct("serial_number").alias("failed_disks"))
+        .where(F.col("failed_disks") >= min_disks)
     )
-
-
-def _period(time: str, length: timedelta) -> Column:
-    return floor_to(F.unix_micros(time), micros(length))

@@ -50,16 +50,16 @@ def in_open_windows(clocked: DataFrame, windows: Windows) -> DataFrame:
     ``F.window`` allows one size per aggregation, so three sizes would read and parse the source three times.
     Here each window's end takes over the role of event-time column, and one aggregation serves all sizes.
     """
-    # The watermark starts at the epoch, so an earlier window would count as closed from the start.
-    end_ms = F.greatest(F.col("ts") + F.col("window_days").cast("long") * DAY_MS, F.lit(1))
-    closes_at = F.timestamp_millis(end_ms).alias("closes_at", metadata=clocked.schema["event_time"].metadata)
-    return (
-        windows.assign(clocked, F.unix_millis("event_time"))
-        .select("*", closes_at)
-        .withColumn("event_time", plain_time("event_time"))
-    )
+    windowed = windows.assign(clocked, F.unix_millis("event_time"))
+    return closing_at(windowed, F.col("ts") + F.col("window_days").cast("long") * DAY_MS)
 
 
-def plain_time(column: str) -> Column:
-    """The value of the event-time column without its role, which only one column of a stream may have."""
-    return F.timestamp_micros(F.unix_micros(column))
+def closing_at(clocked: DataFrame, end_ms: Column) -> DataFrame:
+    """Add ``closes_at``. An aggregate grouped by it emits a group once, when the watermark reaches ``end_ms``.
+
+    Only one column of a stream may have the role of event time, so ``event_time`` becomes a plain column.
+    """
+    # The watermark starts at the epoch, so an earlier group would count as closed from the start.
+    end = F.timestamp_millis(F.greatest(end_ms, F.lit(1)))
+    closes_at = end.alias("closes_at", metadata=clocked.schema["event_time"].metadata)
+    return clocked.select("*", closes_at).withColumn("event_time", F.timestamp_micros(F.unix_micros("event_time")))

@@ -9,26 +9,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.operators import inventory, silences
-from platterwatch.sources.versioned import KeyedTable, VersionedTable
+from platterwatch.sources.versioned import LiveTable, VersionedTable
 from platterwatch.streaming.feeds import stream_archive
-from platterwatch.streaming.job import StreamJob, StreamSettings
-
-_DISK_KEY = ("serial_number",)
+from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 
 
 def inventory_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:
     """Keep the latest known state of every disk in the table ``target``."""
-    table = KeyedTable(spark, target, _DISK_KEY)
+    readings = stream_archive(spark, settings)
+    table = LiveTable(spark, target, inventory.merge_states)
+    table.stored.create(inventory.disk_states(readings))
 
-    def upsert(readings: DataFrame, _batch_id: int) -> None:
-        table.merge(inventory.disk_states(readings), inventory.merge_states)
+    def upsert(batch: DataFrame, batch_key: str) -> None:
+        table.upsert(inventory.disk_states(batch), batch_key)
 
-    return StreamJob(spark, "inventory", settings, stream_archive(spark, settings).writeStream.foreachBatch(upsert))
+    return StreamJob(spark, "inventory", settings, keyed_batches(readings, settings, upsert))
 
 
 def read_inventory(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``inventory_job`` keeps, one row per disk."""
-    return inventory.current_values(KeyedTable(spark, path, _DISK_KEY).read())
+    return inventory.current_values(LiveTable(spark, path, inventory.merge_states).read())
 
 
 def silence_job(
@@ -38,16 +38,22 @@ def silence_job(
 
     Other disks' readings move the clock, so an alert does not wait for the silent disk. A late reading
     that fills a gap withdraws its alert.
+
+    Finding the disks that did *not* report takes a pass over about one row per disk in every micro-batch.
+    Against a limit of days an hourly trigger loses nothing, and keeps that cost small.
     """
-    spans = KeyedTable(spark, f"{target}/activity", _DISK_KEY)
+    readings = stream_archive(spark, settings).select("serial_number", "event_time", "failure")
+    spans = VersionedTable(spark, f"{target}/activity")
     alerts = VersionedTable(spark, f"{target}/alerts")
+    spans.create(silences.merge_spans(silences.activity_spans(readings, limit), limit))
+    alerts.create(silences.silence_alerts(spans.read(), limit))
 
-    def update(readings: DataFrame, _batch_id: int) -> None:
-        spans.merge(silences.activity_spans(readings, limit), lambda rows: silences.merge_spans(rows, limit))
+    def update(batch: DataFrame, _batch_key: str) -> None:
+        known = spans.read().drop("resumed_at")
+        spans.replace(silences.merge_spans(known.unionByName(silences.activity_spans(batch, limit)), limit))
         alerts.replace(silences.silence_alerts(spans.read(), limit))
 
-    readings = stream_archive(spark, settings).select("serial_number", "event_time", "failure")
-    return StreamJob(spark, "silences", settings, readings.writeStream.foreachBatch(update))
+    return StreamJob(spark, "silences", settings, keyed_batches(readings, settings, update))
 
 
 def read_silences(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Streaming jobs that watch for heat: percentiles, episodes, alerts, and failures that follow it."""
+"""Streaming jobs that watch for heat: percentiles, episodes and alerts."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import DAY_MS, floor_to, micros, utc_date
+from platterwatch.functions.days import DAY_MS, floor_to, utc_date
 from platterwatch.operators.common import having
 from platterwatch.operators.histograms import histogram, quantile, with_positions
 from platterwatch.operators.windows import THREE_DAYS, WINDOW_KEYS, Windows
@@ -13,7 +11,7 @@ from platterwatch.schemas import HOT_CELSIUS, TEMPERATURE
 from platterwatch.sources import parquet
 from platterwatch.sources.files import Folder
 from platterwatch.sources.versioned import VersionedTable
-from platterwatch.streaming.clock import OPEN_WINDOW_KEYS, TICK, in_open_windows, with_event_clock
+from platterwatch.streaming.clock import OPEN_WINDOW_KEYS, in_open_windows, with_event_clock
 from platterwatch.streaming.feeds import stream_archive, stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch, table_writer
 
@@ -26,10 +24,6 @@ ALERTS_SCHEMA = (
     "message_id bigint, timestamp bigint, serial_number string, model string, vault_id int, "
     f"{TEMPERATURE} int, limit_s194 int"
 )
-MATCHES_SCHEMA = (
-    "failure_reading_id bigint, hot_reading_id bigint, serial_number string, "
-    "failed_at timestamp, hot_at timestamp, hot_s194 int"
-)
 
 
 def percentiles_job(spark: SparkSession, settings: StreamSettings, target: str, windows: Windows = THREE_DAYS) -> StreamJob:
@@ -48,7 +42,7 @@ def percentiles_job(spark: SparkSession, settings: StreamSettings, target: str,
 
     Folder(spark, target).make()
     degrees = histogram(windowed, [*OPEN_WINDOW_KEYS, "vault_id"], TEMPERATURE)
-    return StreamJob(spark, "percentiles", settings, each_batch(degrees, settings, append), state_per_vault=True)
+    return StreamJob(spark, "percentiles", settings, each_batch(degrees, settings, append), small_state=True)
 
 
 def episodes_job(
@@ -81,7 +75,7 @@ def episodes_job(
 def baseline_alerts_job(spark: SparkSession, settings: StreamSettings, target: str, limits: str) -> StreamJob:
     """Append an alert to the table ``target`` for each cleaned message above the limit of its vault and model.
 
-    ``limits`` is a table written by ``jobs.summaries.store_heat_limits``. Spark knows its size from its
+    ``limits`` is a table written by ``derived_tables.store_heat_limits``. Spark knows its size from its
     files, and broadcasts it only while it is small.
     """
     alerts = (
@@ -92,59 +86,3 @@ def baseline_alerts_job(spark: SparkSession, settings: StreamSettings, target: s
         .select("message_id", "timestamp", "serial_number", "model", "vault_id", TEMPERATURE, "limit_s194")
     )
     return StreamJob(spark, "baseline-alerts", settings, table_writer(alerts, target))
-
-
-def failures_after_heat_job(
-    spark: SparkSession,
-    settings: StreamSettings,
-    target: str,
-    hot_celsius: int = HOT_CELSIUS,
-    lookback: timedelta = timedelta(hours=72),
-    salts: int = 8,
-) -> StreamJob:
-    """Append each failure, paired with its disk's hot readings in the ``lookback`` before, to ``target``.
-
-    A failure without any gets one row with null hot readings, once the clock has passed it.
-
-    Hot readings are spread over cells by serial number, period and salt, so that no serial number piles up
-    in one task. Failures are rare, and each one is sent to all ``2 * salts`` cells that could hold a match.
-    """
-    readings = having(stream_archive(spark, settings), "serial_number", "event_time")
-    clocked = with_event_clock(readings, settings, TICK)
-    period = F.floor(F.unix_micros("event_time") / micros(lookback))
-
-    def distinct(condition: Column, *columns: str) -> DataFrame:
-        keys = ["reading_id", "serial_number", "event_time", *columns]
-        return clocked.where(condition).groupBy(*keys).count()
-
-    hot = distinct(F.col(TEMPERATURE) >= hot_celsius, TEMPERATURE).select(
-        F.col("reading_id").alias("hot_reading_id"),
-        F.col("serial_number").alias("hot_serial"),
-        F.col("event_time").alias("hot_at"),
-        F.col(TEMPERATURE).alias("hot_s194"),
-        (period * salts + F.pmod(F.xxhash64("reading_id"), F.lit(salts))).alias("hot_cell"),
-    )
-    failed = distinct(F.col("failure")).select(
-        F.col("reading_id").alias("failure_reading_id"),
-        "serial_number",
-        F.col("event_time").alias("failed_at"),
-        F.explode(F.sequence((period - 1) * salts, (period + 1) * salts - 1)).alias("cell"),
-    )
-    is_match = [
-        F.col("serial_number") == F.col("hot_serial"),
-        F.col("cell") == F.col("hot_cell"),
-        F.col("hot_at") < F.col("failed_at"),
-        F.col("hot_at") >= F.col("failed_at") - F.expr(f"INTERVAL {micros(lookback)} MICROSECONDS"),
-    ]
-    visits = failed.join(hot, is_match, "left").select(
-        "failure_reading_id", "hot_reading_id", "serial_number", "failed_at", "hot_at", "hot_s194"
-    )
-
-    def append(batch: DataFrame, batch_key: str) -> None:
-        # All of a failure's fruitless visits expire together, so one batch shows whether every one was.
-        unmatched = batch.where(F.col("hot_reading_id").isNull()).groupBy(*batch.columns).count()
-        rows = having(batch, "hot_reading_id").union(unmatched.where(F.col("count") == 2 * salts).drop("count"))
-        parquet.append_once(rows, target, batch_key)
-
-    Folder(spark, target).make()
-    return StreamJob(spark, "failures-after-heat", settings, each_batch(visits, settings, append))

@@ -39,8 +39,8 @@ def deduplication_job(spark: SparkSession, settings: StreamSettings, target: str
     topics.prepare(spark, target)
     bus, topic = topics.split_address(target)
     messages = encode_cleaned(new_readings).withColumn("topic", F.lit(topic))
-    writer = each_batch(messages, settings, lambda batch, key: topics.publish_batch(batch, bus, key), "update")
-    return StreamJob(spark, "deduplicator", settings, writer)
+    writer = each_batch(messages, settings, lambda batch, key: topics.publish_batch(batch, bus, key))
+    return StreamJob(spark, "deduplicator", settings, writer.outputMode("update"))
 
 
 def landing_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:

@@ -19,6 +19,8 @@ from platterwatch.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 # State per disk or reading outgrows the heap, and a changelog uploads only what a batch changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -95,8 +97,8 @@ def completed_batches(query: StreamingQuery, after: int) -> list[StreamingQueryP
 class StreamJob:
     """A streaming query that is ready to run. ``overrides`` are Spark settings that it depends on.
 
-    Every state partition costs a checkpoint file per micro-batch. A job with ``state_per_vault``, rather than
-    per disk or reading, therefore uses a quarter of the session's shuffle partitions.
+    Every state partition costs a checkpoint file per micro-batch. A job with ``small_state``, kept per vault
+    or failure rather than per disk or reading, therefore uses a quarter of the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -104,7 +106,7 @@ class StreamJob:
     settings: StreamSettings
     writer: DataStreamWriter
     overrides: Mapping[str, str] = field(default_factory=dict)
-    state_per_vault: bool = False
+    small_state: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query. Without a ``trigger`` it runs until stopped."""
@@ -122,7 +124,7 @@ class StreamJob:
         partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
         if checkpoint.is_local and self.spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
             partitions = self.spark.sparkContext.defaultParallelism
-        return math.ceil(partitions / 4) if self.state_per_vault else partitions
+        return math.ceil(partitions / 4) if self.small_state else partitions
 
     def mark_end(self) -> None:
         """Tell the job that no more input will come, so that it closes everything that is still open."""
@@ -178,23 +180,26 @@ def finish(jobs: Sequence[StreamJob]) -> dict[str, RunSummary]:
     return run(jobs, summaries, availableNow=True)
 
 
-def each_batch(
-    rows: DataFrame, settings: StreamSettings, handle: Callable[[DataFrame, str], None], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that passes the non-empty output of a stateful stream to ``handle(batch, batch_key)``.
+def keyed_batches(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> DataStreamWriter:
+    """A writer that passes every micro-batch to ``handle(batch, batch_key)``.
 
     The key is the same when a batch runs again after a failure, and differs between checkpoints, so a sink
     can use it to take every batch exactly once.
     """
     writer_id = _writer_id(Folder(rows.sparkSession, settings.checkpoint))
+    return rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{writer_id}-{number:09d}"))
+
+
+def each_batch(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> DataStreamWriter:
+    """As ``keyed_batches``, but a batch is computed once however often it is used, and skipped if empty."""
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def unless_empty(batch: DataFrame, batch_key: str) -> None:
         with cached(batch):
             # Counting visits every partition, which each state store needs in order to commit.
             if batch.count():
-                handle(batch, f"batch-{writer_id}-{batch_id:09d}")
+                handle(batch, batch_key)
 
-    return rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    return keyed_batches(rows, settings, unless_empty)
 
 
 def table_writer(rows: DataFrame, path: str) -> DataStreamWriter:

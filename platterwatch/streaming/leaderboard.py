@@ -4,33 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.functions.disks import disks_text
 from platterwatch.operators import failures
-from platterwatch.sources.versioned import VersionedTable
+from platterwatch.operators.failures import VAULT_DAY
+from platterwatch.schemas import READING_FIELDS
+from platterwatch.sources.scratch import cached
+from platterwatch.sources.versioned import LiveTable, VersionedTable
 from platterwatch.streaming.feeds import stream_readings
-from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch
+from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 
 
 def leaderboard_job(spark: SparkSession, settings: StreamSettings, target: str, feed: str = "archive") -> StreamJob:
-    """Replace the board in ``target`` whenever failures arrive, however late they are.
+    """Replace ``<target>/board`` whenever failures arrive, however late they are.
 
-    The state holds every vault's daily count. Counts only grow, so the new board can be drawn from the old
-    board and the days that just changed.
+    ``<target>/failures`` counts the reports of every failed disk. Counts only grow, so only the days on the old
+    board and those that just changed can be on the new one, and no others are added up again.
     """
-    changed_days = failures.daily_failures(stream_readings(spark, settings, feed))
-    board = VersionedTable(spark, target)
-    board.create(_board(spark.createDataFrame([], changed_days.schema)))
+    readings = stream_readings(spark, settings, feed).where("failure").select(*READING_FIELDS)
+    history = LiveTable(spark, f"{target}/failures", failures.add_up)
+    board = VersionedTable(spark, f"{target}/board")
+    history.stored.create(failures.failed_disks(readings))
+    board.create(_board(history.read()))
 
-    def redraw(days: DataFrame, _batch_key: str) -> None:
-        board.replace(_board(board.read().drop("place").unionByName(days)))
+    def redraw(batch: DataFrame, batch_key: str) -> None:
+        arrived = failures.failed_disks(batch)
+        with cached(arrived):
+            if arrived.count():
+                history.upsert(arrived, batch_key)
+                contenders = arrived.select(*VAULT_DAY).union(board.read().select(*VAULT_DAY))
+                board.replace(_board(failures.add_up(history.stored.read().join(contenders, [*VAULT_DAY], "semi"))))
 
-    writer = each_batch(changed_days, settings, redraw, "update")
-    return StreamJob(spark, "leaderboard", settings, writer, state_per_vault=True)
+    return StreamJob(spark, "leaderboard", settings, keyed_batches(readings, settings, redraw))
 
 
-def _board(days: DataFrame) -> DataFrame:
-    return failures.rank_vaults(failures.peak_days(days, keys=()), keys=())
+def _board(disks: DataFrame) -> DataFrame:
+    peaks = failures.peak_days(failures.vault_totals(disks), keys=())
+    return failures.list_disks(disks, failures.rank_vaults(peaks, keys=()))
 
 
 def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
     """The current board, one row per place."""
-    board = VersionedTable(spark, path).read().withColumnRenamed("event_date", "peak_date")
+    board = VersionedTable(spark, f"{path}/board").read().withColumnRenamed("event_date", "peak_date")
     return board.select("place", "vault_id", "peak_date", "failures", disks_text("disks").alias("disks"))

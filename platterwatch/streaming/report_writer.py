@@ -7,8 +7,8 @@ from platterwatch.operators import cleaning, failures
 from platterwatch.operators.common import latest
 from platterwatch.operators.result_messages import as_errors, judge_results, route
 from platterwatch.sources import reports, topics
-from platterwatch.sources.versioned import KeyedTable
-from platterwatch.streaming.job import StreamJob, StreamSettings, table_writer
+from platterwatch.sources.versioned import LiveTable
+from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches, table_writer
 
 _RANKING_KEY = ("topic", "ts")
 _RANKING_VERSION = ("received_at", "message_id")
@@ -40,21 +40,22 @@ def current_rankings_job(spark: SparkSession, settings: StreamSettings, target:
     rankings = cleaning.drop_and_count(_judged(spark, settings, "ranking")).select(
         "topic", *_RANKING_VERSION, "ranking.*"
     )
-    table = KeyedTable(spark, target, _RANKING_KEY)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest(rows, _RANKING_KEY, _RANKING_VERSION)
-
-    writer = rankings.writeStream.foreachBatch(lambda batch, _: table.merge(newest(batch), newest))
+    table = LiveTable(spark, target, _newest)
+    table.stored.create(_newest(rankings))
+    writer = keyed_batches(rankings, settings, lambda batch, key: table.upsert(_newest(batch), key))
     return StreamJob(spark, "current-rankings", settings, writer)
 
 
 def read_current_rankings(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``current_rankings_job`` keeps, one row per place."""
-    places = failures.as_places(KeyedTable(spark, path, _RANKING_KEY).read(), _RANKING_KEY)
+    places = failures.as_places(LiveTable(spark, path, _newest).read(), _RANKING_KEY)
     return failures.as_listing(places, _RANKING_KEY)
 
 
+def _newest(rankings: DataFrame) -> DataFrame:
+    return latest(rankings, _RANKING_KEY, _RANKING_VERSION)
+
+
 def _judged(spark: SparkSession, settings: StreamSettings, *routes: str) -> DataFrame:
     messages = topics.stream_messages(spark, settings.source, settings.batch_limit)
     return judge_results(messages.where(route().isin(*routes)))

@@ -3,9 +3,8 @@
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from platterwatch.functions.days import utc_date
+from platterwatch.functions.days import utc_day
 from platterwatch.operators.temperature import WATCHED_VAULTS, VaultRange
 from platterwatch.operators.windows import ONE_DAY
 from platterwatch.sources import topics
@@ -32,7 +31,7 @@ def strict_daily_job(
 def replay_by_arrival_day(spark: SparkSession, settings: StreamSettings, target: str) -> None:
     """Reproduce what ``strict_daily_job`` publishes when a recorded topic reaches it once a day."""
     messages = topics.read_messages(spark, settings.source).select("received_at", "payload")
-    replay = Replay(messages, F.unix_date(utc_date("received_at")), f"{settings.checkpoint}/replay")
+    replay = Replay(messages, utc_day("received_at"), f"{settings.checkpoint}/replay")
     daily = strict_daily_job(spark, settings.part("daily", source=replay.inbox, batch_limit=None), target)
     # The next delivery follows at once and publishes the closed days, so no empty batch has to.
     back_to_back = {**daily.overrides, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}

@@ -50,7 +50,7 @@ def temperature_job(
     messages = result_messages.encode_statistics(with_topic(statistics, STATISTICS_PREFIX, windows.days))
     topics.prepare(spark, target)
     writer = each_batch(messages, settings, lambda batch, key: topics.publish_batch(batch, target, key))
-    return StreamJob(spark, "temperature", settings, writer, state_per_vault=True)
+    return StreamJob(spark, "temperature", settings, writer, small_state=True)
 
 
 def temperature_table_job(
@@ -63,46 +63,47 @@ def temperature_table_job(
 ) -> StreamJob:
     """Append the temperature statistics of closed windows, which may slide, to the table ``target``."""
     statistics = closed_statistics(stream_readings(spark, settings, feed), settings, windows, vaults)
-    return StreamJob(spark, "temperature-table", settings, table_writer(statistics, target), state_per_vault=True)
+    return StreamJob(spark, "temperature-table", settings, table_writer(statistics, target), small_state=True)
 
 
 def ranking_job(
     spark: SparkSession, settings: StreamSettings, target: str, feed: str = "raw", windows: Windows = ALL_WINDOWS
 ) -> StreamJob:
-    """Publish failure rankings to one topic per window size on the bus ``target``."""
+    """Publish failure rankings to one topic per window size on the bus ``target``.
 
-    def publish(ranking: DataFrame, batch_key: str) -> None:
+    The state is one counter per open window, day, vault and failed disk, so a vault that loses very many disks
+    is spread over all state partitions. All counters of a window leave in the same micro-batch, which makes
+    ranking that batch exact.
+    """
+
+    def publish(disks: DataFrame, batch_key: str) -> None:
+        ranking = failures.list_disks(disks, _places(failures.vault_totals(disks)))
         rankings = with_topic(failures.as_entries(ranking, WINDOW_KEYS), RANKING_PREFIX, windows.days)
         topics.publish_batch(result_messages.encode_rankings(rankings), target, batch_key)
 
     topics.prepare(spark, target)
-    return _ranking_job("ranking", stream_readings(spark, settings, feed), settings, windows, publish)
+    closed = failures.failed_disks(_in_whole_day_windows(spark, settings, feed, windows), OPEN_WINDOW_KEYS)
+    writer = each_batch(closed.drop("closes_at"), settings, publish)
+    return StreamJob(spark, "ranking", settings, writer, small_state=True)
 
 
 def ranking_table_job(
     spark: SparkSession, settings: StreamSettings, target: str, feed: str = "archive", windows: Windows = ALL_WINDOWS
 ) -> StreamJob:
-    """Append the places of closed windows to the table ``target``."""
+    """Append the places of closed windows, without their disks, to the table ``target``."""
 
-    def append(ranking: DataFrame, batch_key: str) -> None:
-        parquet.append_once(ranking.select(*WINDOW_KEYS, "place", "vault_id", "failures"), target, batch_key)
+    def append(daily: DataFrame, batch_key: str) -> None:
+        parquet.append_once(_places(daily).select(*WINDOW_KEYS, "place", "vault_id", "failures"), target, batch_key)
 
     Folder(spark, target).make()
-    return _ranking_job("ranking-table", stream_readings(spark, settings, feed), settings, windows, append)
+    closed = failures.daily_failures(_in_whole_day_windows(spark, settings, feed, windows), OPEN_WINDOW_KEYS)
+    return StreamJob(spark, "ranking-table", settings, each_batch(closed, settings, append), small_state=True)
 
 
-def _ranking_job(
-    name: str, readings: DataFrame, settings: StreamSettings, windows: Windows, deliver: Callable[[DataFrame, str], None]
-) -> StreamJob:
-    """Hold daily failures in state until their window closes, and rank them as they leave.
-
-    All days of a window leave in the same micro-batch, so ranking that batch is exact. Unlike a ranking
-    inside the stream, it never gathers all failing vaults of a window in one place.
-    """
+def _in_whole_day_windows(spark: SparkSession, settings: StreamSettings, feed: str, windows: Windows) -> DataFrame:
     windows.require_whole_days()
-    daily = failures.daily_failures(in_open_windows(with_event_clock(readings, settings), windows), OPEN_WINDOW_KEYS)
+    return in_open_windows(with_event_clock(stream_readings(spark, settings, feed), settings), windows)
 
-    def rank(closed: DataFrame, batch_key: str) -> None:
-        deliver(failures.rank_vaults(failures.peak_days(closed)), batch_key)
 
-    return StreamJob(readings.sparkSession, name, settings, each_batch(daily, settings, rank), state_per_vault=True)
+def _places(daily: DataFrame) -> DataFrame:
+    return failures.rank_vaults(failures.peak_days(daily))

@@ -34,13 +34,15 @@ def test_vaults_rank_by_their_worst_day_then_its_date_then_their_id(spark):
 
 def test_disks_sort_by_model_then_serial_in_code_point_order(spark):
     disks = [("A", "\U0001f4be"), ("A", "Ｚ"), ("A B", "1"), ("A", "a"), ("A", "Z")]
-    daily = failures.daily_failures(frame(spark, [failed(1, serial, model=model) for model, serial in disks]))
+    readings = frame(spark, [failed(1, serial, model=model) for model, serial in disks])
+    daily = failures.list_disks(failures.failed_disks(readings))
     assert [tuple(disk) for disk in daily.first().disks] == sorted(disks)
 
 
 def test_daily_top_tens_are_enough_to_rank_longer_windows(spark):
     rng = random.Random(3)
-    daily = failures.daily_failures(frame(spark, [failed(rng.randrange(30), "A", rng.randrange(40)) for _ in range(900)]))
+    readings = frame(spark, [failed(rng.randrange(30), "A", rng.randrange(40)) for _ in range(900)])
+    daily = failures.list_disks(failures.failed_disks(readings))
     from_all_days, from_top_tens = (
         rows_of(failures.as_listing(failures.rank_windows(days, ALL_WINDOWS), WINDOW_KEYS))
         for days in (daily, failures.rank_days(daily))

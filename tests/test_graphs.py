@@ -49,6 +49,18 @@ def test_a_serial_number_in_very_many_vaults_links_them_all(spark):
     assert rows_of(exchange_groups(frame(spark, rows))) == sorted([*expected, (5000, -(2**63), size, 1), (6000, 6000, 1, 0)])
 
 
+@pytest.mark.parametrize("roaming_above", [1, 3, 100])
+def test_neighbours_equal_a_brute_force_count_however_serials_are_classed(spark, roaming_above):
+    rng = random.Random(8)
+    visits = {f"D{disk}": set(rng.sample(range(80), rng.choice([1, 2, 2, 3, 3, 4, 9, 25]))) for disk in range(40)}
+    rows = [reading(1, serial, vault) for serial, vaults in visits.items() for vault in vaults]
+    expected = [
+        (vault, len(set().union(*(vaults for vaults in visits.values() if vault in vaults))) - 1)
+        for vault in sorted(set().union(*visits.values()))
+    ]
+    assert rows_of(exchange_groups(frame(spark, rows * 2), roaming_above), "vault_id", "neighbours") == expected
+
+
 @pytest.mark.parametrize("block_vaults", [4, 256])
 def test_zones_equal_a_comparison_of_all_pairs_whatever_the_block_size(spark, block_vaults):
     rng = np.random.default_rng(2)
@@ -68,3 +80,9 @@ def test_vaults_that_are_constant_on_their_common_days_are_not_linked(spark):
     rows = [reading(day, vault=vault, degrees=degrees) for day in range(15) for vault in (1, 2) for degrees in (30, 30, 31)]
     rows += [reading(20, vault=1, degrees=70), reading(21, vault=2, degrees=70)]
     assert rows_of(thermal_zones(frame(spark, rows))) == [(1, 1, 1), (2, 2, 1)]
+
+
+def test_huge_values_on_other_days_do_not_hide_a_correlation(spark):
+    rows = [reading(day, vault=vault, degrees=30 + day % 3) for day in range(14) for vault in (1, 2)]
+    rows += [reading(100 * vault + day, vault=vault, degrees=2**31 - 1) for day in range(20) for vault in (1, 2)]
+    assert rows_of(thermal_zones(frame(spark, rows))) == [(1, 1, 2), (2, 1, 2)]

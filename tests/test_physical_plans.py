@@ -33,16 +33,23 @@ def test_temperature_statistics_filter_in_the_scan_and_expand_windows_after_aggr
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Generate")
 
 
-def test_the_ranking_reads_only_failures_and_cuts_to_ten_before_its_last_shuffle(plan_of):
+def test_the_ranking_reads_only_failures_and_cuts_to_ten_before_it_gathers_a_window_or_any_disks(plan_of):
     plan = plan_of(rankings.failure_ranking)
-    backwards = operators(plan)[::-1]
+    steps = operators(plan)
+    ranking_backwards = steps[: steps.index("ObjectHashAggregate")][::-1]
+    gathering_a_window = ranking_backwards.index("Exchange", ranking_backwards.index("Window"))
     assert "EqualTo(failure,true)" in plan
-    assert backwards[backwards.index("Exchange") + 1] == "WindowGroupLimit"
+    assert ranking_backwards.count("Window") == steps.count("Window")
+    assert ranking_backwards[gathering_a_window + 1] == "WindowGroupLimit"
 
 
 @pytest.mark.parametrize(("query", "feeds"), [(quality.reconcile_feeds, 2), (rankings.aligned_failure_ranking, 1)])
-def test_each_message_is_parsed_once(plan_of, query, feeds):
-    assert plan_of(query).count("from_json(") == feeds
+def test_each_message_is_parsed_once(spark, data_root, capsys, query, feeds):
+    result = query(spark, f"{data_root}/sf0.01")
+    result.collect()
+    result.explain()
+    plan_that_ran, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    assert plan_that_ran.count("from_json(") == feeds
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.jobs import derived_tables, retention, upserts
 from platterwatch.sources import parquet, scratch, topics
-from platterwatch.sources.versioned import VersionedTable
+from platterwatch.sources.versioned import LiveTable, VersionedTable
 from tests.builders import at, failed, frame, message, raw_payload, reading, rows_of
 
 
@@ -79,7 +79,18 @@ def test_a_table_must_be_opened_as_it_was_written(spark, tmp_path):
         VersionedTable(spark, str(tmp_path)).read()
     VersionedTable(spark, str(tmp_path), "part").replace(counters(spark, (1, 1)))
     with pytest.raises(ValueError, match="divided by part"):
-        VersionedTable(spark, str(tmp_path), "n").replace_partitions(counters(spark, (1, 1)))
+        VersionedTable(spark, str(tmp_path), "n").add(counters(spark, (1, 1)))
+
+
+def test_a_live_table_takes_each_batch_once_and_is_rewritten_only_now_and_then(spark, tmp_path):
+    parts = []
+    for batch in range(5):
+        for _attempt in range(2):
+            table = LiveTable(spark, str(tmp_path), add_up, max_parts=3)
+            table.upsert(counters(spark, (0, 1), (batch + 1, 10)), f"batch-{batch}")
+        parts.append(len(table.stored.locations()))
+    assert parts == [1, 2, 3, 1, 2]
+    assert rows_of(table.read()) == [(0, 5), *((key, 10) for key in range(1, 6))]
 
 
 def test_a_batch_that_runs_again_adds_only_what_is_missing(spark, tmp_path):

@@ -15,7 +15,17 @@ from platterwatch.operators.reading_messages import cleaned_fields, judge_cleane
 from platterwatch.operators.windows import Windows
 from platterwatch.plans.tables import Tables
 from platterwatch.sources import parquet, reports, topics
-from platterwatch.streaming import bursts, disks, heat, ingest, job, leaderboard, report_writer, window_results
+from platterwatch.streaming import (
+    bursts,
+    disks,
+    heat,
+    heat_failures,
+    ingest,
+    job,
+    leaderboard,
+    report_writer,
+    window_results,
+)
 from tests import awkward
 from tests.builders import Feed
 from tests.comparing import assert_matches_statement
@@ -86,7 +96,7 @@ CASES = {
     ),
     "stream_approx_temperature_percentiles": archive_case(heat.percentiles_job, files(heat.PERCENTILES_SCHEMA, "window_days")),
     "stream_overheat_episodes": archive_case(heat.episodes_job, files(heat.EPISODES_SCHEMA)),
-    "stream_failures_after_heat": archive_case(heat.failures_after_heat_job, files(heat.MATCHES_SCHEMA)),
+    "stream_failures_after_heat": archive_case(heat_failures.failures_after_heat_job, files(heat_failures.MATCHES_SCHEMA)),
     "stream_failure_bursts": archive_case(bursts.bursts_job, files(bursts.BURSTS_SCHEMA)),
 }
 
@@ -125,3 +135,9 @@ def test_no_alert_is_lost_or_repeated(tables, feed, tmp_path):
     derived_tables.store_heat_limits(tables.archive(), str(tmp_path / "limits"))
     case = Case("clean_messages", partial(heat.baseline_alerts_job, limits=str(tmp_path / "limits")), files(heat.ALERTS_SCHEMA))
     assert assert_matches_statement(run_with_a_crash(case, tables, feed), "stream_baseline_alerts", tables.folder) > 0
+
+
+def test_salting_a_disk_over_many_cells_changes_no_match(tables, feed):
+    build = partial(heat_failures.failures_after_heat_job, cell_rows=1)
+    matches = run_with_a_crash(archive_case(build, files(heat_failures.MATCHES_SCHEMA)), tables, feed)
+    assert assert_matches_statement(matches, "stream_failures_after_heat", tables.folder) > 0

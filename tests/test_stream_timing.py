@@ -9,7 +9,18 @@ from pyspark.errors import StreamingQueryException
 from platterwatch.operators.result_messages import decode_statistics
 from platterwatch.operators.windows import ONE_DAY, Windows
 from platterwatch.sources import parquet, topics
-from platterwatch.streaming import bursts, disks, evaluation, heat, ingest, job, leaderboard, report_writer, strict_daily
+from platterwatch.streaming import (
+    bursts,
+    disks,
+    evaluation,
+    heat,
+    heat_failures,
+    ingest,
+    job,
+    leaderboard,
+    report_writer,
+    strict_daily,
+)
 from platterwatch.streaming.deployment import Deployment
 from platterwatch.streaming.window_results import STATISTICS_TABLE_SCHEMA, ranking_job, temperature_job
 from tests.builders import at, cleaned_payload, failed, message, millis, raw_payload, reading, rows_of
@@ -117,13 +128,13 @@ def test_a_failure_exactly_a_day_later_joins_the_burst_even_in_a_later_batch(spa
 
 
 def test_heat_counts_from_exactly_three_days_before_a_failure_until_just_before_it(spark, feed):
-    matcher = heat.failures_after_heat_job(spark, feed.settings(), feed.target)
+    matcher = heat_failures.failures_after_heat_job(spark, feed.settings(), feed.target)
     times = [at(1, microseconds=-1), at(1), at(4, microseconds=-1), at(4)]
     feed.deliver([reading(time, degrees=45) for time in times] * 2)
     matcher.catch_up()
     feed.deliver([failed(4), failed(4, "COOL")] * 2 + [reading(4.1, "OTHER")])
     matcher.catch_up()
-    matches = parquet.read_files(spark, feed.target, heat.MATCHES_SCHEMA)
+    matches = parquet.read_files(spark, feed.target, heat_failures.MATCHES_SCHEMA)
     assert rows_of(matches, "serial_number", "hot_at") == [("A", times[1]), ("A", times[2]), ("COOL", None)]
 
 
