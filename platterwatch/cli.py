@@ -4,17 +4,19 @@ A topic is given as kafka://host:9092/name or as a folder. A bus, which holds se
 given as kafka://host:9092 or as their parent folder.
 """
 
-import argparse
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from platterwatch.jobs import csv_runs, derived_tables, retention, upserts
+from platterwatch.feeds import FEEDS
+from platterwatch.jobs import csv_runs, derived_tables, republish, retention, upserts
 from platterwatch.operators.common import complete
+from platterwatch.operators.result_messages import RANKING_PREFIX, STATISTICS_PREFIX
 from platterwatch.operators.temperature import WATCHED_VAULTS, VaultRange
 from platterwatch.operators.windows import ALL_WINDOWS, EPOCH, Windows
 from platterwatch.plans.catalog import all_queries
@@ -34,7 +36,6 @@ from platterwatch.streaming import (
     window_results,
 )
 from platterwatch.streaming.deployment import Deployment
-from platterwatch.streaming.feeds import FEEDS
 from platterwatch.streaming.job import StreamJob, StreamSettings
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -46,6 +47,7 @@ WATCHERS = {
     "strict-daily": strict_daily.strict_daily_job,
     "leaderboard": leaderboard.leaderboard_job,
     "current-rankings": report_writer.current_rankings_job,
+    "current-statistics": report_writer.current_statistics_job,
     "inventory": disks.inventory_job,
     "silences": disks.silence_job,
     "bursts": bursts.bursts_job,
@@ -77,11 +79,12 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a standing query over a feed, publishing to one topic per window size on the target bus."""
-    common = (spark, _settings(args), args.target, args.feed, _windows(args))
     if args.query == "temperature":
-        _run([window_results.temperature_job(*common, args.vaults)], args)
+        prefix, build = STATISTICS_PREFIX, partial(window_results.temperature_job, vaults=args.vaults)
     else:
-        _run([window_results.ranking_job(*common)], args)
+        prefix, build = RANKING_PREFIX, window_results.ranking_job
+    common = (spark, _settings(args), args.target, args.feed, _windows(args))
+    _run(evaluation.separate_jobs(*common, {prefix: build}) if args.separate else [build(*common)], args)
 
 
 def deploy(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +101,11 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
     evaluation.evaluate(spark, _settings(args), args.target, args.feed, args.deliveries).orderBy("topic").show()
 
 
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recompute both standing queries over a whole feed in batch, and publish every window to the target bus."""
+    print(republish.backfill_results(spark, args.source, args.target, args.feed, _windows(args), args.vaults))
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Append the result topics to CSV reports, setting aside messages that cannot be used."""
     kinds = (report_writer.report_jobs(spark, _settings(args), args.target, kind) for kind in reports.REPORT_SCHEMAS)
@@ -110,7 +118,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
         print(csv_runs.write_temperature_reports(spark, args.source, args.target, _windows(args), args.vaults))
     else:
         print(csv_runs.write_ranking_reports(spark, args.source, args.target, _windows(args)))
-    _print(reports.report_set(spark, args.target).locations())
+    _print({name: folder for name, (folder,) in reports.report_set(spark, args.target).locations().items()})
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -125,7 +133,13 @@ def alert(spark: SparkSession, args: Namespace) -> None:
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the messages of the raw topic that cleaning rejects, and count them by reason."""
-    derived_tables.store_quarantine(topics.read_messages(spark, args.source), args.target).groupBy("reason").count().show()
+    rejects = derived_tables.store_quarantine(topics.read_messages(spark, args.source), args.target)
+    rejects.groupBy("reason").count().show()
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Correct the notation of quarantined messages, and publish those that are then valid to the raw topic."""
+    republish.replay_quarantine(spark, args.source, args.target)
 
 
 def derive(spark: SparkSession, args: Namespace) -> None:
@@ -152,7 +166,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="platterwatch", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    """One subcommand per function above, described by its docstring."""
+    parser = ArgumentParser(prog="platterwatch", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *options: Callable[[ArgumentParser], None], **listed: Callable) -> ArgumentParser:
@@ -162,7 +177,7 @@ def build_parser() -> ArgumentParser:
             help=command.__doc__,
             description=command.__doc__,
             epilog=listing.replace("%", "%%"),
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=command)
         for add_options in options:
@@ -171,19 +186,21 @@ def build_parser() -> ArgumentParser:
 
     add(publish, _path_options)
     add(clean, _path_options, _stream_options, _run_options)
-    standing = add(stream, _query_options, _path_options, _stream_options, _run_options, _window_options)
-    standing.add_argument("--feed", choices=FEEDS, default="raw", help="what the source holds (default: raw)")
+    standing = add(stream, _query_options, _feed_option, _path_options, _stream_options, _run_options, _window_options)
+    standing.add_argument("--separate", action="store_true", help="one named job per window size, for its own metrics")
     deployed = add(deploy, _path_options, _stream_options, _run_options, _window_options)
     deployed.add_argument("--cleaned", required=True, help="the topic between the cleaner and the queries")
     evaluated = add(evaluate, _path_options, _stream_options)
     evaluated.add_argument("--feed", choices=("raw", "cleaned"), default="raw", help="what the source holds")
     evaluated.add_argument("--deliveries", type=int, default=20, help="how many parts to replay the topic in")
+    add(backfill, _feed_option, _vault_option, _path_options, _window_options)
     add(export, _path_options, _stream_options, _run_options)
     add(report, _query_options, _path_options, _window_options)
     watcher = add(watch, _path_options, _stream_options, _run_options, **WATCHERS)
     watcher.add_argument("job", choices=WATCHERS, metavar="JOB", help="one of the jobs below")
     add(alert, _path_options, _stream_options, _run_options).add_argument("--limits", required=True)
     add(quarantine, _path_options)
+    add(repair, _path_options)
     add(derive, _path_options).add_argument("table", choices=DERIVED_TABLES)
     add(upsert, _path_options).add_argument("table", choices=("current-readings", "daily-temperature"))
     ready_made = add(query, **all_queries())
@@ -200,9 +217,16 @@ def _path_options(parser: ArgumentParser) -> None:
 
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("query", choices=("temperature", "ranking"))
-    parser.add_argument(
-        "--vaults", type=_vault_range, default=WATCHED_VAULTS, help="FIRST:LAST or all, for temperature (default: 1000:1020)"
-    )
+    _vault_option(parser)
+
+
+def _vault_option(parser: ArgumentParser) -> None:
+    about = "FIRST:LAST or all, for temperature (default: 1000:1020)"
+    parser.add_argument("--vaults", type=_vault_range, default=WATCHED_VAULTS, help=about)
+
+
+def _feed_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--feed", choices=FEEDS, default="raw", help="what the source holds (default: raw)")
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -255,6 +279,7 @@ def _print(outcomes: dict) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     args.command(build_session(f"platterwatch {args.command.__name__}"), args)

@@ -47,9 +47,9 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def earlier_by(time: Column | str, span: timedelta) -> Column:
-    """The instant exactly ``span`` before ``time``. Subtracting an interval would follow daylight saving."""
-    return F.timestamp_micros(F.unix_micros(time) - micros(span))
+def shifted(time: Column | str, span: timedelta) -> Column:
+    """The instant exactly ``span`` after ``time``. Adding an interval would follow daylight saving."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
 def period_of(time: Column | str, length: timedelta) -> Column:

@@ -28,7 +28,9 @@ def write_temperature_reports(
     return intake.counts()
 
 
-def write_ranking_reports(spark: SparkSession, csv_path: str, target: str, windows: Windows = ALL_WINDOWS) -> IntakeCounts:
+def write_ranking_reports(
+    spark: SparkSession, csv_path: str, target: str, windows: Windows = ALL_WINDOWS
+) -> IntakeCounts:
     """Replace the reports in ``target`` with the exports' failure rankings, one per window size."""
     intake = Intake(cleaning.judge(csv_exports.read_records(spark, csv_path)))
     rankings = failures.as_entries(failures.failure_ranking(intake.valid, windows), WINDOW_KEYS)

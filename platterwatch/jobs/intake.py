@@ -13,6 +13,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IntakeCounts:
+    """How many records a job read, and how many of these it dropped."""
+
     received: int
     rejected: int
 
@@ -26,6 +28,7 @@ class Intake:
         self.valid = cleaning.drop_and_count(judged, self._observation)
 
     def counts(self) -> IntakeCounts:
+        """Log and return the counts. This waits until a job has consumed ``valid``."""
         try:
             observed = self._observation.get
         except Py4JJavaError:

@@ -17,7 +17,8 @@ def compact(readings: DataFrame, target: str, window_days: int = 23) -> tuple[Da
     """
     window = floor_to(F.unix_millis("event_time"), window_days * DAY_MS)
     current, total = readings.agg(F.max(window), F.count("*")).first()
-    is_old = F.coalesce(F.col("serial_number").isNotNull() & (window < F.lit(current)), F.lit(False))
+    time = F.col("event_time")
+    is_old = F.col("serial_number").isNotNull() & time.isNotNull() & (time < F.timestamp_millis(F.lit(current or 0)))
     old_windows = (
         readings.where(is_old)
         .groupBy(window.alias("ts"), "serial_number")

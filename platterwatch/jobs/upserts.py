@@ -1,4 +1,4 @@
-"""Tables that are kept current load by load. Each is divided by event day, and a load rewrites only its days."""
+"""Tables that are kept current load by load. Each is divided by event day, and a load touches only its days."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from platterwatch.functions.moments import merged_moments, moments, temperature_
 from platterwatch.operators.common import complete, having, latest
 from platterwatch.operators.ranking_trends import daily_ranking, on_time, ranking_changes
 from platterwatch.schemas import TEMPERATURE
+from platterwatch.sources.keyed import KeyedTable
 from platterwatch.sources.scratch import cached, materialize
 from platterwatch.sources.versioned import VersionedTable
 
@@ -23,15 +24,20 @@ class CurrentReadings:
     VALUES = ("model", "failure", "vault_id", TEMPERATURE)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, "event_date")
+        self.table = KeyedTable(spark, path, self._newest, "event_date", max_loads=8)
 
     def apply(self, load: DataFrame) -> None:
+        """Insert the load's new readings, and let its newer versions replace stored ones."""
         versions = having(load, *self.KEY).select(event_date(), *self.KEY, *self.VERSION, *self.VALUES)
-        self.table.merge(versions, lambda rows: latest(rows, (*self.KEY, "event_date"), self.VERSION))
+        self.table.upsert(self._newest(versions))
 
     def read(self) -> DataFrame:
+        """The current version of every reading."""
         return self.table.read().select(*self.KEY, "reading_id", *self.VALUES)
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, (*self.KEY, "event_date"), self.VERSION)
+
 
 class DailyTemperature:
     """Temperature statistics per vault and day that stay right as late readings arrive.
@@ -54,6 +60,7 @@ class DailyTemperature:
             self.table.merge(summary, add_up, load_id)
 
     def read(self) -> DataFrame:
+        """The statistics of every vault and day, with the latest arrival that they include."""
         return self.table.read().select(
             day_start_ms("event_date").alias("ts"),
             "vault_id",
@@ -76,5 +83,5 @@ class DailyRankings:
         """Replace the days that late failure reports have changed, and return the corrections."""
         final = materialize(daily_ranking(complete(readings)), "final-rankings")
         corrections = materialize(ranking_changes(self.table.read(), final), "corrections")
-        self.table.add(final.join(corrections, "event_date", "semi"))
+        self.table.replace_partitions(final.join(corrections, "event_date", "semi"))
         return corrections

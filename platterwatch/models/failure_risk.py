@@ -87,7 +87,8 @@ def train(examples: DataFrame, model_path: str) -> None:
     features = [name for name in examples.columns if name not in _IDENTITY]
     known = examples.where(F.col("week") < -1).select(F.col("failed").cast("double").alias("label"), *features)
     # One imagined failure and one survivor keep the fit finite when history has only one outcome, or none.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), *[F.lit(0.0)] * len(features))
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.select(F.col("id").cast("double"), *[F.lit(0.0)] * len(features))
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
         GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4, predictionCol="risk"),

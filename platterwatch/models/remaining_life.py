@@ -15,7 +15,9 @@ from platterwatch.sources.scratch import materialize
 _PERCENTS = (10, 50, 90)
 
 
-def remaining_life(readings: DataFrame, horizon_days: int = 30, active_days: int = 7, min_failures: int = 10) -> DataFrame:
+def remaining_life(
+    readings: DataFrame, horizon_days: int = 30, active_days: int = 7, min_failures: int = 10
+) -> DataFrame:
     """For each working disk: its median remaining hours, an 80% range, and its chance of failing soon.
 
     A disk is working if it never failed and reported in the last ``active_days``. Its outlook is a Weibull

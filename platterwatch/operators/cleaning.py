@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions import fields, records
 from platterwatch.operators.common import computed_once
-from platterwatch.schemas import FIELD_POSITIONS, RECORD_WIDTH, TEMPERATURE
+from platterwatch.schemas import FIELD_POSITIONS, READING_FIELDS, RECORD_WIDTH, TEMPERATURE
 
 # Reasons given to a record that cannot even be taken apart.
 UNDECODABLE = ("not_array", "too_short")
@@ -83,6 +83,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return judge(decode_lines(lines.where(F.col("line_no") != 1)))
 
 
+def judge_typed(readings: DataFrame) -> DataFrame:
+    """Judge rows that are typed already: they only need all six fields of a reading."""
+    incomplete = F.greatest(*(F.isnull(name) for name in READING_FIELDS))
+    return readings.withColumn("reason", F.when(incomplete, "unusable"))
+
+
 def valid(judged: DataFrame) -> DataFrame:
     """The rows that break no rule."""
     return judged.where(F.col("reason").isNull()).drop("reason")

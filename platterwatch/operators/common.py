@@ -46,8 +46,10 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], *extras
     This is an aggregate rather than a window, so a key with very many versions shrinks before the shuffle.
     """
     values = [name for name in rows.columns if name not in (*keys, *version)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*version, *values)).alias("winner"), *extras)
-    return winners.select("*", "winner.*").drop("winner")
+    # This aggregate sorts by its keys. Serials share prefixes and times repeat, so a hash in front sorts faster.
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+    winners = grouped.agg(F.max(F.struct(*version, *values)).alias("winner"), *extras)
+    return winners.select("*", "winner.*").drop("key_hash", "winner")
 
 
 def top_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:

@@ -104,6 +104,34 @@ def consistency_audit(readings: DataFrame) -> DataFrame:
     )
 
 
+def stuck_sensors(readings: DataFrame, min_days: int = 7) -> DataFrame:
+    """Spells in which a disk gave one and the same temperature on at least ``min_days`` reporting days in a row.
+
+    A working sensor follows its room by a degree or two. A stuck one flattens its vault's statistics and hides
+    real heat. Days without a temperature neither count nor end a spell.
+    """
+    in_order = Window.partitionBy("serial_number").orderBy("event_date")
+    only_value = F.when(F.min(TEMPERATURE) == F.max(TEMPERATURE), F.min(TEMPERATURE))
+    days = (
+        having(readings, "serial_number", "event_time", TEMPERATURE)
+        .groupBy("serial_number", event_date())
+        .agg(only_value.alias("stuck_s194"))
+        .withColumn("changed", ~F.col("stuck_s194").eqNullSafe(F.lag("stuck_s194").over(in_order)))
+        .withColumn("spell", F.count_if("changed").over(in_order))
+    )
+    return (
+        having(days, "stuck_s194")
+        .groupBy("serial_number", "spell", "stuck_s194")
+        .agg(
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+            F.count("*").alias("days"),
+        )
+        .where(F.col("days") >= min_days)
+        .select("serial_number", "first_date", "last_date", "days", "stuck_s194")
+    )
+
+
 def pre_failure_profile(readings: DataFrame, lookback_days: int = 14) -> DataFrame:
     """For every failed disk, its temperatures and warning signs in the days before its first failure."""
     used = having(readings, "serial_number", "event_time").withColumn("event_date", event_date())

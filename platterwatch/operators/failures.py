@@ -20,12 +20,12 @@ from platterwatch.operators.windows import ALL_WINDOWS, WINDOW_KEYS, Windows
 from platterwatch.schemas import TOP_PLACES
 
 VAULT_DAY = ("event_date", "vault_id")
-_DISK = ("model", "serial_number")
+DISK = ("model", "serial_number")
 
 
 def failed_disks(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per day, vault and disk that failed there, with how many ``failures`` it reported."""
-    return daily_failures(readings, [*keys, *_DISK])
+    return daily_failures(readings, [*keys, *DISK])
 
 
 def daily_failures(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +41,7 @@ def add_up(counts: DataFrame) -> DataFrame:
 
 def vault_totals(disks: DataFrame) -> DataFrame:
     """The ``daily_failures`` that a table of ``failed_disks`` amounts to."""
-    return add_up(disks.drop(*_DISK))
+    return add_up(disks.drop(*DISK))
 
 
 def list_disks(disks: DataFrame, days: DataFrame | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def list_disks(disks: DataFrame, days: DataFrame | None = None) -> DataFrame:
     if days is not None:
         days = days.drop("failures")
         disks = disks.join(days, [name for name in days.columns if name in disks.columns])
-    keys = disks.drop("failures", *_DISK).columns
+    keys = disks.drop("failures", *DISK).columns
     return disks.groupBy(*keys).agg(F.sum("failures").alias("failures"), disk_list().alias("disks"))
 
 
@@ -84,7 +84,11 @@ def rank_windows(daily: DataFrame, windows: Windows, places: int = TOP_PLACES) -
 
 def failure_ranking(readings: DataFrame, windows: Windows = ALL_WINDOWS, places: int = TOP_PLACES) -> DataFrame:
     """One row per window and ``place``: the vault, its worst ``event_date``, ``failures`` and ``disks``."""
-    disks = failed_disks(readings)
+    return ranking_of_disks(failed_disks(readings), windows, places)
+
+
+def ranking_of_disks(disks: DataFrame, windows: Windows = ALL_WINDOWS, places: int = TOP_PLACES) -> DataFrame:
+    """The same from a table of ``failed_disks``."""
     return list_disks(disks, rank_windows(vault_totals(disks), windows, places))
 
 

@@ -44,7 +44,9 @@ def reporting_gaps(readings: DataFrame, share: float = 0.5) -> DataFrame:
         .agg(F.count_distinct("serial_number").alias("disks")),
         "vault-disks",
     )
-    calendar = daily.select("event_date").distinct().withColumn("day_no", F.row_number().over(Window.orderBy("event_date")))
+    # The calendar has one row per day however large the fleet is, so one task can number it.
+    day_no = F.row_number().over(Window.orderBy("event_date"))
+    calendar = daily.select("event_date").distinct().withColumn("day_no", day_no)
     history = Window.partitionBy("vault_id")
     next_report = F.lead("day_no").over(history.orderBy("day_no"))
     reported = daily.join(calendar, "event_date").select(
@@ -86,6 +88,7 @@ def daily_turnover(readings: DataFrame) -> DataFrame:
         F.count_if(F.col("is_last") & F.col("failed")).alias("left_failed"),
         F.count_if(F.col("is_last") & ~F.col("failed")).alias("left_silent"),
     )
+    # One row per day is left, so this window needs no partitions.
     calendar = Window.orderBy("event_date")
     left = F.col("left_failed") + F.col("left_silent")
     is_latest = F.lead("event_date").over(calendar).isNull()

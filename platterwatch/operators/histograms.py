@@ -38,4 +38,5 @@ def median(value: str) -> Column:
 def with_moments(bins: DataFrame, value: str) -> DataFrame:
     """Add each bin's ``count``, ``total`` and ``total_squares``."""
     total = F.col("weight") * F.col(value)
-    return bins.withColumns({"count": F.col("weight"), "total": total, "total_squares": total.cast(EXACT) * F.col(value)})
+    squares = total.cast(EXACT) * F.col(value)
+    return bins.withColumns({"count": F.col("weight"), "total": total, "total_squares": squares})

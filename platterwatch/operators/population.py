@@ -29,7 +29,10 @@ def active_disks(sketches: DataFrame, windows: Windows = ALL_WINDOWS) -> DataFra
     return (
         windows.assign(sketches, day_start_ms("event_date"))
         .groupBy(*WINDOW_KEYS, "vault_id")
-        .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_disks"))
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_disks"),
+        )
     )
 
 
@@ -37,7 +40,8 @@ def hours_quartiles(readings: DataFrame, windows: Windows = ALL_WINDOWS) -> Data
     """Per window and vault, the exact least, quartile and greatest ages of its disks, each counted once."""
     used = having(readings, "event_time", "vault_id", "serial_number", HOURS)
     keys = [*WINDOW_KEYS, "vault_id"]
-    ages = windows.assign(used, F.unix_millis("event_time")).groupBy(*keys, "serial_number").agg(F.max(HOURS).alias("hours"))
+    windowed = windows.assign(used, F.unix_millis("event_time"))
+    ages = windowed.groupBy(*keys, "serial_number").agg(F.max(HOURS).alias("hours"))
     return (
         with_positions(histogram(ages, keys, "hours"), keys, "hours")
         .groupBy(*keys)

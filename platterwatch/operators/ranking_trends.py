@@ -52,7 +52,8 @@ def ranking_changes(first: DataFrame, final: DataFrame) -> DataFrame:
 
 def ranked_vault_temperatures(readings: DataFrame, windows: Windows = THREE_DAYS) -> DataFrame:
     """The failure ranking with each vault's temperatures on its worst day, and the fleet's mean that day."""
-    daily = readings.groupBy(event_date(), "vault_id").agg(F.count_if("failure").alias("failures"), *moments(TEMPERATURE))
+    failures = F.count_if("failure").alias("failures")
+    daily = readings.groupBy(event_date(), "vault_id").agg(failures, *moments(TEMPERATURE))
     daily = materialize(daily, "vault-days")
     fleet = daily.groupBy("event_date").agg((F.sum("total") / F.sum("count")).alias("fleet_mean_s194"))
     return (

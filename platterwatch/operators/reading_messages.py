@@ -7,18 +7,31 @@ typed fields, with ``timestamp`` in epoch milliseconds.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions import fields, records
+from platterwatch.functions import fields, json_shapes, records
+from platterwatch.operators.cleaning import judge_typed
 from platterwatch.operators.common import computed_once
 from platterwatch.schemas import READING_FIELDS, TEMPERATURE
 
 # About 250,000 years either way. Much beyond that, a number of milliseconds does not fit a timestamp.
 TIME_LIMIT_MS = 8 * 10**15
 
-# Text fields are read as variants, since a string column would also accept numbers and objects.
-_CLEANED_SCHEMA = (
-    "timestamp bigint, serial_number variant, model variant, failure boolean, "
-    f"vault_id int, {TEMPERATURE} int"
-)
+# The fields of a cleaned message, in the order in which the cleaning service writes them.
+_CLEANED_FIELDS = {
+    "timestamp": "bigint",
+    "serial_number": "string",
+    "model": "string",
+    "failure": "boolean",
+    "vault_id": "int",
+    TEMPERATURE: "int",
+}
+
+# A JSON value of each type that needs no unescaping and holds no comma.
+_PLAIN_VALUES = {
+    "bigint": f"({json_shapes.INTEGER})",
+    "int": f"({json_shapes.INTEGER})",
+    "string": r'"([\w .-]*+)"',
+    "boolean": "(true|false)",
+}
 
 
 def lines_to_raw(lines: DataFrame) -> DataFrame:
@@ -45,24 +58,37 @@ def judge_cleaned(messages: DataFrame) -> DataFrame:
 
     The values themselves were validated by whoever published them and are not checked again.
     """
-    # Parsing the payload as the only element of an array exposes any text after the object.
-    wrapped = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
-    objects = F.from_json(wrapped, f"array<struct<{_CLEANED_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    payload = F.col("payload")
+    parsed = messages.withColumn("plain", _plain_values(payload))
+    parsed = parsed.withColumn("objects", _json_objects(F.when(F.col("plain").isNull(), payload)))
     message = F.when(F.size("objects") == 1, F.get("objects", 0))
-    millis = message["timestamp"]
-    typed = computed_once(
-        messages.withColumn("objects", objects),
-        {
-            "event_time": F.timestamp_millis(F.when(millis.between(-TIME_LIMIT_MS, TIME_LIMIT_MS), millis)),
-            "serial_number": _json_string(message["serial_number"]),
-            "model": _json_string(message["model"]),
-            "failure": message["failure"],
-            "vault_id": message["vault_id"],
-            TEMPERATURE: message[TEMPERATURE],
-        },
-    )
-    incomplete = F.greatest(*(F.col(name).isNull() for name in READING_FIELDS))
-    return typed.drop("objects").withColumn("reason", F.when(incomplete, "unusable"))
+
+    def value(position: int, name: str, kind: str) -> Column:
+        from_json = _json_string(message[name]) if kind == "string" else message[name]
+        return F.coalesce(F.get("plain", position).try_cast(kind), from_json)
+
+    values = {name: value(position, name, kind) for position, (name, kind) in enumerate(_CLEANED_FIELDS.items())}
+    millis = F.col("timestamp")
+    event_time = F.timestamp_millis(F.when(millis.between(-TIME_LIMIT_MS, TIME_LIMIT_MS), millis))
+    typed = computed_once(parsed, values).withColumn("event_time", event_time)
+    return judge_typed(typed.drop("plain", "objects", "timestamp"))
+
+
+def _plain_values(payload: Column) -> Column:
+    """The six values of a message in the usual layout, else null. This takes half the time of a JSON parser."""
+    members = (f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in _CLEANED_FIELDS.items())
+    listed = F.regexp_replace(payload, r"\A\{" + ", ?".join(members) + r"\}\z", "$1,$2,$3,$4,$5,$6")
+    return F.split(F.nullif(listed, payload), ",")
+
+
+def _json_objects(payload: Column) -> Column:
+    """The payload as the elements of an array, which exposes any text after the first object.
+
+    Text fields are read as variants, since a string column would also accept numbers and objects.
+    """
+    schema = ", ".join(f"{name} {kind.replace('string', 'variant')}" for name, kind in _CLEANED_FIELDS.items())
+    wrapped = F.concat(F.lit("["), payload, F.lit("]"))
+    return F.from_json(wrapped, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
 
 
 def _json_string(value: Column) -> Column:

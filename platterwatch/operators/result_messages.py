@@ -4,6 +4,11 @@ Statistics travel as ``[ts, vault_id, count, mean, stddev]``, with the bare word
 of one reading. A ranking travels as ``[ts, [[vault_id, failures, [[model, serial], ...]], ...]]``.
 """
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +16,8 @@ from platterwatch.functions.fields import wholly_matches
 from platterwatch.functions.json_shapes import INTEGER, NUMBER, STRING, list_of, tuple_of
 from platterwatch.operators.cleaning import rejected, valid
 from platterwatch.operators.common import computed_once
+from platterwatch.operators.failures import as_entries
+from platterwatch.operators.windows import WINDOW_KEYS, Windows
 from platterwatch.schemas import STATISTICS_FIELDS, TOP_PLACES
 
 # A result topic is named "<prefix>_<window name>", such as "query1_3days".
@@ -33,6 +40,16 @@ def with_topic(results: DataFrame, prefix: str, sizes: tuple[int, ...]) -> DataF
     return results.select(topics[F.col("window_days")].alias("topic"), "*").drop("window_days")
 
 
+def statistics_messages(statistics: DataFrame, windows: Windows) -> DataFrame:
+    """One ``(topic, payload)`` message per window and vault of temperature statistics."""
+    return encode_statistics(with_topic(statistics, STATISTICS_PREFIX, windows.days))
+
+
+def ranking_messages(ranking: DataFrame, windows: Windows) -> DataFrame:
+    """One ``(topic, payload)`` message per window of a ranking that has one row per place."""
+    return encode_rankings(with_topic(as_entries(ranking, WINDOW_KEYS), RANKING_PREFIX, windows.days))
+
+
 def encode_statistics(statistics: DataFrame) -> DataFrame:
     """One ``(topic, payload)`` message per row of temperature statistics."""
     return statistics.select("topic", _json_array(*STATISTICS_FIELDS).alias("payload"))
@@ -64,27 +81,26 @@ def route() -> Column:
     )
 
 
-def judge_results(messages: DataFrame) -> DataFrame:
-    """Add each message's ``route``, its decoded ``statistics`` or ``ranking``, and else a ``reason``."""
+def judge_results(messages: DataFrame, kinds: Sequence[str] = ("statistics", "ranking")) -> DataFrame:
+    """Add each message's ``route``, a column with its content for each of these ``kinds``, and a ``reason``.
+
+    The reason is null only for a readable message of one of those kinds.
+    """
     payload = F.col("payload")
+    formats = {kind: _FORMATS[kind] for kind in kinds}
+    parts = {
+        kind: F.when((F.col("route") == kind) & wholly_matches(payload, form.shape), form.split(payload))
+        for kind, form in formats.items()
+    }
+    parsed = computed_once(messages.withColumn("route", route()), parts)
+    decoded = computed_once(parsed, {kind: form.typed(F.col(kind)) for kind, form in formats.items()})
+    readable = reduce(or_, (form.in_range(F.col(kind)) for kind, form in formats.items()))
+    reason = F.when(F.col("route") == "unknown", "unknown_topic").when(~readable, "unreadable_payload")
+    return decoded.withColumn("reason", reason)
 
-    def fits(name: str, shape: str) -> Column:
-        return (F.col("route") == name) & wholly_matches(payload, shape)
 
-    numbers = F.split(F.translate(payload, "[] \t\n\r", ""), ",")
-    parsed = computed_once(
-        messages.withColumn("route", route()),
-        {
-            "numbers": F.when(fits("statistics", _STATISTICS_SHAPE), numbers),
-            "tree": F.when(fits("ranking", _RANKING_SHAPE), F.try_parse_json(payload)),
-        },
-    )
-    decoded = computed_once(
-        parsed, {"statistics": _statistics(F.col("numbers")), "ranking": _ranking(F.col("tree"))}
-    )
-    readable = _statistics_in_range(F.col("statistics")) | _ranking_in_range(F.col("ranking"))
-    reason = F.when(F.col("route") == "unknown", "unknown_topic").when(~readable, "unreadable_payload")
-    return decoded.drop("numbers", "tree").withColumn("reason", reason)
+def _numbers(payload: Column) -> Column:
+    return F.split(F.translate(payload, "[] \t\n\r", ""), ",")
 
 
 def _statistics(numbers: Column) -> Column:
@@ -118,28 +134,33 @@ def _ranking_in_range(ranking: Column) -> Column:
     return ranking.ts.isNotNull() & F.size(ranking.entries).between(1, TOP_PLACES) & typed
 
 
+class _Format(NamedTuple):
+    shape: str
+    split: Callable[[Column], Column]
+    typed: Callable[[Column], Column]
+    in_range: Callable[[Column], Column]
+
+
+_FORMATS = {
+    "statistics": _Format(_STATISTICS_SHAPE, _numbers, _statistics, _statistics_in_range),
+    "ranking": _Format(_RANKING_SHAPE, F.try_parse_json, _ranking, _ranking_in_range),
+}
+
+
 def decode_statistics(messages: DataFrame) -> DataFrame:
     """The ``topic`` and the five fields of every readable statistics message."""
-    return valid(judge_results(messages.where(route() == "statistics"))).select("topic", "statistics.*")
+    return _decode(messages, "statistics")
 
 
 def decode_rankings(messages: DataFrame) -> DataFrame:
     """The ``topic``, ``ts`` and ``entries`` of every readable ranking message."""
-    return valid(judge_results(messages.where(route() == "ranking"))).select("topic", "ranking.*")
+    return _decode(messages, "ranking")
+
+
+def _decode(messages: DataFrame, kind: str) -> DataFrame:
+    return valid(judge_results(messages.where(route() == kind), [kind])).select("topic", f"{kind}.*")
 
 
 def as_errors(judged: DataFrame) -> DataFrame:
     """The rejected messages, unchanged, with the reason."""
     return rejected(judged).select("message_id", "received_at", "topic", "reason", "payload")
-
-
-def routing_summary(messages: DataFrame, errors: DataFrame) -> DataFrame:
-    """Per topic, its route and how many of its messages were decoded or are among the ``errors``."""
-    stacked = messages.select("topic").unionByName(errors.select("topic", "reason"), allowMissingColumns=True)
-    received, refused = F.count_if(F.col("reason").isNull()), F.count("reason")
-    return stacked.groupBy("topic").agg(
-        route().alias("route"),
-        received.alias("messages"),
-        (received - refused).alias("decoded"),
-        refused.alias("rejected"),
-    )

@@ -37,6 +37,7 @@ class Windows:
 
     @property
     def origin_ms(self) -> int:
+        """The origin in epoch milliseconds."""
         origin = self.origin if self.origin.tzinfo else self.origin.replace(tzinfo=UTC)
         return (origin - EPOCH) // timedelta(milliseconds=1)
 

@@ -51,6 +51,11 @@ def disk_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return disk_history.consistency_audit(Tables(spark, data_dir).archive())
 
 
+def stuck_temperature_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of a week or more in which a disk's sensor gave one and the same temperature."""
+    return disk_history.stuck_sensors(Tables(spark, data_dir).archive())
+
+
 def filled_disk_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular daily temperature series for each disk, bridging gaps of up to a week."""
     return disk_history.filled_series(Tables(spark, data_dir).archive())

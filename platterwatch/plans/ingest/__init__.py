@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.functions.records import json_fields
-from platterwatch.jobs import csv_runs, derived_tables, retention, upserts
+from platterwatch.jobs import csv_runs, derived_tables, republish, retention, upserts
 from platterwatch.operators import cleaning, feed_quality
 from platterwatch.operators.arrival import arrival_loads
 from platterwatch.operators.reading_messages import cleaned_fields, judge_cleaned
@@ -19,7 +19,9 @@ def publish_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = f"{work_folder(spark, 'bus')}/raw"
     csv_runs.publish_exports(spark, Tables(spark, data_dir).csv_files(), topic)
     messages = topics.read_messages(spark, topic).withColumn("fields", json_fields(F.col("payload")))
-    return messages.select("payload", F.size("fields").alias("field_count"), F.concat_ws("|", "fields").alias("joined_fields"))
+    return messages.select(
+        "payload", F.size("fields").alias("field_count"), F.concat_ws("|", "fields").alias("joined_fields")
+    )
 
 
 def decode_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,11 @@ def decode_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.named_fields(Tables(spark, data_dir).messages("raw_messages"))
 
 
+def decode_cleaned_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six typed fields of every usable message of the cleaned topic, not validated again."""
+    return Tables(spark, data_dir).cleaned_readings().select("message_id", *cleaned_fields())
+
+
 def clean_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning service over the raw topic, and return the readings that it republished."""
     settings, topic = Tables(spark, data_dir).new_stream("raw_messages")
@@ -40,6 +47,14 @@ def quarantine_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived_tables.store_quarantine(messages, work_folder(spark, "quarantine"))
 
 
+def replay_repaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the notation of quarantined messages, replay them, and return the readings that this wins back."""
+    folder = work_folder(spark, "repair")
+    derived_tables.store_quarantine(Tables(spark, data_dir).messages("raw_messages"), f"{folder}/quarantine")
+    republish.replay_quarantine(spark, f"{folder}/quarantine", f"{folder}/raw")
+    return cleaning.judge_raw(topics.read_messages(spark, f"{folder}/raw")).select(*cleaned_fields())
+
+
 def stream_deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resent readings from the cleaned topic, and return those that remain."""
     settings, topic = Tables(spark, data_dir).new_stream("clean_messages")

@@ -54,7 +54,10 @@ def csv_to_ranking_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned_failure_ranking(
-    spark: SparkSession, data_dir: str, origin: datetime = datetime(2023, 4, 1, tzinfo=UTC), days: tuple[int, ...] = (3, 23)
+    spark: SparkSession,
+    data_dir: str,
+    origin: datetime = datetime(2023, 4, 1, tzinfo=UTC),
+    days: tuple[int, ...] = (3, 23),
 ) -> DataFrame:
     """Rankings of the cleaned topic in windows that start at ``origin``, so that one covers a whole campaign."""
     ranking = failures.failure_ranking(Tables(spark, data_dir).cleaned_readings(), Windows(days, origin))

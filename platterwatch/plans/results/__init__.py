@@ -1,10 +1,10 @@
 """The six result topics: the deployment that fills them, its speed, and the consumers that read them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from platterwatch.jobs import derived_tables
-from platterwatch.operators.result_messages import judge_results
+from platterwatch.jobs import derived_tables, republish
+from platterwatch.operators import result_checks
+from platterwatch.operators.result_messages import decode_rankings
 from platterwatch.plans.tables import Tables
 from platterwatch.sources import reports, topics
 from platterwatch.sources.scratch import work_folder
@@ -13,22 +13,17 @@ from platterwatch.streaming.deployment import Deployment
 
 
 def stream_both_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaner and both queries over the raw topic, and list the messages of all six result topics.
-
-    ``total`` is a statistics message's count, or the sum of a ranking's failures; a ranking's ``vault_id``
-    is that of its first place.
-    """
+    """Run the cleaner and both queries over the raw topic, and list the messages of all six result topics."""
     settings, output = Tables(spark, data_dir).new_stream("raw_messages")
     Deployment(spark, settings, f"{output}/cleaned", f"{output}/results").finish()
-    statistics, ranking = F.col("statistics"), F.col("ranking")
-    ranked_failures = F.aggregate(ranking.entries.failures, F.lit(0).cast("long"), lambda so_far, one: so_far + one)
-    return judge_results(topics.read_messages(spark, f"{output}/results")).select(
-        "topic",
-        F.coalesce(statistics.ts, ranking.ts).alias("ts"),
-        F.coalesce(statistics.vault_id, F.get(ranking.entries, 0).vault_id).alias("vault_id"),
-        F.coalesce(statistics["count"], ranked_failures).alias("total"),
-        "payload",
-    )
+    return result_checks.message_totals(topics.read_messages(spark, f"{output}/results"))
+
+
+def backfill_result_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute all six result topics from the raw topic in one batch pass, and list their messages."""
+    bus = work_folder(spark, "results")
+    republish.backfill_results(spark, Tables(spark, data_dir).path("raw_messages"), bus)
+    return result_checks.message_totals(topics.read_messages(spark, bus))
 
 
 def stream_evaluation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +54,18 @@ def upsert_published_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_writer.read_current_rankings(spark, table)
 
 
+def upsert_published_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the result topics into a table of the latest statistics per topic, window and vault, and return it."""
+    settings, table = Tables(spark, data_dir).new_stream("result_messages")
+    report_writer.current_statistics_job(spark, settings, table).catch_up()
+    return report_writer.read_current_statistics(spark, table)
+
+
+def audit_published_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each ranking topic's windows that were published in two ways, and its rankings that cannot be right."""
+    return result_checks.audit_rankings(decode_rankings(Tables(spark, data_dir).messages("result_messages")))
+
+
 def _export(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     settings, folder = Tables(spark, data_dir).new_stream("result_messages")
     job.catch_up(report_writer.report_jobs(spark, settings, folder, kind))

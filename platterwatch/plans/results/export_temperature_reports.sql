@@ -1,2 +1,2 @@
-SELECT * EXCLUDE (message_id)
+SELECT topic, ts, vault_id, count, mean_s194, stddev_s194
 FROM statistics_messages

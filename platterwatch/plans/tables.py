@@ -20,9 +20,11 @@ class Tables:
     folder: str
 
     def path(self, table: str) -> str:
+        """Where a table lies, be it one file or a folder of them."""
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def archive(self) -> DataFrame:
+        """All typed readings, incomplete ones too."""
         return parquet.read_archive(self.spark, self.path("disk_readings"))
 
     def complete_readings(self) -> DataFrame:
@@ -30,9 +32,11 @@ class Tables:
         return complete(self.archive())
 
     def csv_lines(self) -> DataFrame:
+        """The lines of the CSV exports."""
         return parquet.read_csv_lines(self.spark, self.path("csv_lines"))
 
     def messages(self, table: str) -> DataFrame:
+        """The messages of a recorded topic."""
         return topics.read_messages(self.spark, self.path(table))
 
     def cleaned_readings(self) -> DataFrame:

@@ -40,7 +40,10 @@ def csv_to_temperature_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned_temperature_stats(
-    spark: SparkSession, data_dir: str, origin: datetime = datetime(2023, 4, 1, tzinfo=UTC), days: tuple[int, ...] = (3, 23)
+    spark: SparkSession,
+    data_dir: str,
+    origin: datetime = datetime(2023, 4, 1, tzinfo=UTC),
+    days: tuple[int, ...] = (3, 23),
 ) -> DataFrame:
     """Statistics of the cleaned topic in windows that start at ``origin``, so that one covers a whole campaign."""
     return temperature.temperature_stats(Tables(spark, data_dir).cleaned_readings(), Windows(days, origin))

@@ -2,6 +2,7 @@
 SELECT message_id, received_at, topic, ts, place::INTEGER AS place,
        (entry ->> 0)::INTEGER AS vault_id,
        (entry ->> 1)::BIGINT AS failures,
+       json_array_length(entry, '$[2]') AS listed_disks,
        array_to_string(json_extract_string(entry, '$[2][*][*]'), ', ') AS disks
 FROM (
     SELECT *, (tree ->> 0)::BIGINT AS ts,

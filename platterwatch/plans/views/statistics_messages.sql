@@ -1,5 +1,5 @@
 -- The readable messages of the temperature result topics.
-SELECT message_id, topic,
+SELECT message_id, received_at, topic,
        (tree ->> 0)::BIGINT AS ts,
        (tree ->> 1)::INTEGER AS vault_id,
        (tree ->> 2)::BIGINT AS count,

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.

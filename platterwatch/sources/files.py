@@ -24,12 +24,15 @@ class Folder:
 
     @property
     def is_local(self) -> bool:
+        """Whether this lies on a disk mounted on this machine."""
         return self._fs.getUri().getScheme() == "file"
 
     def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
         return self._fs.isFile(self._entry())
 
     def exists(self, name: str = "") -> bool:
+        """Whether an entry, or by default the folder itself, is there."""
         return self._fs.exists(self._entry(name))
 
     def names(self, name: str = "") -> list[str]:
@@ -39,6 +42,7 @@ class Folder:
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
     def make(self, name: str = "") -> None:
+        """Create a subfolder, or by default the folder itself, with its parents."""
         self._fs.mkdirs(self._entry(name))
 
     def make_temporary(self, prefix: str) -> str:
@@ -81,6 +85,7 @@ class Folder:
             return self.move_if_absent(staged, name)
 
     def read_text(self, name: str) -> str:
+        """The contents of a small text file."""
         stream = self._fs.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()

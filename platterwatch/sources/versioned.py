@@ -2,13 +2,13 @@
 
 Spark's overwrite mode deletes the old files before the new ones are safe, and cannot read the table it
 writes. Here every write goes to a new ``version=...`` subfolder, and a small commit file then records which
-subfolder holds each partition. A job that stops before its commit leaves the table as it was.
+subfolders hold each partition. A job that stops before its commit leaves the table as it was.
 """
 
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,13 @@ class _Commit:
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    parts: dict[str, str] = field(default_factory=dict)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
 
+    def folders(self, partitions: Collection[str] | None = None) -> set[str]:
+        names = self.partitions if partitions is None else partitions
+        return {folder for name in names for folder in self.partitions[name]}
+
 
 class VersionedTable:
     """A table in ``path``, optionally divided by one column. It expects one writer at a time.
@@ -62,41 +66,46 @@ class VersionedTable:
         if not self._latest().number:
             self._record(_Commit(1, dict(template.dtypes), self.partition_by))
 
-    def read(self) -> DataFrame:
-        """The current contents. A filter on the partition column skips the other partitions' files."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current contents, or those of some of the ``locations``. Filters skip other partitions' files."""
         head = self._latest()
         if not head.number:
             raise FileNotFoundError(f"no table has been committed in {self._folder.path}")
-        if not head.parts:
+        paths = [self._folder / folder for folder in sorted(head.folders(partitions))]
+        if not paths:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in head.columns.items()]
             return self.spark.range(0).select(*nulls)
         schema = ", ".join(f"`{name}` {kind}" for name, kind in head.columns.items())
-        paths = [self._folder / location for location in head.parts.values()]
         rows = self.spark.read.load(paths, self._format, schema, basePath=self._folder.path, **self._options)
         return rows.select(*head.columns)
 
-    def locations(self) -> dict[str, str]:
-        """The folder that now holds each part of the table, for tools that read the files directly."""
-        return {name: self._folder / location for name, location in self._latest().parts.items()}
+    def locations(self) -> dict[str, list[str]]:
+        """The folders that now hold each partition, for tools that read the files directly."""
+        partitions = self._latest().partitions
+        return {name: [self._folder / folder for folder in folders] for name, folders in partitions.items()}
 
     def superseded(self) -> list[str]:
         """Version folders that the table no longer uses."""
-        used = {location.partition("/")[0] for location in self._latest().parts.values()}
+        used = {folder.partition("/")[0] for folder in self._latest().folders()}
         versions = (name for name in self._folder.names() if name.startswith("version="))
         return [self._folder / name for name in versions if name not in used]
 
-    def holds(self, load_id: str | None) -> bool:
-        """Whether a write with this ``load_id`` has been committed since the table was last replaced."""
-        return load_id in self._latest().loads
-
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._latest(), kept={}, loads=[load_id])
+        head = self._latest()
+        self._commit(head, rows, self._write(head, rows), loads=[])
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows`` and leave the others untouched."""
+        head = self._latest()
+        self._commit(head, rows, head.partitions | self._write(head, rows), head.loads)
 
-    def add(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add ``rows``. In a divided table they replace the partitions they fall in and leave the others."""
+    def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
+        """Add ``rows`` to the table, unless they are the last batch running again under the same key."""
         head = self._latest()
-        self._commit(rows, head, head.parts, [*head.loads, load_id])
+        if batch_key not in head.loads:
+            grown = {name: head.partitions.get(name, []) + new for name, new in self._write(head, rows).items()}
+            self._commit(head, rows, head.partitions | grown, [batch_key])
 
     def merge(self, changes: DataFrame, combine: Combine, load_id: str | None = None) -> None:
         """Fold ``changes``, which have the table's columns, into the partitions they touch.
@@ -106,9 +115,9 @@ class VersionedTable:
         The changes are read twice, once just for their partitions, so cache them if they are costly.
         """
         head = self._latest()
-        if not self.holds(load_id):
-            rows = self._touched_by(changes).unionByName(changes) if head.parts else changes
-            self._commit(combine(rows), head, head.parts if self.partition_by else {}, [*head.loads, load_id])
+        if load_id not in head.loads:
+            rows = combine(self._touched_by(changes).unionByName(changes) if head.partitions else changes)
+            self._commit(head, rows, head.partitions | self._write(head, rows), [*head.loads, load_id])
 
     def _touched_by(self, changes: DataFrame) -> DataFrame:
         if self.partition_by is None:
@@ -125,35 +134,34 @@ class VersionedTable:
             self._head = head
         return self._head
 
-    def _commit(self, rows: DataFrame, head: _Commit, kept: dict[str, str], loads: list[str | None]) -> None:
-        number = head.number + 1
-        written = self._write(rows, f"version={number:06d}-{uuid.uuid4().hex[:8]}")
-        parts = {**kept, **written}
-        self._record(_Commit(number, dict(rows.dtypes), self.partition_by, parts, list(filter(None, loads))))
-        self._written.update(written.values())
-        self._retire(set(head.parts.values()) - set(parts.values()))
+    def _commit(self, head: _Commit, rows: DataFrame, partitions: dict[str, list[str]], loads: list) -> None:
+        commit = _Commit(head.number + 1, dict(rows.dtypes), self.partition_by, partitions, list(filter(None, loads)))
+        self._record(commit)
+        self._written |= commit.folders() - head.folders()
+        self._retire(head.folders() - commit.folders())
 
     def _record(self, commit: _Commit) -> None:
         if not self._folder.write_if_absent(_commit_file(commit.number), json.dumps(asdict(commit))):
             raise RuntimeError(f"another job changed {self._folder.path} meanwhile; run this one again")
         self._head = commit
 
-    def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
+    def _write(self, head: _Commit, rows: DataFrame) -> dict[str, list[str]]:
+        version = f"version={head.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         if self.partition_by is None:
             rows.write.save(self._folder / version, self._format, **self._options)
-            return {version: version}
+            return {"": [version]}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows.hint("rebalance", self.partition_by).write.save(
             self._folder / version, self._format, partitionBy=self.partition_by, **self._options
         )
-        return {name: f"{version}/{name}" for name in self._folder.names(version)}
+        return {name: [f"{version}/{name}"] for name in self._folder.names(version)}
 
-    def _retire(self, locations: set[str]) -> None:
-        self._retired.append(locations & self._written)
-        self._written -= locations
+    def _retire(self, folders: set[str]) -> None:
+        self._retired.append(folders & self._written)
+        self._written -= folders
         if len(self._retired) > _GRACE_COMMITS:
-            for location in self._retired.popleft():
-                self._folder.remove(location)
+            for folder in self._retired.popleft():
+                self._folder.remove(folder)
 
 
 def _commit_file(number: int) -> str:
@@ -165,30 +173,3 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     table = VersionedTable(rows.sparkSession, path, partition_by)
     table.replace(rows)
     return table.read()
-
-
-class LiveTable:
-    """A keyed table that a stream upserts into, paying for its changes rather than for the table's size.
-
-    A micro-batch changes keys all over the table, so no partitioning would spare it a full rewrite. Its rows
-    are added beside the others instead, and ``combine`` resolves them when the table is read. Once there
-    are ``max_parts`` such additions, the next one rewrites the table as one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, combine: Combine, max_parts: int = 32) -> None:
-        self.stored = VersionedTable(spark, path)
-        self._combine = combine
-        self._max_parts = max_parts
-
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._combine(self.stored.read())
-
-    def upsert(self, changes: DataFrame, batch_key: str) -> None:
-        """Take in ``changes``, one row per key, unless they are those of the last batch running again."""
-        if self.stored.holds(batch_key):
-            return
-        if len(self.stored.locations()) < self._max_parts:
-            self.stored.add(changes, batch_key)
-        else:
-            self.stored.replace(self._combine(self.stored.read().unionByName(changes)), batch_key)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import micros, period_of
 from platterwatch.operators.common import having
-from platterwatch.streaming.clock import TICK, with_event_clock
+from platterwatch.streaming.clock import TICK, with_session_clock
 from platterwatch.streaming.feeds import stream_archive
 from platterwatch.streaming.job import StreamJob, StreamSettings
 from platterwatch.streaming.lookback import settling_writer
@@ -33,10 +33,10 @@ def bursts_job(
     """
     readings = having(stream_archive(spark, settings), *_FAILURE_COLUMNS)
     ended = (
-        with_event_clock(readings, settings, TICK)
+        with_session_clock(readings, settings, TICK)
         .where("failure")
         .groupBy("vault_id", F.session_window("event_time", f"{micros(gap)} microseconds"))
-        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+        .agg(F.min("read_at").alias("first_time"), F.max("read_at").alias("last_time"))
         .drop("session_window")
     )
     failures = readings.where("failure").select(*_FAILURE_COLUMNS)

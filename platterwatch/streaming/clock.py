@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import DAY_MS, micros
+from platterwatch.functions.days import DAY_MS, micros, shifted
 from platterwatch.operators.reading_messages import TIME_LIMIT_MS
 from platterwatch.operators.windows import WINDOW_KEYS, Windows
 from platterwatch.sources.files import Folder
@@ -19,6 +19,7 @@ OPEN_WINDOW_KEYS = (*WINDOW_KEYS, "closes_at")
 TICK = timedelta(milliseconds=1)
 
 _END_OF_TIME_MS = TIME_LIMIT_MS + 10**15
+_TWO_THOUSAND_YEARS = timedelta(days=730_485)
 
 
 def with_event_clock(readings: DataFrame, settings: StreamSettings, slack: timedelta = timedelta(0)) -> DataFrame:
@@ -44,6 +45,16 @@ def with_event_clock(readings: DataFrame, settings: StreamSettings, slack: timed
     )
 
 
+def with_session_clock(readings: DataFrame, settings: StreamSettings, slack: timedelta = timedelta(0)) -> DataFrame:
+    """``with_event_clock`` for a ``session_window`` over ``event_time``. The true time moves to ``read_at``.
+
+    The watermark starts at the epoch, and Spark would drop any earlier session as late. So this clock runs two
+    thousand years ahead, which also shows in the job's progress reports.
+    """
+    times = {"read_at": F.col("event_time"), "event_time": shifted("event_time", _TWO_THOUSAND_YEARS)}
+    return with_event_clock(readings.withColumns(times), settings, slack)
+
+
 def in_open_windows(clocked: DataFrame, windows: Windows) -> DataFrame:
     """Repeat each reading for its windows of every size, adding the ``OPEN_WINDOW_KEYS``.
 

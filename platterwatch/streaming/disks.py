@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.operators import inventory, silences
-from platterwatch.sources.versioned import LiveTable, VersionedTable
+from platterwatch.sources.keyed import KeyedTable
+from platterwatch.sources.versioned import VersionedTable
 from platterwatch.streaming.feeds import stream_archive
 from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 
@@ -17,7 +18,7 @@ from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 def inventory_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:
     """Keep the latest known state of every disk in the table ``target``."""
     readings = stream_archive(spark, settings)
-    table = LiveTable(spark, target, inventory.merge_states)
+    table = KeyedTable(spark, target, inventory.merge_states)
     table.stored.create(inventory.disk_states(readings))
 
     def upsert(batch: DataFrame, batch_key: str) -> None:
@@ -28,7 +29,7 @@ def inventory_job(spark: SparkSession, settings: StreamSettings, target: str) ->
 
 def read_inventory(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``inventory_job`` keeps, one row per disk."""
-    return inventory.current_values(LiveTable(spark, path, inventory.merge_states).read())
+    return inventory.current_values(KeyedTable(spark, path, inventory.merge_states).read())
 
 
 def silence_job(

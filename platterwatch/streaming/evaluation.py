@@ -1,6 +1,7 @@
 """Evaluation mode: the throughput and latency of each of the six results, run as a job of its own."""
 
 import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -20,13 +21,21 @@ from platterwatch.streaming.window_results import ranking_job, temperature_job
 
 _DELIVERY_SCHEMA = "topic string, batches int, messages bigint, busy_ms bigint, latency_ms bigint, state_rows bigint"
 
+# The job that fills the result topics of each prefix.
+STANDING_QUERIES = {STATISTICS_PREFIX: temperature_job, RANKING_PREFIX: ranking_job}
+
 
 def separate_jobs(
-    spark: SparkSession, settings: StreamSettings, target: str, feed: str = "raw", windows: Windows = ALL_WINDOWS
+    spark: SparkSession,
+    settings: StreamSettings,
+    target: str,
+    feed: str = "raw",
+    windows: Windows = ALL_WINDOWS,
+    queries: Mapping[str, Callable[..., StreamJob]] = STANDING_QUERIES,
 ) -> list[StreamJob]:
     """One job per result topic, named after it, so that Spark's metrics tell them apart."""
     jobs = []
-    for prefix, build in ((STATISTICS_PREFIX, temperature_job), (RANKING_PREFIX, ranking_job)):
+    for prefix, build in queries.items():
         for size in windows.days:
             topic = topic_name(prefix, size)
             job = build(spark, settings.part(topic), target, feed, replace(windows, days=(size,)))
@@ -34,7 +43,9 @@ def separate_jobs(
     return jobs
 
 
-def evaluate(spark: SparkSession, settings: StreamSettings, target: str, feed: str = "raw", deliveries: int = 4) -> DataFrame:
+def evaluate(
+    spark: SparkSession, settings: StreamSettings, target: str, feed: str = "raw", deliveries: int = 4
+) -> DataFrame:
     """Replay a recorded topic through all six jobs at once, and report one row per result topic.
 
     A message's latency runs from the release of its delivery until the job has taken that in and published

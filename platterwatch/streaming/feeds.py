@@ -1,35 +1,17 @@
 """Streams of clean readings from each kind of feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from platterwatch.feeds import feed_named
 from platterwatch.operators import cleaning
-from platterwatch.operators.reading_messages import judge_cleaned
-from platterwatch.schemas import READING_FIELDS
-from platterwatch.sources import csv_exports, parquet, topics
+from platterwatch.sources import parquet
 from platterwatch.streaming.job import StreamSettings
 
-FEEDS = ("raw", "cleaned", "csv", "archive")
-
 
 def stream_readings(spark: SparkSession, settings: StreamSettings, feed: str) -> DataFrame:
-    """The usable readings of a feed; the others are dropped and counted in the job's progress.
-
-    ``raw`` and ``cleaned`` are topics, ``csv`` is a folder of exports and ``archive`` one of typed readings.
-    """
-    source = (spark, settings.source, settings.batch_limit)
-    if feed == "raw":
-        judged = cleaning.judge_raw(topics.stream_messages(*source))
-    elif feed == "cleaned":
-        judged = judge_cleaned(topics.stream_messages(*source))
-    elif feed == "csv":
-        judged = cleaning.judge(csv_exports.stream_records(*source))
-    elif feed == "archive":
-        incomplete = F.greatest(*(F.col(name).isNull() for name in READING_FIELDS))
-        judged = parquet.stream_archive(*source).withColumn("reason", F.when(incomplete, "missing_field"))
-    else:
-        raise ValueError(f"unknown feed {feed!r}; expected one of {FEEDS}")
-    return cleaning.drop_and_count(judged)
+    """The usable readings of a feed; the others are dropped and counted in the job's progress."""
+    kind = feed_named(feed)
+    return cleaning.drop_and_count(kind.judge(kind.stream(spark, settings.source, settings.batch_limit)))
 
 
 def stream_archive(spark: SparkSession, settings: StreamSettings) -> DataFrame:

@@ -11,7 +11,7 @@ from platterwatch.schemas import HOT_CELSIUS, TEMPERATURE
 from platterwatch.sources import parquet
 from platterwatch.sources.files import Folder
 from platterwatch.sources.versioned import VersionedTable
-from platterwatch.streaming.clock import OPEN_WINDOW_KEYS, in_open_windows, with_event_clock
+from platterwatch.streaming.clock import OPEN_WINDOW_KEYS, in_open_windows, with_event_clock, with_session_clock
 from platterwatch.streaming.feeds import stream_archive, stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch, table_writer
 
@@ -26,7 +26,9 @@ ALERTS_SCHEMA = (
 )
 
 
-def percentiles_job(spark: SparkSession, settings: StreamSettings, target: str, windows: Windows = THREE_DAYS) -> StreamJob:
+def percentiles_job(
+    spark: SparkSession, settings: StreamSettings, target: str, windows: Windows = THREE_DAYS
+) -> StreamJob:
     """Append the median and tail temperatures of each closed window and vault to the table ``target``.
 
     The state is one counter per whole degree. That is smaller than a quantile sketch, and has no error.
@@ -55,9 +57,9 @@ def episodes_job(
     """
     day = F.timestamp_millis(floor_to(F.unix_millis("event_time"), DAY_MS))
     readings = having(stream_archive(spark, settings), "serial_number", "event_time").withColumn("event_time", day)
-    first, last = F.min(utc_date("event_time")), F.max(utc_date("event_time"))
+    first, last = F.min(utc_date("read_at")), F.max(utc_date("read_at"))
     episodes = (
-        with_event_clock(readings, settings)
+        with_session_clock(readings, settings)
         .where(F.col(TEMPERATURE) >= hot_celsius)
         .groupBy("serial_number", F.session_window("event_time", f"{2 * DAY_MS - 1} milliseconds"))
         .agg(

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import earlier_by, micros, period_of
+from platterwatch.functions.days import micros, period_of, shifted
 from platterwatch.operators.common import having, spread_by
 from platterwatch.schemas import HOT_CELSIUS, TEMPERATURE
 from platterwatch.streaming.clock import TICK, closing_at, with_event_clock
@@ -42,7 +42,7 @@ def failures_after_heat_job(
     due = closing_at(failures, F.unix_millis("event_time")).groupBy("closes_at", *_READING).count().select(*_READING)
     hot = readings.where(F.col(TEMPERATURE) >= hot_celsius).select(*_READING, TEMPERATURE)
     match = partial(_match, lookback=lookback, cell_rows=cell_rows)
-    writer = settling_writer(due, earlier_by("event_time", lookback), hot, match, settings, target)
+    writer = settling_writer(due, shifted("event_time", -lookback), hot, match, settings, target)
     return StreamJob(spark, "failures-after-heat", settings, writer, small_state=True)
 
 
@@ -58,7 +58,7 @@ def _match(hot: DataFrame, failures: DataFrame, lookback: timedelta, cell_rows:
     hot = hot.select("*", F.posexplode(F.array(period, period + micros(lookback))).alias("periods_back", "period"))
     grids = _grids(hot, failures, cell_rows)
 
-    since = earlier_by(time, lookback)
+    since = shifted(time, -lookback)
     failure_side = grids.join(failures, _GRID).select(
         *_GRID,
         _one_salt("grid_rows").alias("row"),

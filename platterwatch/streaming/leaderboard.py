@@ -6,8 +6,9 @@ from platterwatch.functions.disks import disks_text
 from platterwatch.operators import failures
 from platterwatch.operators.failures import VAULT_DAY
 from platterwatch.schemas import READING_FIELDS
+from platterwatch.sources.keyed import KeyedTable
 from platterwatch.sources.scratch import cached
-from platterwatch.sources.versioned import LiveTable, VersionedTable
+from platterwatch.sources.versioned import VersionedTable
 from platterwatch.streaming.feeds import stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 
@@ -19,7 +20,7 @@ def leaderboard_job(spark: SparkSession, settings: StreamSettings, target: str,
     board and those that just changed can be on the new one, and no others are added up again.
     """
     readings = stream_readings(spark, settings, feed).where("failure").select(*READING_FIELDS)
-    history = LiveTable(spark, f"{target}/failures", failures.add_up)
+    history = KeyedTable(spark, f"{target}/failures", failures.add_up)
     board = VersionedTable(spark, f"{target}/board")
     history.stored.create(failures.failed_disks(readings))
     board.create(_board(history.read()))

@@ -1,17 +1,22 @@
-"""Consumers of the result topics: CSV reports, and a table of the current rankings."""
+"""Consumers of the result topics: CSV reports, and tables of the current results."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platterwatch.operators import cleaning, failures
 from platterwatch.operators.common import latest
 from platterwatch.operators.result_messages import as_errors, judge_results, route
 from platterwatch.sources import reports, topics
-from platterwatch.sources.versioned import LiveTable
+from platterwatch.sources.keyed import KeyedTable
+from platterwatch.sources.versioned import Combine
 from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches, table_writer
 
 _RANKING_KEY = ("topic", "ts")
-_RANKING_VERSION = ("received_at", "message_id")
+_VERSION = ("received_at", "message_id")
+
+# What a message of each kind is the result of. A later message with the same key replaces it.
+_RESULT_KEYS = {"ranking": _RANKING_KEY, "statistics": (*_RANKING_KEY, "vault_id")}
 
 
 def report_jobs(spark: SparkSession, settings: StreamSettings, target: str, kind: str) -> list[StreamJob]:
@@ -37,25 +42,38 @@ def current_rankings_job(spark: SparkSession, settings: StreamSettings, target:
 
     A ranking is stored as one row, so a newer one replaces it whole and no stale place survives.
     """
-    rankings = cleaning.drop_and_count(_judged(spark, settings, "ranking")).select(
-        "topic", *_RANKING_VERSION, "ranking.*"
-    )
-    table = LiveTable(spark, target, _newest)
-    table.stored.create(_newest(rankings))
-    writer = keyed_batches(rankings, settings, lambda batch, key: table.upsert(_newest(batch), key))
-    return StreamJob(spark, "current-rankings", settings, writer)
+    return _current_results_job(spark, settings, target, "ranking")
+
+
+def current_statistics_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:
+    """Keep the latest published temperature statistics of every topic, window and vault in the table ``target``."""
+    return _current_results_job(spark, settings, target, "statistics")
 
 
 def read_current_rankings(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``current_rankings_job`` keeps, one row per place."""
-    places = failures.as_places(LiveTable(spark, path, _newest).read(), _RANKING_KEY)
-    return failures.as_listing(places, _RANKING_KEY)
+    rankings = KeyedTable(spark, path, _newest("ranking")).read()
+    return failures.as_listing(failures.as_places(rankings, _RANKING_KEY), _RANKING_KEY)
+
+
+def read_current_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``current_statistics_job`` keeps."""
+    return KeyedTable(spark, path, _newest("statistics")).read().drop(*_VERSION)
+
+
+def _current_results_job(spark: SparkSession, settings: StreamSettings, target: str, kind: str) -> StreamJob:
+    results = cleaning.drop_and_count(_judged(spark, settings, kind)).select("topic", *_VERSION, f"{kind}.*")
+    newest = _newest(kind)
+    table = KeyedTable(spark, target, newest)
+    table.stored.create(newest(results))
+    writer = keyed_batches(results, settings, lambda batch, key: table.upsert(newest(batch), key))
+    return StreamJob(spark, f"current-{kind}", settings, writer)
 
 
-def _newest(rankings: DataFrame) -> DataFrame:
-    return latest(rankings, _RANKING_KEY, _RANKING_VERSION)
+def _newest(kind: str) -> Combine:
+    return partial(latest, keys=_RESULT_KEYS[kind], version=_VERSION)
 
 
-def _judged(spark: SparkSession, settings: StreamSettings, *routes: str) -> DataFrame:
+def _judged(spark: SparkSession, settings: StreamSettings, kind: str, *other_routes: str) -> DataFrame:
     messages = topics.stream_messages(spark, settings.source, settings.batch_limit)
-    return judge_results(messages.where(route().isin(*routes)))
+    return judge_results(messages.where(route().isin(kind, *other_routes)), [kind])

@@ -5,13 +5,11 @@ when any usable reading's time reaches its end plus the allowed delay. A reading
 its day still counts in the longer windows that are open.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.functions.moments import moments, temperature_summary
-from platterwatch.operators import failures, result_messages
-from platterwatch.operators.result_messages import RANKING_PREFIX, STATISTICS_PREFIX, with_topic
+from platterwatch.operators import failures
+from platterwatch.operators.result_messages import ranking_messages, statistics_messages
 from platterwatch.operators.temperature import WATCHED_VAULTS, VaultRange, in_vaults
 from platterwatch.operators.windows import ALL_WINDOWS, WINDOW_KEYS, Windows
 from platterwatch.schemas import TEMPERATURE
@@ -47,7 +45,7 @@ def temperature_job(
 ) -> StreamJob:
     """Publish temperature statistics to one topic per window size on the bus ``target``."""
     statistics = closed_statistics(stream_readings(spark, settings, feed), settings, windows, vaults)
-    messages = result_messages.encode_statistics(with_topic(statistics, STATISTICS_PREFIX, windows.days))
+    messages = statistics_messages(statistics, windows)
     topics.prepare(spark, target)
     writer = each_batch(messages, settings, lambda batch, key: topics.publish_batch(batch, target, key))
     return StreamJob(spark, "temperature", settings, writer, small_state=True)
@@ -78,8 +76,7 @@ def ranking_job(
 
     def publish(disks: DataFrame, batch_key: str) -> None:
         ranking = failures.list_disks(disks, _places(failures.vault_totals(disks)))
-        rankings = with_topic(failures.as_entries(ranking, WINDOW_KEYS), RANKING_PREFIX, windows.days)
-        topics.publish_batch(result_messages.encode_rankings(rankings), target, batch_key)
+        topics.publish_batch(ranking_messages(ranking, windows), target, batch_key)
 
     topics.prepare(spark, target)
     closed = failures.failed_disks(_in_whole_day_windows(spark, settings, feed, windows), OPEN_WINDOW_KEYS)

@@ -71,11 +71,13 @@ def _archive(rng: random.Random) -> list[dict]:
             degrees = rng.choice([-5, 255, 2**31 - 1, -(2**30)]) if rng.random() < 0.004 else degrees
             hours = rng.choice([0, -3]) if rng.random() < 0.01 else age + 24 * day
             for _ in range(rng.choice([1] * 12 + [2])):
-                rows.append(reading(_moment(rng, day), serial, vault, degrees, rng.random() < 0.06, model, hours, **errors))
+                when, has_failed = _moment(rng, day), rng.random() < 0.06
+                rows.append(reading(when, serial, vault, degrees, has_failed, model, hours, **errors))
             day += rng.choice([1] * 40 + [2, 3, 4, 8, 9])
     for _ in range(len(rows) // 2):
         when = at(rng.randrange(1, 30), minutes=rng.randrange(150))
-        rows.append(reading(when, "UNKNOWN", rng.choice(VAULTS[2:11]), rng.randrange(25, 47), rng.random() < 0.01, "M2"))
+        vault, degrees = rng.choice(VAULTS[2:11]), rng.randrange(25, 47)
+        rows.append(reading(when, "UNKNOWN", vault, degrees, rng.random() < 0.01, "M2"))
     rows += [builders.failed(9, f"F{vault}", vault) for vault in VAULTS]
     rows += [builders.failed(datetime(2000, 1, 1, tzinfo=UTC), f"D{disk}") for disk in (5, 6)]
     for row in rows:
@@ -83,7 +85,8 @@ def _archive(rng: random.Random) -> list[dict]:
         row["received_at"] += timedelta(hours=rng.choice([1] * 9 + [-3, 24, 30, 100, 700]))
         for column in builders.ARCHIVE.names[2:]:
             row[column] = None if rng.random() < 0.02 else row[column]
-    return rows + rng.sample(rows, 150) + [builders.failed(12, "D7", 1001, degrees=50)] * 400
+    stuck = [reading(day, "STUCK", 999) for day in (*range(1, 15), 19)] + [reading(8.5, "STUCK", 999, degrees=31)]
+    return rows + rng.sample(rows, 150) + stuck + [builders.failed(12, "D7", 1001, degrees=50)] * 400
 
 
 def _record(rng: random.Random) -> list[str]:
@@ -97,7 +100,8 @@ def _record(rng: random.Random) -> list[str]:
     }
     for name in rng.sample(list(ODD_FIELDS), rng.choice([0, 0, 0, 1, 2])):
         fields[name] = rng.choice(ODD_FIELDS[name])
-    extra = [rng.choice(["", "7", "-0.25", "9999999999.0", " 1", "x", '"', ","]) for _ in range(rng.choice([0, 4, 4, 300]))]
+    attributes = ["", "7", "-0.25", "9999999999.0", " 1", "x", '"', ","]
+    extra = [rng.choice(attributes) for _ in range(rng.choice([0, 4, 4, 300]))]
     return (record(**fields) + extra)[: rng.choice([None] * 15 + [1, 25])]
 
 
@@ -121,7 +125,8 @@ def _clean_messages(rng: random.Random) -> list[dict]:
     for _ in range(600):
         day, vault = rng.randrange(1, 6), rng.choice([1000, 1000, 1007, rng.randrange(995, 1030)])
         extra = rng.choice([{}, {}, {"model": "M2"}, {"meta": {"vault_id": None}}])
-        payload = cleaned_payload(day, f"S{rng.randrange(12)}", vault, rng.choice([30, 30, 70]), rng.random() < 0.2, **extra)
+        serial, degrees = f"S{rng.randrange(12)}", rng.choice([30, 30, 70])
+        payload = cleaned_payload(day, serial, vault, degrees, rng.random() < 0.2, **extra)
         messages.append(message(payload, received=day + rng.choice([0.5] * 5 + [1, 2])))
     return messages + [message(cleaned_payload(2), received=2) for _ in range(300)]
 
@@ -150,7 +155,8 @@ def _result_messages(rng: random.Random) -> list[dict]:
     payloads = [None, "", "[", "[1, 2, 3, 4.5]", "[1.0, 2, 3, 4.5, 1]", '["1", 2, 3, 4, 5]', "[1, 2, 3, NaN, 1]"]
     payloads += ['[1, 2, 3, 4, "NaN"]', "[1, 2, 3, 4, null]", "[1, 2, 3, 4, 5, 6]", "[1, 2, 3, 4, 5] x"]
     payloads += ["[-1, 2, 1, 4, NaN]", " [9007199254740993,2,3,\n1e-7,1.5E+3 ] ", "[1, 2, 3, 0.1, 0.30000000000000004]"]
-    payloads += ['[1, [[2, 3, [["M", 4]]]]]', '[1, [[2, 3, [["M"]]]]]', "[1, [[2, 3]]]", '[1, [[2.0, 3, [["M", "S"]]]]]']
+    payloads += ['[1, [[2, 3, [["M", 4]]]]]', '[1, [[2, 3, [["M"]]]]]']
+    payloads += ["[1, [[2, 3]]]", '[1, [[2.0, 3, [["M", "S"]]]]]']
     payloads += [ranking(entries) for entries in (0, 11, 10, *(rng.randrange(1, 11) for _ in range(25)))]
     topics = ["query1_day", "query1 odd/name", "query2_day", "query2_3days", "query2", "Query2_day", " query1", ""]
     return [message(payload, topic, rng.randrange(3)) for topic in topics for payload in payloads]

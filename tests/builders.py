@@ -66,7 +66,9 @@ def failed(when=1, serial="A", vault=1000, **columns) -> dict:
     return reading(when, serial, vault, failure=True, **columns)
 
 
-def record(date="2023-04-01T00:00:00.000000", serial="SN-1", model="Model A_1.0", failure="0", vault="1000", degrees="31.0"):
+def record(
+    date="2023-04-01T00:00:00.000000", serial="SN-1", model="Model A_1.0", failure="0", vault="1000", degrees="31.0"
+):
     """The 26 text fields of a raw record."""
     return [date, serial, model, failure, vault, *[""] * 7, "12000.0", *[""] * 12, degrees]
 

@@ -31,7 +31,8 @@ def test_clipping_goes_on_until_no_outlier_is_left(spark):
     values = [0] * 60 + [4**power for power in range(1, 16)]
     rows = [reading(degrees=degrees) for degrees in values] + [reading(vault=1, degrees=7)]
     clipped = outliers.clipped_temperature_stats(frame(spark, rows))
-    assert rows_of(clipped, "vault_id", "count", "mean_s194", "removed", "rounds") == [(1, 1, 7, 0, 0), (1000, 60, 0, 15, 15)]
+    expected = [(1, 1, 7, 0, 0), (1000, 60, 0, 15, 15)]
+    assert rows_of(clipped, "vault_id", "count", "mean_s194", "removed", "rounds") == expected
 
 
 def test_a_rise_of_exactly_five_degrees_alerts_although_doubles_fall_short(spark):
@@ -113,7 +114,9 @@ def test_sketches_estimate_the_active_disks_closely(spark, data_root):
 
 
 def test_a_sketch_stays_small_however_many_disks_it_has_seen(spark):
-    readings = spark.range(300_000).selectExpr("timestamp_seconds(id % 100) event_time", "1 vault_id", "string(id) serial_number")
+    readings = spark.range(300_000).selectExpr(
+        "timestamp_seconds(id % 100) event_time", "1 vault_id", "string(id) serial_number"
+    )
     sketches = population.daily_disk_sketches(readings)
     assert len(sketches.first().sketch) < 20_000
     assert population.active_disks(sketches).first().approx_disks == pytest.approx(300_000, rel=0.03)
@@ -133,11 +136,13 @@ def test_delay_percentiles_are_close_in_rank(spark, data_root):
     with connect(tables) as connection:
         delays = pa.table(
             connection.sql(
-                "SELECT received_at::DATE AS day, epoch_us(received_at) // 1000 - epoch_us(event_time) // 1000 AS delay "
+                "SELECT received_at::DATE AS day, "
+                "epoch_us(received_at) // 1000 - epoch_us(event_time) // 1000 AS delay "
                 "FROM disk_readings WHERE event_time IS NOT NULL"
             )
         ).to_pandas()
-    for summary, (day, group) in zip(rows_of(approx_delivery_latency(spark, tables)), delays.groupby("day"), strict=True):
+    summaries = rows_of(approx_delivery_latency(spark, tables))
+    for summary, (day, group) in zip(summaries, delays.groupby("day"), strict=True):
         assert summary[0] == day
         assert_ranks_are_close(summary, group.delay.to_numpy())
 

@@ -5,6 +5,7 @@ import json
 from platterwatch.jobs.intake import Intake, IntakeCounts
 from platterwatch.operators import cleaning
 from platterwatch.operators.reading_messages import cleaned_fields, encode_cleaned, judge_cleaned
+from platterwatch.operators.repair import repair_messages
 from platterwatch.schemas import HOURS, READING_FIELDS, TEMPERATURE
 from tests.builders import at, cleaned_payload, frame, message, millis, record, rows_of
 
@@ -75,7 +76,9 @@ def test_decoding_resolves_escapes_and_changes_nothing_else(spark):
 
 
 def test_numbers_are_typed_and_degrees_cut_towards_zero(spark):
-    texts = [("0", "1000", "31.9"), ("2", " +007 ", "-5.5"), ("-1", "-3", "100"), ("-0", "0", " 31.25 "), ("00", "1", "-0.9")]
+    texts = [
+        ("0", "1000", "31.9"), ("2", " +007 ", "-5.5"), ("-1", "-3", "100"), ("-0", "0", " 31.25 "), ("00", "1", "-0.9")
+    ]
     judged = judge_records(spark, [dict(zip(("failure", "vault", "degrees"), row)) for row in texts])
     typed = [(False, 1000, 31), (True, 7, -5), (True, -3, 100), (False, 0, 31), (False, 1, 0)]
     assert in_order(judged, "failure", "vault_id", TEMPERATURE) == typed
@@ -104,6 +107,38 @@ def test_cleaned_messages_need_the_right_types_but_not_valid_values(spark):
     assert reasons == [(None,)] * len(usable) + [("unusable",)] * (len(mistyped) + len(broken))
 
 
+def test_the_usual_layout_is_decoded_exactly_as_the_json_parser_would(spark):
+    numbers = ["0", "-0", "-7", "007", "+7", "7.0", "7e0", "2147483647", "2147483648", "9" * 19, "", "true", '"7"']
+    texts = ['""', '" a.B-_ "', '"a,b"', '"$1"', '"a\\"b"', '"a\\u0041"', '"é"', '"a\tb"', "null", "7"]
+    usual = cleaned_payload(serial="SERIAL", vault=4242, timestamp=5353)
+    payloads = [usual.replace(old, new) for old in ("4242", "5353") for new in numbers]
+    payloads += [usual.replace('"SERIAL"', text) for text in texts] + [usual + "\n", usual.replace("false", "False")]
+    payloads += [payload.replace(": ", ":").replace(", ", ",") for payload in payloads]
+
+    # A leading space is not part of the usual layout.
+    direct, parsed = (
+        in_order(judge_cleaned(messages(spark, [lead + payload for payload in payloads])), "reason", *READING_FIELDS)
+        for lead in ("", " ")
+    )
+    assert [reason or values for reason, *values in direct] == [reason or values for reason, *values in parsed]
+    assert sum(reason is None for reason, *_ in direct) == 34
+
+
+def test_repair_corrects_notation_and_guesses_nothing(spark):
+    repairable = [
+        ({"date": "2023-04-02"}, {"date": "2023-04-02T00:00:00.000000"}),
+        ({"date": "2023-04-02 03:04:05.6Z", "serial": "A\n"}, {"date": "2023-04-02T03:04:05.600000", "serial": "A\n"}),
+        ({"serial": " sn-9\r\n"}, {"serial": "SN-9"}),
+        ({"failure": "True", "vault": "1010.00"}, {"failure": "1", "vault": "1010"}),
+        ({"degrees": "39,5"}, {"degrees": "39.5"}),
+    ]
+    hopeless = [{"date": "2023-02-30"}, {"date": "2023-04-02T00:00:00+02:00"}, {"serial": "ß"}, {"model": "A/B"}]
+    hopeless += [{"vault": "1000.5"}, {"degrees": "1,000"}, {"degrees": "", "serial": "a"}]
+    payloads = [json.dumps([*record(**fields), "extra"]) for fields in [*(old for old, _ in repairable), *hopeless]]
+    repaired = in_order(repair_messages(messages(spark, [*payloads, None, "[]"])), "payload")
+    assert [json.loads(payload) for (payload,) in repaired] == [[*record(**new), "extra"] for _, new in repairable]
+
+
 def test_dropped_records_are_counted_even_if_the_result_is_empty(spark):
     judged = judge_records(spark, [{}, {"serial": ""}, {"date": ""}])
     for condition in ("not failure", "failure"):

@@ -1,12 +1,13 @@
 """The command line, from CSV exports to CSV reports."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from platterwatch import cli
 from platterwatch.jobs import upserts
-from platterwatch.operators.result_messages import decode_statistics
+from platterwatch.operators.result_messages import decode_rankings, decode_statistics
 from platterwatch.sources import reports, topics
 from platterwatch.streaming import disks
 from tests.builders import cleaned_payload, failed, message, millis, reading, record, rows_of, write_export
@@ -55,6 +56,27 @@ def test_a_standing_query_takes_its_feed_windows_and_vaults_as_arguments(spark,
         assert rows_of(statistics, "ts", "vault_id", "count") == [(millis(1), 7, 8), (millis(5), 7, 2)]
 
 
+def test_separate_jobs_and_a_backfill_publish_the_same_rankings(spark, run, exports, tmp_path, capsys):
+    run("stream ranking --feed csv --separate --source @exports --target @live --checkpoint @state --until finished")
+    assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == [
+        "query2_day",
+        "query2_3days",
+        "query2_alldays",
+    ]
+    run("backfill --feed csv --source @exports --target @batch")
+    live, batch = (decode_rankings(topics.read_messages(spark, f"{tmp_path}/{bus}")) for bus in ("live", "batch"))
+    assert live.count() == 7
+    assert sorted(live.collect()) == sorted(batch.collect())
+
+
+def test_quarantined_messages_are_repaired_and_replayed(spark, run, exports, tmp_path):
+    run("publish --source @exports --target @raw")
+    run("quarantine --source @raw --target @quarantine")
+    run("repair --source @quarantine --target @repaired")
+    ((payload,),) = rows_of(topics.read_messages(spark, f"{tmp_path}/repaired"), "payload")
+    assert json.loads(payload) == record(serial="BAD")
+
+
 def test_archive_commands_write_tables_that_the_library_reads(spark, run, feed, tmp_path):
     feed.deliver([reading(1), failed(2)])
     run("watch inventory --source @source --target @inventory --checkpoint @state --until caught-up")

@@ -17,7 +17,7 @@ from tests.builders import frame, message, millis, record, rows_of, write_export
 
 
 def report_lines(spark, folder: str, topic: str) -> list[str]:
-    location = reports.report_set(spark, folder).locations()[f"topic={topic}"]
+    (location,) = reports.report_set(spark, folder).locations()[f"topic={topic}"]
     (part,) = Path(location).glob("*.csv")
     return part.read_text().splitlines()
 
@@ -28,7 +28,8 @@ def test_any_line_written_as_csv_splits_back_into_its_fields(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
     lines = frame(spark, [message(line) for line in text.getvalue().splitlines()])
-    assert [fields for (fields,) in lines.orderBy("message_id").select(csv_fields(F.col("payload"))).collect()] == records
+    split = lines.orderBy("message_id").select(csv_fields(F.col("payload")))
+    assert [fields for (fields,) in split.collect()] == records
 
 
 def test_publishing_keeps_every_field_of_well_dated_lines(spark, tmp_path):

@@ -46,7 +46,8 @@ def test_a_serial_number_in_very_many_vaults_links_them_all(spark):
     rows += [reading(1, serial, vault) for serial in ("", None) for vault in (0, 6000)]
     size = len(everywhere) + 1
     expected = [(vault, -(2**63), size, size - 2 + (vault == 63)) for vault in everywhere]
-    assert rows_of(exchange_groups(frame(spark, rows))) == sorted([*expected, (5000, -(2**63), size, 1), (6000, 6000, 1, 0)])
+    expected += [(5000, -(2**63), size, 1), (6000, 6000, 1, 0)]
+    assert rows_of(exchange_groups(frame(spark, rows))) == sorted(expected)
 
 
 @pytest.mark.parametrize("roaming_above", [1, 3, 100])
@@ -77,7 +78,9 @@ def test_zones_equal_a_comparison_of_all_pairs_whatever_the_block_size(spark, bl
 
 
 def test_vaults_that_are_constant_on_their_common_days_are_not_linked(spark):
-    rows = [reading(day, vault=vault, degrees=degrees) for day in range(15) for vault in (1, 2) for degrees in (30, 30, 31)]
+    rows = [
+        reading(day, vault=vault, degrees=degrees) for day in range(15) for vault in (1, 2) for degrees in (30, 30, 31)
+    ]
     rows += [reading(20, vault=1, degrees=70), reading(21, vault=2, degrees=70)]
     assert rows_of(thermal_zones(frame(spark, rows))) == [(1, 1, 1), (2, 2, 1)]
 

@@ -46,7 +46,10 @@ def area_under_roc(scores: pd.Series, is_positive: pd.Series) -> float:
 
 
 def life(model: str, serial: str, entry: int, exit_hours: int, has_failed: bool) -> list[dict]:
-    return [reading(1, serial, model=model, hours=entry), reading(2, serial, model=model, hours=exit_hours, failure=has_failed)]
+    return [
+        reading(1, serial, model=model, hours=entry),
+        reading(2, serial, model=model, hours=exit_hours, failure=has_failed),
+    ]
 
 
 def weibull_lives(shape: float, scale: float, disks: int) -> list[tuple[int, int, bool]]:
@@ -87,7 +90,9 @@ def test_weibull_fits_beat_every_nearby_and_distant_alternative(spark):
 
 def test_remaining_life_shrinks_with_age_and_rare_models_borrow_the_fleets_curve(spark):
     rows = [row for n, one in enumerate(weibull_lives(3.0, 9000, 1500)) for row in life("M", str(n), *one)]
-    rows += [reading(30, "YOUNG", hours=1000), reading(30, "OLD", hours=9000), reading(30, "RARE", model="X", hours=None)]
+    rows += [
+        reading(30, "YOUNG", hours=1000), reading(30, "OLD", hours=9000), reading(30, "RARE", model="X", hours=None)
+    ]
     rows += [failed(29, "BROKEN"), reading(30, "BROKEN")]
     outlook = pandas(remaining_life(frame(spark, rows)), "serial_number")
 
@@ -108,8 +113,11 @@ def test_expected_failures_are_borne_out_by_the_following_weeks(archive):
 
 
 def test_failure_odds_equal_a_fit_over_single_readings(small_archive):
-    used = pandas(small_archive).drop_duplicates("reading_id").dropna(subset=["failure", TEMPERATURE, HOURS, REALLOCATED, PENDING])
-    terms = [np.ones(len(used)), (used[TEMPERATURE] - 30) / 10, used[HOURS] / 1e4, used[REALLOCATED] > 0, used[PENDING] > 0]
+    needed = ["failure", TEMPERATURE, HOURS, REALLOCATED, PENDING]
+    used = pandas(small_archive).drop_duplicates("reading_id").dropna(subset=needed)
+    terms = [
+        np.ones(len(used)), (used[TEMPERATURE] - 30) / 10, used[HOURS] / 1e4, used[REALLOCATED] > 0, used[PENDING] > 0
+    ]
     x, y, coefficients = np.column_stack(terms).astype(float), used.failure.to_numpy(float), np.zeros(5)
     for _ in range(25):
         chance = 1 / (1 + np.exp(-x @ coefficients))
@@ -150,7 +158,9 @@ def test_failure_risk_knows_nothing_of_the_last_week(small_archive, tmp_path):
 
 def test_forecasts_beat_repeating_the_previous_day(archive):
     days = pandas(forecast.backtest(archive), "vault_id", "event_date")
-    model_error, naive_error = (((days[name] - days.actual_s194) ** 2).mean() ** 0.5 for name in ("forecast_s194", "previous_s194"))
+    model_error, naive_error = (
+        ((days[name] - days.actual_s194) ** 2).mean() ** 0.5 for name in ("forecast_s194", "previous_s194")
+    )
     assert len(days) > 500
     assert sorted(days.index.unique("event_date")) == [at(day).date() for day in range(40, 47)]
     assert model_error < 0.9 * naive_error
@@ -174,17 +184,25 @@ def test_imputed_temperatures_are_far_closer_than_the_mean_and_ignore_held_out_v
     estimates = pandas(imputation.impute_and_test(small_archive), "reading_id")
     known = estimates.dropna()
     assert len(known) > 1000 and len(estimates) > len(known)
-    assert (known.estimate_s194 - known.actual_s194).abs().mean() < 0.25 * (known.actual_s194 - known.actual_s194.mean()).abs().mean()
+    naive_error = (known.actual_s194 - known.actual_s194.mean()).abs().mean()
+    assert (known.estimate_s194 - known.actual_s194).abs().mean() < 0.25 * naive_error
 
-    tampered = small_archive.withColumn(TEMPERATURE, F.col(TEMPERATURE) + F.when(F.col("reading_id") % 10 == 0, 20).otherwise(0))
+    tampered = small_archive.withColumn(
+        TEMPERATURE, F.col(TEMPERATURE) + F.when(F.col("reading_id") % 10 == 0, 20).otherwise(0)
+    )
     again = pandas(imputation.impute_and_test(tampered), "reading_id")
     pd.testing.assert_series_equal(estimates.estimate_s194, again.estimate_s194, rtol=1e-9)
 
 
 def test_imputation_falls_back_for_new_days_disks_and_vaults(spark):
     known = [reading(1, "A", 1, 20, reading_id=1), reading(1, "B", 2, 40, reading_id=2)]
-    unknown = [reading(9, "A", 1, None, reading_id=3), reading(1, "C", 2, None, reading_id=4), reading(1, "D", 3, 9, reading_id=10)]
-    assert rows_of(imputation.impute_and_test(frame(spark, known + unknown * 2))) == [(3, None, 20), (4, None, 40), (10, 9, 30)]
+    unknown = [
+        reading(9, "A", 1, None, reading_id=3),
+        reading(1, "C", 2, None, reading_id=4),
+        reading(1, "D", 3, 9, reading_id=10),
+    ]
+    estimates = imputation.impute_and_test(frame(spark, known + unknown * 2))
+    assert rows_of(estimates) == [(3, None, 20), (4, None, 40), (10, 9, 30)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
@@ -203,13 +221,15 @@ def test_anomaly_scores_single_out_the_days_on_which_disks_fail(archive):
     failure_days = archive.where("failure").selectExpr(
         "serial_number", "date_from_unix_date(int(unix_seconds(event_time) div 86400)) event_date", "failure"
     )
-    scored = anomalies.anomaly_scores(archive.drop("failure")).join(failure_days.distinct(), ["serial_number", "event_date"], "left")
+    scores = anomalies.anomaly_scores(archive.drop("failure"))
+    scored = scores.join(failure_days.distinct(), ["serial_number", "event_date"], "left")
     days = pandas(scored, "serial_number", "event_date")
     assert area_under_roc(days.score, days.failure.notna()) > 0.75
 
 
 def test_an_anomaly_is_judged_against_the_disks_own_model(spark):
-    usual = [reading(day, model, model=model, degrees=degrees) for day in range(200) for model, degrees in (("COOL", 25), ("WARM", 45))]
+    models = {"COOL": 25, "WARM": 45}
+    usual = [reading(day, name, model=name, degrees=degrees) for day in range(200) for name, degrees in models.items()]
     odd = [reading(1, "HOT", model="COOL", degrees=45), reading(1, "WORN", model=None, degrees=25, s5=80)]
     scores = pandas(anomalies.anomaly_scores(frame(spark, usual + odd)).where("score > 1"), "serial_number")
     assert scores.top_attribute.to_dict() == {"HOT": "temperature", "WORN": "s5"}
@@ -217,7 +237,8 @@ def test_an_anomaly_is_judged_against_the_disks_own_model(spark):
 
 @pytest.mark.parametrize("size", ["awkward", "tiny"])
 def test_models_give_finite_answers_on_hostile_input(spark, awkward_archive, tmp_path, size):
-    readings = awkward_archive if size == "awkward" else frame(spark, [reading(1), reading(8), reading(8, degrees=None)])
+    tiny = [reading(1), reading(8), reading(8, degrees=None)]
+    readings = awkward_archive if size == "awkward" else frame(spark, tiny)
     answers = {
         "risk": failure_risk.backtest(readings, str(tmp_path / "model")),
         "forecast_s194": forecast.backtest(readings),

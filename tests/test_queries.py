@@ -6,6 +6,7 @@ from platterwatch.plans import results
 from platterwatch.plans.catalog import all_queries
 from platterwatch.plans.sql import statement_names
 from tests import awkward
+from tests.builders import rows_of
 from tests.comparing import assert_matches_statement
 
 QUERIES = all_queries()
@@ -29,9 +30,10 @@ def test_query_matches_its_statement(spark, tables, name):
     assert assert_matches_statement(QUERIES[name](spark, tables), name, tables) > 0
 
 
-def test_deployment_publishes_every_result(spark, tables):
+def test_the_deployment_publishes_every_result_and_a_backfill_the_very_same_messages(spark, tables):
     published = results.stream_both_queries(spark, tables)
     assert assert_matches_statement(published.drop("payload"), "published_result_totals", tables) > 0
+    assert rows_of(results.backfill_result_topics(spark, tables)) == rows_of(published)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,7 +1,6 @@
 """Stored tables, the jobs that maintain them, and the addresses of topics."""
 
 import itertools
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 
 from platterwatch.jobs import derived_tables, retention, upserts
 from platterwatch.sources import parquet, scratch, topics
-from platterwatch.sources.versioned import LiveTable, VersionedTable
+from platterwatch.sources.keyed import KeyedTable
+from platterwatch.sources.versioned import VersionedTable
 from tests.builders import at, failed, frame, message, raw_payload, reading, rows_of
 
 
@@ -79,20 +79,32 @@ def test_a_table_must_be_opened_as_it_was_written(spark, tmp_path):
         VersionedTable(spark, str(tmp_path)).read()
     VersionedTable(spark, str(tmp_path), "part").replace(counters(spark, (1, 1)))
     with pytest.raises(ValueError, match="divided by part"):
-        VersionedTable(spark, str(tmp_path), "n").add(counters(spark, (1, 1)))
+        VersionedTable(spark, str(tmp_path), "n").replace_partitions(counters(spark, (1, 1)))
 
 
-def test_a_live_table_takes_each_batch_once_and_is_rewritten_only_now_and_then(spark, tmp_path):
-    parts = []
+def test_a_keyed_table_takes_each_batch_once_and_is_rewritten_only_now_and_then(spark, tmp_path):
+    loads = []
     for batch in range(5):
         for _attempt in range(2):
-            table = LiveTable(spark, str(tmp_path), add_up, max_parts=3)
+            table = KeyedTable(spark, str(tmp_path), add_up, max_loads=3)
             table.upsert(counters(spark, (0, 1), (batch + 1, 10)), f"batch-{batch}")
-        parts.append(len(table.stored.locations()))
-    assert parts == [1, 2, 3, 1, 2]
+        loads.extend(map(len, table.stored.locations().values()))
+    assert loads == [1, 2, 3, 1, 2]
     assert rows_of(table.read()) == [(0, 5), *((key, 10) for key in range(1, 6))]
 
 
+def test_compacting_a_keyed_table_rewrites_only_partitions_with_several_loads(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), add_up, "part")
+    table.upsert(counters(spark, (1, 10), (2, 20)))
+    table.upsert(counters(spark, (2, 1)))
+    before, expected = table.stored.locations(), [(1, 10), (2, 21)]
+    assert rows_of(table.read()) == expected
+
+    table.compact()
+    assert rows_of(table.read()) == rows_of(table.stored.read()) == expected
+    assert [name for name in before if before[name] == table.stored.locations()[name]] == ["part=1"]
+
+
 def test_a_batch_that_runs_again_adds_only_what_is_missing(spark, tmp_path):
     rows = counters(spark, (1, 10), (2, 20))
     parquet.append_once(rows.where("part = 1"), str(tmp_path), "first", F.col("part"))
@@ -111,7 +123,8 @@ def test_corrections_win_whatever_the_order_of_the_loads(spark, tmp_path):
         table = upserts.CurrentReadings(spark, str(tmp_path / str(index)))
         for load in (*order, order[0]):
             table.apply(frame(spark, load))
-        assert rows_of(table.read(), "event_time", "reading_id", "s194_temperature_celsius") == [(at(1), 2, None), (at(2), 8, 20)]
+        current = rows_of(table.read(), "event_time", "reading_id", "s194_temperature_celsius")
+        assert current == [(at(1), 2, None), (at(2), 8, 20)]
 
 
 def test_late_readings_revise_their_own_day_once(spark, tmp_path):
@@ -140,7 +153,9 @@ def test_restating_replaces_only_the_days_that_changed(spark, tmp_path):
 
 def test_compaction_keeps_what_it_cannot_summarise_and_can_be_rerun(spark, tmp_path):
     to_keep = [reading(11), reading(None), reading(1, None)]
-    readings = frame(spark, [reading(1, degrees=None, hours=None), failed(at(11, microseconds=-1), degrees=40), *to_keep])
+    readings = frame(
+        spark, [reading(1, degrees=None, hours=None), failed(at(11, microseconds=-1), degrees=40), *to_keep]
+    )
     for _ in range(2):
         summaries, kept = retention.compact(readings, str(tmp_path))
         assert rows_of(summaries.drop("ts")) == [("A", 2, 1, 40, 40, 40.0, 100)]

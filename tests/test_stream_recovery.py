@@ -61,7 +61,8 @@ def statistics(spark, path):
 
 def rankings(spark, path):
     keys = ["topic", "ts"]
-    return failures.as_listing(failures.as_places(result_messages.decode_rankings(topics.read_messages(spark, path)), keys), keys)
+    published = result_messages.decode_rankings(topics.read_messages(spark, path))
+    return failures.as_listing(failures.as_places(published, keys), keys)
 
 
 def landed(spark, path):
@@ -82,21 +83,34 @@ CASES = {
     "load_readings_table": Case("raw_messages", ingest.landing_job, landed),
     "stream_deduplicate_readings": Case("clean_messages", ingest.deduplication_job, cleaned),
     "stream_temperature_from_raw": Case("raw_messages", window_results.temperature_job, statistics),
-    "stream_ranking_from_cleaned": Case("clean_messages", partial(window_results.ranking_job, feed="cleaned"), rankings),
+    "stream_ranking_from_cleaned": Case(
+        "clean_messages", partial(window_results.ranking_job, feed="cleaned"), rankings
+    ),
     "export_temperature_reports": report_case("statistics"),
     "export_ranking_reports": report_case("ranking"),
-    "upsert_published_rankings": Case("result_messages", report_writer.current_rankings_job, report_writer.read_current_rankings),
+    "upsert_published_rankings": Case(
+        "result_messages", report_writer.current_rankings_job, report_writer.read_current_rankings
+    ),
+    "upsert_published_statistics": Case(
+        "result_messages", report_writer.current_statistics_job, report_writer.read_current_statistics
+    ),
     "stream_running_leaderboard": Case("disk_readings", leaderboard.leaderboard_job, leaderboard.read_leaderboard),
     "stream_disk_inventory": Case("disk_readings", disks.inventory_job, disks.read_inventory),
     "stream_silent_disks": Case("disk_readings", disks.silence_job, disks.read_silences),
-    "stream_closed_windows": archive_case(window_results.ranking_table_job, files(window_results.RANKING_TABLE_SCHEMA), stays_open=True),
+    "stream_closed_windows": archive_case(
+        window_results.ranking_table_job, files(window_results.RANKING_TABLE_SCHEMA), stays_open=True
+    ),
     "stream_sliding_temperature": archive_case(
         partial(window_results.temperature_table_job, windows=Windows((3,), slide_days=1)),
         files(window_results.STATISTICS_TABLE_SCHEMA, "window_days"),
     ),
-    "stream_approx_temperature_percentiles": archive_case(heat.percentiles_job, files(heat.PERCENTILES_SCHEMA, "window_days")),
+    "stream_approx_temperature_percentiles": archive_case(
+        heat.percentiles_job, files(heat.PERCENTILES_SCHEMA, "window_days")
+    ),
     "stream_overheat_episodes": archive_case(heat.episodes_job, files(heat.EPISODES_SCHEMA)),
-    "stream_failures_after_heat": archive_case(heat_failures.failures_after_heat_job, files(heat_failures.MATCHES_SCHEMA)),
+    "stream_failures_after_heat": archive_case(
+        heat_failures.failures_after_heat_job, files(heat_failures.MATCHES_SCHEMA)
+    ),
     "stream_failure_bursts": archive_case(bursts.bursts_job, files(bursts.BURSTS_SCHEMA)),
 }
 
@@ -133,7 +147,9 @@ def test_no_output_is_lost_or_repeated(tables, feed, name):
 
 def test_no_alert_is_lost_or_repeated(tables, feed, tmp_path):
     derived_tables.store_heat_limits(tables.archive(), str(tmp_path / "limits"))
-    case = Case("clean_messages", partial(heat.baseline_alerts_job, limits=str(tmp_path / "limits")), files(heat.ALERTS_SCHEMA))
+    case = Case(
+        "clean_messages", partial(heat.baseline_alerts_job, limits=str(tmp_path / "limits")), files(heat.ALERTS_SCHEMA)
+    )
     assert assert_matches_statement(run_with_a_crash(case, tables, feed), "stream_baseline_alerts", tables.folder) > 0
 
 

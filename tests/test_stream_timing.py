@@ -31,7 +31,8 @@ def raw(*payloads: str | None) -> list[dict]:
 
 
 def published(spark, bus: str) -> list[tuple[str, list]]:
-    return [(topic, json.loads(payload)) for topic, payload in rows_of(topics.read_messages(spark, bus), "topic", "payload")]
+    messages = rows_of(topics.read_messages(spark, bus), "topic", "payload")
+    return [(topic, json.loads(payload)) for topic, payload in messages]
 
 
 def counts(spark, bus: str) -> list[tuple]:
@@ -87,7 +88,9 @@ def test_strict_days_shut_with_the_very_next_batch_even_across_a_crash(spark, fe
 
 
 def test_an_interrupted_replay_goes_on_where_it_stopped(spark, feed, monkeypatch):
-    feed.deliver([message(cleaned_payload(day), received=arrival) for day, arrival in [(1, 1), (2, 2), (1, 2), (1, 3), (2, 3)]])
+    feed.deliver(
+        [message(cleaned_payload(day), received=arrival) for day, arrival in [(1, 1), (2, 2), (1, 2), (1, 3), (2, 3)]]
+    )
     release = strict_daily.Replay.__iter__
 
     def release_two_and_die(replay):
@@ -120,7 +123,10 @@ def test_a_failure_exactly_a_day_later_joins_the_burst_even_in_a_later_batch(spa
     watcher = bursts.bursts_job(spark, feed.settings(), feed.target)
     for rows, expected in [
         ([failed(1, "A"), failed(1, "B"), reading(2, "OTHER")], []),
-        ([failed(2, "B"), failed(at(3, microseconds=1), "C"), failed(3.5, "C"), reading(9)], [(1000, at(1), at(2), 3, 2)]),
+        (
+            [failed(2, "B"), failed(at(3, microseconds=1), "C"), failed(3.5, "C"), reading(9)],
+            [(1000, at(1), at(2), 3, 2)],
+        ),
     ]:
         feed.deliver(rows)
         watcher.catch_up()
@@ -166,7 +172,12 @@ def test_late_failures_bring_a_vault_back_onto_the_board(spark, feed):
 
 def test_unusable_result_messages_go_to_the_error_output(spark, feed):
     # The broken payloads are made up for the test.
-    cases = [("query1_day", "[1, 2, 3, 4, NaN]"), ("query1_day", "[1, 2147483648, 3, 4, 5]"), ("query2_day", "["), ("debug", "x")]
+    cases = [
+        ("query1_day", "[1, 2, 3, 4, NaN]"),
+        ("query1_day", "[1, 2147483648, 3, 4, 5]"),
+        ("query2_day", "["),
+        ("debug", "x"),
+    ]
     feed.deliver([message(payload, topic) for topic, payload in cases])
     summaries = job.catch_up(report_writer.report_jobs(spark, feed.settings(), feed.target, "statistics"))
     errors = spark.read.parquet(f"{feed.target}/statistics-errors")
@@ -216,3 +227,17 @@ def test_evaluation_reports_on_six_named_jobs_that_each_saw_every_message(spark,
         assert row.messages_in == 5
         assert row.messages_per_second == pytest.approx(5 / row.busy_seconds)
         assert 0 < row.p50_latency_ms <= row.p999_latency_ms
+
+
+def test_readings_from_before_the_epoch_are_not_late_in_a_backlog(spark, feed):
+    days = (-30_000, -29_999, -29_998)
+    feed.deliver([failed(day, serial, degrees=50) for day in days for serial in "AB"])
+    cases = [
+        (bursts.bursts_job, bursts.BURSTS_SCHEMA, 1),
+        (heat.episodes_job, heat.EPISODES_SCHEMA, 2),
+        (heat_failures.failures_after_heat_job, heat_failures.MATCHES_SCHEMA, 8),
+    ]
+    for build, schema, rows in cases:
+        target = f"{feed.target}/{build.__name__}"
+        build(spark, feed.settings().part(build.__name__), target).finish()
+        assert parquet.read_files(spark, target, schema).count() == rows

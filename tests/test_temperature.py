@@ -57,7 +57,9 @@ def test_partitioning_does_not_change_a_single_bit(spark):
     assert rows_of(temperature_stats(readings.repartition(7))) == rows_of(temperature_stats(readings.coalesce(1)))
 
 
-@pytest.mark.parametrize("options", [{"days": ()}, {"days": (0,)}, {"days": (1.5,)}, {"days": (3, 3)}, {"slide_days": 2}])
+@pytest.mark.parametrize(
+    "options", [{"days": ()}, {"days": (0,)}, {"days": (1.5,)}, {"days": (3, 3)}, {"slide_days": 2}]
+)
 def test_impossible_windows_are_refused(options):
     with pytest.raises(ValueError):
         Windows(**options)
