@@ -83,13 +83,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         prefix, build = STATISTICS_PREFIX, partial(window_results.temperature_job, vaults=args.vaults)
     else:
         prefix, build = RANKING_PREFIX, window_results.ranking_job
-    common = (spark, _settings(args), args.target, args.feed, _windows(args))
+    common = (spark, _settings(args), args.target, args.feed, args.windows)
     _run(evaluation.separate_jobs(*common, {prefix: build}) if args.separate else [build(*common)], args)
 
 
 def deploy(spark: SparkSession, args: Namespace) -> None:
     """Run the cleaner and both standing queries together, from the raw topic to the target bus."""
-    deployment = Deployment(spark, _settings(args), args.cleaned, args.target, _windows(args))
+    deployment = Deployment(spark, _settings(args), args.cleaned, args.target, args.windows)
     if args.until == "stopped":
         _run(deployment.jobs, args)
     else:
@@ -103,7 +103,7 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute both standing queries over a whole feed in batch, and publish every window to the target bus."""
-    print(republish.backfill_results(spark, args.source, args.target, args.feed, _windows(args), args.vaults))
+    print(republish.backfill_results(spark, args.source, args.target, args.feed, args.windows, args.vaults))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -115,9 +115,9 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Turn CSV exports straight into the CSV reports of a standing query, replacing earlier ones."""
     if args.query == "temperature":
-        print(csv_runs.write_temperature_reports(spark, args.source, args.target, _windows(args), args.vaults))
+        print(csv_runs.write_temperature_reports(spark, args.source, args.target, args.windows, args.vaults))
     else:
-        print(csv_runs.write_ranking_reports(spark, args.source, args.target, _windows(args)))
+        print(csv_runs.write_ranking_reports(spark, args.source, args.target, args.windows))
     _print({name: folder for name, (folder,) in reports.report_set(spark, args.target).locations().items()})
 
 
@@ -168,6 +168,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     """One subcommand per function above, described by its docstring."""
     parser = ArgumentParser(prog="platterwatch", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *options: Callable[[ArgumentParser], None], **listed: Callable) -> ArgumentParser:
@@ -262,10 +263,6 @@ def _settings(args: Namespace) -> StreamSettings:
     return StreamSettings(args.source, args.checkpoint, timedelta(hours=args.delay_hours), args.batch_limit)
 
 
-def _windows(args: Namespace) -> Windows:
-    return Windows(tuple(args.days), args.origin, args.slide_days)
-
-
 def _run(jobs: Sequence[StreamJob], args: Namespace) -> None:
     if args.until == "stopped":
         _print(job.run(jobs, processingTime=args.every))
@@ -278,8 +275,20 @@ def _print(outcomes: dict) -> None:
         print(f"{name}: {outcome}")
 
 
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "days" in args:
+        try:
+            args.windows = Windows(tuple(args.days), args.origin, args.slide_days)
+        except ValueError as error:
+            parser.error(str(error))
+    return args
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
-    args = build_parser().parse_args(argv)
+    args = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    args.command(build_session(f"platterwatch {args.command.__name__}"), args)
+    settings = {"spark.ui.enabled": "true"} if args.spark_ui else {}
+    args.command(build_session(f"platterwatch {args.command.__name__}", settings), args)

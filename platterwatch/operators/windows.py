@@ -35,6 +35,10 @@ class Windows:
         if slide is not None and (slide < 1 or any(size % slide for size in self.days)):
             raise ValueError(f"a slide of {slide} days does not divide the window sizes {self.days}")
 
+    def __str__(self) -> str:
+        slide = f", sliding by {self.slide_days}" if self.slide_days else ""
+        return f"{sorted(self.days)} days from {self.origin_ms} ms{slide}"
+
     @property
     def origin_ms(self) -> int:
         """The origin in epoch milliseconds."""

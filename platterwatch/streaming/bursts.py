@@ -42,7 +42,7 @@ def bursts_job(
     failures = readings.where("failure").select(*_FAILURE_COLUMNS)
     count = partial(_count_failures, gap=gap, min_disks=min_disks)
     writer = settling_writer(ended, F.col("first_time"), failures, count, settings, target)
-    return StreamJob(spark, "failure-bursts", settings, writer, _MERGE_BEFORE_SHUFFLE, small_state=True)
+    return StreamJob(spark, "failure-bursts", settings, writer, _MERGE_BEFORE_SHUFFLE, small_state=True, meaning={"gap": gap})
 
 
 def _count_failures(failures: DataFrame, sessions: DataFrame, gap: timedelta, min_disks: int) -> DataFrame:

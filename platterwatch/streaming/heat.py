@@ -44,7 +44,8 @@ def percentiles_job(
 
     Folder(spark, target).make()
     degrees = histogram(windowed, [*OPEN_WINDOW_KEYS, "vault_id"], TEMPERATURE)
-    return StreamJob(spark, "percentiles", settings, each_batch(degrees, settings, append), small_state=True)
+    writer = each_batch(degrees, settings, append)
+    return StreamJob(spark, "percentiles", settings, writer, small_state=True, meaning={"windows": windows})
 
 
 def episodes_job(
@@ -71,7 +72,8 @@ def episodes_job(
         .where(F.col("hot_days") >= min_days)
         .drop("session_window")
     )
-    return StreamJob(spark, "overheat-episodes", settings, table_writer(episodes, target))
+    meaning = {"hot_celsius": hot_celsius}
+    return StreamJob(spark, "overheat-episodes", settings, table_writer(episodes, target), meaning=meaning)
 
 
 def baseline_alerts_job(spark: SparkSession, settings: StreamSettings, target: str, limits: str) -> StreamJob:

@@ -43,7 +43,8 @@ def failures_after_heat_job(
     hot = readings.where(F.col(TEMPERATURE) >= hot_celsius).select(*_READING, TEMPERATURE)
     match = partial(_match, lookback=lookback, cell_rows=cell_rows)
     writer = settling_writer(due, shifted("event_time", -lookback), hot, match, settings, target)
-    return StreamJob(spark, "failures-after-heat", settings, writer, small_state=True)
+    meaning = {"hot_celsius": hot_celsius}
+    return StreamJob(spark, "failures-after-heat", settings, writer, small_state=True, meaning=meaning)
 
 
 def _match(hot: DataFrame, failures: DataFrame, lookback: timedelta, cell_rows: int) -> DataFrame:

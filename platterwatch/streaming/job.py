@@ -1,5 +1,6 @@
 """Starting, resuming and finishing streaming jobs."""
 
+import json
 import logging
 import math
 import threading
@@ -99,6 +100,8 @@ class StreamJob:
 
     Every state partition costs a checkpoint file per micro-batch. A job with ``small_state``, kept per vault
     or failure rather than per disk or reading, therefore uses a quarter of the session's shuffle partitions.
+
+    ``meaning`` holds the arguments that the state depends on. A checkpoint refuses to resume with others.
     """
 
     spark: SparkSession
@@ -107,10 +110,12 @@ class StreamJob:
     writer: DataStreamWriter
     overrides: Mapping[str, str] = field(default_factory=dict)
     small_state: bool = False
+    meaning: Mapping[str, object] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query. Without a ``trigger`` it runs until stopped."""
         checkpoint = Folder(self.spark, self.settings.checkpoint)
+        self._require_same_meaning(checkpoint)
         defaults = {**_STATE_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if checkpoint.is_local else {})}
         overrides = {_SHUFFLE_PARTITIONS: str(self._state_partitions(checkpoint)), **self.overrides}
         with _session_settings(self.spark, defaults, overrides):
@@ -120,6 +125,11 @@ class StreamJob:
                 .start(checkpointLocation=checkpoint / "query")
             )
 
+    def _require_same_meaning(self, checkpoint: Folder) -> None:
+        meaning = json.dumps(self.meaning, default=str, sort_keys=True)
+        if self.meaning and (first := _first_value(checkpoint, "meaning", meaning)) != meaning:
+            raise ValueError(f"{checkpoint.path} was started with {first}, not {meaning}; use a new checkpoint")
+
     def _state_partitions(self, checkpoint: Folder) -> int:
         partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
         if checkpoint.is_local and self.spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
@@ -128,6 +138,7 @@ class StreamJob:
 
     def mark_end(self) -> None:
         """Tell the job that no more input will come, so that it closes everything that is still open."""
+        self._require_same_meaning(Folder(self.spark, self.settings.checkpoint))
         Folder(self.spark, self.settings.end_marker_folder).write_if_absent("end", "end\n")
 
     def catch_up(self) -> RunSummary:
@@ -208,9 +219,14 @@ def table_writer(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def _writer_id(checkpoint: Folder) -> str:
-    if not checkpoint.exists("writer-id"):
-        checkpoint.write_if_absent("writer-id", uuid.uuid4().hex[:12])
-    return checkpoint.read_text("writer-id")
+    return _first_value(checkpoint, "writer-id", uuid.uuid4().hex[:12])
+
+
+def _first_value(checkpoint: Folder, name: str, value: str) -> str:
+    """The value that this checkpoint was first given under ``name``."""
+    if not checkpoint.exists(name):
+        checkpoint.write_if_absent(name, value)
+    return checkpoint.read_text(name)
 
 
 @contextmanager

@@ -48,7 +48,8 @@ def temperature_job(
     messages = statistics_messages(statistics, windows)
     topics.prepare(spark, target)
     writer = each_batch(messages, settings, lambda batch, key: topics.publish_batch(batch, target, key))
-    return StreamJob(spark, "temperature", settings, writer, small_state=True)
+    meaning = {"windows": windows, "vaults": vaults}
+    return StreamJob(spark, "temperature", settings, writer, small_state=True, meaning=meaning)
 
 
 def temperature_table_job(
@@ -61,7 +62,8 @@ def temperature_table_job(
 ) -> StreamJob:
     """Append the temperature statistics of closed windows, which may slide, to the table ``target``."""
     statistics = closed_statistics(stream_readings(spark, settings, feed), settings, windows, vaults)
-    return StreamJob(spark, "temperature-table", settings, table_writer(statistics, target), small_state=True)
+    writer, meaning = table_writer(statistics, target), {"windows": windows, "vaults": vaults}
+    return StreamJob(spark, "temperature-table", settings, writer, small_state=True, meaning=meaning)
 
 
 def ranking_job(
@@ -81,7 +83,7 @@ def ranking_job(
     topics.prepare(spark, target)
     closed = failures.failed_disks(_in_whole_day_windows(spark, settings, feed, windows), OPEN_WINDOW_KEYS)
     writer = each_batch(closed.drop("closes_at"), settings, publish)
-    return StreamJob(spark, "ranking", settings, writer, small_state=True)
+    return StreamJob(spark, "ranking", settings, writer, small_state=True, meaning={"windows": windows})
 
 
 def ranking_table_job(
@@ -94,7 +96,8 @@ def ranking_table_job(
 
     Folder(spark, target).make()
     closed = failures.daily_failures(_in_whole_day_windows(spark, settings, feed, windows), OPEN_WINDOW_KEYS)
-    return StreamJob(spark, "ranking-table", settings, each_batch(closed, settings, append), small_state=True)
+    writer = each_batch(closed, settings, append)
+    return StreamJob(spark, "ranking-table", settings, writer, small_state=True, meaning={"windows": windows})
 
 
 def _in_whole_day_windows(spark: SparkSession, settings: StreamSettings, feed: str, windows: Windows) -> DataFrame:

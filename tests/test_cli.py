@@ -16,7 +16,7 @@ from tests.builders import cleaned_payload, failed, message, millis, reading, re
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line in which ``@`` stands for the test's folder."""
-    monkeypatch.setattr(cli, "build_session", lambda _name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda _name, _settings: spark)
     return lambda command: cli.main(command.replace("@", f"{tmp_path}/").split())
 
 
@@ -103,3 +103,9 @@ def test_the_help_lists_what_each_query_does(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
     assert "The annualised failure rate of each disk model" in capsys.readouterr().out
+
+
+def test_impossible_windows_are_refused_before_anything_runs(run, capsys):
+    with pytest.raises(SystemExit):
+        run("backfill --source @raw --target @results --days 0")
+    assert "window sizes must be positive whole days" in capsys.readouterr().err

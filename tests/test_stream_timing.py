@@ -241,3 +241,14 @@ def test_readings_from_before_the_epoch_are_not_late_in_a_backlog(spark, feed):
         target = f"{feed.target}/{build.__name__}"
         build(spark, feed.settings().part(build.__name__), target).finish()
         assert parquet.read_files(spark, target, schema).count() == rows
+
+
+def test_a_checkpoint_refuses_to_resume_with_other_windows(spark, feed):
+    feed.deliver(raw(raw_payload(1)))
+    temperature_job(spark, feed.settings(), feed.target, windows=ONE_DAY).catch_up()
+    with pytest.raises(ValueError, match="use a new checkpoint"):
+        temperature_job(spark, feed.settings(), feed.target, windows=Windows((7,))).finish()
+
+    feed.deliver(raw(raw_payload(1), raw_payload(2)))
+    temperature_job(spark, feed.settings(), feed.target, windows=ONE_DAY).catch_up()
+    assert counts(spark, feed.target) == [("query1_day", millis(1), 2)]
