@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.days import event_date
 from platterwatch.operators.common import having
 from platterwatch.operators.histograms import histogram, with_positions
+from platterwatch.operators.lookups import look_up
 from platterwatch.schemas import ERROR_COUNTERS, PLAUSIBLE_CELSIUS, TEMPERATURE
 from platterwatch.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def anomaly_scores(readings: DataFrame, min_model_days: int = 100) -> DataFrame:
         for index, name in enumerate(ATTRIBUTES)
     ]
     scored = (
-        days.join(own, "model", "left")
+        look_up(days, own, ["model"], "left")
         .withColumn("surprises", F.coalesce("surprises", fleet))
         .select("serial_number", "event_date", "model", *surprises)
     )
@@ -46,14 +47,15 @@ def anomaly_scores(readings: DataFrame, min_model_days: int = 100) -> DataFrame:
 
 def _binned_disk_days(readings: DataFrame) -> DataFrame:
     """One row per disk and day with a small bin number per attribute: whole degrees, or powers of two."""
+    peaks = {"temperature": TEMPERATURE, **{sign: F.col(name).cast("double") for sign, name in ERROR_COUNTERS.items()}}
+    # The greatest of a text column takes a sort, so models are merged only in the one that the window needs anyway.
     days = (
         having(readings, "serial_number", "event_time")
-        .groupBy("serial_number", event_date())
-        .agg(
-            F.max("model").alias("model"),
-            F.max(TEMPERATURE).alias("temperature"),
-            *(F.max(name).cast("double").alias(sign) for sign, name in ERROR_COUNTERS.items()),
-        )
+        .groupBy("serial_number", event_date(), "model")
+        .agg(*(F.max(value).alias(name) for name, value in peaks.items()))
+        .repartition("serial_number")
+        .groupBy("serial_number", "event_date")
+        .agg(*(F.max(name).alias(name) for name in ("model", *peaks)))
     )
     history = Window.partitionBy("serial_number").orderBy("event_date")
     growth = sum(F.greatest(F.col(sign) - F.lag(sign).over(history), F.lit(0)) for sign in ERROR_COUNTERS)

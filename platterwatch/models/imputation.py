@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import event_date
 from platterwatch.operators.common import having, without_copies
+from platterwatch.operators.lookups import look_up
 from platterwatch.schemas import PLAUSIBLE_CELSIUS, TEMPERATURE
 from platterwatch.sources.scratch import materialize
 
 _VAULT_DAY = ["vault_id", "event_date"]
+_DISK = ["serial_number"]
 
 # A disk's offset is drawn towards zero as if by this many readings, which matters only while it has few.
 _PRIOR_READINGS = 0.5
@@ -33,25 +35,23 @@ class TemperatureModel:
         """Add ``estimate_s194`` to rows with ``vault_id``, ``event_date`` and ``serial_number``."""
         usual = self.levels.groupBy("vault_id").agg(F.avg("level").alias("usual_level"))
         level = F.coalesce("level", "usual_level", F.lit(self.fleet_mean))
-        return (
-            readings.join(self.levels, _VAULT_DAY, "left")
-            .join(usual, "vault_id", "left")
-            .join(self.offsets, "serial_number", "left")
-            .select(*readings.columns, (level + F.coalesce("offset", F.lit(0))).alias("estimate_s194"))
-        )
+        days = readings.select(*_VAULT_DAY).distinct().join(self.levels, _VAULT_DAY, "left")
+        days = materialize(days.join(usual, "vault_id", "left").select(*_VAULT_DAY, level.alias("level")), "levels")
+        known = look_up(look_up(readings, days, _VAULT_DAY), self.offsets, _DISK, "left")
+        return known.select(*readings.columns, (F.col("level") + F.zeroifnull("offset")).alias("estimate_s194"))
 
 
 def train(readings: DataFrame, sweeps: int = 2) -> TemperatureModel:
     """Fit the model to rows with a temperature, ignoring the values of faulty sensors."""
     degrees = F.col(TEMPERATURE)
     trusted = readings.where(degrees.between(*PLAUSIBLE_CELSIUS))
-    with_offset = trusted.withColumn("offset", F.lit(0.0))
+    level = F.avg(degrees - F.col("offset")).alias("level")
+    offset = (F.sum(degrees - F.col("level")) / (F.count("*") + _PRIOR_READINGS)).alias("offset")
+    offsets = None
     for _ in range(sweeps):
-        level = F.avg(degrees - F.col("offset")).alias("level")
+        with_offset = trusted.withColumn("offset", F.lit(0.0)) if offsets is None else look_up(trusted, offsets, _DISK)
         levels = materialize(with_offset.groupBy(*_VAULT_DAY).agg(level), "vault-levels")
-        offset = (F.sum(degrees - F.col("level")) / (F.count("*") + _PRIOR_READINGS)).alias("offset")
-        offsets = materialize(trusted.join(levels, _VAULT_DAY).groupBy("serial_number").agg(offset), "disk-offsets")
-        with_offset = trusted.join(offsets, "serial_number")
+        offsets = materialize(look_up(trusted, levels, _VAULT_DAY).groupBy(*_DISK).agg(offset), "disk-offsets")
     return TemperatureModel(levels, offsets, readings.agg(F.avg(degrees)).first()[0])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.days import DAY_MS
 from platterwatch.models.lifetimes import life_table, weibull_fits
 from platterwatch.operators.common import having
+from platterwatch.operators.lookups import look_up
 from platterwatch.schemas import HOURS
 from platterwatch.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def remaining_life(
     own = fits.where(F.col("failures") >= min_failures).select("model", curve.alias("own_curve"))
     fleet_curve = fits.where(F.col("model").isNull()).select(curve).scalar()
 
-    disks = _working_disks(readings, active_days).join(own, "model", "left")
+    disks = look_up(_working_disks(readings, active_days), own, ["model"], "left")
     disks = disks.withColumn("curve", F.coalesce("own_curve", fleet_curve))
     shape, scale, age = F.col("curve.shape"), F.col("curve.scale_hours"), F.greatest("hours", F.lit(0)).cast("double")
 

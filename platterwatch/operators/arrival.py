@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import DAY_MS, HOUR_MS, arrival_date, floor_to
 from platterwatch.operators.common import having
+from platterwatch.operators.lookups import look_up
 from platterwatch.sources.scratch import materialize
 
 _LATENCY_PERCENTILES = {"p50_ms": 0.5, "p99_ms": 0.99, "p999_ms": 0.999}
@@ -78,7 +79,7 @@ def lateness_losses(
                 F.count_if(lost & F.col("failure")).alias("lost_failures"),
             )
         )
-    return used.join(deadlines, "day_ms").agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return look_up(used, deadlines, ["day_ms"]).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _deadlines(readings: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The history of each disk: where it was, how warm, and whether its story is possible at all.
 
 A placeholder serial number can stand for a large share of all readings. So no window here spans all raw
-readings of a serial number: they are reduced to one row per day, or split by the hour.
+readings of such a one: they are reduced to one row per day, or split by the hour.
 """
 
 from collections.abc import Sequence
@@ -11,36 +11,45 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import HOUR_MS, event_date, floor_to
 from platterwatch.operators.common import having, latest, without_copies
+from platterwatch.operators.lookups import heaviest_keys, look_up
 from platterwatch.schemas import ERROR_COUNTERS, HOURS, REALLOCATED, TEMPERATURE
 from platterwatch.sources.scratch import materialize
 
+_STAY_COLUMNS = ("serial_number", "valid_from", "valid_to", "vault_id", "readings")
+
 
 def vault_history(readings: DataFrame, crowded_above: int = 500_000) -> DataFrame:
     """Each disk's stays in vaults, as periods from ``valid_from`` up to ``valid_to``, which is null for the last.
 
-    Of several readings with the same time, the last delivered one counts. A serial number with more than
-    ``crowded_above`` readings is cut into hourly slices that are ordered separately. An outline of at most
-    three rows per slice then joins up the stays that cross slices.
+    Of several readings with the same time, the last delivered one counts. An ordinary disk takes one shuffle
+    and one sort. The heaviest serial numbers, if they have more than ``crowded_above`` readings, are sliced.
     """
-    key, version = ("serial_number", "event_time"), ("received_at", "reading_id")
-    used = having(readings, *key, "vault_id").select(*key, *version, "vault_id")
-    crowded = materialize(used.groupBy("serial_number").count().where(F.col("count") > crowded_above), "crowded")
-    hour = floor_to(F.unix_millis("event_time"), HOUR_MS)
-    sightings = (
-        latest(used, key, version)
-        .join(crowded, "serial_number", "left")
-        .withColumns({"slice": F.when(F.col("count").isNotNull(), hour), "readings": F.lit(1)})
-        .withColumnRenamed("event_time", "valid_from")
+    key, version = ("serial_number", "valid_from"), ("received_at", "reading_id")
+    used = having(readings, "serial_number", "event_time", "vault_id").select(
+        "serial_number", F.col("event_time").alias("valid_from"), *version, "vault_id", F.lit(1).alias("readings")
     )
-    pieces = materialize(_runs(sightings, ["serial_number", "slice"]), "sliced-stays")
+    heavy = heaviest_keys(used, ["serial_number"]).collect()
+    crowded = [serial for serial, count in heavy if count > crowded_above]
+    is_crowded = F.col("serial_number").isin(crowded)
+
+    delivered = Window.partitionBy("serial_number").orderBy("valid_from", *version)
+    is_replaced = F.lead("valid_from").over(delivered).eqNullSafe(F.col("valid_from"))
+    sightings = used.where(~is_crowded).withColumn("is_replaced", is_replaced).where(~F.col("is_replaced"))
+    stays = _runs(sightings, ["serial_number"]).select(*_STAY_COLUMNS)
+    return stays.union(_sliced_stays(latest(used.where(is_crowded), key, version))) if crowded else stays
+
+
+def _sliced_stays(sightings: DataFrame) -> DataFrame:
+    """Order each hour separately. An outline of at most three rows per hour then joins up the stays across hours."""
+    sliced = sightings.withColumn("slice", floor_to(F.unix_millis("valid_from"), HOUR_MS))
+    pieces = materialize(_runs(sliced, ["serial_number", "slice"]), "sliced-stays")
 
     # A piece with a neighbour on both sides in its slice is a whole stay. The first of these stands in for
     # all of them, without a vault, to keep the slice's outer pieces apart.
     is_inner = (F.col("run") > 1) & F.col("valid_to").isNotNull()
     outline = pieces.where(~is_inner | (F.col("run") == 2)).withColumn("vault_id", F.when(~is_inner, F.col("vault_id")))
     outer = having(_runs(outline, ["serial_number"]), "vault_id")
-    columns = ["serial_number", "valid_from", "valid_to", "vault_id", "readings"]
-    return outer.select(*columns).union(pieces.where(is_inner).select(*columns))
+    return outer.select(*_STAY_COLUMNS).union(pieces.where(is_inner).select(*_STAY_COLUMNS))
 
 
 def _runs(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,7 +149,7 @@ def pre_failure_profile(readings: DataFrame, lookback_days: int = 14) -> DataFra
     )
     days_before = F.datediff("failed_on", "event_date")
     last_days = without_copies(
-        used.join(failed, "serial_number").where(days_before.between(1, lookback_days)),
+        look_up(used, failed, ["serial_number"]).where(days_before.between(1, lookback_days)),
         "serial_number",
         days_before.alias("days_before"),
         TEMPERATURE,

@@ -82,12 +82,12 @@ def temperature_shifts(readings: DataFrame, baseline_days: int = 7, alert_degree
 
 
 def heat_limits(readings: DataFrame, percentile: int = 99, min_readings: int = 30) -> DataFrame:
-    """The highest normal temperature, ``limit_s194``, of each vault and model with enough readings."""
+    """The highest normal temperature, ``limit_s194``, of each vault and model with enough ``readings``."""
     keys = ["vault_id", "model"]
     bins = histogram(having(readings, *keys, TEMPERATURE), keys, TEMPERATURE)
     return (
         with_positions(bins, keys, TEMPERATURE)
         .where(F.col("size") >= min_readings)
         .groupBy(*keys)
-        .agg(quantile(TEMPERATURE, percentile, 100).alias("limit_s194"))
+        .agg(quantile(TEMPERATURE, percentile, 100).alias("limit_s194"), F.sum("weight").alias("readings"))
     )

@@ -11,6 +11,7 @@ from platterwatch.functions.days import event_date
 from platterwatch.functions.moments import EXACT, beyond_deviations, sample_stddev, temperature_summary
 from platterwatch.operators.common import having, without_copies
 from platterwatch.operators.histograms import histogram, with_moments
+from platterwatch.operators.lookups import look_up
 from platterwatch.operators.windows import THREE_DAYS, WINDOW_KEYS, Windows
 from platterwatch.schemas import TEMPERATURE
 from platterwatch.sources.scratch import materialize
@@ -36,7 +37,7 @@ def temperature_outliers(readings: DataFrame, deviations: int = 3, min_peers: in
         (count >= min_peers) & (deviation > 0) & beyond_deviations(value, count, total, squares, deviations)
     ).select(*group, TEMPERATURE, ((value - total / count) / deviation).alias("z_score"))
 
-    flagged = used.join(materialize(far_values, "far-values"), [*group, TEMPERATURE])
+    flagged = look_up(used, materialize(far_values, "far-values"), [*group, TEMPERATURE])
     return without_copies(flagged, *group, "serial_number", TEMPERATURE, "z_score")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default, this type has the statistics that let a scan skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The web page opens a port, so it has to be asked for.
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.

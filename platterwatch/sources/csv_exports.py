@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platterwatch.schemas import FIELD_POSITIONS, RECORD_WIDTH
+from platterwatch.sources.files import watch_options
 
 _NAMES = {position: name for name, position in FIELD_POSITIONS.items()}
 RECORD_COLUMNS = [_NAMES.get(position, f"field_{position}") for position in range(RECORD_WIDTH)]
@@ -21,8 +22,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
     """The same as a stream over a folder that exports are dropped into."""
-    limit = {} if batch_limit is None else {"maxFilesPerTrigger": batch_limit}
-    return spark.readStream.load(path, "csv", RECORD_SCHEMA, **_RECORD_OPTIONS, **limit).select(*FIELD_POSITIONS)
+    records = spark.readStream.load(path, "csv", RECORD_SCHEMA, **_RECORD_OPTIONS, **watch_options(batch_limit))
+    return records.select(*FIELD_POSITIONS)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -91,3 +91,10 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def watch_options(batch_limit: int | None) -> dict[str, str]:
+    """Options for streaming the files of a folder, at most ``batch_limit`` of them per micro-batch."""
+    limit = {} if batch_limit is None else {"maxFilesPerTrigger": str(batch_limit)}
+    # By default Spark ignores a new file that is stamped a week before the newest, as a restored one may be.
+    return {"maxFileAge": "36500d", **limit}

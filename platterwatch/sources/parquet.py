@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platterwatch.schemas import ARCHIVE_SCHEMA, CSV_LINE_SCHEMA
-from platterwatch.sources.files import Folder
+from platterwatch.sources.files import Folder, watch_options
 
 _SUBFOLDER = "subfolder"
 
@@ -35,8 +35,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, batch_limit: int |
         # The file source insists on a folder or a pattern, so name the single file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    limit = {} if batch_limit is None else {"maxFilesPerTrigger": batch_limit}
-    return spark.readStream.load(path, "parquet", schema, recursiveFileLookup=True, **limit)
+    return spark.readStream.load(path, "parquet", schema, recursiveFileLookup=True, **watch_options(batch_limit))
 
 
 def append_once(rows: DataFrame, path: str, batch_key: str, subfolder: Column | None = None) -> None:

@@ -42,7 +42,9 @@ def bursts_job(
     failures = readings.where("failure").select(*_FAILURE_COLUMNS)
     count = partial(_count_failures, gap=gap, min_disks=min_disks)
     writer = settling_writer(ended, F.col("first_time"), failures, count, settings, target)
-    return StreamJob(spark, "failure-bursts", settings, writer, _MERGE_BEFORE_SHUFFLE, small_state=True, meaning={"gap": gap})
+    return StreamJob(
+        spark, "failure-bursts", settings, writer, _MERGE_BEFORE_SHUFFLE, small_state=True, meaning={"gap": gap}
+    )
 
 
 def _count_failures(failures: DataFrame, sessions: DataFrame, gap: timedelta, min_disks: int) -> DataFrame:
@@ -52,7 +54,7 @@ def _count_failures(failures: DataFrame, sessions: DataFrame, gap: timedelta, mi
     salt = F.pmod(F.hash("serial_number", "event_time"), F.lit(_SALTS))
     return (
         failures.withColumns({"period": period_of("event_time", gap), "salt": salt})
-        .join(cells, ["vault_id", "period", "salt"])
+        .join(cells.hint("merge"), ["vault_id", "period", "salt"])
         .where(F.col("event_time").between(F.col("first_time"), F.col("last_time")))
         .groupBy("vault_id", "first_time", "last_time")
         .agg(F.sum("count").alias("failures"), F.count_distinct("serial_number").alias("failed_disks"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.days import DAY_MS, floor_to, utc_date
 from platterwatch.operators.common import having
 from platterwatch.operators.histograms import histogram, quantile, with_positions
+from platterwatch.operators.lookups import heaviest, look_up
 from platterwatch.operators.windows import THREE_DAYS, WINDOW_KEYS, Windows
 from platterwatch.schemas import HOT_CELSIUS, TEMPERATURE
 from platterwatch.sources import parquet
@@ -79,12 +80,13 @@ def episodes_job(
 def baseline_alerts_job(spark: SparkSession, settings: StreamSettings, target: str, limits: str) -> StreamJob:
     """Append an alert to the table ``target`` for each cleaned message above the limit of its vault and model.
 
-    ``limits`` is a table written by ``derived_tables.store_heat_limits``. Spark knows its size from its
-    files, and broadcasts it only while it is small.
+    ``limits`` is a table written by ``derived_tables.store_heat_limits``. The vaults and models that were busiest
+    in the archive are expected to be so on the stream.
     """
+    table = VersionedTable(spark, limits).read()
+    readings = stream_readings(spark, settings, "cleaned")
     alerts = (
-        stream_readings(spark, settings, "cleaned")
-        .join(VersionedTable(spark, limits).read(), ["vault_id", "model"])
+        look_up(readings, table, ["vault_id", "model"], heavy=heaviest(table, "readings"))
         .where(F.col(TEMPERATURE) > F.col("limit_s194"))
         .withColumn("timestamp", F.unix_millis("event_time"))
         .select("message_id", "timestamp", "serial_number", "model", "vault_id", TEMPERATURE, "limit_s194")

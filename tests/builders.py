@@ -121,8 +121,8 @@ class Feed:
     def settings(self, **options) -> StreamSettings:
         return StreamSettings(self.source, self.checkpoint, **options)
 
-    def deliver(self, rows: list[dict] | pa.Table) -> None:
-        stamp = next(self._clock)
+    def deliver(self, rows: list[dict] | pa.Table, age: timedelta = timedelta(0)) -> None:
+        stamp = next(self._clock) - int(age.total_seconds())
         hidden = self._folder / f".{stamp}"
         pq.write_table(as_table(rows), hidden)
         os.utime(hidden, (stamp, stamp))

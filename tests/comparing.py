@@ -29,8 +29,12 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> int:
+    return assert_same_rows(result.toArrow(), run_statement(name, data_dir))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> int:
     """Require the same columns, types and rows in any order, and return the number of rows."""
-    actual, expected = _plain(result.toArrow()), _plain(run_statement(name, data_dir))
+    actual, expected = _plain(actual), _plain(expected)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

@@ -252,3 +252,10 @@ def test_a_checkpoint_refuses_to_resume_with_other_windows(spark, feed):
     feed.deliver(raw(raw_payload(1), raw_payload(2)))
     temperature_job(spark, feed.settings(), feed.target, windows=ONE_DAY).catch_up()
     assert counts(spark, feed.target) == [("query1_day", millis(1), 2)]
+
+
+def test_a_file_that_arrives_with_an_old_stamp_is_still_read(spark, feed):
+    cleaner = ingest.cleaning_job(spark, feed.settings(), feed.target)
+    for age in (timedelta(0), timedelta(days=90)):
+        feed.deliver(raw(raw_payload()), age)
+        assert cleaner.catch_up().received == 1
