@@ -19,9 +19,10 @@ def histogram(rows: DataFrame, keys: Sequence[Column | str], value: str) -> Data
 
 def with_positions(bins: DataFrame, keys: Sequence[str], value: str, weight: str = "weight") -> DataFrame:
     """Add ``upto``, the weight of a group's bins up to and including this one, and the group's ``size``."""
-    group = Window.partitionBy(*keys)
-    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return bins.withColumns({"upto": F.sum(weight).over(so_far), "size": F.sum(weight).over(group)})
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return bins.withColumns({"upto": F.sum(weight).over(so_far), "size": F.sum(weight).over(whole)})
 
 
 def quantile(value: str, numerator: int, denominator: int) -> Column:

@@ -42,7 +42,7 @@ def restore_exports(lines: DataFrame, path: str, piece_lines: int = 1_000_000) -
     order and starts with a header.
     """
     pieces = lines.where(F.col("line_no") != 1).select(
-        F.regexp_replace("file_name", r"[^\w.-]", "_").alias("export"),
+        F.regexp_replace(F.right("file_name", F.lit(200)), r"[^\w.-]", "_").alias("export"),
         F.floor(F.col("line_no") / piece_lines).alias("piece"),
         "line_no",
         "line_text",

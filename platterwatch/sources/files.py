@@ -31,6 +31,10 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._fs.isFile(self._entry())
 
+    def file_size(self) -> int:
+        """The bytes in that single file, or 0 if the path names anything else."""
+        return self._fs.getFileStatus(self._entry()).getLen() if self.is_file() else 0
+
     def exists(self, name: str = "") -> bool:
         """Whether an entry, or by default the folder itself, is there."""
         return self._fs.exists(self._entry(name))

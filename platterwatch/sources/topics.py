@@ -19,20 +19,24 @@ from platterwatch.sources.files import Folder
 KAFKA = "kafka://"
 _OFFSET_BITS = 48
 
+# Sizes in bytes at which a single file is worth parsing on all cores, yet too small for Spark to split that far.
+_UNSPLIT_FILE_BYTES = range(2**19, 2**25)
+
 
 def read_messages(spark: SparkSession, address: str) -> DataFrame:
     """All messages that the topics hold now."""
     if address.startswith(KAFKA):
-        return from_kafka_records(spark.read.load(format="kafka", **kafka_source_options(address)))
-    return _from_files(parquet.read_files(spark, address, MESSAGE_SCHEMA))
+        options = {**kafka_source_options(address), **_kafka_parallelism(spark)}
+        return from_kafka_records(spark.read.load(format="kafka", **options))
+    return _from_files(parquet.read_files(spark, address, MESSAGE_SCHEMA), address)
 
 
 def stream_messages(spark: SparkSession, address: str, batch_limit: int | None = None) -> DataFrame:
     """The messages as a stream. ``batch_limit`` caps a micro-batch: in messages on Kafka, else in files."""
     if address.startswith(KAFKA):
-        options = kafka_source_options(address, batch_limit)
+        options = {**kafka_source_options(address, batch_limit), **_kafka_parallelism(spark)}
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
-    return _from_files(parquet.stream_files(spark, address, MESSAGE_SCHEMA, batch_limit))
+    return _from_files(parquet.stream_files(spark, address, MESSAGE_SCHEMA, batch_limit), address)
 
 
 def publish(payloads: DataFrame, address: str) -> None:
@@ -101,9 +105,18 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", F.col("payload").alias("value"))
 
 
-def _from_files(rows: DataFrame) -> DataFrame:
-    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    return rows.select(F.coalesce("message_id", position).alias("message_id"), "received_at", "topic", "payload")
+def _kafka_parallelism(spark: SparkSession) -> dict[str, str]:
+    """Split offset ranges over all cores, so that a topic with one partition is not parsed by one task."""
+    return {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+
+
+def _from_files(rows: DataFrame, address: str) -> DataFrame:
+    spark = rows.sparkSession
+    message_id = F.coalesce("message_id", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    messages = rows.select(message_id.alias("message_id"), "received_at", "topic", "payload")
+    if Folder(spark, address).file_size() in _UNSPLIT_FILE_BYTES:
+        return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
+    return messages
 
 
 def _to_files(messages: DataFrame) -> DataFrame:

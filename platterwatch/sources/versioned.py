@@ -126,9 +126,13 @@ class VersionedTable:
         return self.read().where(F.col(self.partition_by).isin(touched))
 
     def _latest(self) -> _Commit:
-        if self._folder.exists(_commit_file(self._head.number + 1)):
-            newest = self._folder.names(_COMMITS)[-1]
-            head = _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{newest}")))
+        # A stream leaves very many commits. They are numbered without gaps, so growing steps find the last.
+        number, step = self._head.number, 1
+        while step:
+            found = self._folder.exists(_commit_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > self._head.number:
+            head = _Commit(**json.loads(self._folder.read_text(_commit_file(number))))
             if head.partition_by != self.partition_by:
                 raise ValueError(f"{self._folder.path} is divided by {head.partition_by}, not {self.partition_by}")
             self._head = head

@@ -1,15 +1,16 @@
 """Bursts of failures in one vault, which threaten its redundancy."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import micros, period_of
 from platterwatch.operators.common import having
+from platterwatch.sources import parquet
+from platterwatch.sources.files import Folder
 from platterwatch.streaming.clock import TICK, with_session_clock
-from platterwatch.streaming.feeds import stream_archive
+from platterwatch.streaming.inputs import stream_archive
 from platterwatch.streaming.job import StreamJob, StreamSettings
 from platterwatch.streaming.lookback import settling_writer
 
@@ -40,14 +41,19 @@ def bursts_job(
         .drop("session_window")
     )
     failures = readings.where("failure").select(*_FAILURE_COLUMNS)
-    count = partial(_count_failures, gap=gap, min_disks=min_disks)
-    writer = settling_writer(ended, F.col("first_time"), failures, count, settings, target)
+
+    def settle(sessions: DataFrame, history: DataFrame, batch_key: str) -> None:
+        bursts = _count_failures(history, sessions, gap).where(F.col("failed_disks") >= min_disks)
+        parquet.append_once(bursts, target, batch_key)
+
+    Folder(spark, target).make()
+    writer = settling_writer(ended, F.col("first_time"), failures, settings, settle)
     return StreamJob(
         spark, "failure-bursts", settings, writer, _MERGE_BEFORE_SHUFFLE, small_state=True, meaning={"gap": gap}
     )
 
 
-def _count_failures(failures: DataFrame, sessions: DataFrame, gap: timedelta, min_disks: int) -> DataFrame:
+def _count_failures(failures: DataFrame, sessions: DataFrame, gap: timedelta) -> DataFrame:
     """A vault's failures within one period of length ``gap`` share a session, which makes this an equi-join."""
     periods = F.sequence(period_of("first_time", gap), period_of("last_time", gap), F.lit(micros(gap)).cast("long"))
     cells = sessions.withColumn("period", F.explode(periods)).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
@@ -58,5 +64,4 @@ def _count_failures(failures: DataFrame, sessions: DataFrame, gap: timedelta, mi
         .where(F.col("event_time").between(F.col("first_time"), F.col("last_time")))
         .groupBy("vault_id", "first_time", "last_time")
         .agg(F.sum("count").alias("failures"), F.count_distinct("serial_number").alias("failed_disks"))
-        .where(F.col("failed_disks") >= min_disks)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platterwatch.operators import inventory, silences
 from platterwatch.sources.keyed import KeyedTable
 from platterwatch.sources.versioned import VersionedTable
-from platterwatch.streaming.feeds import stream_archive
+from platterwatch.streaming.inputs import stream_archive
 from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 
 

@@ -13,7 +13,7 @@ from platterwatch.sources import parquet
 from platterwatch.sources.files import Folder
 from platterwatch.sources.versioned import VersionedTable
 from platterwatch.streaming.clock import OPEN_WINDOW_KEYS, in_open_windows, with_event_clock, with_session_clock
-from platterwatch.streaming.feeds import stream_archive, stream_readings
+from platterwatch.streaming.inputs import stream_archive, stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch, table_writer
 
 PERCENTILES = (50, 95, 99)

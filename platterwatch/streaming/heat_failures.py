@@ -1,16 +1,18 @@
 """Failures, each matched with the hot readings of its disk in the days before."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import micros, period_of, shifted
-from platterwatch.operators.common import having, spread_by
+from platterwatch.functions.days import shifted
+from platterwatch.operators.common import having
+from platterwatch.operators.heat_matches import heat_matches
 from platterwatch.schemas import HOT_CELSIUS, TEMPERATURE
+from platterwatch.sources import parquet
+from platterwatch.sources.files import Folder
 from platterwatch.streaming.clock import TICK, closing_at, with_event_clock
-from platterwatch.streaming.feeds import stream_archive
+from platterwatch.streaming.inputs import stream_archive
 from platterwatch.streaming.job import StreamJob, StreamSettings
 from platterwatch.streaming.lookback import settling_writer
 
@@ -19,9 +21,7 @@ MATCHES_SCHEMA = (
     "failed_at timestamp, hot_at timestamp, hot_s194 int"
 )
 
-_READING = ["reading_id", "serial_number", "event_time"]
-_GRID = ["serial_number", "period"]
-_CELL = [*_GRID, "row", "column"]
+_READING = ("reading_id", "serial_number", "event_time")
 
 
 def failures_after_heat_job(
@@ -41,70 +41,11 @@ def failures_after_heat_job(
     failures = with_event_clock(readings, settings, TICK).where("failure")
     due = closing_at(failures, F.unix_millis("event_time")).groupBy("closes_at", *_READING).count().select(*_READING)
     hot = readings.where(F.col(TEMPERATURE) >= hot_celsius).select(*_READING, TEMPERATURE)
-    match = partial(_match, lookback=lookback, cell_rows=cell_rows)
-    writer = settling_writer(due, shifted("event_time", -lookback), hot, match, settings, target)
-    meaning = {"hot_celsius": hot_celsius}
-    return StreamJob(spark, "failures-after-heat", settings, writer, small_state=True, meaning=meaning)
 
+    def settle(passed: DataFrame, history: DataFrame, batch_key: str) -> None:
+        with heat_matches(passed, history, lookback, cell_rows) as matches:
+            parquet.append_once(matches, target, batch_key)
 
-def _match(hot: DataFrame, failures: DataFrame, lookback: timedelta, cell_rows: int) -> DataFrame:
-    """An equi-join by disk and period: a hot reading can only match failures of its own period or the next.
-
-    A placeholder serial number may have very many of both, so each disk and period gets a grid of salts that
-    grows with them. A failure visits one row and a hot reading one column, so a pair meets in exactly one cell.
-    For an ordinary disk the grid is a single cell.
-    """
-    time, period = F.col("event_time"), period_of("event_time", lookback)
-    failures = failures.withColumn("period", period)
-    hot = hot.select("*", F.posexplode(F.array(period, period + micros(lookback))).alias("periods_back", "period"))
-    grids = _grids(hot, failures, cell_rows)
-
-    since = shifted(time, -lookback)
-    failure_side = grids.join(failures, _GRID).select(
-        *_GRID,
-        _one_salt("grid_rows").alias("row"),
-        _every_salt("grid_columns").alias("column"),
-        F.col("reading_id").alias("failure_reading_id"),
-        time.alias("failed_at"),
-        since.alias("since"),
-        ((F.col("last_hot_before") >= since) | (F.col("first_hot_within") < time)).alias("has_match"),
-    )
-    candidates = hot.join(grids, _GRID).select(*_READING, TEMPERATURE, "period", "grid_rows", "grid_columns")
-    hot_side = candidates.distinct().select(
-        *(F.col(name).alias(f"hot_{name}") for name in (*_GRID, "reading_id")),
-        _every_salt("grid_rows").alias("hot_row"),
-        _one_salt("grid_columns").alias("hot_column"),
-        time.alias("hot_at"),
-        F.col(TEMPERATURE).alias("hot_s194"),
-    )
-    same_cell = [F.col(name) == F.col(f"hot_{name}") for name in _CELL]
-    in_range = [F.col("hot_at") >= F.col("since"), F.col("hot_at") < F.col("failed_at")]
-    # Size estimates ignore the copies made for the grid, so they must not decide on a broadcast.
-    visits = spread_by(failure_side, *_CELL).join(hot_side.hint("merge"), same_cell + in_range, "left")
-    stands_alone = ~F.col("has_match").eqNullSafe(True) & (F.col("column") == 0)
-    matches = visits.where(F.col("hot_reading_id").isNotNull() | stands_alone)
-    return matches.select("failure_reading_id", "hot_reading_id", "serial_number", "failed_at", "hot_at", "hot_s194")
-
-
-def _grids(hot: DataFrame, failures: DataFrame, cell_rows: int) -> DataFrame:
-    """Per disk and period with failures: its grid, and the two hot readings that tell which failures match any."""
-    time, periods_back = F.col("event_time"), F.col("periods_back")
-    return (
-        hot.unionByName(failures, allowMissingColumns=True)
-        .groupBy(*_GRID)
-        .agg(
-            F.ceil(F.count_if(periods_back.isNull()) / cell_rows).alias("grid_rows"),
-            (F.floor(F.count(periods_back) / cell_rows) + 1).alias("grid_columns"),
-            F.max(F.when(periods_back == 1, time)).alias("last_hot_before"),
-            F.min(F.when(periods_back == 0, time)).alias("first_hot_within"),
-        )
-        .where(F.col("grid_rows") > 0)
-    )
-
-
-def _one_salt(salts: str) -> Column:
-    return F.pmod(F.xxhash64("reading_id"), F.col(salts))
-
-
-def _every_salt(salts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
+    Folder(spark, target).make()
+    writer = settling_writer(due, shifted("event_time", -lookback), hot, settings, settle)
+    return StreamJob(spark, "failures-after-heat", settings, writer, meaning={"hot_celsius": hot_celsius})

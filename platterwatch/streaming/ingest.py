@@ -7,7 +7,7 @@ from platterwatch.functions.days import event_date
 from platterwatch.operators.reading_messages import encode_cleaned
 from platterwatch.schemas import READING_FIELDS, TEMPERATURE
 from platterwatch.sources import topics
-from platterwatch.streaming.feeds import stream_readings
+from platterwatch.streaming.inputs import stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch, table_writer
 
 READINGS_TABLE_SCHEMA = (
@@ -15,6 +15,9 @@ READINGS_TABLE_SCHEMA = (
     f"vault_id int, {TEMPERATURE} int, event_date date"
 )
 
+# Counting the rows of the state for the progress reports costs a read before every write.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def cleaning_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:
     """Validate the raw topic and republish its valid readings to the cleaned topic ``target``."""
@@ -40,7 +43,7 @@ def deduplication_job(spark: SparkSession, settings: StreamSettings, target: str
     bus, topic = topics.split_address(target)
     messages = encode_cleaned(new_readings).withColumn("topic", F.lit(topic))
     writer = each_batch(messages, settings, lambda batch, key: topics.publish_batch(batch, bus, key))
-    return StreamJob(spark, "deduplicator", settings, writer.outputMode("update"))
+    return StreamJob(spark, "deduplicator", settings, writer.outputMode("update"), _UNCOUNTED_STATE)
 
 
 def landing_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:

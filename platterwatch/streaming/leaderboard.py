@@ -9,7 +9,7 @@ from platterwatch.schemas import READING_FIELDS
 from platterwatch.sources.keyed import KeyedTable
 from platterwatch.sources.scratch import cached
 from platterwatch.sources.versioned import VersionedTable
-from platterwatch.streaming.feeds import stream_readings
+from platterwatch.streaming.inputs import stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 
 

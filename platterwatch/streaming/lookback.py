@@ -21,15 +21,14 @@ def settling_writer(
     due: DataFrame,
     since: Column,
     readings: DataFrame,
-    settle: Callable[[DataFrame, DataFrame], DataFrame],
     settings: StreamSettings,
-    target: str,
+    settle: Callable[[DataFrame, DataFrame, str], None],
 ) -> DataStreamWriter:
-    """Append ``settle(history, due_rows)`` to the table ``target`` for every micro-batch of the stream ``due``.
+    """A writer that calls ``settle(due_rows, history, batch_key)`` whenever the stream ``due`` has rows.
 
     ``history`` holds the ``readings`` seen so far, at least from the earliest ``since`` of the due rows on. Equal
     readings of one batch are one row there, with their ``count``. Each batch is filed beside the checkpoint
-    under the day of its latest ``event_time``, so older days are never even listed.
+    under the day of its latest ``event_time``, so the files of older days are never listed.
     """
     spark = due.sparkSession
     log = Folder(spark, f"{settings.checkpoint}/history")
@@ -41,10 +40,8 @@ def settling_writer(
             parquet.append_once(arrived, log / str(last_day), batch_key)
         if first_needed is not None:
             days = [log / day for day in log.names() if int(day) >= first_needed]
-            history = parquet.read_files(spark, days, arrived.schema)
-            parquet.append_once(settle(history, having(batch, "due").select("due.*")), target, batch_key)
+            settle(having(batch, "due").select("due.*"), parquet.read_files(spark, days, arrived.schema), batch_key)
 
-    Folder(spark, target).make()
     both = due.select(F.struct("*").alias("due"), utc_day(since).alias("first_day")).unionByName(
         readings.select(F.struct("*").alias("reading")), allowMissingColumns=True
     )

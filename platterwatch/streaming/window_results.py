@@ -16,7 +16,7 @@ from platterwatch.schemas import TEMPERATURE
 from platterwatch.sources import parquet, topics
 from platterwatch.sources.files import Folder
 from platterwatch.streaming.clock import OPEN_WINDOW_KEYS, in_open_windows, with_event_clock
-from platterwatch.streaming.feeds import stream_readings
+from platterwatch.streaming.inputs import stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch, table_writer
 
 STATISTICS_TABLE_SCHEMA = (
