@@ -156,6 +156,11 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
         upserts.DailyTemperature(spark, args.target).apply(load, load_id=args.source.rstrip("/"))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the days of a current-readings table that hold several loads, so that it reads without a shuffle."""
+    upserts.CurrentReadings(spark, args.target).table.compact()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -204,6 +209,7 @@ def build_parser() -> ArgumentParser:
     add(repair, _path_options)
     add(derive, _path_options).add_argument("table", choices=DERIVED_TABLES)
     add(upsert, _path_options).add_argument("table", choices=("current-readings", "daily-temperature"))
+    add(compact).add_argument("--target", required=True, help="the folder of the table")
     ready_made = add(query, **all_queries())
     ready_made.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
     ready_made.add_argument("--tables", required=True, help="the folder that holds the tables")

@@ -45,7 +45,10 @@ def vault_totals(disks: DataFrame) -> DataFrame:
 
 
 def list_disks(disks: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """Fold ``failed_disks`` into ``failures`` and sorted ``disks`` per day and vault, or per row of ``days``."""
+    """Fold ``failed_disks`` into ``failures`` and sorted ``disks`` per day and vault.
+
+    Given ``days``, such as the places of a ranking, do so for each of its rows instead and keep its other columns.
+    """
     if days is not None:
         days = days.drop("failures")
         disks = disks.join(days, [name for name in days.columns if name in disks.columns])
@@ -89,7 +92,8 @@ def failure_ranking(readings: DataFrame, windows: Windows = ALL_WINDOWS, places:
 
 def ranking_of_disks(disks: DataFrame, windows: Windows = ALL_WINDOWS, places: int = TOP_PLACES) -> DataFrame:
     """The same from a table of ``failed_disks``."""
-    return list_disks(disks, rank_windows(vault_totals(disks), windows, places))
+    ranking = list_disks(disks, rank_windows(vault_totals(disks), windows, places))
+    return ranking.select(*WINDOW_KEYS, "place", "vault_id", "event_date", "failures", "disks")
 
 
 def as_entries(ranking: DataFrame, keys: Sequence[str]) -> DataFrame:

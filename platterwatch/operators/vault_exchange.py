@@ -11,9 +11,9 @@ from platterwatch.sources.scratch import materialize
 def exchange_groups(readings: DataFrame, roaming_above: int = 16) -> DataFrame:
     """Each vault's ``group_id`` and ``group_size``, and the number of ``neighbours`` it shares a disk with.
 
-    A placeholder serial number may turn up in every vault, so nothing here grows with the square of its vaults.
-    For the groups it is enough to link each of a disk's vaults to the lowest one. ``roaming_above`` only chooses
-    between two exact ways of counting neighbours.
+    A placeholder serial number may turn up in every vault, and its vaults must not be paired off. For the groups
+    it is enough to link each of a disk's vaults to the lowest one. Serials in more than ``roaming_above`` vaults
+    have their neighbours counted another way, with the same result.
     """
     stays = materialize(having(readings, "vault_id").select("serial_number", "vault_id").distinct(), "stays")
     named = stays.where(F.col("serial_number") != "")
@@ -33,7 +33,10 @@ def exchange_groups(readings: DataFrame, roaming_above: int = 16) -> DataFrame:
 
 
 def _count_neighbours(ordinary: DataFrame, roaming: DataFrame) -> DataFrame:
-    """An ordinary disk names its few other vaults. Vaults reached by roaming serials are counted in cohorts."""
+    """An ordinary disk names its few other vaults. Vaults reached by roaming serials are counted in cohorts.
+
+    Only cohorts meet each other, and a handful of placeholders makes few of them however many vaults there are.
+    """
     links = _meetings(ordinary, "vault_id", "other").where(F.col("vault_id") != F.col("other"))
     if roaming.isEmpty():
         return links.groupBy("vault_id").agg(F.count("*").alias("neighbours"))

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The web page opens a port, so it has to be asked for.
     "spark.ui.enabled": "false",
+    # Several streaming jobs need more generated classes than the default 100, and would recompile them every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

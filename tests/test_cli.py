@@ -86,6 +86,15 @@ def test_archive_commands_write_tables_that_the_library_reads(spark, run, feed,
     assert rows_of(upserts.DailyTemperature(spark, f"{tmp_path}/daily").read(), "count") == [(1,), (1,)]
 
 
+def test_compaction_leaves_one_version_of_each_reading_in_the_files(spark, run, feed, tmp_path):
+    for degrees in (20, 21):
+        feed.deliver([reading(1, degrees=degrees)])
+        run("upsert current-readings --source @source --target @current")
+    run("compact --target @current")
+    files = upserts.CurrentReadings(spark, f"{tmp_path}/current").table.stored.read()
+    assert rows_of(files, "s194_temperature_celsius") == [(21,)]
+
+
 def test_alerts_use_limits_derived_earlier(spark, run, feed, tmp_path):
     feed.deliver([reading(degrees=40) for _ in range(30)])
     run("derive heat-limits --source @source --target @limits")

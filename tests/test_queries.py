@@ -1,5 +1,6 @@
 """Every ready-made query against its DuckDB statement, on the sample tables and on awkward ones."""
 
+import pyarrow as pa
 import pytest
 
 from platterwatch.plans import results
@@ -7,36 +8,46 @@ from platterwatch.plans.catalog import all_queries
 from platterwatch.plans.sql import statement_names
 from tests import awkward
 from tests.builders import rows_of
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, assert_same_rows, run_statement
+from tests.parallel import run_ahead
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_names()]
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def tables(request, data_root, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return f"{data_root}/sf0.01"
-    return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
+@pytest.fixture(scope="module")
+def folders(data_root, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": f"{data_root}/sf0.01",
+        "awkward": awkward.write_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": awkward.write_empty_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> str:
-    return awkward.write_empty_tables(tmp_path_factory.mktemp("empty"))
+def result_of(request, spark, folders):
+    def run(name: str, tables: str) -> pa.Table:
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    with run_ahead(request, run, "name", "tables") as outcome:
+        yield outcome
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, tables, name):
-    assert assert_matches_statement(QUERIES[name](spark, tables), name, tables) > 0
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_statement(result_of, folders, tables, name):
+    assert assert_same_rows(result_of(name, tables), run_statement(name, folders[tables])) > 0
 
 
-def test_the_deployment_publishes_every_result_and_a_backfill_the_very_same_messages(spark, tables):
-    published = results.stream_both_queries(spark, tables)
-    assert assert_matches_statement(published.drop("payload"), "published_result_totals", tables) > 0
-    assert rows_of(results.backfill_result_topics(spark, tables)) == rows_of(published)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_deployment_publishes_every_result_and_a_backfill_the_very_same_messages(spark, folders, tables):
+    published = results.stream_both_queries(spark, folders[tables])
+    assert assert_matches_statement(published.drop("payload"), "published_result_totals", folders[tables]) > 0
+    assert rows_of(results.backfill_result_topics(spark, folders[tables])) == rows_of(published)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_tables, name):
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_runs_on_empty_tables(result_of, tables, name):
     fixed_rows = {"lateness_losses": 12, "failure_odds_model": 5, "stream_evaluation_metrics": 6}
-    assert len(QUERIES[name](spark, empty_tables).collect()) == fixed_rows.get(name, 0)
+    assert result_of(name, tables).num_rows == fixed_rows.get(name, 0)

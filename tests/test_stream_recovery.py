@@ -29,6 +29,7 @@ from platterwatch.streaming import (
 from tests import awkward
 from tests.builders import Feed
 from tests.comparing import assert_matches_statement
+from tests.parallel import run_ahead
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
@@ -140,9 +141,16 @@ def run_with_a_crash(case: Case, tables: Tables, feed: Feed) -> DataFrame:
     return case.read(tables.spark, feed.target)
 
 
+@pytest.fixture(scope="module")
+def output_after_crash(request, tables, tmp_path_factory):
+    feeds = {name: Feed(tmp_path_factory.mktemp(name)) for name in CASES}
+    with run_ahead(request, lambda name: run_with_a_crash(CASES[name], tables, feeds[name]), "name") as outcome:
+        yield outcome
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_no_output_is_lost_or_repeated(tables, feed, name):
-    assert assert_matches_statement(run_with_a_crash(CASES[name], tables, feed), name, tables.folder) > 0
+def test_no_output_is_lost_or_repeated(tables, output_after_crash, name):
+    assert assert_matches_statement(output_after_crash(name), name, tables.folder) > 0
 
 
 def test_no_alert_is_lost_or_repeated(tables, feed, tmp_path):
