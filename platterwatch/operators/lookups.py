@@ -9,16 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platterwatch.sources.scratch import materialize
+
 # The most data, uncompressed, that is sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
 
 # No key outside the heaviest thousand can hold more than a thousandth of the rows.
 HEAVY_KEYS = 1000
 
+_SALT = "lookup_salt"
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it is small. Otherwise a join will shuffle it."""
+    return F.broadcast(table) if _bytes(table) <= BROADCAST_BYTES else table
+
 
 def heaviest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``HEAVY_KEYS`` keys with the most rows, and their ``count``."""
-    return heaviest(rows.groupBy(*keys).count(), "count")
+    """The ``HEAVY_KEYS`` keys with the most rows and their ``count``, stored so that they are counted once."""
+    return materialize(heaviest(rows.groupBy(*keys).count(), "count"), "heavy-keys")
 
 
 def heaviest(weighted: DataFrame, weight: str) -> DataFrame:
@@ -31,25 +40,34 @@ def look_up(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join of ``rows`` to a stored ``table`` that has at most one row per key.
 
-    The table is measured, and broadcast if it is small. Otherwise only its rows for the heaviest keys are, and
-    only the other keys' rows are shuffled. A stream cannot be counted, so it has to name its ``heavy`` keys.
+    The table is measured, and broadcast if it is small. Otherwise the rows of the heaviest keys are spread over all
+    tasks, and the table's rows for those keys are copied to each. Either way the result reads ``rows`` once. A stream
+    cannot be counted, so it has to name its ``heavy`` keys.
     """
     keys = list(keys)
     if _bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, how)
-    heavy = F.broadcast((heaviest_keys(rows, keys) if heavy is None else heavy).select(*keys))
-    # Null is a key like any other here: it matches nothing, but in a left join its rows would share a task.
-    heavy = heavy.toDF(*(f"heavy_{key}" for key in keys))
-    is_heavy = [F.col(key).eqNullSafe(F.col(f"heavy_{key}")) for key in keys]
-    in_place = rows.join(heavy, is_heavy, "semi").join(F.broadcast(table.join(heavy, is_heavy, "semi")), keys, how)
-    return in_place.union(rows.join(heavy, is_heavy, "anti").join(table.hint("merge"), keys, how))
+    heavy = heaviest_keys(rows, keys) if heavy is None else heavy
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marks = heavy.select(*(F.col(key).alias(f"heavy_{key}") for key in keys), F.lit(tasks).alias("heavy_salts"))
+    salts = F.coalesce("heavy_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        # Null is a key like any other here: it matches nothing, but in a left join its rows would share a task.
+        is_heavy = [F.col(key).eqNullSafe(F.col(f"heavy_{key}")) for key in keys]
+        return side.join(F.broadcast(marks), is_heavy, "left").withColumn(_SALT, salt).drop(*marks.columns)
+
+    # The number of the reading task spreads even rows that are equal in every column.
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int"))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def _bytes(table: DataFrame) -> int:
     def extra(name: str, kind: str) -> Column:
         """What a value takes beyond its eight-byte slot. Arrays are taken to hold numbers."""
-        size = F.octet_length(name) if kind == "string" else 8 * F.array_size(name)
+        size = 8 * F.array_size(name).cast("long") if kind.startswith("array") else F.octet_length(name)
         return F.coalesce(size, F.lit(0))
 
-    varying = [extra(name, kind) for name, kind in table.dtypes if kind.startswith(("string", "array"))]
+    varying = [extra(name, kind) for name, kind in table.dtypes if kind.startswith(("string", "binary", "array"))]
     return table.agg(F.sum(sum(varying, F.lit(8 * len(table.columns))))).first()[0] or 0

@@ -78,12 +78,12 @@ class Folder:
             raise OSError(f"could not rename {self / source} to {self / target}")
         return True
 
-    def write_if_absent(self, name: str, text: str) -> bool:
-        """Create a small text file that appears whole or not at all. Return whether it was created."""
+    def write_if_absent(self, name: str, content: str | bytes) -> bool:
+        """Create a small file that appears whole or not at all. Return whether it was created."""
         with self.staging() as staged:
             stream = self._fs.create(self._entry(staged))
             try:
-                stream.write(text.encode())
+                stream.write(content.encode() if isinstance(content, str) else content)
             finally:
                 stream.close()
             return self.move_if_absent(staged, name)
