@@ -8,12 +8,13 @@ from tests.builders import Feed
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a time zone far from UTC, so that any dependence on the zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -36,3 +37,17 @@ def data_root() -> str:
 @pytest.fixture
 def feed(tmp_path) -> Feed:
     return Feed(tmp_path)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change settings of the session for one test."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)

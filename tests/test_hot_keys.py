@@ -11,20 +11,6 @@ from tests.builders import message, raw_payload, rows_of
 from tests.comparing import assert_same_rows
 
 
-@pytest.fixture
-def setting(spark):
-    """Change settings of the session for one test."""
-    changed = []
-
-    def change(key: str, value: str) -> None:
-        changed.append(key)
-        spark.conf.set(key, value)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
-
-
 def outgrow_broadcasts(monkeypatch) -> None:
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookups, "HEAVY_KEYS", 3)
