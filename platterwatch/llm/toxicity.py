@@ -21,11 +21,9 @@ from platterwatch.llm.hashing import between, span_hashes
 from platterwatch.llm.logistic import fit_logistic, sigmoid
 from platterwatch.llm.workspace import Workspace
 
-# A longer word is also counted under its first bytes, so that its inflected forms share a term.
-STEM_BYTES = 4
-
 _SEARCH_BYTES = 2**22
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
+_USE_SCHEMA = "term long, before long, clean long"
 _SCORE_SCHEMA = "doc_id long, score double, evidence array<struct<example_id:long,similarity:double,label:int>>"
 
 
@@ -39,14 +37,14 @@ class ToxicitySettings:
 
     max_examples: int = 20_000
     max_terms: int = 1024
-    min_lift: float = 4.0
+    min_lift: float = 10.0
     min_significance: float = 18.2
     neighbours: int = 15
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary as sorted hashes with their inverse document frequencies, and the indexed examples."""
+    """The sorted terms with their inverse document frequencies, and the indexed examples."""
 
     vocabulary: np.ndarray
     idf: np.ndarray
@@ -107,21 +105,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the row of every word and stem. Words are runs of letters and digits, in lower case."""
+    """The hash and the row of every word. Words are runs of letters and digits, in lower case."""
     data, offsets = bytes_of(pc.replace_substring_regex(pc.utf8_lower(batch["text"]), _FOREIGN_PUNCTUATION, " "))
     words = marked_spans(between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80), offsets)
-    rows, stemmed = rows_of(words.offsets), np.flatnonzero(words.lengths > STEM_BYTES)
-    stems = span_hashes(data, words.starts[stemmed], np.full(len(stemmed), STEM_BYTES))
-    hashes = np.append(span_hashes(data, words.starts, words.lengths), stems)
-    return hashes.view(np.int64), np.append(rows, rows[stemmed])
+    return span_hashes(data, words.starts, words.lengths).view(np.int64), rows_of(words.offsets)
 
 
 def _term_counts(batch: pa.RecordBatch, vocabulary: np.ndarray) -> SparseVectors:
     cells, first_row = [], 0
     for part in slices(batch):
-        hashes, rows = _terms(part)
-        terms = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-        cells.append((first_row + rows[terms >= 0]) << 32 | terms[terms >= 0])
+        terms, rows = _terms(part)
+        places = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
+        cells.append((first_row + rows[places >= 0]) << 32 | places[places >= 0])
         first_row += part.num_rows
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     return SparseVectors(batch.num_rows, cells >> 32, cells & 0xFFFFFFFF, counts)
@@ -132,14 +127,28 @@ def _unit_vectors(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
     return counts._replace(weights=weights / np.sqrt(np.bincount(counts.rows, weights**2))[counts.rows])
 
 
+def _uses(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """How many clean examples use each term, and the word ``before`` its first use in each toxic example."""
+    terms, rows = _terms(batch)
+    encoded = pa.array(terms).dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    _, firsts = np.unique(rows << 32 | codes, return_index=True)
+    is_toxic = batch["label"].to_numpy()[rows[firsts]] == 1
+    clean, toxic = np.bincount(codes[firsts[~is_toxic]], minlength=len(encoded.dictionary)), firsts[is_toxic]
+    # For the first word of a text, the hash of that text stands in.
+    is_later = (toxic > 0) & (rows[toxic - 1] == rows[toxic])
+    before = np.where(is_later, terms[toxic - 1], batch["text_hash"].to_numpy()[rows[toxic]])
+    return pa.record_batch(
+        {
+            "term": np.append(terms[toxic], encoded.dictionary.to_numpy()),
+            "before": pa.concat_arrays([pa.array(before), pa.nulls(len(clean), pa.int64())]),
+            "clean": np.append(np.zeros_like(toxic), clean),
+        }
+    )
+
+
 def _choose_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, rows = _terms(batch)
-        terms, codes = np.unique(hashes, return_inverse=True)
-        held, _ = np.unique(rows << 32 | codes, return_counts=True)
-        codes, is_toxic = held & 0xFFFFFFFF, batch["label"].to_numpy()[held >> 32] == 1
-        toxic, clean = (np.bincount(codes[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))
-        return pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+    """Toxic uses count once per different word before, or near copies of one text would vouch for all its words."""
 
     def likelihood(toxic: Column, clean: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(F.try_divide(n, toxic + clean))).otherwise(0.0) for n in (toxic, clean))
@@ -148,9 +157,9 @@ def _choose_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     all_toxic, all_clean, toxic, clean = F.lit(sizes.get(1, 0)), F.lit(sizes.get(0, 0)), F.col("toxic"), F.col("clean")
     apart = likelihood(toxic, clean) + likelihood(all_toxic - toxic, all_clean - clean)
     chosen = (
-        map_texts(sample, holders, "term long, toxic long, clean long", _SEARCH_BYTES)
+        map_texts(sample.withColumn("text_hash", F.xxhash64("text")), _uses, _USE_SCHEMA, _SEARCH_BYTES)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.count_distinct("before").alias("toxic"), F.sum("clean").alias("clean"))
         .where(toxic * all_clean >= settings.min_lift * clean * all_toxic)
         .withColumn("significance", 2 * (apart - likelihood(all_toxic, all_clean)))
         .where(F.col("significance") >= settings.min_significance)
