@@ -218,5 +218,7 @@ def _windows(docs: DataFrame, items: DataFrame, settings: LeakSettings, work: Wo
     )
     reread = texts(docs).join(broadcast_if_small(work.store(promising)), "doc_id").withColumn("words", words_of("text"))
     windows = reread.select("doc_id", "words", F.inline(F.arrays_zip("first_word", "size")))
+    # Another row with the same id may be too short for this one's windows.
+    windows = windows.where(F.col("first_word") + settings.width <= F.size(words))
     text = passage(words, F.col("first_word"), F.col("size") + settings.width - 1)
     return work.store(windows.select("doc_id", "first_word", "size", text.alias("passage")))
