@@ -1,6 +1,7 @@
 """Running array code over the Arrow batches of a DataFrame, a bounded amount of text at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from platterwatch.llm.groups import shuffle_partitions
 from platterwatch.sources.files import Folder
 from platterwatch.sources.scratch import work_folder
 
@@ -20,6 +22,10 @@ SLICE_BYTES = 2**19
 
 _PACKAGE = "platterwatch"
 _ARCHIVE = "platterwatch-code.zip"
+_shipping = threading.Lock()
+
+# Beyond this many for each shuffle partition, shards share a task, which takes them one after the other.
+_TASKS_PER_PARTITION = 8
 
 
 def slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -50,20 +56,22 @@ def map_batches(
 def map_shards(rows: DataFrame, shards: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``function`` to all rows of each ``shard``, of which the caller has made enough to keep each small."""
     _ship_library(rows.sparkSession)
-    return rows.repartition(shards, "shard").groupBy("shard").applyInArrow(lambda table: function(table), schema)
+    tasks = min(shards, _TASKS_PER_PARTITION * shuffle_partitions(rows))
+    return rows.repartition(tasks, "shard").groupBy("shard").applyInArrow(lambda table: function(table), schema)
 
 
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors once per application, so that it need not be installed there."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, module.read_bytes())
-    folder = Folder(spark, work_folder(spark, "code"))
-    folder.write_if_absent(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(folder / _ARCHIVE)
+    with _shipping:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, module in _modules(files(_PACKAGE), _PACKAGE):
+                archive.writestr(name, module.read_bytes())
+        folder = Folder(spark, work_folder(spark, "code"))
+        folder.write_if_absent(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(folder / _ARCHIVE)
 
 
 def _modules(package: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:

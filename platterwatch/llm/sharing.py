@@ -1,10 +1,10 @@
 """Finding which of a corpus's very many hashed features occur in more than one document.
 
 Most features occur once, and a row for each would cost many times the corpus. They travel in packed columns
-instead, one row per slice of text and shard, and only the shared ones ever become rows.
+instead, one *parcel* per slice of text and shard, and only the shared ones ever become rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.arrays import binary_column, bytes_of, ranges, run_offsets
-from platterwatch.llm.batches import map_shards, map_texts, slices
+from platterwatch.llm.batches import map_batches, map_shards, map_texts, slices
 from platterwatch.llm.groups import shuffle_partitions
 from platterwatch.llm.hashing import mix
 from platterwatch.llm.workspace import Workspace
@@ -26,8 +26,12 @@ FEATURES_PER_SHARD = 2**20
 # A key that occurs this often in one slice is a crowd: its shard gets one count for them all.
 CROWD = 8
 
+# The most parcels that a slice is cut into. More shards are reached in several hops, so that parcels stay full.
+FAN_OUT = 4096
+
 _PARCEL_BYTES = 2**22
-_PARCEL = {"homes": np.int32, "tails": np.uint32, "doc_ids": np.int64, "weights": np.int32}
+_PARCEL = {"targets": np.int32, "homes": np.int32, "tails": np.uint32, "doc_ids": np.int64, "weights": np.int32}
+_PARCEL_SCHEMA = "shard long, " + ", ".join(f"{name} binary" for name in _PARCEL)
 
 
 def shard_count(rows: DataFrame, features: int) -> int:
@@ -47,12 +51,14 @@ def shared_features(docs: DataFrame, features: Features, shards: int, work: Work
     may be listed too. However common a key is, its home shard gets fewer than ``CROWD`` entries from each slice of
     text. The members of a crowd wait in a shard chosen by their first document, and are joined to the totals there.
     """
-    parcels = map_texts(
-        docs,
-        partial(_pack, features=features, shards=shards),
-        "shard long, " + ", ".join(f"{name} binary" for name in _PARCEL),
-        _PARCEL_BYTES,
-    )
+    spans = [1]
+    while spans[-1] * FAN_OUT < shards:
+        spans.append(spans[-1] * FAN_OUT)
+    pack = partial(_pack, features=features, shards=shards, span=spans.pop())
+    parcels = map_texts(docs, pack, _PARCEL_SCHEMA, _PARCEL_BYTES)
+    for span in reversed(spans):
+        gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+        parcels = map_batches(gathered, partial(_forward, span=span), _PARCEL_SCHEMA)
     schema = "doc_id long, key long, holders long, first_holder long, waiting_in long"
     counted = work.store(map_shards(parcels, shards, partial(_count, shards=shards), schema))
     in_crowd, answered = F.col("waiting_in").isNotNull(), F.col("holders").isNotNull()
@@ -65,7 +71,7 @@ def _waiting_shard(keys: np.ndarray, first_documents: np.ndarray, shards: int) -
     return feature_keys(mix(mix(keys.view(np.uint64)) + first_documents.view(np.uint64)), shards) >> 32
 
 
-def _pack(batch: pa.RecordBatch, features: Features, shards: int) -> pa.RecordBatch:
+def _pack(batch: pa.RecordBatch, features: Features, shards: int, span: int) -> pa.RecordBatch:
     found = [(part["doc_id"].to_numpy(), *features(part)) for part in slices(batch)]
     doc_ids = np.concatenate([ids[rows] for ids, _, rows in found])
     keys = feature_keys(np.concatenate([hashes for _, hashes, _ in found]), shards)
@@ -80,19 +86,32 @@ def _pack(batch: pa.RecordBatch, features: Features, shards: int) -> pa.RecordBa
     keys, doc_ids = np.append(keys, crowd_keys), np.append(doc_ids, firsts)
     weights, targets = np.append(np.ones(len(by_key), np.int32), sizes), keys >> 32
     weights[members], targets[members] = 0, np.repeat(_waiting_shard(crowd_keys, firsts, shards), sizes)
+    return _parcels(span, targets, keys >> 32, keys, doc_ids, weights)
+
 
+def _parcels(span: int, targets: np.ndarray, *contents: np.ndarray) -> pa.RecordBatch:
+    """One row for each range of ``span`` shards, with the entries whose ``targets`` lie in it."""
+    addresses = targets.astype(np.int64) // span
     # A stable order keeps each document's entries together, which lets the shuffle compress their ids.
-    order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
-    offsets = run_offsets(targets[order])
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    offsets = run_offsets(addresses[order])
     columns = {
         name: binary_column(values.astype(kind)[order], offsets)
-        for (name, kind), values in zip(_PARCEL.items(), (keys >> 32, keys, doc_ids, weights))
+        for (name, kind), values in zip(_PARCEL.items(), (targets, *contents))
     }
-    return pa.record_batch({"shard": targets[order[offsets[:-1]]], **columns})
+    return pa.record_batch({"shard": addresses[order[offsets[:-1]]], **columns})
+
+
+def _unpack(parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [bytes_of(parcels[name])[0].view(kind) for name, kind in _PARCEL.items()]
+
+
+def _forward(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    return (_parcels(span, *_unpack(batch)) for batch in batches)
 
 
 def _count(parcels: pa.Table, shards: int) -> pa.Table:
-    homes, tails, doc_ids, weights = (bytes_of(parcels[name])[0].view(kind) for name, kind in _PARCEL.items())
+    _, homes, tails, doc_ids, weights = _unpack(parcels)
     keys = homes.astype(np.int64) << 32 | tails
     waiting, counting = np.flatnonzero(weights == 0), np.flatnonzero(weights)
     counting = counting[np.argsort(keys[counting])]
