@@ -6,11 +6,12 @@ It brings the documents that share a prefix shingle into one *pool*, named after
 pool, a pair must also share a prefix shingle under each of some scrambled orders before its sets are compared.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,15 @@ from platterwatch.llm.groups import with_group_totals
 from platterwatch.llm.hashing import is_space, mix, shingle_hashes, span_hashes
 from platterwatch.llm.sharing import shard_count, shared_features
 from platterwatch.llm.workspace import Workspace
+from platterwatch.operators.common import spread_by
 from platterwatch.operators.components import connected_components
-from platterwatch.operators.lookups import broadcast_if_small
+from platterwatch.operators.lookups import broadcast_if_small, look_up
 
-_LINKS_PER_BATCH = 10_000
+_PAIRS_PER_BATCH = 10_000
+
+# The rows of the documents that one task compares, and what it makes of them.
+_Tile = list[dict[str, Any]]
+_Solver = Callable[[_Tile], Iterable[tuple[int, int]]]
 
 
 @dataclass(frozen=True)
@@ -67,22 +73,72 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     """
     with Workspace(docs.sparkSession, "jaccard-components") as work:
         copies = text_copies(docs, work)
-        distinct = pick_rows(texts(docs), copies.where("doc_id = first_copy"))
-        sized = partial(_with_sizes, width=settings.width)
-        distinct = work.store(map_texts(distinct, sized, "doc_id long, text string, n_shingles long"))
-
+        distinct = _distinct_texts(docs, copies, settings, work)
         nodes = distinct.select(F.col("doc_id").alias("node"), "n_shingles")
         found = connected_components(nodes, _links(distinct, settings, work)).drop("component_size")
         component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-        members = copies.join(work.store(found), F.col("first_copy") == F.col("node"))
+        members = look_up(copies, work.store(found.withColumnRenamed("node", "first_copy")), ["first_copy"])
         return work.result(members.select("doc_id", "n_shingles", component.alias("component_id"), "digest"))
 
 
+def jaccard_link_counts(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Per ``doc_id`` its ``n_links``: how many other documents are similar to it, exact copies included.
+
+    Documents and similarity are those of ``jaccard_components``. Tasks return counts and never pairs, but here every
+    pair of different similar texts has to be verified, so a crowd of near copies costs the square of its size.
+    """
+    with Workspace(docs.sparkSession, "jaccard-links") as work:
+        copies = text_copies(docs, work)
+        distinct = _distinct_texts(docs, copies, settings, work)
+        counted = copies.groupBy(F.col("first_copy").alias("doc_id")).agg(F.count("*").alias("copies"))
+        pooled = work.store(_pools(distinct, settings, work))
+        pools = pooled.groupBy("doc_id").agg(F.collect_list(F.array("pool", "reach")).alias("pools"))
+        sets = _pooled_sets(distinct, pooled, settings, work).join(pools, "doc_id").join(counted, "doc_id")
+        tiles = _tiles_across_blocks(pooled.withColumn("component", F.col("doc_id")), work)
+        found = _map_tiles(tiles, sets, partial(_count_tile, settings=settings), "doc_id", "n_links")
+
+        own = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0).alias("n_links")
+        totals = counted.join(distinct.drop("text"), "doc_id").select("doc_id", own).union(found)
+        totals = work.store(totals.groupBy(F.col("doc_id").alias("first_copy")).agg(F.sum("n_links").alias("n_links")))
+        return work.result(look_up(copies, totals, ["first_copy"]).select("doc_id", "n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of ``docs``, with all its columns, for the smallest id of each of the ``jaccard_components``."""
     return pick_rows(docs, jaccard_components(docs, settings).where("doc_id = component_id"))
 
 
+def _distinct_texts(docs: DataFrame, copies: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
+    distinct = pick_rows(texts(docs), copies.where("doc_id = first_copy"))
+    sized = partial(_with_sizes, width=settings.width)
+    return work.store(map_texts(distinct, sized, "doc_id long, text string, n_shingles long"))
+
+
+def _pooled_sets(docs: DataFrame, pooled: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
+    members = docs.join(broadcast_if_small(pooled.select("doc_id")), "doc_id", "semi")
+    return work.store(map_texts(members, partial(_as_sets, width=settings.width), "doc_id long, shingles binary"))
+
+
+def _map_tiles(tiles: DataFrame, sets: DataFrame, solve: _Solver, *names: str) -> DataFrame:
+    """Bring the sets of each tile together, and return the pairs of numbers that ``solve`` makes of them."""
+
+    def as_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.record_batch(list(np.array(pairs, np.int64).reshape(-1, 2).T), names)
+
+    def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs: list[tuple[int, int]] = []
+        for _, members in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("tile")):
+            pairs.extend(solve(list(members)))
+            if len(pairs) >= _PAIRS_PER_BATCH:
+                yield as_batch(pairs)
+                pairs = []
+        yield as_batch(pairs)
+
+    members = tiles.select("tile", "pool", "doc_id", "component", "side", "reach").join(sets, "doc_id")
+    members = spread_by(members, "tile").sortWithinPartitions("tile", F.desc("reach"))
+    return map_batches(members, solve_all, ", ".join(f"{name} long" for name in names))
+
+
 def _links(docs: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
     """Enough links to connect every similar pair.
 
@@ -90,14 +146,10 @@ def _links(docs: DataFrame, settings: JoinSettings, work: Workspace) -> DataFram
     near copies in linear time. Only what is still apart afterwards is compared across blocks.
     """
     pooled = work.store(_pools(docs, settings, work))
-    pooled_ids = broadcast_if_small(pooled.select("doc_id"))
-    sets = partial(_as_sets, width=settings.width)
-    sets = work.store(map_texts(docs.join(pooled_ids, "doc_id", "semi"), sets, "doc_id long, shingles binary"))
+    sets = _pooled_sets(docs, pooled, settings, work)
 
     def joined(tiles: DataFrame) -> DataFrame:
-        members = tiles.join(sets, "doc_id").select("tile", "component", "side", "reach", "shingles")
-        members = members.repartition("tile").sortWithinPartitions("tile", F.desc("reach"))
-        return work.store(map_batches(members, partial(_join_tiles, settings=settings), "node long, other long"))
+        return work.store(_map_tiles(tiles, sets, partial(_connect_tile, settings=settings), "node", "other"))
 
     links = joined(_tiles_within_blocks(pooled))
     split = pooled.where("blocks > 1")
@@ -201,42 +253,53 @@ def _as_sets(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": batch["doc_id"], "shingles": binary_column(*_shingle_sets(batch, width))})
 
 
-def _join_tiles(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> Iterator[pa.RecordBatch]:
-    def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
+def _connect_tile(tile: _Tile, settings: JoinSettings) -> set[tuple[int, int]]:
+    """A link from each component of the tile to the smallest that similar pairs connect it with."""
+    components = np.array([row["component"] for row in tile])
+    for member, others, is_similar in _filtered(tile, settings):
+        for other in others[components[others] != components[member]].tolist():
+            pair = components[member], components[other]
+            if pair[0] != pair[1] and is_similar(other):
+                components[components == max(pair)] = min(pair)
+    return {(row["component"], merged) for row, merged in zip(tile, components.tolist()) if row["component"] != merged}
+
+
+def _count_tile(tile: _Tile, settings: JoinSettings) -> list[tuple[int, int]]:
+    """The documents similar to each member. A pair that meets in several pools counts only in the first."""
+    earlier = [{pool: reach for pool, reach in row["pools"] if pool < row["pool"]} for row in tile]
+    sizes, counts = [len(row["shingles"]) // 8 for row in tile], [0] * len(tile)
+
+    def met_before(a: int, b: int) -> bool:
+        reaches = (min(earlier[a][pool], earlier[b][pool]) for pool in earlier[a].keys() & earlier[b].keys())
+        return settings.suffices(max(reaches, default=0), sizes[a] + sizes[b])
+
+    for member, others, is_similar in _filtered(tile, settings):
+        for other in others.tolist():
+            if not met_before(member, other) and is_similar(other):
+                counts[member] += tile[other]["copies"]
+                counts[other] += tile[member]["copies"]
+    return [(row["doc_id"], count) for row, count in zip(tile, counts) if count]
 
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    links: list[tuple[int, int]] = []
-    for _, members in groupby(rows, itemgetter(0)):
-        _, components, sides, reaches, sets = zip(*members)
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in sets]
-        merged = _join_tile(np.array(components), np.array(sides), np.array(reaches), sets, settings)
-        links.extend({(before, after) for before, after in zip(components, merged.tolist()) if before != after})
-        if len(links) >= _LINKS_PER_BATCH:
-            yield as_batch(links)
-            links = []
-    yield as_batch(links)
 
+def _filtered(tile: _Tile, settings: JoinSettings) -> Iterator[tuple[int, np.ndarray, Callable[[int], bool]]]:
+    """Each member in turn, the earlier ones that pass all filters with it, and the exact test against one of those.
 
-def _join_tile(
-    components: np.ndarray, sides: np.ndarray, reaches: np.ndarray, sets: Sequence[np.ndarray], settings: JoinSettings
-) -> np.ndarray:
-    """Merge the ``components`` of similar sets whose ``sides`` add up to zero."""
+    Two members are compared only if their sides add up to zero.
+    """
+    sets = [np.frombuffer(row["shingles"], np.uint64) for row in tile]
     sizes = np.array([len(shingles) for shingles in sets])
+    sides, reaches = (np.array([row[name] for row in tile]) for name in ("side", "reach"))
     known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbers, held = np.split(numbers, np.cumsum(sizes[:-1])), np.zeros(len(known), bool)
+
+    def is_similar(member: int, other: int) -> bool:
+        return settings.suffices(np.count_nonzero(held[numbers[other]]), len(sets[member]) + len(sets[other]))
+
     for member, others in enumerate(_candidates(sets, settings)):
         in_reach = settings.suffices(np.minimum(reaches[others], reaches[member]), sizes[others] + sizes[member])
-        others = others[in_reach & (sides[others] == -sides[member]) & (components[others] != components[member])]
         held[numbers[member]] = True
-        for other in others.tolist():
-            pair = components[member], components[other]
-            if pair[0] != pair[1]:
-                overlap = np.count_nonzero(held[numbers[other]])
-                if settings.suffices(overlap, len(sets[member]) + len(sets[other])):
-                    components[components == max(pair)] = min(pair)
+        yield member, others[in_reach & (sides[others] == -sides[member])], partial(is_similar, member)
         held[numbers[member]] = False
-    return components
 
 
 def _candidates(sets: Sequence[np.ndarray], settings: JoinSettings) -> Iterator[np.ndarray]:

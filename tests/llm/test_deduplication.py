@@ -3,14 +3,14 @@
 import itertools
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from platterwatch.llm import exact_dedup, jaccard_join
+from platterwatch.llm import exact_dedup, jaccard_join, sharing
 from platterwatch.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from platterwatch.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_components
+from platterwatch.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_components, jaccard_link_counts
 from tests.builders import rows_of
 from tests.llm.corpora import LONG_TEXT, ODD, documents, edited, identified, prose
 
@@ -26,17 +26,24 @@ def brute_force_groups(rows) -> list[tuple]:
     )
 
 
-def brute_force_components(rows, percent: int = 75, width: int = 5) -> list[tuple]:
-    sets = {}
+def brute_force_pairs(rows, percent: int = 75, width: int = 5) -> tuple[dict[int, set], list[tuple[int, int]]]:
+    sets, pairs = {}, []
     for doc_id, text in identified(rows):
         words = text.encode().lower().split()
         sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
-    groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, one), (b, other) in itertools.combinations(sets.items(), 2):
         common = len(one & other)
         if common and 100 * common >= percent * (len(one) + len(other) - common):
-            merged = groups[a] | groups[b]
-            groups.update(dict.fromkeys(merged, merged))
+            pairs.append((a, b))
+    return sets, pairs
+
+
+def brute_force_components(rows, percent: int = 75, width: int = 5) -> list[tuple]:
+    sets, pairs = brute_force_pairs(rows, percent, width)
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for a, b in pairs:
+        merged = groups[a] | groups[b]
+        groups.update(dict.fromkeys(merged, merged))
     return [(doc_id, len(shingles), min(groups[doc_id])) for doc_id, shingles in sets.items()]
 
 
@@ -88,6 +95,16 @@ def test_components_equal_brute_force_where_all_documents_overlap(spark):
     assert components(spark, rows, percent=60, width=1, block_documents=8) == expected
 
 
+def test_link_counts_equal_brute_force_when_parcels_take_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(sharing, "FAN_OUT", 2)
+    rows = [(n, edited(prose(1, 120), n % 50, n % 5)) for n in range(70)] + ODD
+    sets, pairs = brute_force_pairs(rows)
+    counts = Counter(itertools.chain(*pairs))
+    assert len(set(counts.values())) > 10
+    found = jaccard_link_counts(documents(spark, rows), JoinSettings(block_documents=9))
+    assert rows_of(found) == [(doc_id, counts[doc_id]) for doc_id in sets]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     one, other = prose(1, 104).split(), prose(2, 104).split()
     rows = [(1, " ".join(one)), (2, " ".join(one[:79])), (3, " ".join(other)), (4, " ".join(other[:78]))]
@@ -114,6 +131,6 @@ def test_dropping_near_copies_keeps_one_row_of_each_group_and_all_blank_texts(sp
     assert rows_of(kept, "doc_id", "text") == [(2, text), (4, None), (5, "")]
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, jaccard_components])
+@pytest.mark.parametrize("operator", [exact_duplicates, jaccard_components, jaccard_link_counts])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, [])).isEmpty()
