@@ -1,7 +1,7 @@
 """Ready-made queries: each applies one operator, with its usual settings, to the tables in a folder.
 
-The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``) and ``benchmark``
-(``item_id``, ``text``), each as ``<name>.parquet``.
+The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``), ``benchmark``
+(``item_id``, ``text``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``), each as ``<name>.parquet``.
 """
 
 from importlib.resources import files
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.llm import quality
+from platterwatch.llm.chat import format_chats
 from platterwatch.llm.corpus import whole_text
 from platterwatch.llm.decontamination import flag_contaminated
 from platterwatch.llm.exact_dedup import exact_duplicates, without_white_space
@@ -106,6 +107,11 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path, with_ids=False)
 
 
+def chat_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations as formatted windows of at most 1,024 tokens, with their loss masks."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 

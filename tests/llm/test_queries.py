@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
+from platterwatch.llm import __main__ as command_line
 from platterwatch.llm import queries
-from platterwatch.llm.chat import audit_chats, format_chats
+from platterwatch.llm.chat import audit_chats
 from platterwatch.llm.workspace import Workspace
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows
@@ -29,7 +30,7 @@ def column_pairs(folder: str, name: str, *columns: str) -> list[tuple]:
 
 
 def formatted_conversations(spark, folder: str):
-    return audit_chats(format_chats(queries.read_table(spark, folder, "conversations")))
+    return audit_chats(queries.chat_windows(spark, folder))
 
 
 @pytest.mark.parametrize(
@@ -107,6 +108,15 @@ def test_the_pipeline_packs_most_documents_but_no_copy_and_no_leak(spark, folder
     assert not any(item in text for item in items for text in packed)
 
 
+def test_the_command_line_writes_a_querys_whole_result(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _name: spark)
+    for name in ("packed_pieces", "token_file_contents"):
+        command_line.main([name, "--tables", folder, "--output", str(tmp_path / name)])
+    packed = spark.read.parquet(f"{tmp_path}/packed_pieces").groupBy("doc_id").sum("length")
+    written = rows_of(spark.read.parquet(f"{tmp_path}/token_file_contents"), "doc_id", "n_tokens")
+    assert rows_of(packed) == written and len(written) == len(column_pairs(folder, "documents", "doc_id"))
+
+
 def test_a_workspace_removes_its_steps_but_not_its_result(spark):
     with Workspace(spark, "test") as work:
         step = work.store(spark.range(3))
