@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Write the whole result of the query that ``argv`` names."""
     by_name = {query.__name__: query for query in QUERIES}
     listing = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in by_name.items())
-    parser = ArgumentParser(__package__, description=__doc__, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
+    parser = ArgumentParser(description=__doc__, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
     parser.add_argument("name", choices=by_name, metavar="NAME", help="one of the queries below")
     parser.add_argument("--tables", required=True, help="the folder that holds the tables")
     parser.add_argument("--output", required=True, help="a new folder for the result")

@@ -105,7 +105,8 @@ def audit_chats(windows: DataFrame) -> DataFrame:
     formatting this needs each conversation's text to fit in a task.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    read = F.struct("section", "window", F.array_join(lines, "").alias("lines"), F.array_join("targets", "").alias("loss"))
+    texts = F.array_join(lines, "").alias("lines"), F.array_join("targets", "").alias("loss")
+    read = F.struct("section", "window", *texts)
     conversations = (
         parse_windows(windows)
         .groupBy("conv_id")
@@ -189,7 +190,8 @@ def _with_openings(turns: DataFrame, settings: ChatSettings) -> DataFrame:
         is_short = before - opening.before <= settings.history_tokens
         return is_short & (F.col("through") - opening.origin <= settings.budget)
 
-    return summed.withColumn("recent", recent).withColumn("opening", F.coalesce(F.get(F.filter("recent", fits), 0), here))
+    earliest = F.coalesce(F.get(F.filter("recent", fits), 0), here)
+    return summed.withColumn("recent", recent).withColumn("opening", earliest)
 
 
 def _sections(turns: DataFrame, settings: ChatSettings) -> DataFrame:
@@ -197,7 +199,8 @@ def _sections(turns: DataFrame, settings: ChatSettings) -> DataFrame:
 
     def advance(starts: Column, turn: Column) -> Column:
         overflows = F.coalesce(turn.through - F.try_element_at(starts, F.lit(-1)).origin > settings.budget, F.lit(True))
-        start = F.struct(turn.place.alias("new"), turn.opening.place.alias("history"), turn.opening.origin.alias("origin"))
+        opening = turn.opening.place.alias("history"), turn.opening.origin.alias("origin")
+        start = F.struct(turn.place.alias("new"), *opening)
         return F.when(overflows & ~turn.is_copy, F.array_append(starts, start)).otherwise(starts)
 
     turn = F.struct("place", "role", "formatted", "tokens", "through", "chars_before", "opening", "is_copy")

@@ -118,5 +118,6 @@ def _cut(batch: pa.RecordBatch, tokenizer: SharedTokenizer, capacity: int, with_
     lengths = np.minimum(totals - starts, capacity)
     bounds = offsets_of(lengths)
     checksums = np.array([zlib.crc32(piece) for piece in np.split(ids, bounds[1:-1])], np.int64)
-    pieces = pa.record_batch([np.repeat(batch["doc_id"].to_numpy(), counts), starts, lengths, checksums, totals], _PIECE)
+    doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+    pieces = pa.record_batch([doc_ids, starts, lengths, checksums, totals], _PIECE)
     return pieces.append_column("ids", list_column(ids.view("<i4"), bounds)) if with_ids else pieces

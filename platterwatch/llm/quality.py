@@ -89,9 +89,9 @@ def score_quality(
 ) -> DataFrame:
     """Rank all rows, and reject the weakest ``quantile`` of them.
 
-    Returns per row ``doc_id``, ``strength``, a ``score`` from 0 to 1 and whether it is ``kept``. The score is the chance
-    of being preferred to a fixed opponent, chosen so that the threshold scores ``pass_mark``. If the quantile is only
-    known to within ``tolerance``, the threshold lies in the widest gap between strengths that this allows.
+    Returns per row ``doc_id``, ``strength``, a ``score`` from 0 to 1 and whether it is ``kept``. The score is the
+    chance of being preferred to a fixed opponent, chosen so that the threshold scores ``pass_mark``. If the quantile is
+    only known to within ``tolerance``, the threshold lies in the widest gap between strengths that this allows.
 
     Equal strengths are never divided. A null text ranks as an empty one, whose shares of anything are 0. A repeated row
     counts each time, rows without an id are passed over, and an empty table gives an empty result.
@@ -133,7 +133,8 @@ def text_features(column: pa.Array) -> np.ndarray:
         row_sums(_equals_previous(np.sort(own_words)), words.offsets),
         row_sums(_equals_previous(np.sort(_by_text(*own_triples))), own_triples[1]),
     )
-    return np.column_stack([*byte_shares, *(total / np.maximum(counts, 1) for total in word_measures), np.log1p(counts)])
+    per_word = [total / np.maximum(counts, 1) for total in word_measures]
+    return np.column_stack([*byte_shares, *per_word, np.log1p(counts)])
 
 
 def _by_text(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -79,7 +79,8 @@ def test_components_equal_brute_force(spark, settings):
     texts += [edited(edited(original, 999, 5), 100 + n, n % 2) for n in range(20)]
     texts += [f"{passage} {prose(300 + n, 8 + n)}" for n in range(30)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 7)]
-    texts += ["One two", "one\tTWO", "one two three", "É", "é", "a a a a a", "a a a a a a a", edited(LONG_TEXT, 1, 500)]
+    texts += ["One two", "one\tTWO", "one two three", "É", "é", "a a a a a", "a a a a a a a"]
+    texts += [edited(LONG_TEXT, 1, 500)]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), *ODD]
     expected = brute_force_components(rows)

@@ -56,7 +56,8 @@ def test_repeated_passages_match_brute_force(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "accuracy"), [(queries.toxicity_scores, "toxic", 0.93), (queries.quality_scores, "quality", 0.97)]
+    ("query", "label", "accuracy"),
+    [(queries.toxicity_scores, "toxic", 0.93), (queries.quality_scores, "quality", 0.97)],
 )
 def test_classifiers_are_accurate_on_labels_that_they_never_read(spark, folder, tmp_path, query, label, accuracy):
     scored = query(spark, folder)

@@ -66,8 +66,8 @@ def test_forgetting_words_changes_no_id(tokenizer, reader, monkeypatch):
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts(spark):
-    texts = [prose(1, 50).upper(), "", "".join(AWKWARD)]
-    assert fast_ids(SharedTokenizer(spark, "word_bpe_49k.json"), texts) == plain_ids(library("word_bpe_49k.json"), texts)
+    name, texts = "word_bpe_49k.json", [prose(1, 50).upper(), "", "".join(AWKWARD)]
+    assert fast_ids(SharedTokenizer(spark, name), texts) == plain_ids(library(name), texts)
 
 
 def test_each_length_goes_to_the_shortest_pack_longest_first():
