@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,9 +32,15 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._fs.isFile(self._entry())
 
-    def file_size(self) -> int:
-        """The bytes in that single file, or 0 if the path names anything else."""
-        return self._fs.getFileStatus(self._entry()).getLen() if self.is_file() else 0
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, the same however it was spelled."""
+        return self._fs.makeQualified(self._entry()).toString()
+
+    def stamp_files(self, name: str, millis: int) -> None:
+        """Set the modification time of a subfolder's files, by which a stream orders them."""
+        for file in self.names(name):
+            self._fs.setTimes(self._entry(f"{name}/{file}"), millis, -1)
 
     def exists(self, name: str = "") -> bool:
         """Whether an entry, or by default the folder itself, is there."""
@@ -74,9 +81,15 @@ class Folder:
         if self.exists(target):
             return False
         self._fs.mkdirs(self._entry(target).getParent())
-        if not self._fs.rename(self._entry(source), self._entry(target)):
+        try:
+            moved = self._fs.rename(self._entry(source), self._entry(target))
+        except Py4JJavaError:
+            if not self.exists(target):
+                raise
+            return False
+        if not moved and not self.exists(target):
             raise OSError(f"could not rename {self / source} to {self / target}")
-        return True
+        return moved
 
     def write_if_absent(self, name: str, content: str | bytes) -> bool:
         """Create a small file that appears whole or not at all. Return whether it was created."""

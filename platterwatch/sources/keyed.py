@@ -14,15 +14,21 @@ class KeyedTable:
     """A table with one row per key. ``combine`` decides what several rows of one key amount to."""
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Combine, partition_by: str | None = None, max_loads: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Combine,
+        partition_by: str | None = None,
+        max_loads: int = 32,
+        live: bool = False,
     ) -> None:
-        self.stored = VersionedTable(spark, path, partition_by)
+        self.stored = VersionedTable(spark, path, partition_by, live=live)
         self._combine = combine
         self._max_loads = max_loads
 
-    def upsert(self, changes: DataFrame, batch_key: str | None = None) -> None:
+    def upsert(self, changes: DataFrame, batch_key: str | None = None, remember: bool = False) -> None:
         """Take in ``changes``, which have one row per key. A batch that runs again under its key is skipped."""
-        self.stored.append(changes, batch_key)
+        self.stored.append(changes, batch_key, remember)
         self.compact(self._max_loads)
 
     def compact(self, max_loads: int = 1) -> None:

@@ -1,8 +1,10 @@
 """A stored table that can be replaced or merged into without ever being half written.
 
 Spark's overwrite mode deletes the old files before the new ones are safe, and cannot read the table it
-writes. Here every write goes to a new ``version=...`` subfolder, and a small commit file then records which
-subfolders hold each partition. A job that stops before its commit leaves the table as it was.
+writes. Here every write goes to a new hidden folder, and a small commit file then records which ``version=...``
+subfolders hold each partition. A job that stops before its commit leaves the table as it was. After the commit
+the new subfolders are moved into view and those that they replace are hidden, so any reader of the table's path,
+or of a partition's, sees one current copy.
 """
 
 import json
@@ -11,6 +13,7 @@ from collections import deque
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from platterwatch.sources.files import Folder
 # Reduces rows that share a key to one, keeping the columns.
 Combine = Callable[[DataFrame], DataFrame]
 
-_COMMITS = "_commits"
+_COMMITS, _PENDING, _SUPERSEDED = "_commits", "_pending", "_superseded"
 
 # How many commits a superseded folder stays on disk for, so that running readers can finish.
 _GRACE_COMMITS = 10
@@ -32,6 +35,7 @@ class _Commit:
     partition_by: str | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
+    moves: dict[str, str] = field(default_factory=dict)
 
     def folders(self, partitions: Collection[str] | None = None) -> set[str]:
         names = self.partitions if partitions is None else partitions
@@ -41,7 +45,8 @@ class _Commit:
 class VersionedTable:
     """A table in ``path``, optionally divided by one column. It expects one writer at a time.
 
-    An instance removes superseded files only if it wrote them itself. ``superseded()`` lists the rest.
+    An instance removes superseded files only if it wrote them itself. ``superseded()`` lists the rest. A ``live``
+    table is read through this class while a stream writes it, so its superseded folders stay where readers found them.
     """
 
     def __init__(
@@ -51,12 +56,14 @@ class VersionedTable:
         partition_by: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str | bool] | None = None,
+        live: bool = False,
     ) -> None:
         self.spark = spark
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self._format = file_format
         self._options = dict(options or {})
+        self._live = live
         self._head = _Commit()
         self._written: set[str] = set()
         self._retired: deque[set[str]] = deque()
@@ -79,6 +86,21 @@ class VersionedTable:
         rows = self.spark.read.load(paths, self._format, schema, basePath=self._folder.path, **self._options)
         return rows.select(*head.columns)
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The stored partitions that any of ``rows`` would belong to, where these are numbers or dates."""
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        return {f"{self.partition_by}={value}" for (value,) in values} & self._latest().partitions.keys()
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._latest().number
+
+    @property
+    def loads(self) -> set[str]:
+        """The ids of the loads that are in."""
+        return set(self._latest().loads)
+
     def locations(self) -> dict[str, list[str]]:
         """The folders that now hold each partition, for tools that read the files directly."""
         partitions = self._latest().partitions
@@ -86,9 +108,12 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """Version folders that the table no longer uses."""
-        used = {folder.partition("/")[0] for folder in self._latest().folders()}
-        versions = (name for name in self._folder.names() if name.startswith("version="))
-        return [self._folder / name for name in versions if name not in used]
+        used = self._latest().folders()
+        roots = ["", f"{_SUPERSEDED}/"]
+        if self.partition_by:
+            roots = [f"{root}{name}/" for root in roots for name in self._folder.names(root)]
+        versions = (root + name for root in roots for name in self._folder.names(root) if name.startswith("version="))
+        return [self._folder / version for version in versions if version not in used]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -100,24 +125,37 @@ class VersionedTable:
         head = self._latest()
         self._commit(head, rows, head.partitions | self._write(head, rows), head.loads)
 
-    def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
-        """Add ``rows`` to the table, unless they are the last batch running again under the same key."""
+    def drop_partitions(self, names: Collection[str]) -> None:
+        """Take some of the ``locations`` out of the table."""
+        head = self._latest()
+        if names:
+            kept = {name: folders for name, folders in head.partitions.items() if name not in names}
+            self._commit(head, self.read(()), kept, head.loads)
+
+    def append(self, rows: DataFrame, batch_key: str | None = None, remember: bool = False) -> None:
+        """Add ``rows`` to the table, unless they are the last batch running again under the same key.
+
+        Loads can come again in any order, so they have the table ``remember`` the keys of earlier ones too.
+        """
         head = self._latest()
         if batch_key not in head.loads:
             grown = {name: head.partitions.get(name, []) + new for name, new in self._write(head, rows).items()}
-            self._commit(head, rows, head.partitions | grown, [batch_key])
+            self._commit(head, rows, head.partitions | grown, [*head.loads, batch_key] if remember else [batch_key])
 
-    def merge(self, changes: DataFrame, combine: Combine, load_id: str | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, load_id: str | Collection[str] = ()) -> None:
         """Fold ``changes``, which have the table's columns, into the partitions they touch.
 
-        ``combine`` reduces the stored rows together with the changes. If applying the same changes twice
-        would alter its result, name them with a ``load_id``: a load that is already in is then skipped.
+        ``combine`` reduces the stored rows together with the changes. If applying the same changes twice would alter
+        its result, name them, or each of their parts, with a ``load_id``: a load that is already in is then skipped.
         The changes are read twice, once just for their partitions, so cache them if they are costly.
         """
         head = self._latest()
-        if load_id not in head.loads:
+        ids = {load_id} if isinstance(load_id, str) else set(load_id)
+        if ids.isdisjoint(head.loads):
             rows = combine(self._touched_by(changes).unionByName(changes) if head.partitions else changes)
-            self._commit(head, rows, head.partitions | self._write(head, rows), [*head.loads, load_id])
+            self._commit(head, rows, head.partitions | self._write(head, rows), [*head.loads, *sorted(ids)])
+        elif not ids.issubset(head.loads):
+            raise ValueError(f"a part of this load is in {self._folder.path} already")
 
     def _touched_by(self, changes: DataFrame) -> DataFrame:
         if self.partition_by is None:
@@ -135,37 +173,67 @@ class VersionedTable:
             head = _Commit(**json.loads(self._folder.read_text(_commit_file(number))))
             if head.partition_by != self.partition_by:
                 raise ValueError(f"{self._folder.path} is divided by {head.partition_by}, not {self.partition_by}")
-            self._head = head
+            self._adopt(head)
         return self._head
 
     def _commit(self, head: _Commit, rows: DataFrame, partitions: dict[str, list[str]], loads: list) -> None:
         commit = _Commit(head.number + 1, dict(rows.dtypes), self.partition_by, partitions, list(filter(None, loads)))
+        added, dropped = commit.folders() - head.folders(), head.folders() - commit.folders()
+        commit.moves.update({_pending(folder): folder for folder in added})
+        commit.moves.update({folder: self._resting_place(folder) for folder in dropped if not self._live})
         self._record(commit)
-        self._written |= commit.folders() - head.folders()
-        self._retire(head.folders() - commit.folders())
+        for version in {folder.rpartition("/")[2] for folder in added}:
+            self._folder.remove(_pending(version))
+        self._written |= added
+        self._retire(dropped)
 
     def _record(self, commit: _Commit) -> None:
         if not self._folder.write_if_absent(_commit_file(commit.number), json.dumps(asdict(commit))):
-            raise RuntimeError(f"another job changed {self._folder.path} meanwhile; run this one again")
+            raise self._overtaken()
+        self._adopt(commit)
+
+    def _overtaken(self) -> RuntimeError:
+        return RuntimeError(f"another job changed {self._folder.path} meanwhile; run this one again")
+
+    def _adopt(self, commit: _Commit) -> None:
+        """Carry out a commit's moves. Whoever opens the table next completes those of a job that stopped here."""
+        for source, target in commit.moves.items():
+            if self._folder.exists(source):
+                self._folder.move_if_absent(source, target)
         self._head = commit
 
     def _write(self, head: _Commit, rows: DataFrame) -> dict[str, list[str]]:
         version = f"version={head.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        writer = (rows.hint("rebalance", self.partition_by) if self.partition_by else rows).write
+        try:
+            writer.save(self._folder / _pending(version), self._format, partitionBy=self.partition_by, **self._options)
+        except Py4JJavaError as error:
+            # A merge fails here if another job has hidden the version that it reads.
+            if self._folder.exists(_commit_file(head.number + 1)):
+                raise self._overtaken() from error
+            raise
         if self.partition_by is None:
-            rows.write.save(self._folder / version, self._format, **self._options)
             return {"": [version]}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.save(
-            self._folder / version, self._format, partitionBy=self.partition_by, **self._options
-        )
-        return {name: [f"{version}/{name}"] for name in self._folder.names(version)}
+        written = {name: [f"{name}/{version}"] for name in self._folder.names(_pending(version))}
+        if not written:
+            self._folder.remove(_pending(version))
+        return written
+
+    def _resting_place(self, folder: str) -> str:
+        return folder if self._live else f"{_SUPERSEDED}/{folder}"
 
     def _retire(self, folders: set[str]) -> None:
         self._retired.append(folders & self._written)
         self._written -= folders
         if len(self._retired) > _GRACE_COMMITS:
             for folder in self._retired.popleft():
-                self._folder.remove(folder)
+                self._folder.remove(self._resting_place(folder))
+
+
+def _pending(folder: str) -> str:
+    """Where ``[<partition>/]<version>`` is written: Spark puts the partition inside the version."""
+    return "/".join([_PENDING, *reversed(folder.split("/"))])
 
 
 def _commit_file(number: int) -> str:
