@@ -35,7 +35,7 @@ from platterwatch.streaming import (
     strict_daily,
     window_results,
 )
-from platterwatch.streaming.deployment import Deployment
+from platterwatch.streaming.deployment import Deployment, replay_exports
 from platterwatch.streaming.job import StreamJob, StreamSettings
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -96,6 +96,16 @@ def deploy(spark: SparkSession, args: Namespace) -> None:
         _print(deployment.finish() if args.until == "finished" else deployment.catch_up())
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish CSV exports in day order while both standing queries and the report writer run, and then end these."""
+    _print(replay_exports(spark, args.exports, _settings(args), args.results, args.target, args.windows))
+
+
+def end(spark: SparkSession, args: Namespace) -> None:
+    """Tell a running command that its input has ended, so that it closes its last windows and exits."""
+    job.request_end(spark, args.checkpoint)
+
+
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Replay a recorded topic through six separate jobs, and show the throughput and latency of each."""
     evaluation.evaluate(spark, _settings(args), args.target, args.feed, args.deliveries).orderBy("topic").show()
@@ -108,8 +118,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Append the result topics to CSV reports, setting aside messages that cannot be used."""
-    kinds = (report_writer.report_jobs(spark, _settings(args), args.target, kind) for kind in reports.REPORT_SCHEMAS)
-    _run([one for jobs in kinds for one in jobs], args)
+    _run([report_writer.report_job(spark, _settings(args), args.target)], args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -118,7 +127,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
         print(csv_runs.write_temperature_reports(spark, args.source, args.target, args.windows, args.vaults))
     else:
         print(csv_runs.write_ranking_reports(spark, args.source, args.target, args.windows))
-    _print({name: folder for name, (folder,) in reports.report_set(spark, args.target).locations().items()})
+    for name in reports.report_set(spark, args.target).locations():
+        print(f"{args.target.rstrip('/')}/{name}")
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -148,12 +158,11 @@ def derive(spark: SparkSession, args: Namespace) -> None:
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
-    """Merge one load of archived readings into a maintained table. Merging the same path again changes nothing."""
-    load = parquet.read_archive(spark, args.source)
+    """Merge one load of archived readings into a maintained table. Merging the same files again changes nothing."""
     if args.table == "current-readings":
-        upserts.CurrentReadings(spark, args.target).apply(load)
+        upserts.CurrentReadings(spark, args.target).apply(parquet.read_archive(spark, args.source))
     else:
-        upserts.DailyTemperature(spark, args.target).apply(load, load_id=args.source.rstrip("/"))
+        upserts.DailyTemperature(spark, args.target).apply_new_files(args.source)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -196,6 +205,10 @@ def build_parser() -> ArgumentParser:
     standing.add_argument("--separate", action="store_true", help="one named job per window size, for its own metrics")
     deployed = add(deploy, _path_options, _stream_options, _run_options, _window_options)
     deployed.add_argument("--cleaned", required=True, help="the topic between the cleaner and the queries")
+    replayed = add(replay, _path_options, _stream_options, _window_options)
+    replayed.add_argument("--exports", required=True, help="the CSV files to publish to the source topic")
+    replayed.add_argument("--results", required=True, help="the bus between the queries and the report writer")
+    add(end).add_argument("--checkpoint", required=True, help="the checkpoint of the running command")
     evaluated = add(evaluate, _path_options, _stream_options)
     evaluated.add_argument("--feed", choices=("raw", "cleaned"), default="raw", help="what the source holds")
     evaluated.add_argument("--deliveries", type=int, default=20, help="how many parts to replay the topic in")
@@ -220,6 +233,8 @@ def build_parser() -> ArgumentParser:
 def _path_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="the topic or folder to read")
     parser.add_argument("--target", required=True, help="the topic, bus or folder to write")
+    about = "a client property for all Kafka topics, such as group.id=fleet; may be repeated"
+    parser.add_argument("--kafka", type=_property, action="append", default=[], metavar="NAME=VALUE", help=about)
 
 
 def _query_options(parser: ArgumentParser) -> None:
@@ -258,6 +273,11 @@ def _window_options(parser: ArgumentParser) -> None:
     parser.add_argument("--slide-days", type=int, help="start a window this often, instead of back to back")
 
 
+def _property(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _vault_range(text: str) -> VaultRange:
     if text == "all":
         return None
@@ -271,7 +291,7 @@ def _settings(args: Namespace) -> StreamSettings:
 
 def _run(jobs: Sequence[StreamJob], args: Namespace) -> None:
     if args.until == "stopped":
-        _print(job.run(jobs, processingTime=args.every))
+        _print(job.run(jobs, end_signal=args.checkpoint, processingTime=args.every))
     else:
         _print(job.finish(jobs) if args.until == "finished" else job.catch_up(jobs))
 
@@ -284,6 +304,8 @@ def _print(outcomes: dict) -> None:
 def _parse(argv: Sequence[str] | None) -> Namespace:
     parser = build_parser()
     args = parser.parse_args(argv)
+    for name in {"source", "target", "cleaned", "results"} & vars(args).keys():
+        setattr(args, name, topics.with_properties(getattr(args, name), dict(getattr(args, "kafka", ()))))
     if "days" in args:
         try:
             args.windows = Windows(tuple(args.days), args.origin, args.slide_days)
@@ -296,5 +318,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     args = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     settings = {"spark.ui.enabled": "true"} if args.spark_ui else {}
     args.command(build_session(f"platterwatch {args.command.__name__}", settings), args)

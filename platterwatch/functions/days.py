@@ -5,16 +5,36 @@ Everything here is arithmetic on epoch offsets, so a job gives the same answer i
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
+# The first and the last millisecond of the years 1 to 9999.
+_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+# Room below for the start of a window, which must itself be a 64-bit number.
+_LOWEST_MS = -(2**63) + 2**42
+
+
+def instant(millis: Column | str) -> Column:
+    """The timestamp for epoch milliseconds. Those beyond the calendar get its first or last instant."""
+    millis = F.col(millis) if isinstance(millis, str) else millis
+    first, last = _CALENDAR_MS
+    return F.timestamp_millis(F.when(millis < first, first).when(millis > last, last).otherwise(millis))
+
+
+def event_ms(readings: DataFrame) -> Column:
+    """The epoch milliseconds that put readings in windows. A message's ``timestamp`` may lie beyond the calendar."""
+    if "timestamp" not in readings.columns:
+        return F.unix_millis("event_time")
+    return F.when(F.col("timestamp") < _LOWEST_MS, _LOWEST_MS).otherwise(F.col("timestamp"))
+
 
 def floor_to(value: Column, step: Column | int, origin: int = 0) -> Column:
     """Round ``value`` down to ``origin`` plus a multiple of ``step``, below the origin too."""
-    return value - F.pmod(value - origin if origin else value, step)
+    return value - F.pmod(F.pmod(value, step) - origin if origin else value, step)
 
 
 def utc_day(time: Column | str) -> Column:

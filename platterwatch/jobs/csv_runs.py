@@ -1,5 +1,7 @@
 """Whole runs over a finite set of CSV exports. Each returns how many records it read and dropped."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from platterwatch.jobs.intake import Intake, IntakeCounts
@@ -11,11 +13,16 @@ from platterwatch.operators.windows import ALL_WINDOWS, WINDOW_KEYS, Windows
 from platterwatch.sources import csv_exports, reports, topics
 
 
-def publish_exports(spark: SparkSession, csv_path: str, target: str) -> IntakeCounts:
-    """Publish every line with a well-formed date to the raw topic ``target``, with all of its fields."""
+def publish_exports(spark: SparkSession, csv_path: str, target: str, batch_key: str | None = None) -> IntakeCounts:
+    """Publish every line with a well-formed date to the raw topic ``target``, with all of its fields.
+
+    Earlier UTC days go first, so a job that reads along loses nothing even without an allowed delay. Publishing again
+    under the same ``batch_key`` adds no reading.
+    """
     intake = Intake(lines_to_raw(csv_exports.read_lines(spark, csv_path)))
-    topics.publish(intake.valid, target)
-    return intake.counts()
+    topics.publish_by_day(intake.valid, target, batch_key or f"exports-{uuid.uuid4().hex}")
+    counts, blank = intake.counts(), csv_exports.count_blank_lines(spark, csv_path)
+    return IntakeCounts(counts.received + blank, counts.rejected + blank)
 
 
 def write_temperature_reports(

@@ -1,12 +1,13 @@
 """Putting things right after the fact: replaying repaired messages, and recomputing the published results."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.feeds import feed_named
-from platterwatch.functions.days import day_start_ms, event_date
+from platterwatch.functions.days import DAY_MS, event_date, event_ms, floor_to
 from platterwatch.functions.moments import moments
 from platterwatch.jobs.intake import Intake, IntakeCounts
 from platterwatch.operators.common import having
@@ -16,14 +17,32 @@ from platterwatch.operators.result_messages import ranking_messages, statistics_
 from platterwatch.operators.temperature import WATCHED_VAULTS, VaultRange, in_vaults, roll_up
 from platterwatch.operators.windows import ALL_WINDOWS, Windows
 from platterwatch.schemas import TEMPERATURE
-from platterwatch.sources import topics
+from platterwatch.sources import parquet, topics
+from platterwatch.sources.files import Folder
 from platterwatch.sources.scratch import materialize
 from platterwatch.sources.versioned import VersionedTable
 
 
 def replay_quarantine(spark: SparkSession, quarantine: str, target: str) -> None:
-    """Publish the quarantined messages that can be repaired to the raw topic ``target``, corrected."""
-    topics.publish(repair_messages(VersionedTable(spark, quarantine, "reason").read()), target)
+    """Publish the quarantined messages that can be repaired to the raw topic ``target``, corrected, once each.
+
+    Every batch is first entered in a ledger beside the quarantine, then published under its key, then marked as sent.
+    So a later run sends only new messages, and completes a batch that was interrupted.
+    """
+    topic_id = hashlib.sha256(topics.qualified(spark, target).encode()).hexdigest()[:16]
+    ledger = Folder(spark, f"{quarantine}/_replayed/{topic_id}")
+    repaired = repair_messages(VersionedTable(spark, quarantine, "reason").read())
+    ledger.make()
+    entered = parquet.read_files(spark, ledger.path, repaired.schema)
+    parquet.append_once(repaired.join(entered, "message_id", "anti"), ledger.path, f"repair-{uuid.uuid4().hex}")
+
+    topics.prepare(spark, target)
+    bus, topic = topics.split_address(target)
+    for batch_key in sorted(set(ledger.names()) - set(ledger.names("_sent"))):
+        address = F.lit(topic).alias("topic"), topics.origin_key(F.lit(batch_key), "message_id")
+        messages = parquet.read_files(spark, ledger / batch_key, repaired.schema).select("payload", *address)
+        topics.publish_batch(messages, bus, batch_key)
+        ledger.make(f"_sent/{batch_key}")
 
 
 def backfill_results(
@@ -43,11 +62,12 @@ def backfill_results(
     kind = feed_named(feed)
     intake = Intake(kind.judge(kind.read(spark, source)))
     failed_disk = [F.when(F.col("failure"), F.col(name)).alias(name) for name in DISK]
-    summary = intake.valid.groupBy(event_date(), "vault_id", *failed_disk).agg(*moments(TEMPERATURE))
+    day = floor_to(event_ms(intake.valid), DAY_MS).alias("day_ts")
+    summary = intake.valid.groupBy(event_date(), day, "vault_id", *failed_disk).agg(*moments(TEMPERATURE))
     summary = materialize(summary, "vault-days")
 
-    statistics = roll_up(in_vaults(summary, vaults).withColumn("day_ts", day_start_ms("event_date")), windows)
-    disks = having(summary, *DISK).select(*VAULT_DAY, *DISK, F.col("count").alias("failures"))
+    statistics = roll_up(in_vaults(summary, vaults), windows)
+    disks = having(summary, *DISK).select(*VAULT_DAY, "day_ts", *DISK, F.col("count").alias("failures"))
     rankings = ranking_messages(ranking_of_disks(disks, windows), windows)
     messages = statistics_messages(statistics, windows).union(rankings)
     topics.publish_batch(messages, target, f"backfill-{uuid.uuid4().hex}")

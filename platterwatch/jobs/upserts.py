@@ -1,5 +1,7 @@
 """Tables that are kept current load by load. Each is divided by event day, and a load touches only its days."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from platterwatch.functions.moments import merged_moments, moments, temperature_
 from platterwatch.operators.common import complete, having, latest
 from platterwatch.operators.ranking_trends import daily_ranking, on_time, ranking_changes
 from platterwatch.schemas import TEMPERATURE
+from platterwatch.sources import parquet
 from platterwatch.sources.keyed import KeyedTable
 from platterwatch.sources.scratch import cached, materialize
 from platterwatch.sources.versioned import VersionedTable
@@ -26,10 +29,13 @@ class CurrentReadings:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, self._newest, "event_date", max_loads=8)
 
-    def apply(self, load: DataFrame) -> None:
-        """Insert the load's new readings, and let its newer versions replace stored ones."""
+    def apply(self, load: DataFrame, load_id: str | None = None) -> None:
+        """Insert the load's new readings, and let its newer versions replace stored ones.
+
+        A load that is already in is skipped. Without a ``load_id`` it is read once more, to be known by its content.
+        """
         versions = having(load, *self.KEY).select(event_date(), *self.KEY, *self.VERSION, *self.VALUES)
-        self.table.upsert(self._newest(versions))
+        self.table.upsert(self._newest(versions), load_id or _content_id(versions), remember=True)
 
     def read(self) -> DataFrame:
         """The current version of every reading."""
@@ -48,8 +54,8 @@ class DailyTemperature:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, "event_date")
 
-    def apply(self, load: DataFrame, load_id: str) -> None:
-        """Add a load, unless one with this id is already in."""
+    def apply(self, load: DataFrame, load_id: str | Collection[str]) -> None:
+        """Add a load, unless one with this id, or with these ids for its parts, is already in."""
         last_arrival = F.max("received_at").alias("received_at")
         summary = complete(load).groupBy(event_date(), "vault_id").agg(*moments(TEMPERATURE), last_arrival)
 
@@ -59,6 +65,12 @@ class DailyTemperature:
         with cached(summary):
             self.table.merge(summary, add_up, load_id)
 
+    def apply_new_files(self, source: str) -> None:
+        """Add the files under ``source`` that are not in yet. Each is known by its fully qualified path."""
+        spark = self.table.spark
+        if new := set(parquet.read_archive(spark, source).inputFiles()) - self.table.loads:
+            self.apply(parquet.read_archive(spark, *map(parquet.literal_path, new)), new)
+
     def read(self) -> DataFrame:
         """The statistics of every vault and day, with the latest arrival that they include."""
         return self.table.read().select(
@@ -85,3 +97,9 @@ class DailyRankings:
         corrections = materialize(ranking_changes(self.table.read(), final), "corrections")
         self.table.replace_partitions(final.join(corrections, "event_date", "semi"))
         return corrections
+
+
+def _content_id(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which do not depend on their order."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"content-{count}-{total}"

@@ -70,7 +70,8 @@ def judge(decoded: DataFrame) -> DataFrame:
         .when(F.col("has_blank"), "missing_field")
         .when(F.greatest(*(number.isNull() for number in numbers)), "bad_number")
     )
-    return typed.withColumn("reason", reason).drop("date_text", "has_blank")
+    judged = typed.withColumns({"reason": reason, "timestamp": F.unix_millis("event_time")})
+    return judged.drop("date_text", "has_blank")
 
 
 def judge_raw(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import day_start_ms, event_date
+from platterwatch.functions.days import DAY_MS, day_start_ms, event_date, event_ms, floor_to
 from platterwatch.functions.disks import disk_list, disks_text, failures_text
 from platterwatch.operators.common import having, top_places
 from platterwatch.operators.windows import ALL_WINDOWS, WINDOW_KEYS, Windows
@@ -29,9 +29,19 @@ def failed_disks(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def daily_failures(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The number of ``failures`` per day and vault. A repeated report counts again."""
-    dated = having(readings.where("failure").withColumn("event_date", event_date()), *VAULT_DAY)
-    return dated.groupBy(*keys, *VAULT_DAY).agg(F.count("*").alias("failures"))
+    """The number of ``failures`` per day and vault. A repeated report counts again.
+
+    The days of messages may lie beyond the dates of the calendar, so they also get their start as ``day_ts``.
+    """
+    day = {"event_date": event_date()}
+    if "timestamp" in readings.columns:
+        day["day_ts"] = floor_to(event_ms(readings), DAY_MS)
+    dated = having(readings.where("failure").withColumns(day), *day, "vault_id")
+    return dated.groupBy(*keys, *day, "vault_id").agg(F.count("*").alias("failures"))
+
+
+def _day(daily: DataFrame) -> str:
+    return "day_ts" if "day_ts" in daily.columns else "event_date"
 
 
 def add_up(counts: DataFrame) -> DataFrame:
@@ -59,17 +69,17 @@ def list_disks(disks: DataFrame, days: DataFrame | None = None) -> DataFrame:
 def days_in_windows(daily: DataFrame, windows: Windows) -> DataFrame:
     """Repeat each row for every window that holds its ``event_date``."""
     windows.require_whole_days()
-    return windows.assign(daily, day_start_ms("event_date"))
+    return windows.assign(daily, F.col("day_ts") if "day_ts" in daily.columns else day_start_ms("event_date"))
 
 
 def peak_days(daily: DataFrame, keys: Sequence[str] = WINDOW_KEYS) -> DataFrame:
     """Each vault's worst day within every group of ``keys``; the earliest if several are equally bad."""
-    return top_places(daily, [*keys, "vault_id"], [F.desc("failures"), "event_date"], 1).drop("place")
+    return top_places(daily, [*keys, "vault_id"], [F.desc("failures"), _day(daily)], 1).drop("place")
 
 
 def rank_vaults(peaks: DataFrame, keys: Sequence[str] = WINDOW_KEYS, places: int = TOP_PLACES) -> DataFrame:
     """The top vaults of every group of ``keys``, given one row per vault."""
-    return top_places(peaks, keys, [F.desc("failures"), "event_date", "vault_id"], places)
+    return top_places(peaks, keys, [F.desc("failures"), _day(peaks), "vault_id"], places)
 
 
 def rank_days(daily: DataFrame, places: int = TOP_PLACES) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import arrival_date, utc_date
+from platterwatch.functions.days import arrival_date, instant, utc_date
 from platterwatch.functions.fields import parse_decimal
 from platterwatch.operators.cleaning import UNDECODABLE
 from platterwatch.operators.common import latest
@@ -59,7 +59,7 @@ def reconcile(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
             F.bool_or(in_clean).alias("in_clean"),
             F.bool_and(in_raw & in_clean).alias("same"),
         )
-        .groupBy(utc_date(F.timestamp_millis("timestamp")).alias("event_date"))
+        .groupBy(utc_date(instant("timestamp")).alias("event_date"))
         .agg(
             F.count_if(~in_clean).alias("raw_only"),
             F.count_if(~in_raw).alias("clean_only"),

@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.functions import fields, json_shapes, records
+from platterwatch.functions.days import instant, utc_day
 from platterwatch.operators.cleaning import judge_typed
 from platterwatch.operators.common import computed_once
-from platterwatch.schemas import READING_FIELDS, TEMPERATURE
-
-# About 250,000 years either way. Much beyond that, a number of milliseconds does not fit a timestamp.
-TIME_LIMIT_MS = 8 * 10**15
+from platterwatch.schemas import TEMPERATURE
 
 # The fields of a cleaned message, in the order in which the cleaning service writes them.
 _CLEANED_FIELDS = {
@@ -35,22 +33,21 @@ _PLAIN_VALUES = {
 
 
 def lines_to_raw(lines: DataFrame) -> DataFrame:
-    """Turn each CSV ``line_text`` into a raw ``payload`` of all its fields, judged by its date alone."""
+    """Turn each CSV ``line_text`` into a raw ``payload`` of all its fields and its ``day``, judged by that alone."""
     split = computed_once(lines, {"fields": records.csv_fields(F.col("line_text"))})
-    return split.select(
-        F.to_json("fields").alias("payload"),
-        F.when(fields.parse_time(F.get("fields", 0)).isNull(), "bad_date").alias("reason"),
-    )
+    dated = computed_once(split, {"day": utc_day(fields.parse_time(F.get("fields", 0)))})
+    reason = F.when(F.isnull("day"), "bad_date")
+    return dated.select(F.to_json("fields").alias("payload"), "day", reason.alias("reason"))
 
 
 def cleaned_fields() -> list[Column]:
-    """The six fields of a reading as a cleaned message holds them."""
-    return [F.unix_millis("event_time").alias("timestamp"), *map(F.col, READING_FIELDS[1:])]
+    """The six fields of a judged record or message as a cleaned message holds them."""
+    return list(map(F.col, _CLEANED_FIELDS))
 
 
-def encode_cleaned(readings: DataFrame) -> DataFrame:
-    """One cleaned ``payload`` per reading."""
-    return readings.select(F.to_json(F.struct(*cleaned_fields())).alias("payload"))
+def encode_cleaned(readings: DataFrame, *more: Column) -> DataFrame:
+    """One cleaned ``payload`` per reading, beside any ``more`` columns."""
+    return readings.select(F.to_json(F.struct(*cleaned_fields())).alias("payload"), *more)
 
 
 def judge_cleaned(messages: DataFrame) -> DataFrame:
@@ -61,17 +58,16 @@ def judge_cleaned(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     parsed = messages.withColumn("plain", _plain_values(payload))
     parsed = parsed.withColumn("objects", _json_objects(F.when(F.col("plain").isNull(), payload)))
-    message = F.when(F.size("objects") == 1, F.get("objects", 0))
+    is_alone = (F.size("objects") == 2) & (F.get("objects", 1).timestamp == F.xxhash64(payload))
+    message = F.when(is_alone, F.get("objects", 0))
 
     def value(position: int, name: str, kind: str) -> Column:
         from_json = _json_string(message[name]) if kind == "string" else message[name]
         return F.coalesce(F.get("plain", position).try_cast(kind), from_json)
 
     values = {name: value(position, name, kind) for position, (name, kind) in enumerate(_CLEANED_FIELDS.items())}
-    millis = F.col("timestamp")
-    event_time = F.timestamp_millis(F.when(millis.between(-TIME_LIMIT_MS, TIME_LIMIT_MS), millis))
-    typed = computed_once(parsed, values).withColumn("event_time", event_time)
-    return judge_typed(typed.drop("plain", "objects", "timestamp"))
+    typed = computed_once(parsed, values).withColumn("event_time", instant("timestamp"))
+    return judge_typed(typed.drop("plain", "objects"))
 
 
 def _plain_values(payload: Column) -> Column:
@@ -82,12 +78,14 @@ def _plain_values(payload: Column) -> Column:
 
 
 def _json_objects(payload: Column) -> Column:
-    """The payload as the elements of an array, which exposes any text after the first object.
+    """The payload as the first element of an array, followed by an object that holds its hash.
+
+    That object comes second only if nothing but white space follows the payload's own.
 
     Text fields are read as variants, since a string column would also accept numbers and objects.
     """
     schema = ", ".join(f"{name} {kind.replace('string', 'variant')}" for name, kind in _CLEANED_FIELDS.items())
-    wrapped = F.concat(F.lit("["), payload, F.lit("]"))
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"timestamp":'), F.xxhash64(payload).cast("string"), F.lit("}]"))
     return F.from_json(wrapped, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
 
 

@@ -51,19 +51,20 @@ def ranking_messages(ranking: DataFrame, windows: Windows) -> DataFrame:
 
 
 def encode_statistics(statistics: DataFrame) -> DataFrame:
-    """One ``(topic, payload)`` message per row of temperature statistics."""
-    return statistics.select("topic", _json_array(*STATISTICS_FIELDS).alias("payload"))
+    """One ``(topic, payload)`` message per row of temperature statistics, with window and vault as its ``key``."""
+    key = F.concat_ws("/", "ts", "vault_id").alias("key")
+    return statistics.select("topic", _json_array(*STATISTICS_FIELDS).alias("payload"), key)
 
 
 def encode_rankings(rankings: DataFrame) -> DataFrame:
-    """One ``(topic, payload)`` message per row of ``topic``, ``ts`` and ``entries``."""
+    """One ``(topic, payload)`` message per row of ``topic``, ``ts`` and ``entries``, with ``ts`` as its ``key``."""
 
     def encode_entry(entry: Column) -> Column:
         disks = F.transform(entry.disks, lambda disk: F.array(disk.model, disk.serial_number))
         return _json_array(entry.vault_id, entry.failures, F.to_json(disks))
 
     entries = _json_array(F.transform("entries", encode_entry))
-    return rankings.select("topic", _json_array("ts", entries).alias("payload"))
+    return rankings.select("topic", _json_array("ts", entries).alias("payload"), F.expr("string(ts) AS key"))
 
 
 def _json_array(*elements: Column | str) -> Column:

@@ -7,7 +7,7 @@ windows add those rows up, so extra window sizes and very large vaults cost next
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import DAY_MS, floor_to
+from platterwatch.functions.days import DAY_MS, event_ms, floor_to
 from platterwatch.functions.moments import merged_moments, moments, temperature_summary
 from platterwatch.operators.windows import ALL_WINDOWS, WINDOW_KEYS, Windows
 from platterwatch.schemas import TEMPERATURE
@@ -25,7 +25,7 @@ def in_vaults(readings: DataFrame, vaults: VaultRange = WATCHED_VAULTS) -> DataF
 
 def daily_moments(readings: DataFrame, origin_ms: int = 0) -> DataFrame:
     """Temperature moments per vault and day. ``day_ts`` is the day's start; days count from ``origin_ms``."""
-    day = floor_to(F.unix_millis("event_time"), DAY_MS, origin_ms).alias("day_ts")
+    day = floor_to(event_ms(readings), DAY_MS, origin_ms).alias("day_ts")
     return readings.groupBy(day, "vault_id").agg(*moments(TEMPERATURE))
 
 

@@ -79,8 +79,9 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the archive load by load to a table in which corrections replace earlier versions."""
     table = upserts.CurrentReadings(spark, work_folder(spark, "current-readings"))
-    for load in arrival_loads(Tables(spark, data_dir).archive()).values():
-        table.apply(load)
+    for load_id, load in arrival_loads(Tables(spark, data_dir).archive()).items():
+        table.apply(load, load_id)
+    table.table.compact()
     return table.read()
 
 

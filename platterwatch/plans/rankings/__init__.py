@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platterwatch.functions.days import day_start_ms
 from platterwatch.functions.disks import disks_text
@@ -73,8 +74,10 @@ def rollup_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the archive as a stream that stays open, and return the windows that event time has passed."""
-    settings, table = Tables(spark, data_dir).new_stream("disk_readings")
-    window_results.ranking_table_job(spark, settings, table).catch_up()
+    tables = Tables(spark, data_dir)
+    settings, table = tables.new_stream("disk_readings")
+    latest_ms = tables.complete_readings().agg(F.max(F.unix_millis("event_time"))).first()[0]
+    window_results.ranking_table_job(spark, settings, table).take_backlog(latest_ms or 0)
     return parquet.read_files(spark, table, window_results.RANKING_TABLE_SCHEMA)
 
 

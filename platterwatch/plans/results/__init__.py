@@ -1,15 +1,17 @@
 """The six result topics: the deployment that fills them, its speed, and the consumers that read them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from platterwatch.jobs import derived_tables, republish
+from platterwatch.jobs import derived_tables, reconciliation, republish
 from platterwatch.operators import result_checks
 from platterwatch.operators.result_messages import decode_rankings
 from platterwatch.plans.tables import Tables
 from platterwatch.sources import reports, topics
 from platterwatch.sources.scratch import work_folder
-from platterwatch.streaming import evaluation, job, report_writer
-from platterwatch.streaming.deployment import Deployment
+from platterwatch.streaming import evaluation, report_writer
+from platterwatch.streaming.deployment import Deployment, replay_exports
 
 
 def stream_both_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,15 @@ def stream_both_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_checks.message_totals(topics.read_messages(spark, f"{output}/results"))
 
 
+def stream_export_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the CSV exports through both running queries and the report writer, and return the six reports."""
+    tables = Tables(spark, data_dir)
+    settings, output = tables.new_stream("csv_lines")
+    raw_topic = replace(settings, source=f"{output}/raw")
+    replay_exports(spark, tables.csv_files(), raw_topic, f"{output}/results", f"{output}/reports")
+    return report_writer.read_report_entries(spark, f"{output}/reports")
+
+
 def backfill_result_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all six result topics from the raw topic in one batch pass, and list their messages."""
     bus = work_folder(spark, "results")
@@ -66,7 +77,12 @@ def audit_published_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_checks.audit_rankings(decode_rankings(Tables(spark, data_dir).messages("result_messages")))
 
 
+def reconcile_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each run's published 3-day and 23-day results against the merge of its published daily ones."""
+    return reconciliation.reconcile_runs(Tables(spark, data_dir).published_results())[0]
+
+
 def _export(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     settings, folder = Tables(spark, data_dir).new_stream("result_messages")
-    job.catch_up(report_writer.report_jobs(spark, settings, folder, kind))
+    report_writer.report_job(spark, settings, folder, [kind]).catch_up()
     return reports.read_appended(spark, f"{folder}/{kind}", kind)

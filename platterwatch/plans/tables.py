@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platterwatch.operators import cleaning
 from platterwatch.operators.common import complete
 from platterwatch.operators.reading_messages import judge_cleaned
+from platterwatch.schemas import MESSAGE_SCHEMA
 from platterwatch.sources import csv_exports, parquet, topics
 from platterwatch.sources.scratch import work_folder
 from platterwatch.streaming.job import StreamSettings
@@ -39,6 +40,10 @@ class Tables:
         """The messages of a recorded topic."""
         return topics.read_messages(self.spark, self.path(table))
 
+    def published_results(self) -> DataFrame:
+        """What whole runs have published to the result topics."""
+        return parquet.read_files(self.spark, self.path("published_results"), f"run_id bigint, {MESSAGE_SCHEMA}")
+
     def cleaned_readings(self) -> DataFrame:
         """The usable readings of the cleaned topic."""
         return cleaning.valid(judge_cleaned(self.messages("clean_messages")))
@@ -50,6 +55,7 @@ class Tables:
         return path
 
     def new_stream(self, table: str) -> tuple[StreamSettings, str]:
-        """Settings to stream a table from its start, and a new path for the job's output."""
+        """Settings to stream a table from its start, one file per core at a time, and a new path for the output."""
         folder = work_folder(self.spark, "stream")
-        return StreamSettings(self.path(table), f"{folder}/checkpoint"), f"{folder}/output"
+        files = self.spark.sparkContext.defaultParallelism
+        return StreamSettings(self.path(table), f"{folder}/checkpoint", batch_limit=files), f"{folder}/output"

@@ -35,6 +35,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "csv", "line_text string", sep="\n", quote="", **_FILE_OPTIONS)
 
 
+def count_blank_lines(spark: SparkSession, path: str) -> int:
+    """The lines of nothing but white space, which the CSV reader passes over."""
+    return spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"\A[\x00-\x20]*\z")).count()
+
+
 def restore_exports(lines: DataFrame, path: str, piece_lines: int = 1_000_000) -> None:
     """Write a table of CSV lines out as files in a new folder, one subfolder per export.
 

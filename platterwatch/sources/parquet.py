@@ -1,5 +1,8 @@
 """Plain Parquet tables: reading them whole or as a stream, and appending a batch exactly once."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,9 +12,14 @@ from platterwatch.sources.files import Folder, watch_options
 _SUBFOLDER = "subfolder"
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     """A table of typed, unvalidated readings."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths)
+
+
+def literal_path(uri: str) -> str:
+    """The path under which a reader finds one of a DataFrame's ``inputFiles``, and no other file."""
+    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", unquote(uri))
 
 
 def stream_archive(spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """CSV reports: one ``topic=<name>`` folder per result topic, every file starting with the header."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from platterwatch.schemas import STATISTICS_FIELDS, TOP_PLACES
+from platterwatch.sources.files import Folder
 from platterwatch.sources.versioned import VersionedTable
 
 # The columns of each kind of report, in the order of its header.
@@ -28,9 +28,20 @@ def report_set(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, "topic", "csv", _OPTIONS)
 
 
-def report_appender(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append a stream of report rows to the report of each row's ``topic``, exactly once."""
-    return rows.writeStream.format("csv").partitionBy("topic").options(path=path, **_OPTIONS)
+def append_once(rows: DataFrame, path: str, batch_key: str) -> None:
+    """Append each row to the report of its ``topic``, unless this batch is there already.
+
+    The files are written to a hidden folder that is named after the batch once it is complete, and are then moved out
+    of it. A batch that runs again moves only what is left.
+    """
+    folder, pending = Folder(rows.sparkSession, path), f"_batches/{batch_key}"
+    if not folder.exists(pending):
+        with folder.staging() as staged:
+            rows.write.save(folder / staged, "csv", partitionBy="topic", **_OPTIONS)
+            folder.move_if_absent(staged, pending)
+    for report in folder.names(pending):
+        for file in folder.names(f"{pending}/{report}"):
+            folder.move_if_absent(f"{pending}/{report}/{file}", f"{report}/{file}")
 
 
 def read_appended(spark: SparkSession, path: str, kind: str) -> DataFrame:

@@ -16,11 +16,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return Folder(spark, _shared_folder(spark)).make_temporary(f"platterwatch-{name}")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the process that submits them."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 

@@ -4,31 +4,43 @@ A *bus* is ``kafka://host:9092`` or a folder, and a topic's *address* is ``<bus>
 several topics, list them (``kafka://host:9092/a,b``) or name the folder that holds them. A folder topic
 consists of Parquet files with a ``payload`` column. Either way, messages are read as ``message_id``,
 ``received_at``, ``topic`` and ``payload``, from the earliest one on.
+
+A Kafka address may end in client properties, as in ``kafka://host:9092/a?group.id=fleet&security.protocol=SSL``.
+A broker gets a message again when a task or batch is retried. So readings are sent under a key that names their
+*origin*, and readers count each origin once.
 """
 
-from collections.abc import Sequence
+import time
+from collections.abc import Mapping, Sequence
+from urllib.parse import parse_qsl, urlencode
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from platterwatch.schemas import MESSAGE_SCHEMA
 from platterwatch.sources import parquet
 from platterwatch.sources.files import Folder
+from platterwatch.sources.scratch import work_folder
 
 KAFKA = "kafka://"
-_OFFSET_BITS = 48
 
-# Sizes in bytes at which a single file is worth parsing on all cores, yet too small for Spark to split that far.
-_UNSPLIT_FILE_BYTES = range(2**19, 2**25)
+# The column in which messages from a broker have their origin.
+ORIGIN = "origin"
+
+# Keys of other producers, such as serial numbers, lack this and never make a message a repeat.
+_ORIGIN_PREFIX = "origin:"
+
+_OFFSET_BITS = 48
+_GROUP = "group.id"
 
 
-def read_messages(spark: SparkSession, address: str) -> DataFrame:
-    """All messages that the topics hold now."""
+def read_messages(spark: SparkSession, address: str, as_delivered: bool = False) -> DataFrame:
+    """All messages that the topics hold now. ``as_delivered`` stamps those of a folder with the time of their file."""
     if address.startswith(KAFKA):
         options = {**kafka_source_options(address), **_kafka_parallelism(spark)}
-        return from_kafka_records(spark.read.load(format="kafka", **options))
-    return _from_files(parquet.read_files(spark, address, MESSAGE_SCHEMA), address)
+        return from_kafka_records(spark.read.load(format="kafka", **options)).dropDuplicates([ORIGIN])
+    return _from_files(parquet.read_files(spark, address, MESSAGE_SCHEMA), as_delivered)
 
 
 def stream_messages(spark: SparkSession, address: str, batch_limit: int | None = None) -> DataFrame:
@@ -36,19 +48,16 @@ def stream_messages(spark: SparkSession, address: str, batch_limit: int | None =
     if address.startswith(KAFKA):
         options = {**kafka_source_options(address, batch_limit), **_kafka_parallelism(spark)}
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
-    return _from_files(parquet.stream_files(spark, address, MESSAGE_SCHEMA, batch_limit), address)
-
-
-def publish(payloads: DataFrame, address: str) -> None:
-    """Append one message per ``payload`` to a topic."""
-    messages, options = _addressed(payloads, address)
-    messages.write.options(**options).save(format=_format(address), mode="append")
+    return _from_files(parquet.stream_files(spark, address, MESSAGE_SCHEMA, batch_limit))
 
 
 def topic_writer(payloads: DataFrame, address: str) -> DataStreamWriter:
-    """The same for a stream: exactly once into a folder, at least once into Kafka."""
-    messages, options = _addressed(payloads, address)
-    return messages.writeStream.format(_format(address)).options(**options)
+    """Append one message per ``payload`` of a stream: exactly once into a folder, at least once into Kafka."""
+    bus, topic = split_address(address)
+    messages = payloads.withColumn("topic", F.lit(topic))
+    if address.startswith(KAFKA):
+        return to_kafka_records(messages).writeStream.format("kafka").options(**kafka_options(bus))
+    return _to_files(messages).writeStream.format("parquet").option("path", address)
 
 
 def publish_batch(messages: DataFrame, bus: str, batch_key: str) -> None:
@@ -59,28 +68,85 @@ def publish_batch(messages: DataFrame, bus: str, batch_key: str) -> None:
         parquet.append_once(_to_files(messages), bus, batch_key, subfolder=F.col("topic"))
 
 
+def publish_by_day(payloads: DataFrame, address: str, batch_key: str) -> None:
+    """Send each ``payload`` so that readers get those of an earlier ``day`` first. Any number of tasks share a day.
+
+    A folder takes a batch key only once, and all days in one step, with their files stamped in order. A broker gets one
+    day after the other, which keeps that order in each of its partitions.
+    """
+    spark, (bus, topic) = payloads.sparkSession, split_address(address)
+    folder = Folder(spark, work_folder(spark, "outbox") if address.startswith(KAFKA) else address)
+    with folder.staging() as staged:
+        messages = _to_files(payloads.withColumn("topic", F.lit(topic)), "day")
+        messages.hint("rebalance", "day").write.partitionBy("day").parquet(folder / staged)
+        days = [f"{staged}/{day}" for day in sorted(folder.names(staged), key=lambda day: int(day.partition("=")[2]))]
+        if address.startswith(KAFKA):
+            for day in days:
+                publish_batch(_numbered(spark.read.parquet(folder / day), batch_key), bus, batch_key)
+            return
+        for stamp, day in enumerate(days, start=time.time_ns() // 10**6):
+            folder.stamp_files(day, stamp)
+        folder.move_if_absent(staged, batch_key)
+
+
+def origin_key(*parts: Column | str) -> Column:
+    """A ``key`` that marks all messages with the same ``parts`` as one."""
+    return F.concat(F.lit(_ORIGIN_PREFIX), F.concat_ws("/", *parts)).alias("key")
+
+
+def forwarding_key(messages: DataFrame) -> Column:
+    """The ``key`` under which to pass on what is made of each of these messages."""
+    return origin_key(ORIGIN) if ORIGIN in messages.columns else origin_key("topic", "message_id")
+
+
 def prepare(spark: SparkSession, address: str) -> None:
     """Create a folder topic or bus, so that it can be read before anything is published to it."""
     if not address.startswith(KAFKA):
         Folder(spark, address).make()
 
 
+def qualified(spark: SparkSession, address: str) -> str:
+    """An address in the one form that all its spellings share."""
+    return without_properties(address).rstrip("/") if address.startswith(KAFKA) else Folder(spark, address).qualified
+
+
 def addresses(bus: str, names: Sequence[str]) -> str:
     """An address that covers these topics of a bus. On a folder bus it covers any others as well."""
-    return f"{bus.rstrip('/')}/{','.join(names)}" if bus.startswith(KAFKA) else bus
+    if not bus.startswith(KAFKA):
+        return bus
+    return with_properties(f"{without_properties(bus).rstrip('/')}/{','.join(names)}", _properties(bus))
 
 
 def split_address(address: str) -> tuple[str, str]:
-    """The bus and the topic of an address."""
-    bus, _, topic = address.rstrip("/").rpartition("/")
+    """The bus, with any client properties, and the topic of an address."""
+    bus, _, topic = without_properties(address).rstrip("/").rpartition("/")
     if address.startswith(KAFKA) and not bus.startswith(KAFKA):
-        raise ValueError(f"expected {KAFKA}<servers>/<topic>, got {address}")
-    return bus or ".", topic
+        raise ValueError(f"expected {KAFKA}<servers>/<topic>, got {without_properties(address)}")
+    return with_properties(bus or ".", _properties(address)), topic
+
+
+def with_properties(address: str, properties: Mapping[str, str]) -> str:
+    """Add client properties to a Kafka address. A folder has no use for them."""
+    if not address.startswith(KAFKA) or not properties:
+        return address
+    return f"{without_properties(address)}?{urlencode({**_properties(address), **properties})}"
+
+
+def without_properties(address: str) -> str:
+    """Just the place that an address names."""
+    return address.partition("?")[0] if address.startswith(KAFKA) else address
+
+
+def for_reader(address: str, name: str) -> str:
+    """Add ``name`` to the consumer group, if there is one. Jobs in one group would each get a part of the topic."""
+    group = _properties(address).get(_GROUP)
+    return with_properties(address, {_GROUP: f"{group}-{name}"}) if group else address
 
 
 def kafka_options(bus: str) -> dict[str, str]:
-    """Connector options that name the brokers."""
-    return {"kafka.bootstrap.servers": bus.removeprefix(KAFKA).rstrip("/")}
+    """Connector options that name the brokers and pass on the client properties."""
+    servers = without_properties(bus).removeprefix(KAFKA).rstrip("/")
+    return {f"kafka.{name}": value for name, value in {"bootstrap.servers": servers, **_properties(bus)}.items()}
 
 
 def kafka_source_options(address: str, batch_limit: int | None = None) -> dict[str, str]:
@@ -92,44 +158,44 @@ def kafka_source_options(address: str, batch_limit: int | None = None) -> dict[s
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the connector's rows. The id packs partition and offset, so it is unique in a topic."""
+    message_id = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    key = F.col("key").cast("string")
+    named = F.when(key.startswith(_ORIGIN_PREFIX), F.substr(key, F.lit(len(_ORIGIN_PREFIX) + 1)))
     return records.select(
-        (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
+        message_id.alias("message_id"),
         F.col("timestamp").alias("received_at"),
         "topic",
         F.col("value").cast("string").alias("payload"),
+        F.coalesce(named, F.concat_ws("/", "topic", message_id)).alias(ORIGIN),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """The connector's rows for messages. They carry no key, so they spread evenly over the partitions."""
-    return messages.select("topic", F.col("payload").alias("value"))
+    """The connector's rows for messages, under their ``key`` if they have one."""
+    return messages.select("topic", *{"key"} & set(messages.columns), F.col("payload").alias("value"))
 
 
-def _kafka_parallelism(spark: SparkSession) -> dict[str, str]:
-    """Split offset ranges over all cores, so that a topic with one partition is not parsed by one task."""
-    return {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+def _properties(address: str) -> dict[str, str]:
+    return dict(parse_qsl(address.partition("?")[2], keep_blank_values=True)) if address.startswith(KAFKA) else {}
 
 
-def _from_files(rows: DataFrame, address: str) -> DataFrame:
-    spark = rows.sparkSession
-    message_id = F.coalesce("message_id", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    messages = rows.select(message_id.alias("message_id"), "received_at", "topic", "payload")
-    if Folder(spark, address).file_size() in _UNSPLIT_FILE_BYTES:
-        return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
-    return messages
+def _numbered(messages: DataFrame, batch_key: str) -> DataFrame:
+    """Give messages origins that are the same in every attempt: their content, and a number among their copies."""
+    copies = messages.groupBy("topic", "payload").count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.select("topic", "payload", origin_key(F.lit(batch_key), F.md5("payload"), "copy"))
 
 
-def _to_files(messages: DataFrame) -> DataFrame:
-    return messages.select(F.current_timestamp().alias("received_at"), "topic", "payload")
+def _kafka_parallelism(spark: SparkSession) -> dict[str, str]:
+    """Split offset ranges over all cores, so that a topic with one partition is not parsed by one task."""
+    return {"minPartitions": str(spark.sparkContext.defaultParallelism)}
 
 
-def _format(address: str) -> str:
-    return "kafka" if address.startswith(KAFKA) else "parquet"
+def _from_files(rows: DataFrame, as_delivered: bool = False) -> DataFrame:
+    # One task gives its files in several folders the same name.
+    place = F.xxhash64(F.substring_index("_metadata.file_path", "/", -2), "_metadata.row_index")
+    stamp = F.col("_metadata.file_modification_time" if as_delivered else "received_at").alias("received_at")
+    return rows.select(F.coalesce("message_id", place).alias("message_id"), stamp, "topic", "payload")
 
 
-def _addressed(payloads: DataFrame, address: str) -> tuple[DataFrame, dict[str, str]]:
-    bus, topic = split_address(address)
-    messages = payloads.withColumn("topic", F.lit(topic))
-    if address.startswith(KAFKA):
-        return to_kafka_records(messages), kafka_options(bus)
-    return _to_files(messages), {"path": address}
+def _to_files(messages: DataFrame, *more: str) -> DataFrame:
+    return messages.select(F.current_timestamp().alias("received_at"), "topic", "payload", *more)

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from platterwatch.functions.days import micros, period_of
 from platterwatch.operators.common import having
@@ -32,22 +33,24 @@ def bursts_job(
     A burst is a session of failures at most ``gap`` apart. In a large vault it may go on for months, so the
     session state holds only its two ends, and its failures are counted from the job's history when it closes.
     """
-    readings = having(stream_archive(spark, settings), *_FAILURE_COLUMNS)
-    ended = (
-        with_session_clock(readings, settings, TICK)
-        .where("failure")
-        .groupBy("vault_id", F.session_window("event_time", f"{micros(gap)} microseconds"))
-        .agg(F.min("read_at").alias("first_time"), F.max("read_at").alias("last_time"))
-        .drop("session_window")
-    )
-    failures = readings.where("failure").select(*_FAILURE_COLUMNS)
 
     def settle(sessions: DataFrame, history: DataFrame, batch_key: str) -> None:
         bursts = _count_failures(history, sessions, gap).where(F.col("failed_disks") >= min_disks)
         parquet.append_once(bursts, target, batch_key)
 
+    def writer(run: StreamSettings) -> DataStreamWriter:
+        readings = having(stream_archive(spark, run), *_FAILURE_COLUMNS)
+        ended = (
+            with_session_clock(readings, run, TICK)
+            .where("failure")
+            .groupBy("vault_id", F.session_window("event_time", f"{micros(gap)} microseconds"))
+            .agg(F.min("read_at").alias("first_time"), F.max("read_at").alias("last_time"))
+            .drop("session_window")
+        )
+        failures = readings.where("failure").select(*_FAILURE_COLUMNS)
+        return settling_writer(ended, F.col("first_time"), failures, run, settle)
+
     Folder(spark, target).make()
-    writer = settling_writer(ended, F.col("first_time"), failures, settings, settle)
     return StreamJob(
         spark, "failure-bursts", settings, writer, _MERGE_BEFORE_SHUFFLE, small_state=True, meaning={"gap": gap}
     )

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import DAY_MS, micros, shifted
-from platterwatch.operators.reading_messages import TIME_LIMIT_MS
+from platterwatch.functions.days import DAY_MS, event_ms, micros, shifted
 from platterwatch.operators.windows import WINDOW_KEYS, Windows
 from platterwatch.sources.files import Folder
+from platterwatch.sources.topics import ORIGIN
 from platterwatch.streaming.job import StreamSettings
 
 # Group by these, and Spark emits each group once, when its window closes.
@@ -18,25 +18,35 @@ OPEN_WINDOW_KEYS = (*WINDOW_KEYS, "closes_at")
 # Operators that compare single readings with the watermark therefore wait one tick longer.
 TICK = timedelta(milliseconds=1)
 
-_END_OF_TIME_MS = TIME_LIMIT_MS + 10**15
+# To allow chains of aggregates, Spark judges lateness by the watermark of one batch earlier, and a closed window takes
+# rows for one more batch unless the job happens to stop. With a single aggregate that grace can be turned off.
+NO_GRACE = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+# Some 140,000 years, which is half of what a timestamp can hold. A held clock waits this long.
+_FOREVER_MS = 45 * 10**14
 _TWO_THOUSAND_YEARS = timedelta(days=730_485)
 
 
 def with_event_clock(readings: DataFrame, settings: StreamSettings, slack: timedelta = timedelta(0)) -> DataFrame:
     """Let the latest ``event_time`` of any of these readings, less the allowed delay, be the watermark.
 
-    When the job is told that its input has ended, one marker row moves the watermark past all times. The
-    marker goes no further than this step, so it cannot change a result.
+    When the job is told that its input is complete, one marker row moves the watermark to that time or past all
+    times. While the clock is held, nothing else does. The marker goes no further than this step, so it cannot
+    change a result.
     """
     spark = readings.sparkSession
     Folder(spark, settings.end_marker_folder).make()
+    delay_ms = micros(settings.delay + slack) // 1000
+    wait_ms = _FOREVER_MS if settings.hold_clock else delay_ms
+    watermark_ms = F.coalesce(F.col("value").try_cast("long") - delay_ms, F.lit(_FOREVER_MS))
     marker = spark.readStream.text(settings.end_marker_folder).select(
-        F.timestamp_millis(F.lit(_END_OF_TIME_MS)).alias("event_time"), F.lit(True).alias("is_marker")
+        F.timestamp_millis(F.least(watermark_ms, F.lit(_FOREVER_MS)) + wait_ms).alias("event_time"),
+        F.lit(True).alias("is_marker"),
     )
     is_reading = F.col("is_marker").isNull()
     return (
         readings.unionByName(marker, allowMissingColumns=True)
-        .withWatermark("event_time", f"{micros(settings.delay + slack)} microseconds")
+        .withWatermark("event_time", f"{wait_ms} milliseconds")
         # Catalyst would push later filters below the watermark, and then only failures or watched vaults
         # would move the clock. It pushes nothing through an observation.
         .observe("clock", F.count_if(is_reading).alias("readings"))
@@ -60,9 +70,13 @@ def in_open_windows(clocked: DataFrame, windows: Windows) -> DataFrame:
 
     ``F.window`` allows one size per aggregation, so three sizes would read and parse the source three times.
     Here each window's end takes over the role of event-time column, and one aggregation serves all sizes.
+
+    A message that a broker got twice from the same origin counts once. It is remembered until its window closes.
     """
-    windowed = windows.assign(clocked, F.unix_millis("event_time"))
-    return closing_at(windowed, F.col("ts") + F.col("window_days").cast("long") * DAY_MS)
+    windowed = windows.assign(clocked, event_ms(clocked))
+    end_ms = F.least("ts", F.lit(_FOREVER_MS)) + F.col("window_days").cast("long") * DAY_MS
+    closing = closing_at(windowed, end_ms)
+    return closing.dropDuplicates([ORIGIN, *OPEN_WINDOW_KEYS]) if ORIGIN in closing.columns else closing
 
 
 def closing_at(clocked: DataFrame, end_ms: Column) -> DataFrame:
@@ -71,6 +85,6 @@ def closing_at(clocked: DataFrame, end_ms: Column) -> DataFrame:
     Only one column of a stream may have the role of event time, so ``event_time`` becomes a plain column.
     """
     # The watermark starts at the epoch, so an earlier group would count as closed from the start.
-    end = F.timestamp_millis(F.greatest(end_ms, F.lit(1)))
+    end = F.timestamp_millis(F.least(F.greatest(end_ms, F.lit(1)), F.lit(_FOREVER_MS)))
     closes_at = end.alias("closes_at", metadata=clocked.schema["event_time"].metadata)
     return clocked.select("*", closes_at).withColumn("event_time", F.timestamp_micros(F.unix_micros("event_time")))

@@ -1,15 +1,19 @@
-"""The full deployment: the cleaning service feeding both standing queries."""
+"""Several jobs run as one: the cleaner feeding both standing queries, and the whole way from exports to reports."""
 
 from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from platterwatch.jobs.csv_runs import publish_exports
+from platterwatch.operators.result_messages import RANKING_PREFIX, STATISTICS_PREFIX, topic_name
 from platterwatch.operators.windows import ALL_WINDOWS, Windows
 from platterwatch.sources import topics
 from platterwatch.streaming import job
 from platterwatch.streaming.ingest import cleaning_job
 from platterwatch.streaming.job import RunSummary, StreamSettings
+from platterwatch.streaming.report_writer import report_job
 from platterwatch.streaming.window_results import ranking_job, temperature_job
 
 
@@ -25,7 +29,7 @@ class Deployment:
         topics.prepare(spark, cleaned)
         self.cleaner = cleaning_job(spark, settings.part("cleaner"), cleaned)
         # The cleaner writes one batch from many tasks at once. If the queries took only some of that at a
-        # time, its readings would make each other late.
+        # time, its readings would make each other late, unless the clock is held as in ``finish``.
         downstream = {"source": cleaned, "batch_limit": None}
         self.queries = [
             temperature_job(spark, settings.part("temperature", **downstream), target, "cleaned", windows),
@@ -43,4 +47,29 @@ class Deployment:
 
     def finish(self) -> dict[str, RunSummary]:
         """Pass a finite input through every stage and close its last windows."""
-        return job.catch_up([self.cleaner]) | job.finish(self.queries)
+        limit = self.cleaner.settings.batch_limit
+        bounded = [replace(query, settings=replace(query.settings, batch_limit=limit)) for query in self.queries]
+        return job.catch_up([self.cleaner]) | job.finish(bounded)
+
+
+def replay_exports(
+    spark: SparkSession, csv_path: str, settings: StreamSettings, bus: str, target: str, windows: Windows = ALL_WINDOWS
+) -> dict[str, RunSummary]:
+    """CSV exports -> the raw topic ``settings.source`` -> both queries -> ``bus`` -> CSV reports in ``target``.
+
+    The jobs run while the exports are published, and are then told that their input has ended. Days are published in
+    order, so no reading is late even without a delay. A stopped run goes on when it is started with its checkpoint.
+    """
+    topics.prepare(spark, settings.source)
+    names = [topic_name(prefix, size) for prefix in (STATISTICS_PREFIX, RANKING_PREFIX) for size in windows.days]
+    jobs = [
+        temperature_job(spark, settings.part("temperature"), bus, "raw", windows),
+        ranking_job(spark, settings.part("ranking"), bus, "raw", windows),
+        report_job(spark, settings.part("reports", source=topics.addresses(bus, names)), target),
+    ]
+
+    def publish() -> None:
+        publish_exports(spark, csv_path, settings.source, f"exports-{job.writer_id(spark, settings)}")
+        job.request_end(spark, settings.checkpoint)
+
+    return job.run(jobs, end_signal=settings.checkpoint, meanwhile=publish)

@@ -2,16 +2,19 @@
 
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from platterwatch.feeds import feed_named
+from platterwatch.functions.days import DAY_MS
+from platterwatch.operators import cleaning
 from platterwatch.operators.arrival import arrival_slice
 from platterwatch.operators.common import small_table
-from platterwatch.operators.histograms import quantile, with_positions
+from platterwatch.operators.latency import latency_percentiles, result_latencies
 from platterwatch.operators.result_messages import RANKING_PREFIX, STATISTICS_PREFIX, topic_name
 from platterwatch.operators.windows import ALL_WINDOWS, Windows
 from platterwatch.sources import topics
@@ -19,7 +22,8 @@ from platterwatch.streaming.job import StreamJob, StreamSettings, completed_batc
 from platterwatch.streaming.replay import Replay
 from platterwatch.streaming.window_results import ranking_job, temperature_job
 
-_DELIVERY_SCHEMA = "topic string, batches int, messages bigint, busy_ms bigint, latency_ms bigint, state_rows bigint"
+_EFFORT_SCHEMA = "topic string, batches int, messages_in bigint, busy_seconds double, peak_state_rows bigint"
+_SAMPLE_COUNTS = ["latency_samples", "distinct_latencies"]
 
 # The job that fills the result topics of each prefix.
 STANDING_QUERIES = {STATISTICS_PREFIX: temperature_job, RANKING_PREFIX: ranking_job}
@@ -44,78 +48,62 @@ def separate_jobs(
 
 
 def evaluate(
-    spark: SparkSession, settings: StreamSettings, target: str, feed: str = "raw", deliveries: int = 4
+    spark: SparkSession, settings: StreamSettings, target: str, feed: str = "raw", deliveries: int = 6
 ) -> DataFrame:
     """Replay a recorded topic through all six jobs at once, and report one row per result topic.
 
-    A message's latency runs from the release of its delivery until the job has taken that in and published
-    the windows that it closes. Throughput is messages per second that the job was busy. The checkpoint and
-    ``target`` must be new.
+    Every published result is a sample of latency: from the delivery of the reading that closed its window until the
+    result was delivered to its topic, both by the stamps of the topics. Throughput is messages per second that the job
+    was busy. The checkpoint and ``target`` must be new.
     """
     messages = topics.read_messages(spark, settings.source).select("received_at", "payload")
     replay = Replay(messages, arrival_slice(messages, deliveries), f"{settings.checkpoint}/replay")
-    jobs = separate_jobs(spark, replace(settings, source=replay.inbox), target, feed)
-    timings = []
+    jobs = separate_jobs(spark, replace(settings, source=replay.inbox, batch_limit=None), target, feed)
     with running(jobs) as queries:
-        watches = [_Stopwatch(job.name, query) for job, query in zip(jobs, queries)]
-
-        def time_all() -> None:
-            released_ms = time.time() * 1000
-            timings.extend(watch.until_settled(released_ms) for watch in watches)
-
+        efforts = [_Effort(job.name, query) for job, query in zip(jobs, queries)]
         for _ in replay:
-            time_all()
+            for effort in efforts:
+                effort.settle()
+        ended_ms = time.time_ns() // 10**6
         for job in jobs:
             job.mark_end()
-        time_all()
-    published = topics.read_messages(spark, topics.addresses(target, [job.name for job in jobs]))
-    return _summarise(small_table(spark, timings, _DELIVERY_SCHEMA), published.groupBy("topic").count())
+        for effort in efforts:
+            effort.settle()
+
+    readings = cleaning.valid(feed_named(feed).judge(topics.read_messages(spark, replay.inbox, as_delivered=True)))
+    results = topics.read_messages(spark, topics.addresses(target, [job.name for job in jobs]), as_delivered=True)
+    latencies = result_latencies(readings, results.withColumn("end_ms", _window_end()), settings.delay, ended_ms)
+    work = small_table(spark, [effort.totals() for effort in efforts], _EFFORT_SCHEMA)
+    report = work.join(latency_percentiles(latencies), "topic", "left").fillna(0, _SAMPLE_COUNTS)
+    rate = F.try_divide("messages_in", "busy_seconds")
+    return report.withColumns({"messages_out": F.col("latency_samples"), "messages_per_second": rate})
+
+
+def _window_end() -> Column:
+    """The end of a result message's window. Both kinds of message begin with its start."""
+    sizes = {topic_name(prefix, size): size for prefix in STANDING_QUERIES for size in ALL_WINDOWS.days}
+    days = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("topic")]
+    return F.regexp_extract("payload", r"-?\d+", 0).cast("long") + days.cast("long") * DAY_MS
 
 
 @dataclass
-class _Stopwatch:
+class _Effort:
+    """What a query has done, by its own progress reports."""
+
     topic: str
     query: StreamingQuery
-    last_batch: int = -1
+    batches: list[StreamingQueryProgress] = field(default_factory=list)
 
-    def until_settled(self, released_ms: float) -> tuple:
-        """Wait until the query has nothing left to do, and time its batches by their own progress reports."""
+    def settle(self) -> None:
+        """Wait until the query has nothing left to do."""
         self.query.processAllAvailable()
-        batches = completed_batches(self.query, after=self.last_batch)
-        self.last_batch = max((batch.batchId for batch in batches), default=self.last_batch)
-        busy_ms = [batch.durationMs["triggerExecution"] for batch in batches]
-        started_ms = [datetime.fromisoformat(batch.timestamp).timestamp() * 1000 for batch in batches]
+        self.batches += completed_batches(self.query, after=self.batches[-1].batchId if self.batches else -1)
+
+    def totals(self) -> tuple:
         return (
             self.topic,
-            len(batches),
-            sum(batch.sources[0].numInputRows for batch in batches),
-            sum(busy_ms),
-            round(max(map(sum, zip(started_ms, busy_ms)), default=released_ms) - released_ms),
-            max((state.numRowsTotal for batch in batches for state in batch.stateOperators), default=0),
-        )
-
-
-def _summarise(deliveries: DataFrame, published: DataFrame) -> DataFrame:
-    per_topic = (
-        with_positions(deliveries, ["topic"], "latency_ms", weight="messages")
-        .groupBy("topic")
-        .agg(
-            F.sum("batches").alias("batches"),
-            F.sum("messages").alias("messages_in"),
-            (F.sum("busy_ms") / 1000).alias("busy_seconds"),
-            quantile("latency_ms", 1, 2).alias("p50_latency_ms"),
-            quantile("latency_ms", 999, 1000).alias("p999_latency_ms"),
-            F.max("state_rows").alias("peak_state_rows"),
+            len(self.batches),
+            sum(batch.sources[0].numInputRows for batch in self.batches),
+            sum(batch.durationMs["triggerExecution"] for batch in self.batches) / 1000,
+            max((state.numRowsTotal for batch in self.batches for state in batch.stateOperators), default=0),
         )
-    )
-    return per_topic.join(published, "topic", "left").select(
-        "topic",
-        "batches",
-        "messages_in",
-        F.coalesce("count", F.lit(0)).alias("messages_out"),
-        "busy_seconds",
-        F.try_divide("messages_in", "busy_seconds").alias("messages_per_second"),
-        "p50_latency_ms",
-        "p999_latency_ms",
-        "peak_state_rows",
-    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from platterwatch.functions.days import DAY_MS, floor_to, utc_date
 from platterwatch.operators.common import having
@@ -15,6 +16,7 @@ from platterwatch.sources.versioned import VersionedTable
 from platterwatch.streaming.clock import OPEN_WINDOW_KEYS, in_open_windows, with_event_clock, with_session_clock
 from platterwatch.streaming.inputs import stream_archive, stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch, table_writer
+from platterwatch.streaming.window_results import window_job
 
 PERCENTILES = (50, 95, 99)
 PERCENTILES_SCHEMA = "window_days int, ts bigint, vault_id bigint, count bigint, " + ", ".join(
@@ -34,8 +36,6 @@ def percentiles_job(
 
     The state is one counter per whole degree. That is smaller than a quantile sketch, and has no error.
     """
-    readings = having(stream_archive(spark, settings), "event_time", "vault_id", TEMPERATURE)
-    windowed = in_open_windows(with_event_clock(readings, settings), windows)
     keys = [*WINDOW_KEYS, "vault_id"]
 
     def append(closed: DataFrame, batch_key: str) -> None:
@@ -43,10 +43,13 @@ def percentiles_job(
         rows = with_positions(closed, keys, TEMPERATURE).groupBy(*keys).agg(F.sum("weight").alias("count"), *columns)
         parquet.append_once(rows, target, batch_key)
 
+    def writer(run: StreamSettings) -> DataStreamWriter:
+        readings = having(stream_archive(spark, run), "event_time", "vault_id", TEMPERATURE)
+        windowed = in_open_windows(with_event_clock(readings, run), windows)
+        return each_batch(histogram(windowed, [*OPEN_WINDOW_KEYS, "vault_id"], TEMPERATURE), run, append)
+
     Folder(spark, target).make()
-    degrees = histogram(windowed, [*OPEN_WINDOW_KEYS, "vault_id"], TEMPERATURE)
-    writer = each_batch(degrees, settings, append)
-    return StreamJob(spark, "percentiles", settings, writer, small_state=True, meaning={"windows": windows})
+    return window_job(spark, "percentiles", settings, writer, windows=windows)
 
 
 def episodes_job(
@@ -58,23 +61,24 @@ def episodes_job(
     then lasts while the next hot day is less than two days away. The allowed delay rounds up to whole days.
     """
     day = F.timestamp_millis(floor_to(F.unix_millis("event_time"), DAY_MS))
-    readings = having(stream_archive(spark, settings), "serial_number", "event_time").withColumn("event_time", day)
     first, last = F.min(utc_date("read_at")), F.max(utc_date("read_at"))
-    episodes = (
-        with_session_clock(readings, settings)
-        .where(F.col(TEMPERATURE) >= hot_celsius)
-        .groupBy("serial_number", F.session_window("event_time", f"{2 * DAY_MS - 1} milliseconds"))
-        .agg(
-            first.alias("first_date"),
-            last.alias("last_date"),
-            (F.datediff(last, first) + 1).alias("hot_days"),
-            F.max(TEMPERATURE).alias("max_s194"),
+
+    def writer(run: StreamSettings) -> DataStreamWriter:
+        readings = having(stream_archive(spark, run), "serial_number", "event_time").withColumn("event_time", day)
+        episodes = (
+            with_session_clock(readings, run)
+            .where(F.col(TEMPERATURE) >= hot_celsius)
+            .groupBy("serial_number", F.session_window("event_time", f"{2 * DAY_MS - 1} milliseconds"))
+            .agg(
+                first.alias("first_date"),
+                last.alias("last_date"),
+                (F.datediff(last, first) + 1).alias("hot_days"),
+                F.max(TEMPERATURE).alias("max_s194"),
+            )
         )
-        .where(F.col("hot_days") >= min_days)
-        .drop("session_window")
-    )
-    meaning = {"hot_celsius": hot_celsius}
-    return StreamJob(spark, "overheat-episodes", settings, table_writer(episodes, target), meaning=meaning)
+        return table_writer(episodes.where(F.col("hot_days") >= min_days).drop("session_window"), target)
+
+    return StreamJob(spark, "overheat-episodes", settings, writer, meaning={"hot_celsius": hot_celsius})
 
 
 def baseline_alerts_job(spark: SparkSession, settings: StreamSettings, target: str, limits: str) -> StreamJob:
@@ -88,7 +92,6 @@ def baseline_alerts_job(spark: SparkSession, settings: StreamSettings, target: s
     alerts = (
         look_up(readings, table, ["vault_id", "model"], heavy=heaviest(table, "readings"))
         .where(F.col(TEMPERATURE) > F.col("limit_s194"))
-        .withColumn("timestamp", F.unix_millis("event_time"))
         .select("message_id", "timestamp", "serial_number", "model", "vault_id", TEMPERATURE, "limit_s194")
     )
     return StreamJob(spark, "baseline-alerts", settings, table_writer(alerts, target))

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from platterwatch.functions.days import shifted
 from platterwatch.operators.common import having
@@ -37,15 +38,17 @@ def failures_after_heat_job(
     A failure waits in state until the clock has passed it. If it has no hot readings by then, it gets one row
     with these null. A task pairs about ``cell_rows`` failures of one serial number with as many readings at most.
     """
-    readings = having(stream_archive(spark, settings), "serial_number", "event_time")
-    failures = with_event_clock(readings, settings, TICK).where("failure")
-    due = closing_at(failures, F.unix_millis("event_time")).groupBy("closes_at", *_READING).count().select(*_READING)
-    hot = readings.where(F.col(TEMPERATURE) >= hot_celsius).select(*_READING, TEMPERATURE)
 
     def settle(passed: DataFrame, history: DataFrame, batch_key: str) -> None:
         with heat_matches(passed, history, lookback, cell_rows) as matches:
             parquet.append_once(matches, target, batch_key)
 
+    def writer(run: StreamSettings) -> DataStreamWriter:
+        readings = having(stream_archive(spark, run), "serial_number", "event_time")
+        failures = with_event_clock(readings, run, TICK).where("failure")
+        due = closing_at(failures, F.unix_millis("event_time")).groupBy("closes_at", *_READING).count()
+        hot = readings.where(F.col(TEMPERATURE) >= hot_celsius).select(*_READING, TEMPERATURE)
+        return settling_writer(due.select(*_READING), shifted("event_time", -lookback), hot, run, settle)
+
     Folder(spark, target).make()
-    writer = settling_writer(due, shifted("event_time", -lookback), hot, settings, settle)
     return StreamJob(spark, "failures-after-heat", settings, writer, meaning={"hot_celsius": hot_celsius})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import event_date
-from platterwatch.operators.reading_messages import encode_cleaned
+from platterwatch.operators.reading_messages import cleaned_fields, encode_cleaned
 from platterwatch.schemas import READING_FIELDS, TEMPERATURE
 from platterwatch.sources import topics
 from platterwatch.streaming.inputs import stream_readings
@@ -21,7 +21,8 @@ _UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRo
 
 def cleaning_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:
     """Validate the raw topic and republish its valid readings to the cleaned topic ``target``."""
-    cleaned = encode_cleaned(stream_readings(spark, settings, "raw"))
+    readings = stream_readings(spark, settings, "raw")
+    cleaned = encode_cleaned(readings, topics.forwarding_key(readings))
     return StreamJob(spark, "cleaner", settings, topics.topic_writer(cleaned, target))
 
 
@@ -35,7 +36,7 @@ def deduplication_job(spark: SparkSession, settings: StreamSettings, target: str
     new_readings = (
         stream_readings(spark, settings, "cleaned")
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*READING_FIELDS)
+        .groupBy(*cleaned_fields())
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )

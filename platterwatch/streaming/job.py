@@ -6,17 +6,21 @@ import math
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from platterwatch.operators.cleaning import INTAKE
+from platterwatch.sources import topics
 from platterwatch.sources.files import Folder
-from platterwatch.sources.scratch import cached
+from platterwatch.sources.scratch import cached, is_single_machine
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +45,7 @@ _LOCAL_DISK_DEFAULTS = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 2
+_END_REQUEST = "end-requested"
 _session_settings_lock = threading.Lock()
 
 
@@ -50,22 +55,25 @@ class StreamSettings:
 
     ``source`` is a topic address or a folder. ``checkpoint`` holds the job's progress and state: start a
     job with the same one and it resumes. ``delay`` is how long, in event time, to wait for late readings.
-    ``batch_limit`` caps a micro-batch; without it a backlog is one batch, in which nothing is late.
+    ``batch_limit`` caps a micro-batch. With ``hold_clock`` readings do not advance event time, so none is late
+    whatever their order and however they are cut into batches.
     """
 
     source: str
     checkpoint: str
     delay: timedelta = timedelta(0)
     batch_limit: int | None = None
+    hold_clock: bool = False
 
     @property
     def end_marker_folder(self) -> str:
-        """Where ``finish`` announces that the input has ended."""
+        """Where a job is told that its input is complete, for good or up to some time."""
         return f"{self.checkpoint}/end-of-input"
 
     def part(self, name: str, **changes) -> "StreamSettings":
-        """Settings for one of several jobs that run together, with a checkpoint of its own."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}", **changes)
+        """Settings for one of several jobs that run together, with a checkpoint and a consumer group of its own."""
+        own = replace(self, checkpoint=f"{self.checkpoint}/{name}", **changes)
+        return replace(own, source=topics.for_reader(own.source, name))
 
 
 @dataclass
@@ -79,14 +87,18 @@ class RunSummary:
     _last_batch: int = field(default=-1, repr=False, compare=False)
 
     def update(self, query: StreamingQuery) -> None:
-        """Add the micro-batches that ``query`` has completed since the last call."""
+        """Add and log the micro-batches that ``query`` has completed since the last call. Losses are warnings."""
         for batch in completed_batches(query, after=self._last_batch):
+            late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            intake = batch.observedMetrics.get(INTAKE)
+            received, rejected = (intake.received, intake.rejected) if intake else (0, 0)
+            report = f"{query.name}, batch {batch.batchId}: {received} received, {rejected} rejected, {late} late"
+            log.log(logging.WARNING if rejected or late else logging.INFO, report)
             self._last_batch = batch.batchId
             self.batches += 1
-            self.late += sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-            if intake := batch.observedMetrics.get(INTAKE):
-                self.received += intake.received
-                self.rejected += intake.rejected
+            self.received += received
+            self.rejected += rejected
+            self.late += late
 
 
 def completed_batches(query: StreamingQuery, after: int) -> list[StreamingQueryProgress]:
@@ -102,12 +114,14 @@ class StreamJob:
     or failure rather than per disk or reading, therefore uses a quarter of the session's shuffle partitions.
 
     ``meaning`` holds the arguments that the state depends on. A checkpoint refuses to resume with others.
+
+    A job that keeps event time gives its ``writer`` as a function of the settings, so that a run can hold the clock.
     """
 
     spark: SparkSession
     name: str
     settings: StreamSettings
-    writer: DataStreamWriter
+    writer: DataStreamWriter | Callable[[StreamSettings], DataStreamWriter]
     overrides: Mapping[str, str] = field(default_factory=dict)
     small_state: bool = False
     meaning: Mapping[str, object] = field(default_factory=dict)
@@ -116,11 +130,13 @@ class StreamJob:
         """Start or resume the query. Without a ``trigger`` it runs until stopped."""
         checkpoint = Folder(self.spark, self.settings.checkpoint)
         self._require_same_meaning(checkpoint)
-        defaults = {**_STATE_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if checkpoint.is_local else {})}
-        overrides = {_SHUFFLE_PARTITIONS: str(self._state_partitions(checkpoint)), **self.overrides}
+        on_own_disk = checkpoint.is_local and is_single_machine(self.spark)
+        defaults = {**_STATE_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if on_own_disk else {})}
+        overrides = {_SHUFFLE_PARTITIONS: str(self._state_partitions()), **self.overrides}
+        writer = self.writer(self.settings) if callable(self.writer) else self.writer
         with _session_settings(self.spark, defaults, overrides):
             return (
-                self.writer.queryName(f"{self.name}-{_writer_id(checkpoint)}")
+                writer.queryName(f"{self.name}-{writer_id(self.spark, self.settings)}")
                 .trigger(**(trigger or {"processingTime": "0 seconds"}))
                 .start(checkpointLocation=checkpoint / "query")
             )
@@ -130,25 +146,39 @@ class StreamJob:
         if self.meaning and (first := _first_value(checkpoint, "meaning", meaning)) != meaning:
             raise ValueError(f"{checkpoint.path} was started with {first}, not {meaning}; use a new checkpoint")
 
-    def _state_partitions(self, checkpoint: Folder) -> int:
+    def _state_partitions(self) -> int:
         partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
-        if checkpoint.is_local and self.spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        if is_single_machine(self.spark) and self.spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
             partitions = self.spark.sparkContext.defaultParallelism
         return math.ceil(partitions / 4) if self.small_state else partitions
 
     def mark_end(self) -> None:
         """Tell the job that no more input will come, so that it closes everything that is still open."""
+        self._mark("end")
+
+    def _mark(self, time: str) -> None:
         self._require_same_meaning(Folder(self.spark, self.settings.checkpoint))
-        Folder(self.spark, self.settings.end_marker_folder).write_if_absent("end", "end\n")
+        Folder(self.spark, self.settings.end_marker_folder).write_if_absent(time, f"{time}\n")
 
     def catch_up(self) -> RunSummary:
         """Process all input that is there now and stop. Open windows stay open for the next run."""
         return catch_up([self])[self.name]
 
+    def take_backlog(self, complete_until_ms: int) -> RunSummary:
+        """As ``catch_up``, but nothing is late. Afterwards event time advances to ``complete_until_ms``."""
+        return _drain([self.holding_clock()], lambda job: job._mark(str(complete_until_ms)))[self.name]
+
     def finish(self) -> RunSummary:
-        """Process a finite input to its end and close its last windows. Any later input would be late."""
+        """Process a finite input to its end and close its last windows. Any later input would be late.
+
+        The readings of this run cannot make each other late, so the results do not depend on the ``batch_limit``.
+        """
         return finish([self])[self.name]
 
+    def holding_clock(self) -> "StreamJob":
+        """The same job, for a run in which readings do not advance event time."""
+        return replace(self, settings=replace(self.settings, hold_clock=True))
+
 
 @contextmanager
 def running(jobs: Sequence[StreamJob], **trigger) -> Iterator[list[StreamingQuery]]:
@@ -161,19 +191,68 @@ def running(jobs: Sequence[StreamJob], **trigger) -> Iterator[list[StreamingQuer
         yield queries
 
 
-def run(jobs: Sequence[StreamJob], summaries: dict[str, RunSummary] | None = None, **trigger) -> dict[str, RunSummary]:
-    """Run jobs side by side until all have ended. If one fails, the others are stopped."""
-    summaries = summaries or {job.name: RunSummary() for job in jobs}
+class _Supervisor:
+    """Keeps account of running queries, and raises the failure of any of them."""
+
+    def __init__(self, jobs: Sequence[StreamJob], queries: Sequence[StreamingQuery]) -> None:
+        self.queries = {job.name: query for job, query in zip(jobs, queries)}
+        self.summaries = {job.name: RunSummary() for job in jobs}
+
+    def poll(self) -> None:
+        for name, query in self.queries.items():
+            self.summaries[name].update(query)
+            if failure := query.exception():
+                raise failure
+
+    def wait_for(self, *actions: Callable[[], object]) -> None:
+        pool = ThreadPoolExecutor(len(actions))
+        outcomes = [pool.submit(action) for action in actions]
+        pool.shutdown(wait=False)
+        while wait(outcomes, _POLL_SECONDS).not_done:
+            self.poll()
+        self.poll()
+        for outcome in outcomes:
+            outcome.result()
+
+    def drain(self, jobs: Sequence[StreamJob], mark: Callable[[StreamJob], None]) -> None:
+        """Let each job take in all its input, and only then a marker, which must not overtake any reading."""
+
+        def drain_one(job: StreamJob) -> None:
+            self.queries[job.name].processAllAvailable()
+            # A query that was stopped returns at once, with input left.
+            if self.queries[job.name].isActive:
+                mark(job)
+                self.queries[job.name].processAllAvailable()
+
+        self.wait_for(*(partial(drain_one, job) for job in jobs))
+
+
+def run(
+    jobs: Sequence[StreamJob], end_signal: str | None = None, meanwhile: Callable[[], object] | None = None, **trigger
+) -> dict[str, RunSummary]:
+    """Run jobs side by side until all have ended. If one fails, the others are stopped.
+
+    ``meanwhile`` is called once they are running. When ``request_end`` is called for the folder ``end_signal``, they
+    take in the rest of their input, close their last windows and end. List a job after those that feed it.
+    """
     with running(jobs, **trigger) as queries:
-        active = {job.name: query for job, query in zip(jobs, queries)}
-        while active:
-            for name, query in list(active.items()):
-                ended = query.awaitTermination(_POLL_SECONDS)
-                summaries[name].update(query)
-                if ended:
-                    log.info("%s: %s", name, summaries[name])
-                    del active[name]
-    return summaries
+        supervisor = _Supervisor(jobs, queries)
+        if meanwhile:
+            supervisor.wait_for(meanwhile)
+        while active := [query for query in queries if query.isActive]:
+            if end_signal and Folder(jobs[0].spark, end_signal).exists(_END_REQUEST):
+                for _, stage in groupby(jobs, lambda job: topics.without_properties(job.settings.source)):
+                    supervisor.drain(list(stage), StreamJob.mark_end)
+                break
+            active[0].awaitTermination(_POLL_SECONDS)
+            supervisor.poll()
+        supervisor.poll()
+    return supervisor.summaries
+
+
+def request_end(spark: SparkSession, end_signal: str) -> None:
+    """Tell the jobs that ``run`` with this ``end_signal``, in any application, that no more input will come."""
+    Folder(spark, end_signal).write_if_absent(_END_REQUEST, "")
 
 
 def catch_up(jobs: Sequence[StreamJob]) -> dict[str, RunSummary]:
@@ -183,12 +262,14 @@ def catch_up(jobs: Sequence[StreamJob]) -> dict[str, RunSummary]:
 
 def finish(jobs: Sequence[StreamJob]) -> dict[str, RunSummary]:
     """``StreamJob.finish`` for several jobs side by side."""
-    # The end marker must not overtake readings. It may share their batch only if that takes all of them.
-    limited = any(job.settings.batch_limit is not None for job in jobs)
-    summaries = catch_up(jobs) if limited else None
-    for job in jobs:
-        job.mark_end()
-    return run(jobs, summaries, availableNow=True)
+    return _drain([job.holding_clock() for job in jobs], StreamJob.mark_end)
+
+
+def _drain(jobs: Sequence[StreamJob], mark: Callable[[StreamJob], None]) -> dict[str, RunSummary]:
+    with running(jobs) as queries:
+        supervisor = _Supervisor(jobs, queries)
+        supervisor.drain(jobs, mark)
+    return supervisor.summaries
 
 
 def keyed_batches(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> DataStreamWriter:
@@ -197,8 +278,8 @@ def keyed_batches(rows: DataFrame, settings: StreamSettings, handle: BatchHandle
     The key is the same when a batch runs again after a failure, and differs between checkpoints, so a sink
     can use it to take every batch exactly once.
     """
-    writer_id = _writer_id(Folder(rows.sparkSession, settings.checkpoint))
-    return rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{writer_id}-{number:09d}"))
+    writer = writer_id(rows.sparkSession, settings)
+    return rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{writer}-{number:09d}"))
 
 
 def each_batch(rows: DataFrame, settings: StreamSettings, handle: BatchHandler) -> DataStreamWriter:
@@ -218,8 +299,9 @@ def table_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
-def _writer_id(checkpoint: Folder) -> str:
-    return _first_value(checkpoint, "writer-id", uuid.uuid4().hex[:12])
+def writer_id(spark: SparkSession, settings: StreamSettings) -> str:
+    """A name that stays with a checkpoint, and that no other has."""
+    return _first_value(Folder(spark, settings.checkpoint), "writer-id", uuid.uuid4().hex[:12])
 
 
 def _first_value(checkpoint: Folder, name: str, value: str) -> str:

@@ -1,5 +1,6 @@
 """Replaying a recorded topic in the order in which it arrived."""
 
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,8 @@ class Replay:
                 self._folder.move_if_absent(staged, "waiting")
 
     def __iter__(self) -> Iterator[int]:
-        """Release the waiting deliveries in order, yielding each one's number once it is in the inbox."""
+        """Stamp and release the waiting deliveries in order, yielding each one's number once it is in the inbox."""
         for number in sorted(int(name.removeprefix("delivery=")) for name in self._folder.names("waiting")):
+            self._folder.stamp_files(f"waiting/delivery={number}", time.time_ns() // 10**6)
             self._folder.move_if_absent(f"waiting/delivery={number}", f"inbox/delivery-{number}")
             yield number

@@ -1,16 +1,20 @@
 """Consumers of the result topics: CSV reports, and tables of the current results."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platterwatch.operators import cleaning, failures
-from platterwatch.operators.common import latest
+from platterwatch.operators.common import having, latest
 from platterwatch.operators.result_messages import as_errors, judge_results, route
-from platterwatch.sources import reports, topics
+from platterwatch.schemas import TOP_PLACES
+from platterwatch.sources import parquet, reports, topics
+from platterwatch.sources.files import Folder
 from platterwatch.sources.keyed import KeyedTable
 from platterwatch.sources.versioned import Combine
-from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches, table_writer
+from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch, keyed_batches
 
 _RANKING_KEY = ("topic", "ts")
 _VERSION = ("received_at", "message_id")
@@ -19,22 +23,37 @@ _VERSION = ("received_at", "message_id")
 _RESULT_KEYS = {"ranking": _RANKING_KEY, "statistics": (*_RANKING_KEY, "vault_id")}
 
 
-def report_jobs(spark: SparkSession, settings: StreamSettings, target: str, kind: str) -> list[StreamJob]:
-    """Append the result messages of one ``kind``, statistics or ranking, to CSV reports in ``<target>/<kind>``.
+def report_job(
+    spark: SparkSession, settings: StreamSettings, target: str, kinds: Sequence[str] = tuple(reports.REPORT_SCHEMAS)
+) -> StreamJob:
+    """Append result messages to the CSV reports ``<target>/<kind>/topic=<topic>``, parsing each message once.
 
-    Messages of that kind that cannot be read, and those of unknown topics, go to ``<target>/<kind>-errors``.
+    The ``kinds`` are statistics and ranking. Messages of these that cannot be read, and those of unknown topics, go to
+    the table ``<target>/errors``.
     """
-    if kind not in reports.REPORT_SCHEMAS:
-        raise ValueError(f"unknown kind of report {kind!r}; expected one of {list(reports.REPORT_SCHEMAS)}")
-    judged = _judged(spark, settings, kind, "unknown")
-    rows = cleaning.drop_and_count(judged).select("topic", f"{kind}.*")
-    if kind == "ranking":
-        rows = failures.as_report(rows, _RANKING_KEY)
-    errors = f"{kind}-errors"
-    return [
-        StreamJob(spark, f"{kind}-reports", settings.part(kind), reports.report_appender(rows, f"{target}/{kind}")),
-        StreamJob(spark, errors, settings.part(errors), table_writer(as_errors(judged), f"{target}/{errors}")),
-    ]
+    if not kinds or set(kinds) - reports.REPORT_SCHEMAS.keys():
+        raise ValueError(f"unknown kinds of report {kinds!r}; expected some of {list(reports.REPORT_SCHEMAS)}")
+
+    def append(judged: DataFrame, batch_key: str) -> None:
+        for kind in kinds:
+            rows = cleaning.valid(judged).where(F.col("route") == kind).select("topic", f"{kind}.*")
+            rows = failures.as_report(rows, _RANKING_KEY) if kind == "ranking" else rows
+            reports.append_once(rows, f"{target}/{kind}", batch_key)
+        parquet.append_once(as_errors(judged), f"{target}/errors", batch_key)
+
+    for output in (*kinds, "errors"):
+        Folder(spark, target).make(output)
+    judged = _judged(spark, settings, kinds, "unknown").observe(cleaning.INTAKE, *cleaning.intake_counts())
+    return StreamJob(spark, "reports", settings, each_batch(judged, settings, append))
+
+
+def read_report_entries(spark: SparkSession, path: str) -> DataFrame:
+    """All reports of ``report_job``: a row per line of statistics and per filled ``place`` of a ranking."""
+    numbers = range(1, TOP_PLACES + 1)
+    places = (F.expr(f"struct(vault_id{n} AS vault_id, {n} AS place, failures{n} AS failures)") for n in numbers)
+    statistics, rankings = (reports.read_appended(spark, f"{path}/{kind}", kind) for kind in ("statistics", "ranking"))
+    entries = having(rankings.select(*_RANKING_KEY, F.inline(F.array(*places))), "vault_id")
+    return statistics.unionByName(entries, allowMissingColumns=True)
 
 
 def current_rankings_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:
@@ -62,9 +81,9 @@ def read_current_statistics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _current_results_job(spark: SparkSession, settings: StreamSettings, target: str, kind: str) -> StreamJob:
-    results = cleaning.drop_and_count(_judged(spark, settings, kind)).select("topic", *_VERSION, f"{kind}.*")
+    results = cleaning.drop_and_count(_judged(spark, settings, [kind])).select("topic", *_VERSION, f"{kind}.*")
     newest = _newest(kind)
-    table = KeyedTable(spark, target, newest)
+    table = KeyedTable(spark, target, newest, live=True)
     table.stored.create(newest(results))
     writer = keyed_batches(results, settings, lambda batch, key: table.upsert(newest(batch), key))
     return StreamJob(spark, f"current-{kind}", settings, writer)
@@ -74,6 +93,6 @@ def _newest(kind: str) -> Combine:
     return partial(latest, keys=_RESULT_KEYS[kind], version=_VERSION)
 
 
-def _judged(spark: SparkSession, settings: StreamSettings, kind: str, *other_routes: str) -> DataFrame:
+def _judged(spark: SparkSession, settings: StreamSettings, kinds: Sequence[str], *other_routes: str) -> DataFrame:
     messages = topics.stream_messages(spark, settings.source, settings.batch_limit)
-    return judge_results(messages.where(route().isin(kind, *other_routes)), [kind])
+    return judge_results(messages.where(route().isin(*kinds, *other_routes)), kinds)

@@ -12,10 +12,6 @@ from platterwatch.streaming.job import StreamJob, StreamSettings, running
 from platterwatch.streaming.replay import Replay
 from platterwatch.streaming.window_results import temperature_table_job
 
-# To allow chains of stateful operators, Spark judges lateness by the watermark of one batch earlier. With
-# a single operator that grace can be turned off, and a day is shut as soon as a later one has been seen.
-_NO_GRACE = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
 
 def strict_daily_job(
     spark: SparkSession, settings: StreamSettings, target: str, vaults: VaultRange = WATCHED_VAULTS
@@ -25,7 +21,7 @@ def strict_daily_job(
     A reading is dropped if an earlier micro-batch held a reading, of any vault, from a later day.
     """
     daily = temperature_table_job(spark, settings, target, "cleaned", ONE_DAY, vaults)
-    return replace(daily, name="strict-daily", overrides={**daily.overrides, **_NO_GRACE})
+    return replace(daily, name="strict-daily")
 
 
 def replay_by_arrival_day(spark: SparkSession, settings: StreamSettings, target: str) -> None:

@@ -5,7 +5,10 @@ when any usable reading's time reaches its end plus the allowed delay. A reading
 its day still counts in the longer windows that are open.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from platterwatch.functions.moments import moments, temperature_summary
 from platterwatch.operators import failures
@@ -15,7 +18,7 @@ from platterwatch.operators.windows import ALL_WINDOWS, WINDOW_KEYS, Windows
 from platterwatch.schemas import TEMPERATURE
 from platterwatch.sources import parquet, topics
 from platterwatch.sources.files import Folder
-from platterwatch.streaming.clock import OPEN_WINDOW_KEYS, in_open_windows, with_event_clock
+from platterwatch.streaming.clock import NO_GRACE, OPEN_WINDOW_KEYS, in_open_windows, with_event_clock
 from platterwatch.streaming.inputs import stream_readings
 from platterwatch.streaming.job import StreamJob, StreamSettings, each_batch, table_writer
 
@@ -44,12 +47,14 @@ def temperature_job(
     vaults: VaultRange = WATCHED_VAULTS,
 ) -> StreamJob:
     """Publish temperature statistics to one topic per window size on the bus ``target``."""
-    statistics = closed_statistics(stream_readings(spark, settings, feed), settings, windows, vaults)
-    messages = statistics_messages(statistics, windows)
+
+    def writer(run: StreamSettings) -> DataStreamWriter:
+        statistics = closed_statistics(stream_readings(spark, run, feed), run, windows, vaults)
+        messages = statistics_messages(statistics, windows)
+        return each_batch(messages, run, lambda batch, key: topics.publish_batch(batch, target, key))
+
     topics.prepare(spark, target)
-    writer = each_batch(messages, settings, lambda batch, key: topics.publish_batch(batch, target, key))
-    meaning = {"windows": windows, "vaults": vaults}
-    return StreamJob(spark, "temperature", settings, writer, small_state=True, meaning=meaning)
+    return window_job(spark, "temperature", settings, writer, windows=windows, vaults=vaults)
 
 
 def temperature_table_job(
@@ -61,9 +66,11 @@ def temperature_table_job(
     vaults: VaultRange = None,
 ) -> StreamJob:
     """Append the temperature statistics of closed windows, which may slide, to the table ``target``."""
-    statistics = closed_statistics(stream_readings(spark, settings, feed), settings, windows, vaults)
-    writer, meaning = table_writer(statistics, target), {"windows": windows, "vaults": vaults}
-    return StreamJob(spark, "temperature-table", settings, writer, small_state=True, meaning=meaning)
+
+    def writer(run: StreamSettings) -> DataStreamWriter:
+        return table_writer(closed_statistics(stream_readings(spark, run, feed), run, windows, vaults), target)
+
+    return window_job(spark, "temperature-table", settings, writer, windows=windows, vaults=vaults)
 
 
 def ranking_job(
@@ -80,10 +87,13 @@ def ranking_job(
         ranking = failures.list_disks(disks, _places(failures.vault_totals(disks)))
         topics.publish_batch(ranking_messages(ranking, windows), target, batch_key)
 
+    def writer(run: StreamSettings) -> DataStreamWriter:
+        closed = failures.failed_disks(_windowed(spark, run, feed, windows), OPEN_WINDOW_KEYS)
+        return each_batch(closed.drop("closes_at"), run, publish)
+
+    windows.require_whole_days()
     topics.prepare(spark, target)
-    closed = failures.failed_disks(_in_whole_day_windows(spark, settings, feed, windows), OPEN_WINDOW_KEYS)
-    writer = each_batch(closed.drop("closes_at"), settings, publish)
-    return StreamJob(spark, "ranking", settings, writer, small_state=True, meaning={"windows": windows})
+    return window_job(spark, "ranking", settings, writer, windows=windows)
 
 
 def ranking_table_job(
@@ -94,14 +104,26 @@ def ranking_table_job(
     def append(daily: DataFrame, batch_key: str) -> None:
         parquet.append_once(_places(daily).select(*WINDOW_KEYS, "place", "vault_id", "failures"), target, batch_key)
 
+    def writer(run: StreamSettings) -> DataStreamWriter:
+        return each_batch(failures.daily_failures(_windowed(spark, run, feed, windows), OPEN_WINDOW_KEYS), run, append)
+
+    windows.require_whole_days()
     Folder(spark, target).make()
-    closed = failures.daily_failures(_in_whole_day_windows(spark, settings, feed, windows), OPEN_WINDOW_KEYS)
-    writer = each_batch(closed, settings, append)
-    return StreamJob(spark, "ranking-table", settings, writer, small_state=True, meaning={"windows": windows})
+    return window_job(spark, "ranking-table", settings, writer, windows=windows)
 
 
-def _in_whole_day_windows(spark: SparkSession, settings: StreamSettings, feed: str, windows: Windows) -> DataFrame:
-    windows.require_whole_days()
+def window_job(
+    spark: SparkSession,
+    name: str,
+    settings: StreamSettings,
+    writer: Callable[[StreamSettings], DataStreamWriter],
+    **meaning: object,
+) -> StreamJob:
+    """A job with one aggregate over windows. A window takes no reading after the batch that passed its end."""
+    return StreamJob(spark, name, settings, writer, NO_GRACE, small_state=True, meaning=meaning)
+
+
+def _windowed(spark: SparkSession, settings: StreamSettings, feed: str, windows: Windows) -> DataFrame:
     return in_open_windows(with_event_clock(stream_readings(spark, settings, feed), settings), windows)
 
 

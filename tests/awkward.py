@@ -12,6 +12,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests import builders
@@ -43,6 +44,7 @@ def write_tables(folder: Path, seed: int = 7) -> str:
         (folder / f"{name}.parquet").mkdir()
         for part in range(2):
             pq.write_table(builders.as_table(rows[part::2]), folder / f"{name}.parquet" / f"part-{part}.parquet")
+    _write_runs(builders.as_table(tables["result_messages"]), folder)
     return str(folder)
 
 
@@ -50,9 +52,15 @@ def write_empty_tables(folder: Path) -> str:
     schemas = {"disk_readings": builders.ARCHIVE, "csv_lines": builders.LINES}
     for name in (*schemas, "raw_messages", "clean_messages", "result_messages"):
         pq.write_table(schemas.get(name, builders.MESSAGES).empty_table(), folder / f"{name}.parquet")
+    _write_runs(builders.MESSAGES.empty_table(), folder)
     return str(folder)
 
 
+def _write_runs(messages: pa.Table, folder: Path) -> None:
+    runs = pa.array([number % 3 for number in range(len(messages))], pa.int64())
+    pq.write_table(messages.append_column("run_id", runs), folder / "published_results.parquet")
+
+
 def _moment(rng: random.Random, day: int) -> datetime:
     return at(day, microseconds=rng.choice([0, 0, 0, 1, -1, 999, rng.randrange(86_400 * 10**6)]))
 

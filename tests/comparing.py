@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from platterwatch.plans.sql import statement
 
-TABLES = ("disk_readings", "csv_lines", "raw_messages", "clean_messages", "result_messages")
+TABLES = ("disk_readings", "csv_lines", "raw_messages", "clean_messages", "result_messages", "published_results")
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -101,7 +101,8 @@ def test_cleaned_messages_round_time_down_and_survive_a_round_trip(spark):
 def test_cleaned_messages_need_the_right_types_but_not_valid_values(spark):
     usable = [cleaned_payload(serial="lower case", degrees=-300, extra={"deep": [1]}), cleaned_payload(serial="5")]
     mistyped = [{"serial": 5}, {"model": ["M"]}, {"model": None}, {"vault": "1"}, {"degrees": 1.5}, {"failure": "true"}]
-    broken = [None, "{}", cleaned_payload()[:-1], cleaned_payload() + " x", cleaned_payload(timestamp=2**62)]
+    broken = [None, "{}", cleaned_payload()[:-1], *(cleaned_payload() + rest for rest in (" x", "]", "] x", ",{}]"))]
+    usable += [cleaned_payload(timestamp=millis) for millis in (2**62, 2**63 - 1, -(2**63))]
     payloads = [*usable, *(cleaned_payload(**fields) for fields in mistyped), *broken]
     reasons = in_order(judge_cleaned(messages(spark, payloads)), "reason")
     assert reasons == [(None,)] * len(usable) + [("unusable",)] * (len(mistyped) + len(broken))

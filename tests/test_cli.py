@@ -86,6 +86,25 @@ def test_archive_commands_write_tables_that_the_library_reads(spark, run, feed,
     assert rows_of(upserts.DailyTemperature(spark, f"{tmp_path}/daily").read(), "count") == [(1,), (1,)]
 
 
+def test_an_upsert_counts_each_file_once_however_its_path_is_spelled(spark, run, feed, tmp_path):
+    feed.deliver([reading(1)])
+    run("upsert daily-temperature --source @source --target @daily")
+    feed.deliver([reading(1), reading(1)])
+    max(Path(feed.source).iterdir()).rename(f"{feed.source}/[new] 100%.parquet")
+    for source in ("@source", "file://@source/", "@source/../source"):
+        run(f"upsert daily-temperature --source {source} --target @daily")
+    assert rows_of(upserts.DailyTemperature(spark, f"{tmp_path}/daily").read(), "count") == [(3,)]
+
+
+def test_a_replay_and_a_live_command_that_is_told_to_end_both_close_all_windows(spark, run, exports, tmp_path):
+    run("replay --exports @exports --source @raw --results @results --target @reports --checkpoint @replay --days 1")
+    run("end --checkpoint @live")
+    run("stream temperature --source @raw --target @again --checkpoint @live --days 1")
+    replayed = rows_of(reports.read_appended(spark, f"{tmp_path}/reports/statistics", "statistics"))
+    assert len(replayed) == 5
+    assert replayed == rows_of(decode_statistics(topics.read_messages(spark, f"{tmp_path}/again")))
+
+
 def test_compaction_leaves_one_version_of_each_reading_in_the_files(spark, run, feed, tmp_path):
     for degrees in (20, 21):
         feed.deliver([reading(1, degrees=degrees)])

@@ -35,12 +35,12 @@ def test_any_line_written_as_csv_splits_back_into_its_fields(spark, records):
 def test_publishing_keeps_every_field_of_well_dated_lines(spark, tmp_path):
     date = record()[0]
     kept = [[date], [date, "", " a ", 'q"', "b,c", "\\", ""], [date, *map(str, range(30_000))], [date]]
-    write_export(tmp_path / "in/a.csv", [*kept, ["2023-04-01", "x"], ["# comment"]], header=[date, "header"])
+    write_export(tmp_path / "in/a.csv", [*kept, ["2023-04-01", "x"], ["# comment"], [], [" "]], header=[date, "header"])
 
     counts = csv_runs.publish_exports(spark, str(tmp_path / "in"), str(tmp_path / "raw"))
 
     published = rows_of(topics.read_messages(spark, str(tmp_path / "raw")), "message_id", "topic", "payload")
-    assert counts == IntakeCounts(received=6, rejected=2)
+    assert counts == IntakeCounts(received=8, rejected=4)
     assert sorted(json.loads(payload) for *_, payload in published) == sorted(kept)
     assert len({message_id for message_id, *_ in published}) == 4
     assert {topic for _, topic, _ in published} == {"raw"}
@@ -65,6 +65,8 @@ def test_temperature_reports_have_their_header_and_a_rerun_replaces_them(spark,
     csv_runs.write_temperature_reports(spark, str(source), target)
     assert report_lines(spark, target, "query1_3days") == [header, f"{millis(-1)},1001,1,31.0,NaN"]
     assert rows_of(reports.report_set(spark, target).read(), "vault_id") == [(1001,)] * 3
+    assert rows_of(spark.read.csv(target, header=True), "vault_id") == [("1001",)] * 3
+    assert rows_of(spark.read.csv(f"{target}/topic=query1_day", header=True), "vault_id") == [("1001",)]
 
 
 def test_ranking_reports_leave_unused_places_empty(spark, tmp_path):

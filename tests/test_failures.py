@@ -61,8 +61,8 @@ def test_a_ranking_message_is_nested_json_and_decodes_to_the_same_entries(spark)
     rankings = result_messages.with_topic(entries, "query2", (1,))
     encoded = result_messages.encode_rankings(rankings)
 
-    ((topic, payload),) = rows_of(encoded)
-    assert topic == "query2_day"
+    ((topic, payload, key),) = rows_of(encoded)
+    assert (topic, key) == ("query2_day", str(millis(1)))
     assert json.loads(payload) == [millis(1), [[7, 2, [["M", 'q"\\\n'], ["M", "é"]]], [5, 1, [["M", "]]"]]]]]
     assert result_messages.decode_rankings(encoded).collect() == rankings.collect()
 
@@ -72,7 +72,7 @@ def test_a_statistics_message_carries_a_bare_nan_and_loses_no_digit(spark):
     statistics = result_messages.with_topic(temperature_stats(readings, Windows((7,))), "query1", (7,))
     encoded = result_messages.encode_statistics(statistics)
 
-    assert rows_of(encoded)[0] == ("query1_7days", f"[{millis(-1)},1000,1,30.0,NaN]")
+    assert rows_of(encoded)[0] == ("query1_7days", f"[{millis(-1)},1000,1,30.0,NaN]", f"{millis(-1)}/1000")
     single, several = rows_of(result_messages.decode_statistics(encoded))
     assert math.isnan(single[-1])
     assert several == rows_of(statistics)[1]

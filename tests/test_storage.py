@@ -1,15 +1,18 @@
 """Stored tables, the jobs that maintain them, and the addresses of topics."""
 
 import itertools
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from platterwatch.jobs import derived_tables, retention, upserts
+from platterwatch.jobs import derived_tables, republish, retention, upserts
 from platterwatch.sources import parquet, scratch, topics
 from platterwatch.sources.keyed import KeyedTable
-from platterwatch.sources.versioned import VersionedTable
+from platterwatch.sources.versioned import VersionedTable, store
+from platterwatch.streaming.job import StreamSettings
 from tests.builders import at, failed, frame, message, raw_payload, reading, rows_of
 
 
@@ -70,7 +73,7 @@ def test_a_table_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path)
         table.replace(counters(spark, (1, count)))
 
     assert rows_of(table.read()) == [(1, 14)]
-    assert len(table.superseded()) == 11 and str(earlier_run) in table.superseded()
+    assert len(table.superseded()) == 11 and str(tmp_path / "_superseded" / earlier_run.name) in table.superseded()
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -166,14 +169,14 @@ def test_quarantine_has_one_folder_per_reason(spark, tmp_path):
     payloads = [raw_payload(), None, "", raw_payload(serial="x")]
     stored = derived_tables.store_quarantine(frame(spark, [message(payload) for payload in payloads]), str(tmp_path))
     assert rows_of(stored, "reason", "payload") == [("bad_serial", payloads[3]), ("not_array", ""), ("not_array", None)]
-    assert sorted(folder.name for folder in tmp_path.glob("*/reason=*")) == ["reason=bad_serial", "reason=not_array"]
+    assert sorted(folder.name for folder in tmp_path.glob("reason=*")) == ["reason=bad_serial", "reason=not_array"]
 
 
 def test_work_folders_lie_in_the_shared_folder_that_the_session_names(spark):
-    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
+    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     first, second = (scratch.work_folder(spark, "test") for _ in range(2))
     assert first != second
-    assert shared is None or first.startswith(shared)
+    assert Path(first).parent == Path(second).parent == Path(shared)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -193,11 +196,72 @@ def test_kafka_topics_are_read_from_the_earliest_message():
         topics.kafka_source_options("kafka://one:9092")
 
 
+def test_client_properties_reach_readers_and_writers_and_each_job_has_its_own_group():
+    bus = topics.with_properties("kafka://one:9092", {"group.id": "fleet", "ssl.truststore.location": "/a b/c?&="})
+    common = {"kafka.bootstrap.servers": "one:9092", "kafka.ssl.truststore.location": "/a b/c?&="}
+    assert topics.kafka_options(bus) == {**common, "kafka.group.id": "fleet"}
+    source = StreamSettings(topics.addresses(bus, ["a"]), "state").part("ranking").source
+    own = {"kafka.group.id": "fleet-ranking", "subscribe": "a", "startingOffsets": "earliest"}
+    assert topics.kafka_source_options(source) == {**common, **own}
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     records = spark.sql(
-        "SELECT 'raw' topic, partition, 7L `offset`, timestamp_seconds(0) timestamp, encode('[\"é\"]', 'UTF-8') value "
-        "FROM VALUES (0), (1) AS records (partition)"
+        "SELECT 'raw' topic, partition, 7L `offset`, timestamp_seconds(0) timestamp, binary(NULL) key, "
+        "encode('[\"é\"]', 'UTF-8') value FROM VALUES (0), (1) AS records (partition)"
     )
     messages = topics.from_kafka_records(records)
     assert rows_of(messages, "message_id", "payload") == [(7, '["é"]'), (2**48 + 7, '["é"]')]
     assert topics.to_kafka_records(messages).first().asDict() == {"topic": "raw", "value": '["é"]'}
+
+
+def test_a_broker_gets_exports_day_by_day_under_keys_that_a_retry_repeats(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(topics, "publish_batch", lambda rows, *_: sent.append(rows_of(rows, "payload", "key")))
+    payloads = spark.sql("SELECT * FROM VALUES ('b', 10), ('a', 9), ('b', 10) AS lines (payload, day)")
+    for _ in range(2):
+        topics.publish_by_day(payloads, "kafka://one:9092/raw", "monday")
+    assert [[payload for payload, _ in batch] for batch in sent] == [["a"], ["b", "b"]] * 2
+    assert sent[:2] == sent[2:] and len({key for batch in sent for _, key in batch}) == 3
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_any_reader_sees_only_the_last_run_that_succeeded(spark, tmp_path, partition_by):
+    (tmp_path / "_notes.txt").write_text("not the table's")
+    store(counters(spark, (1, 10), (2, 20)), str(tmp_path), partition_by)
+    store(counters(spark, (1, 11)), str(tmp_path), partition_by)
+    with pytest.raises(Exception, match="lost"):
+        store(spark.range(9).selectExpr("1 part", "if(id < 8, 1, raise_error('lost')) n"), str(tmp_path), partition_by)
+    assert rows_of(spark.read.parquet(str(tmp_path)), "part", "n") == [(1, 11)]
+    assert (tmp_path / "_notes.txt").exists()
+
+
+def test_a_commit_that_stopped_before_its_moves_is_completed_on_opening(spark, tmp_path, monkeypatch):
+    store(counters(spark, (1, 10)), str(tmp_path), "part")
+    table = VersionedTable(spark, str(tmp_path), "part")
+    assert table.version == 1
+    monkeypatch.setattr(table, "_adopt", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        table.replace(counters(spark, (2, 20)))
+    assert rows_of(VersionedTable(spark, str(tmp_path), "part").read()) == [(2, 20)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "part", "n") == [(2, 20)]
+
+
+def test_a_load_that_comes_again_stores_no_row(spark, tmp_path):
+    first, second = [reading(1), reading(2)], [reading(3)]
+    for load in (first, second, first[::-1]):
+        upserts.CurrentReadings(spark, str(tmp_path)).apply(frame(spark, load))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+def test_a_repair_sends_each_message_once_even_if_it_was_interrupted(spark, tmp_path, monkeypatch):
+    quarantine, topic = f"{tmp_path}/quarantine", f"{tmp_path}/raw"
+    rejects = [message(raw_payload(serial="lower")) for _ in range(3)]
+    derived_tables.store_quarantine(frame(spark, rejects[:2]), quarantine)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(topics, "publish_batch", Mock(side_effect=InterruptedError))
+        republish.replay_quarantine(spark, quarantine, topic)
+    for stored, target in ((2, topic), (2, f"file://{topic}/"), (3, topic)):
+        derived_tables.store_quarantine(frame(spark, rejects[:stored]), quarantine)
+        republish.replay_quarantine(spark, quarantine, target)
+        assert topics.read_messages(spark, topic).count() == stored

@@ -71,7 +71,7 @@ def landed(spark, path):
 
 
 def report_case(kind: str) -> Case:
-    build = partial(report_writer.report_jobs, kind=kind)
+    build = partial(report_writer.report_job, kinds=[kind])
     return Case("result_messages", build, lambda spark, path: reports.read_appended(spark, f"{path}/{kind}", kind))
 
 
@@ -128,8 +128,7 @@ def run_with_a_crash(case: Case, tables: Tables, feed: Feed) -> DataFrame:
     settings = feed.settings(delay=timedelta(0) if case.in_time_order else PATIENT, batch_limit=1)
 
     def jobs() -> list[job.StreamJob]:
-        built = case.build(tables.spark, settings, feed.target)
-        return built if isinstance(built, list) else [built]
+        return [case.build(tables.spark, settings, feed.target)]
 
     feed.deliver(rows[:third])
     job.catch_up(jobs())
