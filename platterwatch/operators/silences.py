@@ -48,13 +48,9 @@ def merge_spans(spans: DataFrame, limit: timedelta = SILENCE_LIMIT) -> DataFrame
     )
 
 
-def silence_alerts(spans: DataFrame, limit: timedelta = SILENCE_LIMIT) -> DataFrame:
-    """One row per silence longer than ``limit``, measured against the latest reading of any disk."""
-    now = spans.agg(F.max(F.unix_micros("last_seen"))).scalar()
-    still_silent = now - F.unix_micros("last_seen") > micros(limit)
-    return spans.where(F.col("resumed_at").isNotNull() | still_silent).select(
-        "serial_number",
-        "last_seen",
-        "resumed_at",
-        F.col("last_failure").eqNullSafe(F.col("last_seen")).alias("after_failure"),
-    )
+def silence_alerts(spans: DataFrame, now_micros: int, limit: timedelta = SILENCE_LIMIT) -> DataFrame:
+    """For each disk of the merged ``spans`` its ``alerts``: the silences longer than ``limit`` up to now, if any."""
+    is_silence = F.col("resumed_at").isNotNull() | (F.unix_micros("last_seen") < now_micros - micros(limit))
+    after_failure = F.col("last_failure").eqNullSafe(F.col("last_seen")).alias("after_failure")
+    alert = F.when(is_silence, F.struct("last_seen", "resumed_at", after_failure))
+    return spans.groupBy("serial_number").agg(F.collect_list(alert).alias("alerts"))

@@ -7,18 +7,24 @@ and folded into a stored table. Folding the same batch in twice changes nothing,
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from platterwatch.functions.days import micros, shifted, utc_day
 from platterwatch.operators import inventory, silences
+from platterwatch.operators.common import latest, small_table
 from platterwatch.sources.keyed import KeyedTable
+from platterwatch.sources.scratch import cached
 from platterwatch.sources.versioned import VersionedTable
 from platterwatch.streaming.inputs import stream_archive
 from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 
+_CLOCK_SCHEMA = "latest_micros bigint"
+
 
 def inventory_job(spark: SparkSession, settings: StreamSettings, target: str) -> StreamJob:
     """Keep the latest known state of every disk in the table ``target``."""
     readings = stream_archive(spark, settings)
-    table = KeyedTable(spark, target, inventory.merge_states)
+    table = KeyedTable(spark, target, inventory.merge_states, live=True)
     table.stored.create(inventory.disk_states(readings))
 
     def upsert(batch: DataFrame, batch_key: str) -> None:
@@ -33,30 +39,92 @@ def read_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def silence_job(
-    spark: SparkSession, settings: StreamSettings, target: str, limit: timedelta = silences.SILENCE_LIMIT
+    spark: SparkSession,
+    settings: StreamSettings,
+    target: str,
+    limit: timedelta = silences.SILENCE_LIMIT,
+    buckets: int = 16,
 ) -> StreamJob:
     """Keep ``<target>/alerts`` listing every silence longer than ``limit``, going on or ended.
 
     Other disks' readings move the clock, so an alert does not wait for the silent disk. A late reading
     that fills a gap withdraws its alert.
 
-    Finding the disks that did *not* report takes a pass over about one row per disk in every micro-batch.
-    Against a limit of days an hourly trigger loses nothing, and keeps that cost small.
+    A micro-batch revises only the disks that it holds and those whose deadline the clock has just passed, and reads
+    only their ``buckets`` of the history. Choose more of those for a larger fleet.
     """
     readings = stream_archive(spark, settings).select("serial_number", "event_time", "failure")
-    spans = VersionedTable(spark, f"{target}/activity")
-    alerts = VersionedTable(spark, f"{target}/alerts")
-    spans.create(silences.merge_spans(silences.activity_spans(readings, limit), limit))
-    alerts.create(silences.silence_alerts(spans.read(), limit))
-
-    def update(batch: DataFrame, _batch_key: str) -> None:
-        known = spans.read().drop("resumed_at")
-        spans.replace(silences.merge_spans(known.unionByName(silences.activity_spans(batch, limit)), limit))
-        alerts.replace(silences.silence_alerts(spans.read(), limit))
-
-    return StreamJob(spark, "silences", settings, keyed_batches(readings, settings, update))
+    watch = _SilenceWatch(spark, target, limit, buckets)
+    writer = keyed_batches(readings, settings, watch.take)
+    return StreamJob(spark, "silences", settings, writer, meaning={"limit": limit, "buckets": buckets})
 
 
 def read_silences(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that ``silence_job`` keeps."""
-    return VersionedTable(spark, f"{path}/alerts").read()
+    return _alerts_table(spark, path).read().select("serial_number", F.inline("alerts"))
+
+
+def _alerts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per disk with all its alerts, so that a revision replaces them whole."""
+
+    def newest(revisions: DataFrame) -> DataFrame:
+        return latest(revisions, ["serial_number", "bucket"], ["revision"]).where(F.size("alerts") > 0)
+
+    return KeyedTable(spark, f"{path}/alerts", newest, "bucket", live=True)
+
+
+class _SilenceWatch:
+    """The tables behind the alerts: spans of activity by disk, deadlines by day, and the clock.
+
+    The clock is written last. A batch that runs again therefore finds the same deadlines due, and each table skips
+    what it has already taken under the batch's key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, limit: timedelta, buckets: int) -> None:
+        self._limit = limit
+        self._bucket = F.pmod(F.hash("serial_number"), F.lit(buckets)).alias("bucket")
+        self._activity = KeyedTable(spark, f"{path}/activity", self._merged, "bucket", live=True)
+        self._deadlines = VersionedTable(spark, f"{path}/deadlines", "day", live=True)
+        self._clock = VersionedTable(spark, f"{path}/clock", live=True)
+        self._alerts = _alerts_table(spark, path)
+
+        nothing = small_table(spark, [], "serial_number string, event_time timestamp, failure boolean")
+        spans = self._merged(silences.activity_spans(nothing, limit))
+        self._activity.stored.create(spans)
+        self._deadlines.create(self._next_deadlines(spans))
+        self._clock.create(small_table(spark, [], _CLOCK_SCHEMA))
+        self._alerts.stored.create(self._revised(spans, 0))
+
+    def take(self, batch: DataFrame, batch_key: str) -> None:
+        arrived = self._merged(silences.activity_spans(batch, self._limit))
+        with cached(arrived):
+            newest = arrived.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+            if newest is None:
+                return
+            (before,) = self._clock.read().first() or (newest,)
+            now = max(before, newest)
+            self._activity.upsert(arrived, batch_key)
+
+            days = {name: int(name.partition("=")[2]) for name in self._deadlines.locations()}
+            today = now // micros(timedelta(days=1))
+            due = self._deadlines.read([name for name, day in days.items() if day <= today])
+            due = due.where(F.col("deadline").between(before, now - 1))
+            changed = arrived.select("serial_number").union(due.select("serial_number")).select("*", self._bucket)
+            history = self._activity.stored.read(self._activity.stored.partitions_of(changed))
+            self._alerts.upsert(self._revised(history.join(changed, "serial_number", "semi"), now), batch_key)
+
+            self._deadlines.append(self._next_deadlines(arrived).where(F.col("deadline") >= now), batch_key)
+        self._clock.replace(small_table(batch.sparkSession, [(now,)], _CLOCK_SCHEMA))
+        self._deadlines.drop_partitions([name for name, day in days.items() if day < today])
+
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        return silences.merge_spans(spans, self._limit).drop("resumed_at").select("*", self._bucket)
+
+    def _next_deadlines(self, spans: DataFrame) -> DataFrame:
+        deadline = shifted(F.max("last_seen"), self._limit)
+        per_disk = spans.groupBy("serial_number")
+        return per_disk.agg(F.unix_micros(deadline).alias("deadline"), utc_day(deadline).alias("day"))
+
+    def _revised(self, spans: DataFrame, now_micros: int) -> DataFrame:
+        alerts = silences.silence_alerts(silences.merge_spans(spans, self._limit), now_micros, self._limit)
+        return alerts.select("*", self._bucket, F.lit(self._activity.stored.version).cast("long").alias("revision"))

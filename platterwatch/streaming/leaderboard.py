@@ -16,12 +16,12 @@ from platterwatch.streaming.job import StreamJob, StreamSettings, keyed_batches
 def leaderboard_job(spark: SparkSession, settings: StreamSettings, target: str, feed: str = "archive") -> StreamJob:
     """Replace ``<target>/board`` whenever failures arrive, however late they are.
 
-    ``<target>/failures`` counts the reports of every failed disk. Counts only grow, so only the days on the old
-    board and those that just changed can be on the new one, and no others are added up again.
+    ``<target>/failures`` counts the reports of every failed disk, by day. Counts only grow, so only the days on the
+    old board and those that just changed can be on the new one, and no others are read.
     """
     readings = stream_readings(spark, settings, feed).where("failure").select(*READING_FIELDS)
-    history = KeyedTable(spark, f"{target}/failures", failures.add_up)
-    board = VersionedTable(spark, f"{target}/board")
+    history = KeyedTable(spark, f"{target}/failures", failures.add_up, "event_date", live=True)
+    board = VersionedTable(spark, f"{target}/board", live=True)
     history.stored.create(failures.failed_disks(readings))
     board.create(_board(history.read()))
 
@@ -31,7 +31,8 @@ def leaderboard_job(spark: SparkSession, settings: StreamSettings, target: str,
             if arrived.count():
                 history.upsert(arrived, batch_key)
                 contenders = arrived.select(*VAULT_DAY).union(board.read().select(*VAULT_DAY))
-                board.replace(_board(failures.add_up(history.stored.read().join(contenders, [*VAULT_DAY], "semi"))))
+                days = history.stored.read(history.stored.partitions_of(contenders))
+                board.replace(_board(failures.add_up(days.join(contenders, [*VAULT_DAY], "semi"))))
 
     return StreamJob(spark, "leaderboard", settings, keyed_batches(readings, settings, redraw))
 

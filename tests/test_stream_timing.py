@@ -2,13 +2,16 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from platterwatch.operators.result_messages import decode_statistics
 from platterwatch.operators.windows import ONE_DAY, Windows
 from platterwatch.sources import parquet, topics
+from platterwatch.sources.versioned import VersionedTable
 from platterwatch.streaming import (
     bursts,
     disks,
@@ -170,6 +173,22 @@ def test_late_failures_bring_a_vault_back_onto_the_board(spark, feed):
     assert [vault for _, vault, *_ in places[1:]] == list(range(9))
 
 
+@pytest.mark.parametrize("build", [disks.silence_job, leaderboard.leaderboard_job])
+def test_a_batch_of_one_reading_neither_rewrites_nor_scans_the_history(spark, feed, monkeypatch, build):
+    def stored_rows() -> dict[Path, int]:
+        return {file: pq.read_metadata(file).num_rows for file in Path(feed.target).rglob("*.parquet")}
+
+    feed.deliver([failed(day, f"S{disk}") for day in range(1, 60, 5) for disk in range(100)])
+    build(spark, feed.settings(), feed.target).catch_up()
+    before, opened, read = stored_rows(), [], VersionedTable.read
+    watcher = build(spark, feed.settings(), feed.target)
+    monkeypatch.setattr(VersionedTable, "read", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
+    feed.deliver([failed(56.5, "S0")])
+    watcher.catch_up()
+    assert 0 < sum(rows for file, rows in stored_rows().items() if file not in before) <= 4
+    assert sum(table.count() for table in opened) < 1200 / 5
+
+
 def test_unusable_result_messages_go_to_the_error_output(spark, feed):
     # The broken payloads are made up for the test.
     cases = [
@@ -179,10 +198,10 @@ def test_unusable_result_messages_go_to_the_error_output(spark, feed):
         ("debug", "x"),
     ]
     feed.deliver([message(payload, topic) for topic, payload in cases])
-    summaries = job.catch_up(report_writer.report_jobs(spark, feed.settings(), feed.target, "statistics"))
-    errors = spark.read.parquet(f"{feed.target}/statistics-errors")
+    summary = report_writer.report_job(spark, feed.settings(), feed.target, ["statistics"]).catch_up()
+    errors = spark.read.parquet(f"{feed.target}/errors/*")
     assert rows_of(errors, "topic", "reason") == [("debug", "unknown_topic"), ("query1_day", "unreadable_payload")]
-    assert summaries["statistics-reports"].rejected == 2
+    assert summary.rejected == 2
 
 
 def test_the_deployment_runs_live_stops_and_resumes(spark, feed, tmp_path):
@@ -226,7 +245,8 @@ def test_evaluation_reports_on_six_named_jobs_that_each_saw_every_message(spark,
     for row in metrics:
         assert row.messages_in == 5
         assert row.messages_per_second == pytest.approx(5 / row.busy_seconds)
-        assert 0 < row.p50_latency_ms <= row.p999_latency_ms
+        assert 0 < row.p50_latency_ms <= row.p999_latency_ms <= row.max_latency_ms
+        assert 0 < row.distinct_latencies <= row.latency_samples
 
 
 def test_readings_from_before_the_epoch_are_not_late_in_a_backlog(spark, feed):
