@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.operators.common import spread_by
@@ -13,32 +13,73 @@ from platterwatch.operators.components import connected_components
 from platterwatch.operators.heat import daily_totals
 from platterwatch.sources.scratch import materialize
 
+# Granted to every distance between blocks, so that rounding skips none wrongly.
+_ROUNDING = 1e-6
+
 
 def thermal_zones(
     readings: DataFrame, min_correlation: float = 0.9, min_days: int = 14, block_vaults: int = 1024
 ) -> DataFrame:
     """Each vault's ``zone_id`` and ``zone_size``. A zone is a chain of strongly correlated vaults.
 
-    A pair is correlated over the days that both vaults have, so no index or sketch of single series can rule
-    it out. The readings are touched once, to get one short series per vault. These are hashed into blocks of
-    about ``block_vaults``, and a task multiplies two blocks as matrices. It emits no pairs, only one link per
+    The readings are touched once, to get one short series per vault. Series that are too short or constant can link to
+    nothing and are set aside. The others are sorted into blocks of about ``block_vaults`` alike ones, and a task
+    multiplies two blocks as matrices, unless they are provably too far apart. It emits no pairs, only one link per
     vault to keep those that it found connected.
     """
-    day_means = F.collect_list(F.struct(F.unix_date("event_date").alias("day"), "mean_s194"))
+    day_means = F.sort_array(F.collect_list(F.struct(F.unix_date("event_date").alias("day"), "mean_s194")))
     per_vault = daily_totals(readings).groupBy("vault_id")
     series = materialize(per_vault.agg(day_means.day.alias("days"), day_means.mean_s194.alias("means")), "series")
-    blocks = max(1, math.ceil(series.count() / block_vaults))
-    tiles = (
-        series.withColumn("block", F.pmod(F.xxhash64("vault_id"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
-    )
+    linkable = series.where((F.size("days") >= min_days) & (F.array_min("means") < F.array_max("means")))
+    tiles = _tiles(linkable, max(1, math.ceil(linkable.count() / block_vaults)), min_correlation)
     link_tile = _tile_linker(min_correlation, min_days)
     links = spread_by(tiles, "tile").groupBy("tile").applyInPandas(link_tile, "node bigint, other bigint")
     zones = connected_components(series.select(F.col("vault_id").alias("node")), links)
     return zones.toDF("vault_id", "zone_id", "zone_size")
 
 
+def _tiles(series: DataFrame, blocks: int, min_correlation: float) -> DataFrame:
+    """Repeat each series for every block that may hold one correlated with it.
+
+    Centred and scaled to length 1, two series of the same days with correlation r lie sqrt(2 - 2r) apart. Two blocks of
+    such series are skipped if the balls around them are further apart than that. Series of different days are
+    correlated over those they share, which no single series can bound, so their blocks always meet.
+    """
+    unit = F.col("unit")
+    signs = F.transform(unit, lambda value: value > 0)
+    ordered = _with_unit_series(series).repartitionByRange(blocks, "days", signs, "vault_id")
+    series = materialize(ordered.withColumn("block", F.spark_partition_id().cast("long")), "blocks")
+
+    centres = series.groupBy("block").agg(F.min_by(F.struct("days", "unit"), "vault_id").alias("centre"))
+    offset = F.when(F.col("days") == F.col("centre.days"), _distance(unit, F.col("centre.unit"))).otherwise(math.inf)
+    balls = series.join(centres, "block").groupBy("block", "centre").agg(F.max(offset).alias("radius"))
+    gap = _distance(F.col("centre.unit"), F.col("other.unit")) - F.col("radius") - F.col("other_radius")
+    may_link = (F.col("centre.days") != F.col("other.days")) | (gap <= math.sqrt(2 - 2 * min_correlation) + _ROUNDING)
+    partners = (
+        balls.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(balls.toDF("partner", "other", "other_radius"), "partner")
+        .where(may_link)
+        .select("block", (F.least("block", "partner") * blocks + F.greatest("block", "partner")).alias("tile"))
+    )
+    return series.drop("unit").join(partners, "block")
+
+
+def _with_unit_series(series: DataFrame) -> DataFrame:
+    def scaled(values: str, length: Column) -> Column:
+        return F.transform(values, lambda value: F.try_divide(value, length))
+
+    def centred(total: Column) -> Column:
+        return F.transform("means", lambda mean: mean - F.get("means", 0) - total / F.size("means"))
+
+    deviations = F.aggregate("means", F.lit(0.0), lambda total, mean: total + (mean - F.get("means", 0)), centred)
+    unit = F.aggregate("unit", F.lit(0.0), lambda total, x: total + x * x, lambda total: scaled("unit", F.sqrt(total)))
+    return series.withColumn("unit", deviations).withColumn("unit", unit)
+
+
+def _distance(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b, F.sqrt)
+
+
 def _tile_linker(min_correlation: float, min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The work of one task. As closures these travel with it, so executors need not have this package."""
 
@@ -74,7 +115,9 @@ def _tile_linker(min_correlation: float, min_days: int) -> Callable[[pd.DataFram
         series, ids, block = as_matrix(tile), tile.vault_id.to_numpy(), tile.block.to_numpy()
         own, partners = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
         zone = ids.copy()
-        for row, is_candidate in zip(own, may_correlate(series[own], series[partners])):
+        candidates = may_correlate(series[own], series[partners]) & (own[:, None] != partners)
+        has_any = candidates.any(axis=1)
+        for row, is_candidate in zip(own[has_any], candidates[has_any]):
             apart = partners[is_candidate & (zone[partners] != zone[row])]
             if apart.size:
                 joined = np.append(zone[apart[correlated(series[row], series[apart])]], zone[row])

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from platterwatch.operators.common import having
 from platterwatch.operators.components import connected_components
+from platterwatch.operators.lookups import look_up
 from platterwatch.sources.scratch import materialize
 
+# How many tasks share the cohorts of one roaming serial.
+_SALTS = 16
+
 
 def exchange_groups(readings: DataFrame, roaming_above: int = 16) -> DataFrame:
     """Each vault's ``group_id`` and ``group_size``, and the number of ``neighbours`` it shares a disk with.
@@ -33,46 +37,46 @@ def exchange_groups(readings: DataFrame, roaming_above: int = 16) -> DataFrame:
 
 
 def _count_neighbours(ordinary: DataFrame, roaming: DataFrame) -> DataFrame:
-    """An ordinary disk names its few other vaults. Vaults reached by roaming serials are counted in cohorts.
-
-    Only cohorts meet each other, and a handful of placeholders makes few of them however many vaults there are.
-    """
-    links = _meetings(ordinary, "vault_id", "other").where(F.col("vault_id") != F.col("other"))
+    """An ordinary disk names its few other vaults. Those that roaming serials reach are bits, and never rows."""
+    ends = ordinary.select("serial_number", "vault_id")
+    links = ends.join(ends.toDF("serial_number", "other"), "serial_number").where("vault_id <> other")
+    links = links.select("vault_id", "other").distinct()
     if roaming.isEmpty():
         return links.groupBy("vault_id").agg(F.count("*").alias("neighbours"))
 
-    cohorts = materialize(_cohorts(roaming), "cohorts")
-    leaders = cohorts.where(F.col("vault_id") == F.col("cohort"))
-    touching = materialize(_meetings(roaming.join(leaders, "vault_id"), "cohort", "other_cohort"), "touching")
-    reach = (
-        touching.join(leaders.select(F.col("cohort").alias("other_cohort"), "members"), "other_cohort")
-        .groupBy("cohort")
-        .agg((F.sum("members") - 1).alias("neighbours"))
-    )
+    # Numbers that are consecutive within each task fill the bitmaps, however scattered the vault ids are.
+    cohorts = materialize(_cohorts(roaming).withColumn("number", F.monotonically_increasing_id() + 1), "cohorts")
+    cohorts = cohorts.withColumns({"bucket": F.bitmap_bucket_number("number"), "bit": F.bitmap_bit_position("number")})
+    reach = materialize(_reach(roaming.join(cohorts, "vault_id")), "reach")
+    reached = reach.groupBy("cohort").agg((F.sum(F.bitmap_count("bitmap")) - 1).alias("neighbours"))
+
+    is_reached = F.expr("getbit(int(conv(hex(substr(bitmap, int(bit DIV 8) + 1, 1)), 16, 10)), int(bit % 8)) = 1")
     beyond_reach = (
-        links.join(cohorts.select("vault_id", "cohort").toDF("other", "other_cohort"), "other", "left")
-        .groupBy("vault_id", "other_cohort")
-        .agg(F.count("*").alias("neighbours"))
-        .join(cohorts, "vault_id", "left")
-        .join(touching, ["cohort", "other_cohort"], "anti")
+        links.join(cohorts.select("vault_id", "cohort"), "vault_id", "left")
+        .join(cohorts.select(F.col("vault_id").alias("other"), "bucket", "bit"), "other", "left")
+        .transform(look_up, reach, ["cohort", "bucket"], "left")
+        .select("vault_id", (~F.coalesce(is_reached, F.lit(False))).cast("long").alias("neighbours"))
     )
-    both = cohorts.join(reach, "cohort").unionByName(beyond_reach.drop("other_cohort"))
+    both = cohorts.join(reached, "cohort").select("vault_id", "neighbours").union(beyond_reach)
     return both.groupBy("vault_id").agg(F.sum("neighbours").alias("neighbours"))
 
 
+def _reach(visits: DataFrame) -> DataFrame:
+    """For each cohort and ``bucket`` of vaults, a ``bitmap`` of those that any of its serials has been in."""
+    visited = visits.groupBy("serial_number", "bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    copies = visited.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    leaders = visits.where("vault_id = cohort").select("serial_number", "cohort")
+    met = leaders.withColumn("salt", F.pmod(F.hash("cohort"), F.lit(_SALTS))).join(copies, ["serial_number", "salt"])
+    return met.groupBy("cohort", "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+
+
 def _cohorts(roaming: DataFrame) -> DataFrame:
-    """Vaults with exactly the same roaming serials form a ``cohort``, named after the lowest of its ``members``.
+    """Vaults with exactly the same roaming serials form a ``cohort``, named after the lowest of them.
 
     A set of serials is told from others by the sum of their 96-bit digests, which needs no list of them.
     """
     digest = F.sha2("serial_number", 256)
     halves = [F.conv(digest.substr(start, 12), 16, 10).cast("decimal(20,0)") for start in (1, 13)]
     signed = roaming.groupBy("vault_id").agg(F.struct(*map(F.sum, halves)).alias("signature"))
-    named = signed.groupBy("signature").agg(F.min("vault_id").alias("cohort"), F.count("*").alias("members"))
+    named = signed.groupBy("signature").agg(F.min("vault_id").alias("cohort"))
     return signed.join(named, "signature").drop("signature")
-
-
-def _meetings(visits: DataFrame, column: str, other: str) -> DataFrame:
-    """The distinct values of ``column`` that share a serial number, each with itself too."""
-    ends = visits.select("serial_number", column)
-    return ends.join(ends.withColumnRenamed(column, other), "serial_number").select(column, other).distinct()

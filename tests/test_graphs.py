@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from platterwatch.operators import thermal_zones as zoning
+from platterwatch.operators import vault_exchange
 from platterwatch.operators.components import connected_components
 from platterwatch.operators.thermal_zones import thermal_zones
 from platterwatch.operators.vault_exchange import exchange_groups
@@ -77,6 +79,29 @@ def test_zones_equal_a_comparison_of_all_pairs_whatever_the_block_size(spark, bl
     assert rows_of(thermal_zones(frame(spark, rows), block_vaults=block_vaults)) == expected
 
 
+def test_many_different_placeholders_store_no_pairs_of_vaults(spark, monkeypatch):
+    visits = np.random.default_rng(1).random((4000, 20)) < 0.5
+    vaults, serials = np.nonzero(visits)
+    stored, store = [], vault_exchange.materialize
+    monkeypatch.setattr(vault_exchange, "materialize", lambda *given: stored.append(store(*given)) or stored[-1])
+    stays = pa.table({"vault_id": vaults, "serial_number": serials.astype(str)})
+    groups = exchange_groups(spark.createDataFrame(stays))
+    assert rows_of(groups, "vault_id", "neighbours") == list(enumerate((visits @ visits.T).sum(axis=1) - 1))
+    assert max(table.count() for table in stored) <= len(vaults)
+
+
+def test_blocks_of_unlike_vaults_are_not_compared_and_short_series_not_at_all(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rooms = rng.integers(0, 2, (4, 20)) * 30
+    rows = [reading(day, vault=vault, degrees=int(rooms[vault % 4, day])) for vault in range(80) for day in range(20)]
+    rows += [reading(day, vault=100, degrees=int(rooms[0, day])) for day in range(13)]
+    tiles, spread = [], zoning.spread_by
+    monkeypatch.setattr(zoning, "spread_by", lambda members, key: tiles.append(members) or spread(members, key))
+    zones = thermal_zones(frame(spark, rows), block_vaults=5)
+    assert rows_of(zones) == [*((vault, vault % 4, 20) for vault in range(80)), (100, 100, 1)]
+    assert tiles[0].count() < 80 * 16 / 2 and tiles[0].where("vault_id = 100").isEmpty()
+
+
 def test_vaults_that_are_constant_on_their_common_days_are_not_linked(spark):
     rows = [
         reading(day, vault=vault, degrees=degrees) for day in range(15) for vault in (1, 2) for degrees in (30, 30, 31)
