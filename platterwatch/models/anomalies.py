@@ -21,24 +21,21 @@ ATTRIBUTES = ("temperature", *ERROR_COUNTERS, "error_growth")
 _CODES_PER_ATTRIBUTE = 128
 
 
-def anomaly_scores(readings: DataFrame, min_model_days: int = 100) -> DataFrame:
+def anomaly_scores(readings: DataFrame, prior_days: float = 10) -> DataFrame:
     """A ``score`` per disk and day, with the ``top_attribute`` behind it.
 
-    A disk whose model is unknown or has fewer than ``min_model_days`` is compared with the whole fleet.
+    Every model's shares are drawn towards the fleet's as if by ``prior_days`` more disk days. ``model_weight`` is the
+    share of its own, and 0 for an unknown model.
     """
     days = materialize(_binned_disk_days(readings), "binned-disk-days")
-    tables = materialize(_surprise_tables(days), "surprise-tables")
-    own = tables.where(~F.col("is_fleet") & (F.col("days") >= min_model_days)).select("model", "surprises")
-    fleet = tables.where("is_fleet").select("surprises").scalar()
+    tables = materialize(_surprise_tables(days, prior_days), "surprise-tables")
     surprises = [
         F.coalesce(F.get("surprises", _code(F.lit(index), F.col(name))), F.lit(0.0)).alias(name)
         for index, name in enumerate(ATTRIBUTES)
     ]
-    scored = (
-        look_up(days, own, ["model"], "left")
-        .withColumn("surprises", F.coalesce("surprises", fleet))
-        .select("serial_number", "event_date", "model", *surprises)
-    )
+    scored = look_up(days.withColumns(_model_key()), tables, list(_model_key()), "left")
+    weight = F.coalesce("model_weight", F.lit(0.0)).alias("model_weight")
+    scored = scored.select("serial_number", "event_date", "model", weight, *surprises)
     highest = F.greatest(*ATTRIBUTES)
     top = F.coalesce(*(F.when(F.col(name) == highest, name) for name in ATTRIBUTES))
     verdict = {"score": sum(map(F.col, ATTRIBUTES)), "top_attribute": F.when(highest > 0, top)}
@@ -75,24 +72,34 @@ def _binned_disk_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def _surprise_tables(days: DataFrame) -> DataFrame:
-    """For each model and for the fleet, an array of fixed size with the surprise of every attribute and bin."""
+def _model_key() -> dict[str, Column]:
+    """Join keys under which the unknown model matches itself."""
+    return {"is_known": F.col("model").isNotNull(), "model_name": F.coalesce("model", F.lit(""))}
+
+
+def _surprise_tables(days: DataFrame, prior_days: float) -> DataFrame:
+    """For each model, an array of fixed size with the surprise of every attribute and bin that it has."""
     values = having(days.select("model", F.posexplode(F.array(*ATTRIBUTES)).alias("attribute", "bin")), "bin")
-    bins = (
-        histogram(values, ["model", "attribute"], "bin")
-        .groupingSets([["model", "attribute", "bin"], ["attribute", "bin"]], "model", "attribute", "bin")
-        .agg(F.sum("weight").alias("weight"), (F.grouping("model") == 1).alias("is_fleet"))
-    )
-    size, upto = F.col("size"), F.col("upto")
-    as_high = size - upto + F.col("weight")
-    as_extreme = F.when(F.col("attribute") == 0, F.least(2 * as_high, 2 * upto, size)).otherwise(as_high)
+    bins = histogram(values, ["model", "attribute"], "bin")
+    size, as_low = F.col("size"), F.col("upto")
+    as_high = size - as_low + F.col("weight")
+    fleet = with_positions(bins.groupBy("attribute", "bin").agg(F.sum("weight").alias("weight")), ["attribute"], "bin")
+    fleet = fleet.select("attribute", "bin", (as_low / size).alias("fleet_low"), (as_high / size).alias("fleet_high"))
+
+    own = F.when(F.col("model").isNotNull(), size / (size + prior_days)).otherwise(0.0)
+    low = own * as_low / size + (1 - own) * F.col("fleet_low")
+    high = own * as_high / size + (1 - own) * F.col("fleet_high")
+    share = F.when(F.col("attribute") == 0, 2 * F.least(low, high)).otherwise(high)
+    # Rounding keeps a share that is 1 but for its last digit from counting as a surprise.
+    entry = F.struct(_code(F.col("attribute"), F.col("bin")), F.round(F.log10(1 / F.least(share, F.lit(1.0))), 12))
     codes = F.sequence(F.lit(0), F.lit(len(ATTRIBUTES) * _CODES_PER_ATTRIBUTE - 1))
-    entry = F.struct(_code(F.col("attribute"), F.col("bin")), F.log10(size / as_extreme))
     return (
-        with_positions(bins, ["is_fleet", "model", "attribute"], "bin")
-        .groupBy("is_fleet", "model")
-        .agg(F.max(size).alias("days"), F.map_from_entries(F.collect_list(entry)).alias("by_code"))
-        .select("is_fleet", "model", "days", F.transform(codes, lambda code: F.col("by_code")[code]).alias("surprises"))
+        with_positions(bins, ["model", "attribute"], "bin")
+        .join(fleet, ["attribute", "bin"])
+        .groupBy("model")
+        .agg(F.max(own).alias("model_weight"), F.map_from_entries(F.collect_list(entry)).alias("by_code"))
+        .withColumns({**_model_key(), "surprises": F.transform(codes, lambda code: F.col("by_code")[code])})
+        .drop("model", "by_code")
     )
 
 

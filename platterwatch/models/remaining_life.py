@@ -1,14 +1,16 @@
 """How much longer the working disks will run, and how many spares that calls for."""
 
 import math
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import DAY_MS
+from platterwatch.functions.days import utc_date
 from platterwatch.models.lifetimes import life_table, weibull_fits
 from platterwatch.operators.common import having
+from platterwatch.operators.histograms import histogram, with_positions
 from platterwatch.operators.lookups import look_up
 from platterwatch.schemas import HOURS
 from platterwatch.sources.scratch import materialize
@@ -17,24 +19,26 @@ _PERCENTS = (10, 50, 90)
 
 
 def remaining_life(
-    readings: DataFrame, horizon_days: int = 30, active_days: int = 7, min_failures: int = 10
+    readings: DataFrame,
+    horizon_days: int = 30,
+    active_days: int = 7,
+    prior_failures: float = 5,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """For each working disk: its median remaining hours, an 80% range, and its chance of failing soon.
+    """For each disk that never failed: its median remaining hours, an 80% range, and its chance of failing soon.
 
-    A disk is working if it never failed and reported in the last ``active_days``. Its outlook is a Weibull
-    lifetime given that it has survived to its present age: that of its model (``basis`` is ``model``), or of
-    the ``fleet`` where the model has fewer than ``min_failures``. ``failure_chance`` covers ``horizon_days``
-    of running. A disk of unknown age counts as new. With no failure in the whole fleet there is no estimate.
-    """
-    counts = [F.sum(name).alias(name) for name in ("entries", "exits", "failures")]
-    with_fleet = life_table(readings).groupingSets([["model", "hours"], ["hours"]], "model", "hours").agg(*counts)
-    fits = materialize(weibull_fits(with_fleet, min_failures=1), "weibull-fits")
-    curve = F.struct("shape", "scale_hours")
-    own = fits.where(F.col("failures") >= min_failures).select("model", curve.alias("own_curve"))
-    fleet_curve = fits.where(F.col("model").isNull()).select(curve).scalar()
+    The outlook is a Weibull lifetime, given that the disk has survived to its present age. Every model's curve is drawn
+    towards the fleet's as if by ``prior_failures`` more failures, and ``model_weight`` is the share of its own.
+    ``failure_chance`` covers ``horizon_days`` of running. A disk of unknown age counts as new. With no failure in the
+    whole fleet there is no estimate.
 
-    disks = look_up(_working_disks(readings, active_days), own, ["model"], "left")
-    disks = disks.withColumn("curve", F.coalesce("own_curve", fleet_curve))
+    A disk ``is_active`` if it was ``last_seen`` in the ``active_days`` up to ``as_of``. By default that is the last day
+    by which a hundredth of these disks, and more than one, were still reporting, so a wrong clock cannot move it.
+    """
+    fleet_curve, curves = _curves(readings, prior_failures)
+    disks = materialize(_working_disks(readings), "working-disks")
+    as_of = _present_day(disks) if as_of is None else F.lit(as_of)
+    disks = look_up(disks, curves, ["model"], "left").withColumn("curve", F.coalesce("curve", fleet_curve))
     shape, scale, age = F.col("curve.shape"), F.col("curve.scale_hours"), F.greatest("hours", F.lit(0)).cast("double")
 
     def hazard(hours: Column) -> Column:
@@ -48,43 +52,76 @@ def remaining_life(
         "serial_number",
         "model",
         "hours",
-        F.when(F.col("own_curve").isNotNull(), "model").when(shape.isNotNull(), "fleet").alias("basis"),
+        "last_seen",
+        (F.datediff(as_of, utc_date("last_seen")) < active_days).alias("is_active"),
+        F.coalesce("model_weight", F.lit(0.0)).alias("model_weight"),
         *map(hours_until, _PERCENTS),
         (-F.expm1(hazard(age) - hazard(age + 24 * horizon_days))).alias("failure_chance"),
     )
 
 
-def _working_disks(readings: DataFrame, active_days: int) -> DataFrame:
-    used = having(readings, "serial_number", "event_time")
-    millis = F.unix_millis("event_time")
+def _curves(readings: DataFrame, prior_failures: float) -> tuple[Column, DataFrame]:
+    """The fleet's curve, and the ``curve`` and ``model_weight`` of each model that has been observed for some time.
+
+    The shape is a weighted mean of logarithms. The scale is the most likely one for that shape, with the prior failures
+    counted as disks that lasted for the fleet's scale.
+    """
+    counts = [F.sum(name).alias(name) for name in ("entries", "exits", "failures")]
+    ages = materialize(life_table(readings), "ages")
+    with_fleet = ages.groupingSets([["model", "hours"], ["hours"]], "model", "hours").agg(*counts)
+    fits = materialize(weibull_fits(with_fleet, min_failures=1), "weibull-fits")
+    fleet = fits.where(F.col("model").isNull()).select("shape", "scale_hours").first() or (None, None)
+    fleet_shape, fleet_scale = (F.lit(value).cast("double") for value in fleet)
+
+    weight, shape = F.col("failures") / (F.col("failures") + prior_failures), F.coalesce("shape", fleet_shape)
+    shapes = fits.select("model", (fleet_shape * F.pow(F.col("shape") / fleet_shape, weight)).alias("shape"))
+    exposure = F.sum((F.col("exits") - F.col("entries")) * F.pow(F.col("hours") / fleet_scale, shape))
+    totals = ages.join(shapes, "model", "left").groupBy("model", shape.alias("shape"))
+    totals = totals.agg(exposure.alias("exposure"), F.sum("failures").alias("failures"))
+    scale = fleet_scale * F.pow((F.col("exposure") + prior_failures) / (F.col("failures") + prior_failures), 1 / shape)
+    curve = F.struct("shape", scale.alias("scale_hours")).alias("curve")
+    curves = materialize(totals.select("model", curve, weight.alias("model_weight")), "curves")
+    return F.struct(fleet_shape.alias("shape"), fleet_scale.alias("scale_hours")), curves
+
+
+def _working_disks(readings: DataFrame) -> DataFrame:
     return (
-        used.groupBy("serial_number")
+        having(readings, "serial_number", "event_time")
+        .groupBy("serial_number")
         .agg(
             F.max(F.when(F.col("model").isNotNull(), F.struct("event_time", "model"))).model.alias("model"),
             F.max(HOURS).alias("hours"),
-            F.max(millis).alias("last_ms"),
+            F.max("event_time").alias("last_seen"),
             F.count_if("failure").alias("failures"),
         )
         .where(F.col("failures") == 0)
-        .where(F.col("last_ms") > used.agg(F.max(millis)).scalar() - active_days * DAY_MS)
-        .select("serial_number", "model", "hours")
+        .drop("failures")
     )
 
 
+def _present_day(disks: DataFrame) -> Column:
+    last_days = with_positions(histogram(disks.select(utc_date("last_seen").alias("day")), [], "day"), [], "day")
+    size, still_reporting = F.col("size"), F.col("size") - F.col("upto") + F.col("weight")
+    enough = F.least(size, F.greatest(size / 100, F.lit(2)))
+    return F.lit(last_days.where(still_reporting >= enough).agg(F.max("day")).first()[0]).cast("date")
+
+
 def spares_needed(outlook: DataFrame, service_level: float = 0.95) -> DataFrame:
     """Per model of a ``remaining_life`` outlook: expected failures, and the spares that cover them.
 
+    ``working_disks`` are the active ones. The ``silent_disks`` are taken to have been removed, and need no spare.
     Disks are taken to fail independently, so the number of failures is close to normal. ``spares`` is its
     quantile at ``service_level``. Incidents that destroy many disks at once count only at their average rate.
     """
-    chance = F.col("failure_chance")
+    chance, working = F.col("failure_chance") * F.col("is_active").cast("int"), F.count_if("is_active")
     margin = NormalDist().inv_cdf(service_level) * F.sqrt(F.sum(chance * (1 - chance)))
     return (
         having(outlook, "failure_chance")
         .groupBy("model")
         .agg(
-            F.count("*").alias("working_disks"),
+            working.alias("working_disks"),
+            (F.count("*") - working).alias("silent_disks"),
             F.sum(chance).alias("expected_failures"),
-            F.least(F.ceil(F.sum(chance) + margin), F.count("*")).alias("spares"),
+            F.least(F.ceil(F.sum(chance) + margin), working).alias("spares"),
         )
     )

@@ -96,7 +96,8 @@ def test_remaining_life_shrinks_with_age_and_rare_models_borrow_the_fleets_curve
     rows += [failed(29, "BROKEN"), reading(30, "BROKEN")]
     outlook = pandas(remaining_life(frame(spark, rows)), "serial_number")
 
-    assert outlook.basis.to_dict() == {"OLD": "model", "RARE": "fleet", "YOUNG": "model"}
+    assert outlook.model_weight[["OLD", "RARE", "YOUNG"]].tolist() == pytest.approx([1, 0, 1], abs=0.05)
+    assert "BROKEN" not in outlook.index
     for serial, age in (("RARE", 0), ("YOUNG", 1000), ("OLD", 9000)):
         truth = [9000 * ((age / 9000) ** 3 - math.log(1 - share)) ** (1 / 3) - age for share in (0.1, 0.5, 0.9)]
         assert outlook.filter(like="remaining").loc[serial].tolist() == pytest.approx(truth, rel=0.15)
@@ -112,6 +113,32 @@ def test_expected_failures_are_borne_out_by_the_following_weeks(archive):
     assert (spares.expected_failures <= spares.spares).all() and (spares.spares <= spares.working_disks).all()
 
 
+def test_a_reading_from_the_future_removes_no_disk_and_silences_none(spark):
+    rows = [*life("M", "BROKEN", 10, 50, True), reading(20, "A"), reading(20, "B")]
+    rows += [reading(14, "C"), reading(13, "D")]
+    for wrong_clock in ([], [reading(50, "A")]):
+        outlook = remaining_life(frame(spark, rows + wrong_clock))
+        assert rows_of(outlook, "serial_number", "is_active") == [("A", True), ("B", True), ("C", True), ("D", False)]
+
+
+def test_a_models_own_record_weighs_more_with_every_failure_and_every_day(spark):
+    rows = [row for size in (1, 9, 10) for n in range(size) for row in life(f"M{size}", f"{size}-{n}", 1, 90 + n, True)]
+    rows += [reading(3, f"SOUND{size}", model=f"M{size}") for size in (1, 9, 10)]
+    outlook = remaining_life(frame(spark, rows), prior_failures=5)
+    assert rows_of(outlook, "model_weight") == [(1 / 6,), (9 / 14,), (10 / 15,)]
+    scores = anomalies.anomaly_scores(frame(spark, rows), prior_days=10)
+    assert rows_of(scores.select("model_weight").distinct()) == [(3 / 13,), (19 / 29,), (21 / 31,)]
+
+
+@pytest.mark.parametrize("service_level", [0.8, 0.95])
+def test_spares_cover_the_failures_as_often_as_the_service_level_says(spark, service_level):
+    outlook = spark.range(600).selectExpr("'M' AS model", "id < 500 AS is_active", "0.1D AS failure_chance")
+    ((_, working, silent, _, spares),) = rows_of(spares_needed(outlook, service_level))
+    covered = np.cumsum([math.comb(500, failures) * 0.1**failures * 0.9 ** (500 - failures) for failures in range(100)])
+    assert (working, silent) == (500, 100)
+    assert covered[spares - 2] < service_level <= covered[spares]
+
+
 def test_failure_odds_equal_a_fit_over_single_readings(small_archive):
     needed = ["failure", TEMPERATURE, HOURS, REALLOCATED, PENDING]
     used = pandas(small_archive).drop_duplicates("reading_id").dropna(subset=needed)
