@@ -1,5 +1,7 @@
 """Where the fleet runs warm: subtotals, the hottest disks, shifts over time and normal limits."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,11 +53,17 @@ def hottest_disks(readings: DataFrame, windows: Windows = THREE_DAYS, places: in
     """The hottest disks of each window and vault, with the time at which each first reached its peak."""
     used = having(readings, "event_time", "vault_id", "serial_number", TEMPERATURE)
     keys = [*WINDOW_KEYS, "vault_id"]
-    peak = F.max(F.struct(F.col(TEMPERATURE).alias("degrees"), (-F.unix_micros("event_time")).alias("earliness")))
+    # Degrees and earliness share one decimal. The greatest of a pair would take a sort of all readings.
+    half, unit = F.lit(Decimal(10**19)), F.lit(Decimal(2 * 10**19))
+    peak = F.max(F.col(TEMPERATURE) * unit + (half - F.unix_micros("event_time")))
+    earliness = F.pmod(peak, unit)
     peaks = (
         windows.assign(used, F.unix_millis("event_time"))
         .groupBy(*keys, "serial_number")
-        .agg(peak.degrees.alias("max_s194"), F.timestamp_micros(-peak.earliness).alias("peak_time"))
+        .agg(
+            ((peak - earliness) / unit).cast("int").alias("max_s194"),
+            F.timestamp_micros((half - earliness).cast("long")).alias("peak_time"),
+        )
     )
     ranked = top_places(peaks, keys, [F.desc("max_s194"), "serial_number"], places)
     return ranked.select(*keys, "place", "serial_number", "max_s194", "peak_time")

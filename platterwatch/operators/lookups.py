@@ -17,7 +17,7 @@ BROADCAST_BYTES = 32 * 2**20
 # No key outside the heaviest thousand can hold more than a thousandth of the rows.
 HEAVY_KEYS = 1000
 
-_SALT = "lookup_salt"
+_TASK = "lookup_task"
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -49,18 +49,20 @@ def look_up(
         return rows.join(F.broadcast(table), keys, how)
     heavy = heaviest_keys(rows, keys) if heavy is None else heavy
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marks = heavy.select(*(F.col(key).alias(f"heavy_{key}") for key in keys), F.lit(tasks).alias("heavy_salts"))
-    salts = F.coalesce("heavy_salts", F.lit(1))
+    marks = heavy.select(*(F.col(key).alias(f"heavy_{key}") for key in keys), F.lit(True).alias("is_heavy"))
+    # As text, equal keys hash alike whatever their width.
+    home = F.pmod(F.hash(*(F.col(key).cast("string") for key in keys)), F.lit(tasks))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def placed(side: DataFrame, heavy_tasks: Column) -> DataFrame:
         # Null is a key like any other here: it matches nothing, but in a left join its rows would share a task.
-        is_heavy = [F.col(key).eqNullSafe(F.col(f"heavy_{key}")) for key in keys]
-        return side.join(F.broadcast(marks), is_heavy, "left").withColumn(_SALT, salt).drop(*marks.columns)
-
-    # The number of the reading task spreads even rows that are equal in every column.
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int"))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+        marked = side.join(F.broadcast(marks), [F.col(key).eqNullSafe(F.col(f"heavy_{key}")) for key in keys], "left")
+        marked = marked.withColumn(_TASK, F.when(F.col("is_heavy"), heavy_tasks).otherwise(F.array(home)))
+        return marked.withColumn(_TASK, F.explode(_TASK)).drop(*marks.columns).repartitionById(tasks, _TASK)
+
+    # Going by the reading task spreads even rows that are equal in every column.
+    spread = placed(rows, F.array(F.spark_partition_id() % tasks))
+    copied = placed(table, F.sequence(F.lit(0), F.lit(tasks - 1)))
+    return spread.join(copied.hint("merge"), [*keys, _TASK], how).drop(_TASK)
 
 
 def _bytes(table: DataFrame) -> int:

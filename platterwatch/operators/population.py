@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.days import day_start_ms, event_date
+from platterwatch.functions.days import DAY_MS, day_start_ms, event_date, floor_to
 from platterwatch.operators.common import having
 from platterwatch.operators.histograms import histogram, quantile, with_positions
 from platterwatch.operators.windows import ALL_WINDOWS, WINDOW_KEYS, Windows
@@ -40,8 +40,9 @@ def hours_quartiles(readings: DataFrame, windows: Windows = ALL_WINDOWS) -> Data
     """Per window and vault, the exact least, quartile and greatest ages of its disks, each counted once."""
     used = having(readings, "event_time", "vault_id", "serial_number", HOURS)
     keys = [*WINDOW_KEYS, "vault_id"]
-    windowed = windows.assign(used, F.unix_millis("event_time"))
-    ages = windowed.groupBy(*keys, "serial_number").agg(F.max(HOURS).alias("hours"))
+    day = floor_to(F.unix_millis("event_time"), DAY_MS, windows.origin_ms).alias("day_ts")
+    daily = used.groupBy(day, "vault_id", "serial_number").agg(F.max(HOURS).alias(HOURS))
+    ages = windows.assign(daily, F.col("day_ts")).groupBy(*keys, "serial_number").agg(F.max(HOURS).alias("hours"))
     return (
         with_positions(histogram(ages, keys, "hours"), keys, "hours")
         .groupBy(*keys)

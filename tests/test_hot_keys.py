@@ -57,6 +57,14 @@ def test_a_query_gives_the_same_rows_once_its_lookups_are_too_large_to_broadcast
     assert assert_same_rows(query(spark, tables).toArrow(), expected) > 0
 
 
+def test_imputation_scans_its_readings_once_with_broadcasts_ruled_out(spark, tmp_path, monkeypatch, capsys):
+    outgrow_broadcasts(monkeypatch)
+    heat.impute_missing_temperatures(spark, awkward.write_tables(tmp_path)).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert sum("reading_id" in scan for scan in scans) == 1
+    assert len(scans) <= 7
+
+
 def test_landing_writes_a_heavy_day_from_several_tasks_and_a_light_one_as_one_file(spark, feed, setting, tmp_path):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     for part in range(4):
