@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.models import anomalies, failure_odds, failure_risk, lifetimes, remaining_life
-from platterwatch.operators import disk_history, reliability
+from platterwatch.operators import disk_history, reliability, replacements
 from platterwatch.plans.tables import Tables
 from platterwatch.sources.scratch import work_folder
 
@@ -58,6 +58,11 @@ def disk_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_scores(Tables(spark, data_dir).archive())
 
 
+def disk_replacement_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each failed disk waited for a new one in its vault, and which failures are still open."""
+    return replacements.replacement_times(Tables(spark, data_dir).archive())
+
+
 def remaining_disk_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remaining running hours of every working disk, with an 80% range."""
     return remaining_life.remaining_life(Tables(spark, data_dir).archive())
