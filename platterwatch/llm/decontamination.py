@@ -18,6 +18,9 @@ from platterwatch.operators.lookups import broadcast_if_small, look_up
 
 _BITS = 64
 
+# A million words of 64 bits. With five million shingles in them, about one in a hundred others gets through.
+_SIEVE_WORD_BITS = 20
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -189,6 +192,18 @@ def _item_shingles(items: DataFrame, settings: LeakSettings) -> DataFrame:
     return merged.selectExpr("shingle", "weight", "holders.size AS sizes", "holders.total AS lightest")
 
 
+def _sieved(shingles: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` may be ``known``, by a Bloom filter with three bits in one word.
+
+    Unlike the benchmark's shingles, the filter is small enough to broadcast however large the benchmark is.
+    """
+    word = F.shiftrightunsigned("shingle", _BITS - _SIEVE_WORD_BITS).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = F.broadcast(known.groupBy(word).agg(F.bit_or(bits).alias("sieve")))
+    passed = shingles.select("*", word).join(sieve, "word").where(F.col("sieve").bitwiseAND(bits) == bits)
+    return passed.select(*shingles.columns)
+
+
 def _windows(docs: DataFrame, items: DataFrame, settings: LeakSettings, work: Workspace) -> DataFrame:
     """The windows that could be similar to an item, as ``doc_id``, ``first_word``, ``size`` and ``passage``.
 
@@ -203,7 +218,8 @@ def _windows(docs: DataFrame, items: DataFrame, settings: LeakSettings, work: Wo
         (F.size(words) - settings.width + 1).alias("n_shingles"),
         shingle_hash(words, start, settings.width).alias("shingle"),
     )
-    hits = look_up(shingles, work.store(_item_shingles(items, settings)), ["shingle"])
+    known = work.store(_item_shingles(items, settings))
+    hits = look_up(work.store(_sieved(shingles, known)), known, ["shingle"])
     hits = hits.select("doc_id", "start", "n_shingles", "weight", F.inline(F.arrays_zip("sizes", "lightest")))
     last_window = F.greatest(F.col("n_shingles") - size, F.lit(0))
     covering = F.sequence(F.greatest(start - size + 1, F.lit(0)), F.least(start, last_window))
