@@ -25,6 +25,11 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return identified.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
 
 
+def unicode_texts(docs: DataFrame) -> DataFrame:
+    """``texts`` for code that decodes them: bytes that are not UTF-8 become the replacement character."""
+    return texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def text_copies(docs: DataFrame, work: Workspace) -> DataFrame:
     """One stored row per id: its ``digest``, ``n_bytes`` and ``first_copy``, the smallest id with the same text.
 

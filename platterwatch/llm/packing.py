@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.llm.arrays import list_column, offsets_of, ranges
 from platterwatch.llm.batches import map_texts
-from platterwatch.llm.corpus import texts
+from platterwatch.llm.corpus import unicode_texts
 from platterwatch.llm.groups import with_group_rank
 from platterwatch.llm.tokens import ENCODE_BYTES, SharedTokenizer
 from platterwatch.sources.scratch import materialize
@@ -43,7 +43,7 @@ def pack_documents(
         raise ValueError("capacity must be positive")
     schema = ", ".join([f"{name} long" for name in _PIECE] + ["ids array<int>"] * with_ids)
     cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, with_ids=with_ids)
-    pieces = materialize(map_texts(texts(docs), cut, schema, ENCODE_BYTES), "pieces")
+    pieces = materialize(map_texts(unicode_texts(docs), cut, schema, ENCODE_BYTES), "pieces")
 
     # The histogram has at most one row per length, and the slots are bounded by the capacity too.
     patterns = shortest_pack_first(dict(pieces.groupBy("length").count().collect()), capacity)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from platterwatch.llm import range_coder
 from platterwatch.llm.arrays import list_column, offsets_of
 from platterwatch.llm.batches import map_batches, slices
-from platterwatch.llm.corpus import texts
+from platterwatch.llm.corpus import unicode_texts
 from platterwatch.llm.tokens import ENCODE_BYTES, SharedTokenizer
 
 BLOCK_SCHEMA = "part long, start_in_part long, n_tokens long, first_doc_id long, last_doc_id long, block binary"
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: SharedTokenizer, bl
     """
     if block_tokens < 1:
         raise ValueError("block_tokens must be positive")
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = unicode_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     blocks = map_batches(ordered, partial(_write_part, tokenizer=tokenizer, block_tokens=block_tokens), BLOCK_SCHEMA)
     options = {
         "compression": "none",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from platterwatch.llm.arrays import bytes_of, list_column, marked_spans, offsets_of, rows_of
 from platterwatch.llm.batches import map_texts, slices
 from platterwatch.llm.block_max import BlockMaxIndex, SparseVectors
-from platterwatch.llm.corpus import labelled_sample, texts, without_documents
+from platterwatch.llm.corpus import labelled_sample, unicode_texts, without_documents
 from platterwatch.llm.hashing import between, span_hashes
 from platterwatch.llm.logistic import fit_logistic, sigmoid
 from platterwatch.llm.workspace import Workspace
@@ -65,7 +65,7 @@ def fit_toxicity(
     examples, the model scores everything 0.
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
-        sample = texts(docs).join(F.broadcast(labelled_sample(labels, label, settings.max_examples)), "doc_id")
+        sample = unicode_texts(docs).join(F.broadcast(labelled_sample(labels, label, settings.max_examples)), "doc_id")
         sample = work.store(sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
         vocabulary = _choose_terms(sample, settings)
         schema = "doc_id long, label int, terms array<long>, counts array<long>"
@@ -96,7 +96,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A repeated row is scored each time, and rows without an id are passed over.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(texts(docs), lambda batch: _score(batch, shared.value), _SCORE_SCHEMA, _SEARCH_BYTES)
+    return map_texts(unicode_texts(docs), lambda batch: _score(batch, shared.value), _SCORE_SCHEMA, _SEARCH_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -177,8 +177,8 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
         return pa.record_batch({"term": np.flatnonzero(counts), "holders": counts[counts > 0]})
 
     counts = np.zeros(len(vocabulary) + 1)
-    totals = map_texts(texts(docs), holders, "term long, holders long", _SEARCH_BYTES).groupBy("term").sum("holders")
-    for term, total in totals.collect():
+    partial_counts = map_texts(unicode_texts(docs), holders, "term long, holders long", _SEARCH_BYTES)
+    for term, total in partial_counts.groupBy("term").sum("holders").collect():
         counts[term] = total
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
 

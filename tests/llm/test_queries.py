@@ -101,6 +101,13 @@ def test_a_stage_takes_an_empty_table(spark, folder, stage):
     assert stage(spark, documents(spark, []), folder).isEmpty()
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_a_stage_takes_bytes_that_are_not_utf8(spark, folder, stage):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF20C3') AS text")
+    assert rows_of(stage(spark, docs, folder), "doc_id") == [(1,)]
+
+
 def test_the_pipeline_packs_most_documents_but_no_copy_and_no_leak(spark, folder):
     texts = dict(column_pairs(folder, "documents", "doc_id", "text"))
     items = [item for _, item in column_pairs(folder, "benchmark", "item_id", "text")]
