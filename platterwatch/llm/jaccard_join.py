@@ -155,7 +155,7 @@ def _links(docs: DataFrame, settings: JoinSettings, work: Workspace) -> DataFram
     split = pooled.where("blocks > 1")
     if split.isEmpty():
         return links
-    split = work.store(connected_components(split.withColumn("node", F.col("doc_id")), links))
+    split = work.store(connected_components(split.withColumn("node", F.col("doc_id")), links).drop("component_size"))
     return links.union(joined(_tiles_across_blocks(split, work)))
 
 
