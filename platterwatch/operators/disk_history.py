@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import HOUR_MS, event_date, floor_to
 from platterwatch.operators.common import having, latest, without_copies
-from platterwatch.operators.lookups import heaviest_keys, look_up
+from platterwatch.operators.lookups import heaviest, look_up
 from platterwatch.schemas import ERROR_COUNTERS, HOURS, REALLOCATED, TEMPERATURE
 from platterwatch.sources.scratch import materialize
 
@@ -28,8 +28,10 @@ def vault_history(readings: DataFrame, crowded_above: int = 500_000) -> DataFram
     used = having(readings, "serial_number", "event_time", "vault_id").select(
         "serial_number", F.col("event_time").alias("valid_from"), *version, "vault_id", F.lit(1).alias("readings")
     )
-    heavy = heaviest_keys(used, ["serial_number"]).collect()
-    crowded = [serial for serial, count in heavy if count > crowded_above]
+    # Either way gives the same stays, so a sample with about a thousand rows of a crowded serial can choose.
+    share = 1000 / max(crowded_above, 1000)
+    heavy = heaviest(used.sample(share, seed=0).groupBy("serial_number").count(), "count").collect()
+    crowded = [serial for serial, count in heavy if count > share * crowded_above]
     is_crowded = F.col("serial_number").isin(crowded)
 
     delivered = Window.partitionBy("serial_number").orderBy("valid_from", *version)
