@@ -57,11 +57,12 @@ def remove_repeats(docs: DataFrame, span: int = 50, hot_anchor: int = 10_000) ->
     with Workspace(docs.sparkSession, "repeats") as work:
         copies = text_copies(docs, work)
         is_repeat = (F.col("first_copy") < F.col("doc_id")) & (F.col("n_bytes") >= span)
-        distinct = work.store(pick_rows(texts(docs), copies.where(~is_repeat)))
         total_bytes = copies.where(~is_repeat).agg(F.sum("n_bytes")).first()[0] or 0
-        marks = work.store(_repeated_ranges(distinct, total_bytes, span, hot_anchor, work))
+        key_shards = shard_count(docs, 2 * total_bytes // (span - _anchor_bytes(span) + 2))
+        anchored = _anchored(pick_rows(texts(docs), copies.where(~is_repeat)), span, hot_anchor, key_shards, work)
+        marks = work.store(_repeated_ranges(anchored.where("segments > 0"), span, key_shards))
         trimmed = map_texts(
-            distinct.join(marks, "doc_id", "left"),
+            anchored.select("doc_id", "text").join(marks, "doc_id", "left"),
             _cut,
             "doc_id long, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary",
         )
@@ -69,20 +70,27 @@ def remove_repeats(docs: DataFrame, span: int = 50, hot_anchor: int = 10_000) ->
         return work.result(trimmed.union(copies.where(is_repeat).select("doc_id", "n_bytes", everything, F.lit(b""))))
 
 
-def _repeated_ranges(docs: DataFrame, total_bytes: int, span: int, hot_anchor: int, work: Workspace) -> DataFrame:
-    """For documents that have any, the ``starts`` and ``stops`` of ranges to remove, which may overlap."""
-    key_shards = shard_count(docs, 2 * total_bytes // (span - _anchor_bytes(span) + 2))
-    shared = shared_features(docs, lambda batch: _segments(batch, span)[:2], key_shards, work)
-    anchors = work.store(
-        shared.groupBy("doc_id").agg(
-            F.count("*").alias("segments"),
-            F.collect_set("key").alias("keys"),
-            F.collect_set(F.when(F.col("holders") > hot_anchor, F.col("key"))).alias("hot_keys"),
-        )
-    )
-    shards = max(shuffle_partitions(docs), (anchors.agg(F.sum("segments")).first()[0] or 0) // SEGMENTS_PER_SHARD)
+def _anchored(docs: DataFrame, span: int, hot_anchor: int, key_shards: int, work: Workspace) -> DataFrame:
+    """Store each text with how many of its ``segments`` have a shared anchor, and their ``keys`` and ``hot_keys``."""
+    with Workspace(docs.sparkSession, "anchors") as steps:
+        docs = steps.store(docs)
+        with Workspace(docs.sparkSession, "anchor-counts") as counting:
+            shared = shared_features(docs, lambda batch: _segments(batch, span)[:2], key_shards, counting)
+            anchors = steps.store(
+                shared.groupBy("doc_id").agg(
+                    F.count("*").alias("segments"),
+                    F.collect_set("key").alias("keys"),
+                    F.collect_set(F.when(F.col("holders") > hot_anchor, F.col("key"))).alias("hot_keys"),
+                )
+            )
+        return work.store(docs.join(anchors, "doc_id", "left"))
+
+
+def _repeated_ranges(docs: DataFrame, span: int, key_shards: int) -> DataFrame:
+    """For the anchored documents that have any, the ``starts`` and ``stops`` of ranges to remove, which may overlap."""
+    shards = max(shuffle_partitions(docs), (docs.agg(F.sum("segments")).first()[0] or 0) // SEGMENTS_PER_SHARD)
     deal = partial(_deal_segments, span=span, key_shards=key_shards, shards=shards)
-    segments = map_texts(docs.join(anchors, "doc_id"), deal, _SEGMENT_SCHEMA, _SEGMENT_SLICE_BYTES)
+    segments = map_texts(docs, deal, _SEGMENT_SCHEMA, _SEGMENT_SLICE_BYTES)
     marks = map_shards(segments, shards, partial(_search_shard, span=span), "doc_id long, start long, stop long")
     return marks.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 

@@ -33,7 +33,7 @@ class Workspace:
         """Compute ``rows`` once, for use inside the block."""
         path = self._folder / f"step-{next(self._steps)}"
         with self._releasing_shuffles():
-            rows.write.parquet(path)
+            rows.write.option("compression", "zstd").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def result(self, rows: DataFrame) -> DataFrame:
