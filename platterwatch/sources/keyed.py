@@ -34,7 +34,7 @@ class KeyedTable:
     def compact(self, max_loads: int = 1) -> None:
         """Rewrite the partitions that hold more than ``max_loads`` loads, leaving one row per key in their files."""
         if crowded := self._holding_more_than(max_loads):
-            self.stored.replace_partitions(self._combine(self.stored.read(crowded)))
+            self.stored.replace_partitions(self._combine(self.stored.read(crowded)), crowded)
 
     def read(self) -> DataFrame:
         """The current row of every key. A partition that holds a single load is read without a shuffle."""

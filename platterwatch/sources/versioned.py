@@ -41,6 +41,9 @@ class _Commit:
         names = self.partitions if partitions is None else partitions
         return {folder for name in names for folder in self.partitions[name]}
 
+    def without(self, names: Collection[str]) -> dict[str, list[str]]:
+        return {name: folders for name, folders in self.partitions.items() if name not in names}
+
 
 class VersionedTable:
     """A table in ``path``, optionally divided by one column. It expects one writer at a time.
@@ -120,17 +123,16 @@ class VersionedTable:
         head = self._latest()
         self._commit(head, rows, self._write(head, rows), loads=[])
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others untouched."""
+    def replace_partitions(self, rows: DataFrame, names: Collection[str] = ()) -> None:
+        """Replace the partitions that occur in ``rows`` or in ``names``, and leave the others untouched."""
         head = self._latest()
-        self._commit(head, rows, head.partitions | self._write(head, rows), head.loads)
+        self._commit(head, rows, head.without(names) | self._write(head, rows), head.loads)
 
     def drop_partitions(self, names: Collection[str]) -> None:
         """Take some of the ``locations`` out of the table."""
         head = self._latest()
         if names:
-            kept = {name: folders for name, folders in head.partitions.items() if name not in names}
-            self._commit(head, self.read(()), kept, head.loads)
+            self._commit(head, self.read(()), head.without(names), head.loads)
 
     def append(self, rows: DataFrame, batch_key: str | None = None, remember: bool = False) -> None:
         """Add ``rows`` to the table, unless they are the last batch running again under the same key.

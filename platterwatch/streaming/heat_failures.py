@@ -12,7 +12,7 @@ from platterwatch.operators.heat_matches import heat_matches
 from platterwatch.schemas import HOT_CELSIUS, TEMPERATURE
 from platterwatch.sources import parquet
 from platterwatch.sources.files import Folder
-from platterwatch.streaming.clock import TICK, closing_at, with_event_clock
+from platterwatch.streaming.clock import NO_GRACE, TICK, closing_at, with_event_clock
 from platterwatch.streaming.inputs import stream_archive
 from platterwatch.streaming.job import StreamJob, StreamSettings
 from platterwatch.streaming.lookback import settling_writer
@@ -48,7 +48,8 @@ def failures_after_heat_job(
         failures = with_event_clock(readings, run, TICK).where("failure")
         due = closing_at(failures, F.unix_millis("event_time")).groupBy("closes_at", *_READING).count()
         hot = readings.where(F.col(TEMPERATURE) >= hot_celsius).select(*_READING, TEMPERATURE)
-        return settling_writer(due.select(*_READING), shifted("event_time", -lookback), hot, run, settle)
+        since = shifted("event_time", -lookback)
+        return settling_writer(due.select(*_READING), since, hot, run, settle, in_order=True)
 
     Folder(spark, target).make()
-    return StreamJob(spark, "failures-after-heat", settings, writer, meaning={"hot_celsius": hot_celsius})
+    return StreamJob(spark, "failures-after-heat", settings, writer, NO_GRACE, meaning={"hot_celsius": hot_celsius})

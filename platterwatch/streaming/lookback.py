@@ -23,24 +23,32 @@ def settling_writer(
     readings: DataFrame,
     settings: StreamSettings,
     settle: Callable[[DataFrame, DataFrame, str], None],
+    in_order: bool = False,
 ) -> DataStreamWriter:
     """A writer that calls ``settle(due_rows, history, batch_key)`` whenever the stream ``due`` has rows.
 
     ``history`` holds the ``readings`` seen so far, at least from the earliest ``since`` of the due rows on. Equal
     readings of one batch are one row there, with their ``count``. Each batch is filed beside the checkpoint
-    under the day of its latest ``event_time``, so the files of older days are never listed.
+    under the day of its latest ``event_time``, so the files of older days are never listed. If rows fall due
+    ``in_order`` of ``since``, the files of those days that this run wrote are removed.
     """
     spark = due.sparkSession
     log = Folder(spark, f"{settings.checkpoint}/history")
+    filed: dict[int, list[str]] = {}
 
     def handle(batch: DataFrame, batch_key: str) -> None:
         last_day, first_needed = batch.agg(F.max(utc_day("reading.event_time")), F.min("first_day")).first()
         arrived = having(batch, "reading").select("reading.*").groupBy(*readings.columns).count()
-        if last_day is not None:
+        if last_day is not None and not log.exists(f"{last_day}/{batch_key}"):
             parquet.append_once(arrived, log / str(last_day), batch_key)
+            if in_order:
+                filed.setdefault(last_day, []).append(f"{last_day}/{batch_key}")
         if first_needed is not None:
             days = [log / day for day in log.names() if int(day) >= first_needed]
             settle(having(batch, "due").select("due.*"), parquet.read_files(spark, days, arrived.schema), batch_key)
+            for day in [day for day in filed if day < first_needed]:
+                for name in filed.pop(day):
+                    log.remove(name)
 
     both = due.select(F.struct("*").alias("due"), utc_day(since).alias("first_day")).unionByName(
         readings.select(F.struct("*").alias("reading")), allowMissingColumns=True

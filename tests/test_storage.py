@@ -108,6 +108,13 @@ def test_compacting_a_keyed_table_rewrites_only_partitions_with_several_loads(sp
     assert [name for name in before if before[name] == table.stored.locations()[name]] == ["part=1"]
 
 
+def test_compaction_drops_a_partition_whose_keys_are_all_withdrawn(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), lambda rows: add_up(rows).where("n > 0"), "part", max_loads=1)
+    table.upsert(counters(spark, (1, 10), (2, 20)))
+    table.upsert(counters(spark, (2, -20)))
+    assert list(table.stored.locations()) == ["part=1"]
+
+
 def test_a_batch_that_runs_again_adds_only_what_is_missing(spark, tmp_path):
     rows = counters(spark, (1, 10), (2, 20))
     parquet.append_once(rows.where("part = 1"), str(tmp_path), "first", F.col("part"))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from platterwatch.functions.days import DAY_MS
 from platterwatch.operators.result_messages import decode_statistics
 from platterwatch.operators.windows import ONE_DAY, Windows
 from platterwatch.sources import parquet, topics
@@ -147,6 +148,15 @@ def test_heat_counts_from_exactly_three_days_before_a_failure_until_just_before_
     assert rows_of(matches, "serial_number", "hot_at") == [("A", times[1]), ("A", times[2]), ("COOL", None)]
 
 
+def test_a_running_job_expires_the_history_that_no_failure_can_need_any_more(spark, feed):
+    for rows in ([reading(1, degrees=50)], [reading(8, degrees=50)], [failed(9), reading(10)]):
+        feed.deliver(rows)
+    heat_failures.failures_after_heat_job(spark, feed.settings(batch_limit=1), feed.target).catch_up()
+    assert rows_of(parquet.read_files(spark, feed.target, heat_failures.MATCHES_SCHEMA), "hot_at") == [(at(8),)]
+    filed_days = [int(batch.parent.name) for batch in Path(feed.checkpoint).glob("history/*/batch-*")]
+    assert filed_days == [millis(8) // DAY_MS]
+
+
 def test_a_silence_is_reported_while_it_lasts_and_revised_afterwards(spark, feed):
     watcher = disks.silence_job(spark, feed.settings(), feed.target)
     for rows, expected in [
