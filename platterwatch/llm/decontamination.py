@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from platterwatch.llm.corpus import texts, without_documents
 from platterwatch.llm.words import passage, shingle_hash, shingle_starts, shingles_of, words_of
 from platterwatch.llm.workspace import Workspace
+from platterwatch.operators.common import spread_by
 from platterwatch.operators.lookups import broadcast_if_small, look_up
 
 _BITS = 64
@@ -57,8 +58,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """
     with Workspace(docs.sparkSession, "leaks") as work:
         items = work.store(_items(benchmark, settings))
-        windows = _fingerprinted(_windows(docs, items, settings, work), settings)
-        near = within_radius(windows, work.store(hamming_index(items, settings)), settings)
+        windows = work.store(with_simhash(_windows(docs, items, settings, work), settings.width))
+        near = within_radius(spread_by(windows, "doc_id"), work.store(hamming_index(items, settings)), settings)
         originals = items.select("item", "item_id", F.col("passage").alias("item_passage"))
         pairs = look_up(near, originals, ["item"]).withColumns(
             {"words": F.split("passage", " "), "item_words": F.split("item_passage", " ")}
@@ -89,18 +90,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
     return without_documents(docs, find_leaks(docs, benchmark, settings))
 
 
-def simhash(shingles: Column) -> Column:
-    """The 64 bits that the hashes of ``shingles`` vote for, each with its weight."""
+def with_simhash(passages: DataFrame, width: int) -> DataFrame:
+    """Add to each different row the ``fingerprint`` of its ``passage``: the bits that its shingles' hashes vote for.
 
-    def vote(tallies: Column, ballot: Column) -> Column:
-        return F.transform(tallies, lambda tally, bit: tally + ballot.weight * F.getbit(ballot.hash, bit))
-
-    def winners(tallies: Column) -> Column:
-        return F.aggregate(tallies, zero, lambda bits, tally: F.shiftleft(bits, 1).bitwiseOR((tally > 0).cast("long")))
-
-    zero = F.lit(0).cast("long")
-    ballots = F.transform(shingles, lambda s: F.struct(F.xxhash64(s).alias("hash"), (2 * _weight(s)).alias("weight")))
-    return F.aggregate(ballots, F.array_repeat(-_total_weight(shingles), _BITS), vote, winners)
+    The votes are sums over a row per shingle. Unlike functions over arrays, these run in generated code.
+    """
+    words, start = F.col("words"), F.col("start")
+    ballots = passages.withColumn("words", F.split("passage", " "))
+    ballots = ballots.withColumn("start", F.explode(shingle_starts(words, width)))
+    ballots = ballots.withColumn("shingle", passage(words, start, width))
+    ballots = ballots.withColumns({"hash": F.xxhash64("shingle"), "weight": _weight(F.col("shingle"))})
+    bits = (f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})" for bit in range(_BITS))
+    return ballots.groupBy(*passages.columns).agg(F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def hamming_index(items: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -160,18 +161,12 @@ def _similarity(one: Column, other: Column) -> Column:
     )
 
 
-def _fingerprinted(passages: DataFrame, settings: LeakSettings) -> DataFrame:
-    shingled = passages.withColumn("words", F.split("passage", " "))
-    shingled = shingled.withColumn("shingles", shingles_of(F.col("words"), settings.width))
-    return shingled.select(*passages.columns, simhash(F.col("shingles")).alias("fingerprint"))
-
-
 def _items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """The different usable items, each with a key, its words as a ``passage`` and its ``size`` in shingles."""
     words = benchmark.select("item_id", words_of(F.col("text").cast("string")).alias("words")).dropna()
     size = F.size("words") - settings.width + 1
     items = words.select("item_id", F.array_join("words", " ").alias("passage"), size.alias("size")).where("size > 0")
-    return _fingerprinted(items.distinct().withColumn("item", F.xxhash64("item_id", "passage")), settings)
+    return with_simhash(items.withColumn("item", F.xxhash64("item_id", "passage")), settings.width)
 
 
 def _item_shingles(items: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -237,4 +232,4 @@ def _windows(docs: DataFrame, items: DataFrame, settings: LeakSettings, work: Wo
     # Another row with the same id may be too short for this one's windows.
     windows = windows.where(F.col("first_word") + settings.width <= F.size(words))
     text = passage(words, F.col("first_word"), F.col("size") + settings.width - 1)
-    return work.store(windows.select("doc_id", "first_word", "size", text.alias("passage")))
+    return windows.select("doc_id", "first_word", "size", text.alias("passage"))
