@@ -157,20 +157,23 @@ def _segment_table(
 def _deal_segments(batch: pa.RecordBatch, span: int, key_shards: int, shards: int) -> pa.RecordBatch:
     """Address the segments with shared anchors to their shards. Copies within the batch go on without content."""
     segments = pa.concat_tables(_shared_segments(part, span, key_shards) for part in slices(batch))
-    _, codes, firsts = _distinct(segments)
-    is_copy = segments["doc_id"].to_numpy() > firsts[codes]
-    settled, segments = _merged(segments.filter(is_copy)), segments.filter(~is_copy)
+    segments, settled = _without_copies(segments)
     is_hot = pc.is_in(segments["key"], batch["hot_keys"].flatten())
-    parts = [
-        segments.filter(pc.invert(is_hot)),
-        _single_windows(segments.filter(is_hot), span),
-        settled.append_column("key", settled["doc_id"]),
-    ]
-    dealt = pa.concat_tables(parts, promote_options="default")
+    # Segments that differ only at one end still have their other windows in common.
+    hot = _without_copies(_single_windows(segments.filter(is_hot), span))
+    dealt = pa.concat_tables([segments.filter(pc.invert(is_hot)), settled, *hot], promote_options="default")
     shard = feature_keys(mix(dealt["key"].to_numpy().view(np.uint64)), shards) >> 32
     return pa.record_batch({"shard": shard, **{name: dealt[name].combine_chunks() for name in dealt.column_names}})
 
 
+def _without_copies(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The segments of the first document with each content, and the ranges of all others, keyed by document."""
+    _, codes, firsts = _distinct(segments)
+    is_copy = segments["doc_id"].to_numpy() > firsts[codes]
+    settled = _merged(segments.filter(is_copy))
+    return segments.filter(~is_copy), settled.append_column("key", settled["doc_id"])
+
+
 def _distinct(segments: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different contents, which of them each segment has, and the smallest document that holds each."""
     encoded = segments["content"].combine_chunks().dictionary_encode()

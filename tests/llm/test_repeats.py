@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from platterwatch.llm import repeats
 from platterwatch.llm.repeats import remove_repeats
 from platterwatch.llm.suffix_array import suffix_array
 from tests.llm.corpora import LONG_TEXT, ODD, documents, edited, identified, prose
@@ -70,6 +71,18 @@ def test_removal_equals_brute_force_where_anchors_are_shared_by_chance(spark, sp
     assert removed(spark, rows, span=span) == brute_force(rows, span)
 
 
+def test_no_shard_gets_a_window_from_every_document_that_holds_it(spark, monkeypatch):
+    def record(segments, *rest):
+        loads.extend(row["count"] for row in segments.where("content IS NOT NULL").groupBy("key").count().collect())
+        return map_shards(segments, *rest)
+
+    loads, map_shards = [], repeats.map_shards
+    monkeypatch.setattr(repeats, "map_shards", record)
+    rows = [(n, f"{prose(n, 5)} {prose(999, 10)} {prose(500 + n, 5)}") for n in range(400)]
+    assert removed(spark, rows, hot_anchor=20) == brute_force(rows, 50)
+    assert max(loads) <= 20
+
+
 def test_a_match_needs_every_byte_and_never_crosses_documents(spark):
     text = hashlib.sha256().hexdigest()
     rows = [(1, text[:25]), (2, text[25:]), (3, text), (4, f"({text[:49]})"), (5, f"<{text[:50]}>")]
