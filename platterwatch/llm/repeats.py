@@ -3,7 +3,7 @@
 One suffix array of a whole corpus fits no machine, so suffixes are sharded by content. Every window of ``span`` bytes
 has an *anchor*, its shorter substring of least hash. Equal windows have equal anchors and so meet in one shard, and a
 window whose anchor no other document holds needs no shard at all. Neighbouring windows with one anchor travel
-together as a *segment*.
+together as a *segment*. One that recurs in its document travels once, with the distances at which it comes ``again``.
 """
 
 from functools import partial
@@ -23,6 +23,7 @@ from platterwatch.llm.arrays import (
     offsets_of,
     ranges,
     row_sums,
+    rows_of,
     run_offsets,
 )
 from platterwatch.llm.batches import map_shards, map_texts, slices
@@ -35,7 +36,7 @@ from platterwatch.llm.workspace import Workspace
 
 SEGMENTS_PER_SHARD = 2**16
 
-_SEGMENT_SCHEMA = "shard long, key long, doc_id long, start long, stop long, content binary"
+_SEGMENT_SCHEMA = "shard long, key long, doc_id long, start long, stop long, content binary, again array<long>"
 _SEGMENT_SLICE_BYTES = 2**23
 
 
@@ -144,7 +145,8 @@ def _single_windows(segments: pa.Table, span: int) -> pa.Table:
     places = ranges(offsets[:-1], counts)
     lengths = np.full(len(places), span)
     keys, doc_ids = span_hashes(data, places, lengths).view(np.int64), np.repeat(segments["doc_id"].to_numpy(), counts)
-    return _segment_table(keys, doc_ids, ranges(segments["start"].to_numpy(), counts), lengths, data, places)
+    windows = _segment_table(keys, doc_ids, ranges(segments["start"].to_numpy(), counts), lengths, data, places)
+    return windows.append_column("again", segments["again"].take(rows_of(offsets_of(counts))))
 
 
 def _segment_table(
@@ -157,7 +159,7 @@ def _segment_table(
 def _deal_segments(batch: pa.RecordBatch, span: int, key_shards: int, shards: int) -> pa.RecordBatch:
     """Address the segments with shared anchors to their shards. Copies within the batch go on without content."""
     segments = pa.concat_tables(_shared_segments(part, span, key_shards) for part in slices(batch))
-    segments, settled = _without_copies(segments)
+    segments, settled = _without_copies(segments.append_column("again", pa.nulls(len(segments), pa.list_(pa.int64()))))
     is_hot = pc.is_in(segments["key"], batch["hot_keys"].flatten())
     # Segments that differ only at one end still have their other windows in common.
     hot = _without_copies(_single_windows(segments.filter(is_hot), span))
@@ -166,12 +168,34 @@ def _deal_segments(batch: pa.RecordBatch, span: int, key_shards: int, shards: in
     return pa.record_batch({"shard": shard, **{name: dealt[name].combine_chunks() for name in dealt.column_names}})
 
 
+def _occurrences(segments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the start of every occurrence that the segments stand for, in the order of documents and starts."""
+    again = segments["again"].combine_chunks()
+    rows = np.append(np.arange(len(segments)), pc.list_parent_indices(again).to_numpy())
+    starts = segments["start"].to_numpy()[rows]
+    starts[len(segments) :] += again.flatten().to_numpy()
+    order = np.lexsort([starts, segments["doc_id"].to_numpy()[rows]])
+    return rows[order], starts[order]
+
+
 def _without_copies(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The segments of the first document with each content, and the ranges of all others, keyed by document."""
+    """One segment per content, for its first document, and the ranges that it covers in others, keyed by document."""
     _, codes, firsts = _distinct(segments)
-    is_copy = segments["doc_id"].to_numpy() > firsts[codes]
-    settled = _merged(segments.filter(is_copy))
-    return segments.filter(~is_copy), settled.append_column("key", settled["doc_id"])
+    rows, starts = _occurrences(segments)
+    doc_ids = segments["doc_id"].to_numpy()[rows]
+    stops = starts + pc.binary_length(segments["content"]).to_numpy()[rows]
+    is_copy = doc_ids > firsts[codes[rows]]
+    settled = _merged(doc_ids[is_copy], starts[is_copy], stops[is_copy])
+
+    own = np.flatnonzero(~is_copy)
+    own = own[np.argsort(codes[rows[own]], kind="stable")]
+    runs = run_offsets(codes[rows[own]])
+    heads, more = own[runs[:-1]], np.diff(runs) - 1
+    distances = starts[own[ranges(runs[:-1] + 1, more)]] - np.repeat(starts[heads], more)
+    again = pa.ListArray.from_arrays(pa.array(offsets_of(more), pa.int32()), distances, mask=pa.array(more == 0))
+    kept = {name: segments[name].take(rows[heads]) for name in segments.column_names if name != "again"}
+    kept |= {"start": starts[heads], "stop": stops[heads], "again": again}
+    return pa.table(kept), settled.append_column("key", settled["doc_id"])
 
 
 def _distinct(segments: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -197,11 +221,12 @@ def _search_shard(shard: pa.Table, span: int) -> pa.Table:
     sorted_windows = np.repeat(contested, windows)
     first_holders[sorted_windows] = _first_holders(contents.filter(contested), first_holders[sorted_windows], span)
 
-    counts = windows[codes]
-    doc_ids, starts = np.repeat(segments["doc_id"].to_numpy(), counts), ranges(segments["start"].to_numpy(), counts)
-    repeated = first_holders[ranges(offsets_of(windows)[codes], counts)] < doc_ids
-    found = pa.table({"doc_id": doc_ids[repeated], "start": starts[repeated], "stop": starts[repeated] + span})
-    return pa.concat_tables([_merged(found), shard.filter(shard["content"].is_null()).select(found.column_names)])
+    rows, starts = _occurrences(segments)
+    counts = windows[codes[rows]]
+    doc_ids, starts = np.repeat(segments["doc_id"].to_numpy()[rows], counts), ranges(starts, counts)
+    repeated = first_holders[ranges(offsets_of(windows)[codes[rows]], counts)] < doc_ids
+    found = _merged(doc_ids[repeated], starts[repeated], starts[repeated] + span)
+    return pa.concat_tables([found, shard.filter(shard["content"].is_null()).select(found.column_names)])
 
 
 def _first_holders(contents: pa.Array, holders: np.ndarray, span: int) -> np.ndarray:
@@ -222,9 +247,8 @@ def _first_holders(contents: pa.Array, holders: np.ndarray, span: int) -> np.nda
     return least
 
 
-def _merged(marks: pa.Table) -> pa.Table:
+def _merged(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
     """Join each range to the one before it, where it carries that one on."""
-    doc_ids, starts, stops = (marks[name].to_numpy() for name in ("doc_id", "start", "stop"))
     apart = np.ones(len(starts), bool)
     apart[1:] = (doc_ids[1:] != doc_ids[:-1]) | (starts[1:] < starts[:-1]) | (starts[1:] > stops[:-1])
     firsts = np.flatnonzero(apart)

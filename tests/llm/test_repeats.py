@@ -71,7 +71,7 @@ def test_removal_equals_brute_force_where_anchors_are_shared_by_chance(spark, sp
     assert removed(spark, rows, span=span) == brute_force(rows, span)
 
 
-def test_no_shard_gets_a_window_from_every_document_that_holds_it(spark, monkeypatch):
+def test_no_shard_gets_a_window_as_often_as_it_occurs(spark, monkeypatch):
     def record(segments, *rest):
         loads.extend(row["count"] for row in segments.where("content IS NOT NULL").groupBy("key").count().collect())
         return map_shards(segments, *rest)
@@ -79,6 +79,7 @@ def test_no_shard_gets_a_window_from_every_document_that_holds_it(spark, monkeyp
     loads, map_shards = [], repeats.map_shards
     monkeypatch.setattr(repeats, "map_shards", record)
     rows = [(n, f"{prose(n, 5)} {prose(999, 10)} {prose(500 + n, 5)}") for n in range(400)]
+    rows += [(500, "word " * 10 + "wo"), (501, "word " * 20_000), (502, "a" * 50_000), (503, (prose(7, 30) + " ") * 9)]
     assert removed(spark, rows, hot_anchor=20) == brute_force(rows, 50)
     assert max(loads) <= 20
 
