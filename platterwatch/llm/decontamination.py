@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.corpus import texts, without_documents
-from platterwatch.llm.words import passage, shingle_hash, shingle_starts, shingles_of, words_of
+from platterwatch.llm.words import passage, shingle_hash, shingle_starts, words_of
 from platterwatch.llm.workspace import Workspace
 from platterwatch.operators.common import spread_by
 from platterwatch.operators.lookups import broadcast_if_small, look_up
 
+# Within an item's length at most this many windows start: one at every word, for items of up to so many shingles. For
+# a longer item the nearest window is off by a fifth of a percent at most, and a leak does not cost its length squared.
+WINDOWS_PER_LENGTH = 512
+
 _BITS = 64
 
 # A million words of 64 bits. With five million shingles in them, about one in a hundred others gets through.
@@ -57,15 +61,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     an id. Rows with one id are all searched and reported together. Empty tables give no leaks.
     """
     with Workspace(docs.sparkSession, "leaks") as work:
-        items = work.store(_items(benchmark, settings))
-        windows = work.store(with_simhash(_windows(docs, items, settings, work), settings.width))
+        items = _items(benchmark, settings, work)
+        windows = _with_simhash(_windows(docs, items, settings, work), settings.width, work)
         near = within_radius(spread_by(windows, "doc_id"), work.store(hamming_index(items, settings)), settings)
         originals = items.select("item", "item_id", F.col("passage").alias("item_passage"))
-        pairs = look_up(near, originals, ["item"]).withColumns(
-            {"words": F.split("passage", " "), "item_words": F.split("item_passage", " ")}
-        )
-        pairs = pairs.withColumns({name: shingles_of(F.col(name), settings.width) for name in ("words", "item_words")})
-        match = F.struct((-_similarity(F.col("words"), F.col("item_words"))).alias("unlike"), "first_word", "distance")
+        pairs = _similarities(look_up(near, originals, ["item"]), settings.width)
+        match = F.struct((-F.col("similarity")).alias("unlike"), "first_word", "distance")
         best = pairs.groupBy("doc_id", "item_id").agg(F.min(match).alias("best"))
         leaks = best.select(
             "doc_id", "item_id", (-F.col("best.unlike")).alias("similarity"), "best.first_word", "best.distance"
@@ -90,20 +91,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
     return without_documents(docs, find_leaks(docs, benchmark, settings))
 
 
-def with_simhash(passages: DataFrame, width: int) -> DataFrame:
-    """Add to each different row the ``fingerprint`` of its ``passage``: the bits that its shingles' hashes vote for.
-
-    The votes are sums over a row per shingle. Unlike functions over arrays, these run in generated code.
-    """
-    words, start = F.col("words"), F.col("start")
-    ballots = passages.withColumn("words", F.split("passage", " "))
-    ballots = ballots.withColumn("start", F.explode(shingle_starts(words, width)))
-    ballots = ballots.withColumn("shingle", passage(words, start, width))
-    ballots = ballots.withColumns({"hash": F.xxhash64("shingle"), "weight": _weight(F.col("shingle"))})
-    bits = (f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})" for bit in range(_BITS))
-    return ballots.groupBy(*passages.columns).agg(F.expr(" | ".join(bits)).alias("fingerprint"))
-
-
 def hamming_index(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """For each ``size``, ``block`` and ``value``, the ``items`` and ``fingerprints`` whose block is near that value."""
 
@@ -142,45 +129,52 @@ def _exploded_blocks(settings: LeakSettings) -> Column:
     return F.posexplode(F.array(*_blocks(F.col("fingerprint"), settings))).alias("block", "value")
 
 
-def _weight(shingle: Column) -> Column:
-    return F.length(shingle).cast("long")
+def _shingle_rows(passages: DataFrame, width: int) -> DataFrame:
+    """A row for each ``shingle`` of each ``passage``, with its ``hash`` and ``weight``, in place of the passage.
 
+    Unlike functions over arrays, sums over such rows run in generated code.
+    """
+    words, start = F.col("words"), F.col("start")
+    rows = passages.withColumn("words", F.split("passage", " "))
+    rows = rows.withColumn("start", F.explode(shingle_starts(words, width)))
+    rows = rows.withColumns({"shingle": passage(words, start, width), "hash": shingle_hash(words, start, width)})
+    return rows.withColumn("weight", F.length("shingle").cast("long")).drop("passage", "words", "start")
 
-def _total_weight(shingles: Column) -> Column:
-    return _weight(F.array_join(shingles, ""))
 
+def _with_simhash(passages: DataFrame, width: int, work: Workspace) -> DataFrame:
+    """Store each different row with the ``fingerprint`` of its ``passage``: the bits that its shingles vote for."""
+    passages = work.store(passages.withColumn("content", F.xxhash64("passage")).distinct())
+    keys = passages.drop("passage").columns
+    bits = (f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})" for bit in range(_BITS))
+    passages = spread_by(passages, *keys)
+    fingerprints = _shingle_rows(passages, width).groupBy(*keys).agg(F.expr(" | ".join(bits)).alias("fingerprint"))
+    return work.store(passages.join(fingerprints.hint("merge"), keys))
 
-def _similarity(one: Column, other: Column) -> Column:
-    def add_common(total: Column, shingle: Column) -> Column:
-        times = (F.size(side) - F.size(F.array_remove(side, shingle)) for side in (one, other))
-        return total + _weight(shingle) * F.least(*times)
 
-    both = _total_weight(one) + _total_weight(other)
-    return F.aggregate(
-        F.array_intersect(one, other), F.lit(0).cast("long"), add_common, lambda common: common / (both - common)
-    )
+def _similarities(pairs: DataFrame, width: int) -> DataFrame:
+    """Replace the ``passage`` and ``item_passage`` of each pair by their exact weighted Jaccard ``similarity``."""
+    keys = pairs.drop("passage", "item_passage").columns
+    sides = pairs.select(*keys, F.posexplode(F.array("passage", "item_passage")).alias("side", "passage"))
+    weights = [F.sum(F.when(F.col("side") == side, F.col("weight")).otherwise(0)) for side in (0, 1)]
+    shingles = _shingle_rows(sides, width).groupBy(*keys, "shingle")
+    shingles = shingles.agg(F.least(*weights).alias("common"), F.greatest(*weights).alias("either"))
+    return shingles.groupBy(*keys).agg((F.sum("common") / F.sum("either")).alias("similarity"))
 
 
-def _items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+def _items(benchmark: DataFrame, settings: LeakSettings, work: Workspace) -> DataFrame:
     """The different usable items, each with a key, its words as a ``passage`` and its ``size`` in shingles."""
     words = benchmark.select("item_id", words_of(F.col("text").cast("string")).alias("words")).dropna()
     size = F.size("words") - settings.width + 1
     items = words.select("item_id", F.array_join("words", " ").alias("passage"), size.alias("size")).where("size > 0")
-    return with_simhash(items.withColumn("item", F.xxhash64("item_id", "passage")), settings.width)
+    return _with_simhash(items.withColumn("item", F.xxhash64("item_id", "passage")), settings.width, work)
 
 
 def _item_shingles(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """For each shingle its ``weight``, the ``sizes`` of items that hold it, and the ``lightest`` item of each size."""
-    words, start = F.col("words"), F.col("start")
-    split = items.select("size", F.split("passage", " ").alias("words"))
-    split = split.withColumn("total", _total_weight(shingles_of(words, settings.width)))
-    shingles = split.withColumn("start", F.explode(shingle_starts(words, settings.width))).select(
-        shingle_hash(words, start, settings.width).alias("shingle"),
-        _weight(passage(words, start, settings.width)).alias("weight"),
-        "size",
-        "total",
-    )
-    per_size = shingles.groupBy("shingle", "size").agg(F.max("weight").alias("weight"), F.min("total").alias("total"))
+    shingles = _shingle_rows(items.select("item", "size", "passage"), settings.width)
+    totals = shingles.groupBy("item").agg(F.sum("weight").alias("total"))
+    per_size = shingles.join(totals.hint("merge"), "item").groupBy(F.col("hash").alias("shingle"), "size")
+    per_size = per_size.agg(F.max("weight").alias("weight"), F.min("total").alias("total"))
     merged = per_size.groupBy("shingle").agg(
         F.max("weight").alias("weight"), F.collect_list(F.struct("size", "total")).alias("holders")
     )
@@ -217,7 +211,12 @@ def _windows(docs: DataFrame, items: DataFrame, settings: LeakSettings, work: Wo
     hits = look_up(work.store(_sieved(shingles, known)), known, ["shingle"])
     hits = hits.select("doc_id", "start", "n_shingles", "weight", F.inline(F.arrays_zip("sizes", "lightest")))
     last_window = F.greatest(F.col("n_shingles") - size, F.lit(0))
-    covering = F.sequence(F.greatest(start - size + 1, F.lit(0)), F.least(start, last_window))
+    stride = F.ceil(size / WINDOWS_PER_LENGTH).cast("int")
+
+    def on_grid(word: Column) -> Column:
+        return word + F.pmod(-word, stride)
+
+    covering = F.sequence(on_grid(F.greatest(start - size + 1, F.lit(0))), F.least(start, on_grid(last_window)), stride)
     promising = (
         hits.withColumn("first_word", F.explode(covering))
         .groupBy("doc_id", "first_word", size.alias("size"))

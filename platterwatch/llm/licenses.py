@@ -18,8 +18,10 @@ from platterwatch.llm.license_templates import COMMON_TEMPLATES, Template
 from platterwatch.llm.words import passage, shingle_hash, shingle_starts, shingles_of, words_of
 from platterwatch.sources.scratch import materialize
 
-# Templates go to every executor, at a few hundred bytes for each of their words.
-MAX_TEMPLATE_CHARS = 2**19
+# Templates go to every executor, at a few hundred bytes for each of their words. Each is a telling passage and not a
+# whole license, since every word of a match cuts out the windows around it.
+MAX_TEMPLATE_CHARS = 2**12
+MAX_TOTAL_CHARS = 2**19
 
 ROWS_PER_BAND = 2
 
@@ -40,8 +42,9 @@ def find_licenses(
     """
     if not 0 < containment <= 1 or not 0 < miss < 1:
         raise ValueError("containment must be in (0, 1] and miss in (0, 1)")
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
+    lengths = [len(template.text) for template in templates]
+    if max(lengths, default=0) > MAX_TEMPLATE_CHARS or sum(lengths) > MAX_TOTAL_CHARS:
+        raise ValueError(f"templates may have at most {MAX_TEMPLATE_CHARS} characters, and {MAX_TOTAL_CHARS} together")
     known = materialize(_prepared(docs.sparkSession, templates), "templates")
     needed = F.ceil(F.size("shingles") * containment - 1e-9)
     similarity, lead = known.agg(F.min(needed / (F.col("span") + F.size("shingles") - needed)), F.min("width")).first()

@@ -81,6 +81,14 @@ def test_a_leak_is_found_whatever_its_case_punctuation_and_place(spark):
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, _ in identified(ODD)]
 
 
+def test_very_long_items_are_found_too(spark):
+    item, chant = prose(1, 3000), "la " * 50_000
+    docs = documents(spark, [(1, f"{prose(2, 1001)} {item} {prose(3, 900)}"), (2, LONG_TEXT), (3, chant)])
+    leaks = find_leaks(docs, benchmark(spark, [(1, item), (2, LONG_TEXT), (3, chant)]))
+    expected = [(1, 1, pytest.approx(1, abs=0.004)), (2, 2, 1.0), (3, 3, 1.0)]
+    assert rows_of(leaks, "doc_id", "item_id", "similarity") == expected
+
+
 def test_empty_tables_give_no_leaks_and_no_licenses(spark):
     some = [(1, prose(1, 20))]
     assert find_leaks(documents(spark, []), benchmark(spark, some)).isEmpty()
