@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platterwatch.llm.groups import shuffle_partitions
 from platterwatch.sources.files import Folder
@@ -57,7 +58,9 @@ def map_shards(rows: DataFrame, shards: int, function: Callable[[pa.Table], pa.T
     """Apply ``function`` to all rows of each ``shard``, of which the caller has made enough to keep each small."""
     _ship_library(rows.sparkSession)
     tasks = min(shards, _TASKS_PER_PARTITION * shuffle_partitions(rows))
-    return rows.repartition(tasks, "shard").groupBy("shard").applyInArrow(lambda table: function(table), schema)
+    # Hashing the shard numbers would give some tasks five shards and a third of them none.
+    dealt = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(tasks, "shard")
+    return dealt.groupBy("shard").applyInArrow(lambda table: function(table), schema)
 
 
 def _ship_library(spark: SparkSession) -> None:
