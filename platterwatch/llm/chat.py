@@ -54,14 +54,15 @@ def format_chats(conversations: DataFrame, settings: ChatSettings = ChatSettings
     Each window takes new turns for as long as they fit. Before them it repeats the conversation's first system turn,
     if that came earlier, and as much history as fits. Returns ``conv_id``, ``section`` and ``window`` (which order the
     windows), ``text``, ``n_tokens``, the number of leading turns that are ``repeated``, and ``loss_spans``: the
-    ``start`` and ``length``, in code points from 0, of each assistant text that is not repeated.
+    ``start`` and ``length``, in code points from 0, of each assistant text that is not repeated. A conversation
+    ``is_split`` if it has several sections.
 
     Turns are never cut, so one that does not fit beside the system turn makes a window over the budget. A null role or
     text is empty, null turns come last, and rows without a ``conv_id`` are one conversation. Rows with one turn number,
     repeated ones too, all count, ordered by role and text. Other columns are ignored.
     """
-    sections = _sections(_with_openings(_with_context(_turns(conversations, settings), settings), settings), settings)
-    windows = sections.select("conv_id", "section", F.posexplode(_spans()).alias("window", "span"))
+    sections = _sections(_with_openings(_gathered(_turns(conversations, settings), settings), settings), settings)
+    windows = sections.select("conv_id", "section", "is_split", F.posexplode(_spans()).alias("window", "span"))
     turns, repeated = F.col("span.turns"), F.col("span.repeated")
     new_turns = F.slice(turns, repeated + 1, F.size(turns))
     shift = F.length(F.array_join(F.slice(turns["formatted"], 1, repeated), "")) - new_turns[0]["chars_before"]
@@ -79,6 +80,7 @@ def format_chats(conversations: DataFrame, settings: ChatSettings = ChatSettings
         F.aggregate(turns["tokens"], F.lit(0).cast("long"), lambda total, tokens: total + tokens).alias("n_tokens"),
         repeated.alias("repeated"),
         F.transform(F.filter(new_turns, lambda turn: turn.role == "assistant"), loss_span).alias("loss_spans"),
+        "is_split",
     )
 
 
@@ -101,30 +103,25 @@ def audit_chats(windows: DataFrame) -> DataFrame:
     """Read windows back into one row of digests per conversation, to prove that nothing was lost or taught twice.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role and text, each followed by a line feed), ``loss_chars``
-    and ``loss_sha256`` (of all targets), and ``formatted_chars``. SHA-256 cannot be merged from parts, so unlike
-    formatting this needs each conversation's text to fit in a task.
+    and ``loss_sha256`` (of all targets), and ``formatted_chars``.
+
+    A conversation of one section is digested where it was formatted, and only the text of longer ones is shuffled.
+    SHA-256 cannot be merged from parts, so unlike formatting this needs the text of each to fit in a task.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    texts = F.array_join(lines, "").alias("lines"), F.array_join("targets", "").alias("loss")
-    read = F.struct("section", "window", *texts)
-    conversations = (
+    sizes = {"n_turns": F.size("turns"), "formatted_chars": F.length("text")}
+    totals, is_split, read = [F.sum(name).alias(name) for name in sizes], F.col("is_split"), F.col("read")
+    sections = (
         parse_windows(windows)
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read)).alias("read"),
-        )
-    )
-    loss = F.array_join("read.loss", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("read.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        .withColumns({**sizes, "lines": F.array_join(lines, ""), "loss": F.array_join("targets", "")})
+        .groupBy("conv_id", "section", "is_split")
+        .agg(*totals, _joined("window").alias("read"))
+        .withColumns({"lines": F.when(is_split, read.lines), "loss": F.when(is_split, read.loss)})
+        .withColumn("own", F.when(~is_split, _digests(read)))
     )
+    digests = F.coalesce(F.max("own"), _digests(_joined("section"))).alias("digests")
+    conversations = sections.groupBy("conv_id").agg(*totals, digests)
+    return conversations.select("conv_id", "n_turns", "digests.*", "formatted_chars")
 
 
 def escape(text: Column) -> Column:
@@ -138,6 +135,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, f"{ESCAPE}(.)", "$1")
 
 
+def _joined(order: str) -> Column:
+    """Aggregate: the ``lines`` and the ``loss`` of all rows, each joined in ``order``."""
+    parts = F.sort_array(F.collect_list(F.struct(order, "lines", "loss")))
+    return F.struct(*(F.array_join(parts[name], "").alias(name) for name in ("lines", "loss")))
+
+
+def _digests(read: Column) -> Column:
+    return F.struct(
+        F.sha2(read.lines, 256).alias("turns_sha256"),
+        F.length(read.loss).cast("long").alias("loss_chars"),
+        F.sha2(read.loss, 256).alias("loss_sha256"),
+    )
+
+
 def _turns(conversations: DataFrame, settings: ChatSettings) -> DataFrame:
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
@@ -145,7 +156,20 @@ def _turns(conversations: DataFrame, settings: ChatSettings) -> DataFrame:
     return conversations.select("conv_id", section.alias("section"), turn.alias("turn"), role, text)
 
 
-def _with_context(turns: DataFrame, settings: ChatSettings) -> DataFrame:
+def _gathered(turns: DataFrame, settings: ChatSettings) -> DataFrame:
+    """Bring each section's turns and context together, in the one shuffle that moves texts.
+
+    A row without a role goes along to tell a section that its conversation ``is_split``.
+    """
+    sections = turns.select("conv_id", "section").distinct()
+    counted = sections.withColumn("sections", F.count("*").over(Window.partitionBy("conv_id")))
+    markers = counted.where("sections > 1").drop("sections")
+    rows = _with_context(turns, sections, settings).unionByName(markers, allowMissingColumns=True)
+    is_split = F.bool_or(F.isnull("role")).over(Window.partitionBy("conv_id", "section"))
+    return rows.withColumn("is_split", is_split).where(F.col("role").isNotNull())
+
+
+def _with_context(turns: DataFrame, sections: DataFrame, settings: ChatSettings) -> DataFrame:
     """Copy the first system turn to every later section, and the last turns of a section to the next one."""
     size, is_system = 2**settings.section_bits, F.col("role") == "system"
     is_last = (F.pmod("turn", F.lit(size)) >= size - settings.history_turns) & ~is_system
@@ -155,7 +179,7 @@ def _with_context(turns: DataFrame, settings: ChatSettings) -> DataFrame:
     first = F.min(F.struct("section", "turn", "role", "text")).alias("first")
     systems = turns.where(is_system).groupBy(F.col("conv_id").alias("system_of")).agg(first)
     is_later = F.col("conv_id").eqNullSafe(F.col("system_of")) & (F.col("section") > F.col("first.section"))
-    later = turns.select("conv_id", "section").distinct().join(systems, is_later)
+    later = sections.join(systems, is_later)
     return own.union(later.select("conv_id", "section", "first.turn", "first.role", "first.text", F.lit(True)))
 
 
@@ -169,8 +193,7 @@ def _with_openings(turns: DataFrame, settings: ChatSettings) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     formatted = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT), escape(F.col("text")), F.lit(END))
-    # Shuffling first moves each text once, and not also its formatted copy.
-    measured = turns.repartition("conv_id", "section").withColumns(
+    measured = turns.withColumns(
         {"tokens": settings.count_tokens(F.col("text")).cast("long") + TOKENS_PER_TURN, "formatted": formatted}
     )
     system_tokens = F.first(F.when(F.col("role") == "system", F.col("tokens")), ignorenulls=True).over(earlier)
@@ -204,7 +227,7 @@ def _sections(turns: DataFrame, settings: ChatSettings) -> DataFrame:
         return F.when(overflows & ~turn.is_copy, F.array_append(starts, start)).otherwise(starts)
 
     turn = F.struct("place", "role", "formatted", "tokens", "through", "chars_before", "opening", "is_copy")
-    sections = turns.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    sections = turns.groupBy("conv_id", "section", "is_split").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     none = F.array().cast("array<struct<new:int,history:int,origin:long>>")
     system = F.array_position("turns.role", "system").cast("int")
     return sections.withColumns({"starts": F.aggregate("turns", none, advance), "system": system})
