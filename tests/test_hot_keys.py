@@ -67,6 +67,8 @@ def test_imputation_scans_its_readings_once_with_broadcasts_ruled_out(spark, tmp
 
 def test_landing_writes_a_heavy_day_from_several_tasks_and_a_light_one_as_one_file(spark, feed, setting, tmp_path):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    # A day is split between the tasks that read it, so each file needs its own, however few cores there are.
+    setting("spark.sql.files.minPartitionNum", "4")
     for part in range(4):
         today = [message(raw_payload(9, serial=f"S{part}-{disk}")) for disk in range(2000)]
         feed.deliver([*today, message(raw_payload(1))])
