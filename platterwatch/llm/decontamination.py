@@ -3,12 +3,17 @@
 A window is as many consecutive words of a document as an item has. Fingerprints are searched by multi-index hashing
 (Norouzi et al., 2012): if two differ in at most ``radius`` bits, then in one of their ``blocks`` they differ in at most
 ``radius // blocks``. Whatever that finds is verified on the shingles themselves.
+
+A window starts at every word, for items of any length. Neighbouring windows travel together as a *stretch* of text.
+From one to the next a shingle enters and a shingle leaves, so fingerprints and similarities are running sums, and a
+leak costs its length and not the square of it.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.llm.corpus import texts, without_documents
@@ -17,9 +22,8 @@ from platterwatch.llm.workspace import Workspace
 from platterwatch.operators.common import spread_by
 from platterwatch.operators.lookups import broadcast_if_small, look_up
 
-# Within an item's length at most this many windows start: one at every word, for items of up to so many shingles. For
-# a longer item the nearest window is off by a fifth of a percent at most, and a leak does not cost its length squared.
-WINDOWS_PER_LENGTH = 512
+# What tells stretches apart. The windows of one have ``size`` shingles and start ``shift`` words after its ``first``.
+_STRETCH = ["doc_id", "size", "first", "content"]
 
 _BITS = 64
 
@@ -62,12 +66,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """
     with Workspace(docs.sparkSession, "leaks") as work:
         items = _items(benchmark, settings, work)
-        windows = _with_simhash(_windows(docs, items, settings, work), settings.width, work)
-        near = within_radius(spread_by(windows, "doc_id"), work.store(hamming_index(items, settings)), settings)
+        stretches = work.store(_stretches(docs, items, settings, work))
+        windows = spread_by(work.store(_fingerprints(stretches, settings.width)), *_STRETCH)
+        near = work.store(within_radius(windows, work.store(hamming_index(items, settings)), settings))
+
         originals = items.select("item", "item_id", F.col("passage").alias("item_passage"))
-        pairs = _similarities(look_up(near, originals, ["item"]), settings.width)
-        match = F.struct((-F.col("similarity")).alias("unlike"), "first_word", "distance")
-        best = pairs.groupBy("doc_id", "item_id").agg(F.min(match).alias("best"))
+        pairs = near.select(*_STRETCH, "item").distinct().join(stretches.hint("merge"), _STRETCH)
+        similarities = _similarities(look_up(pairs, originals, ["item"]), settings.width)
+        verified = near.join(similarities.hint("merge"), [*_STRETCH, "item", "shift"])
+        match = F.struct((-F.col("similarity")).alias("unlike"), F.expr("first + shift AS first_word"), "distance")
+        best = verified.groupBy("doc_id", "item_id").agg(F.min(match).alias("best"))
         leaks = best.select(
             "doc_id", "item_id", (-F.col("best.unlike")).alias("similarity"), "best.first_word", "best.distance"
         )
@@ -130,35 +138,53 @@ def _exploded_blocks(settings: LeakSettings) -> Column:
 
 
 def _shingle_rows(passages: DataFrame, width: int) -> DataFrame:
-    """A row for each ``shingle`` of each ``passage``, with its ``hash`` and ``weight``, in place of the passage.
+    """A row for each ``shingle`` of each ``passage``, with its ``start``, ``hash`` and ``weight``.
 
-    Unlike functions over arrays, sums over such rows run in generated code.
+    Of the passage only ``n_shingles`` stays. Unlike functions over arrays, sums over such rows run in generated code.
     """
     words, start = F.col("words"), F.col("start")
-    rows = passages.withColumn("words", F.split("passage", " "))
+    rows = passages.withColumn("words", F.split("passage", " ")).withColumn("n_shingles", F.size(words) - width + 1)
     rows = rows.withColumn("start", F.explode(shingle_starts(words, width)))
     rows = rows.withColumns({"shingle": passage(words, start, width), "hash": shingle_hash(words, start, width)})
-    return rows.withColumn("weight", F.length("shingle").cast("long")).drop("passage", "words", "start")
+    return rows.withColumn("weight", F.length("shingle").cast("long")).drop("passage", "words")
+
+
+def _entering_and_leaving(shingles: DataFrame) -> DataFrame:
+    """Two rows per shingle: the ``change`` in weight at the ``shift`` where it enters a window, and where it leaves."""
+    enters = F.expr("struct(greatest(start - size + 1, 0) AS shift, weight AS change)")
+    leaves = F.expr("struct(start + 1 AS shift, -weight AS change)")
+    return shingles.select("*", F.inline(F.array(enters, leaves)))
 
 
-def _with_simhash(passages: DataFrame, width: int, work: Workspace) -> DataFrame:
-    """Store each different row with the ``fingerprint`` of its ``passage``: the bits that its shingles vote for."""
-    passages = work.store(passages.withColumn("content", F.xxhash64("passage")).distinct())
+def _changes(passages: DataFrame, width: int) -> DataFrame:
+    """What changes while a window of ``size`` shingles slides over each ``passage``. Every ``shift`` has a row."""
+    return _entering_and_leaving(_shingle_rows(passages, width)).where("shift <= greatest(n_shingles - size, 0)")
+
+
+def _fingerprints(passages: DataFrame, width: int) -> DataFrame:
+    """For each ``shift`` of a window over each ``passage``, the ``fingerprint`` that its shingles vote for."""
     keys = passages.drop("passage").columns
-    bits = (f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})" for bit in range(_BITS))
-    passages = spread_by(passages, *keys)
-    fingerprints = _shingle_rows(passages, width).groupBy(*keys).agg(F.expr(" | ".join(bits)).alias("fingerprint"))
-    return work.store(passages.join(fingerprints.hint("merge"), keys))
+    so_far = Window.partitionBy(*keys).orderBy("shift")
+    votes = (F.expr(f"sum(change * (2 * getbit(hash, {bit}) - 1))").over(so_far) for bit in range(_BITS))
+    bits = (F.shiftleft((vote > 0).cast("long"), bit) for bit, vote in enumerate(votes))
+    fingerprint = reduce(lambda lower, bit: lower.bitwiseOR(bit), bits).alias("fingerprint")
+    return _changes(spread_by(passages, *keys), width).select(*keys, "shift", fingerprint).distinct()
 
 
 def _similarities(pairs: DataFrame, width: int) -> DataFrame:
-    """Replace the ``passage`` and ``item_passage`` of each pair by their exact weighted Jaccard ``similarity``."""
+    """For each ``shift`` of a window over a ``passage``, its weighted Jaccard ``similarity`` to ``item_passage``."""
     keys = pairs.drop("passage", "item_passage").columns
-    sides = pairs.select(*keys, F.posexplode(F.array("passage", "item_passage")).alias("side", "passage"))
-    weights = [F.sum(F.when(F.col("side") == side, F.col("weight")).otherwise(0)) for side in (0, 1)]
-    shingles = _shingle_rows(sides, width).groupBy(*keys, "shingle")
-    shingles = shingles.agg(F.least(*weights).alias("common"), F.greatest(*weights).alias("either"))
-    return shingles.groupBy(*keys).agg((F.sum("common") / F.sum("either")).alias("similarity"))
+    both = F.posexplode(F.array("passage", "item_passage")).alias("side", "passage")
+    steps = _changes(spread_by(pairs, *keys).select(*keys, both), width).groupBy(*keys, "shingle", "shift")
+    steps = steps.agg(F.expr("sum(change * (1 - side)) AS in_window"), F.expr("sum(change * side) AS in_item"))
+
+    of_shingle = Window.partitionBy(*keys, "shingle").orderBy("shift")
+    held, wanted = (F.sum(side).over(of_shingle) for side in ("in_window", "in_item"))
+    gain = F.least(held, wanted) - F.least(held - F.col("in_window"), wanted - F.col("in_item"))
+
+    so_far = Window.partitionBy(*keys).orderBy("shift")
+    similarity = F.sum("gain").over(so_far) / F.expr("sum(in_window + in_item - gain)").over(so_far)
+    return steps.withColumn("gain", gain).select(*keys, "shift", similarity.alias("similarity")).distinct()
 
 
 def _items(benchmark: DataFrame, settings: LeakSettings, work: Workspace) -> DataFrame:
@@ -166,7 +192,9 @@ def _items(benchmark: DataFrame, settings: LeakSettings, work: Workspace) -> Dat
     words = benchmark.select("item_id", words_of(F.col("text").cast("string")).alias("words")).dropna()
     size = F.size("words") - settings.width + 1
     items = words.select("item_id", F.array_join("words", " ").alias("passage"), size.alias("size")).where("size > 0")
-    return _with_simhash(items.withColumn("item", F.xxhash64("item_id", "passage")), settings.width, work)
+    items = items.withColumn("item", F.xxhash64("item_id", "passage")).distinct()
+    fingerprints = _fingerprints(items.drop("item_id"), settings.width).select("item", "fingerprint")
+    return work.store(items.join(fingerprints.hint("merge"), "item"))
 
 
 def _item_shingles(items: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -193,42 +221,43 @@ def _sieved(shingles: DataFrame, known: DataFrame) -> DataFrame:
     return passed.select(*shingles.columns)
 
 
-def _windows(docs: DataFrame, items: DataFrame, settings: LeakSettings, work: Workspace) -> DataFrame:
-    """The windows that could be similar to an item, as ``doc_id``, ``first_word``, ``size`` and ``passage``.
+def _stretches(docs: DataFrame, items: DataFrame, settings: LeakSettings, work: Workspace) -> DataFrame:
+    """Each different stretch whose windows could be similar to an item, with its words as a ``passage``."""
+    words, first, size = F.col("words"), F.col("first"), F.col("size")
+    split = texts(docs).select("doc_id", words_of("text").alias("words"))
+    shingles = split.withColumn("start", F.explode(shingle_starts(words, settings.width)))
+    shingles = shingles.select("doc_id", "start", shingle_hash(words, F.col("start"), settings.width).alias("shingle"))
+    known = work.store(_item_shingles(items, settings))
+    promising = work.store(_promising(look_up(work.store(_sieved(shingles, known)), known, ["shingle"]), settings))
+
+    reread = texts(docs).join(broadcast_if_small(promising), "doc_id").withColumn("words", words_of("text"))
+    stretches = reread.select("doc_id", "words", F.inline(F.arrays_zip("size", "first", "last")))
+    # Only the first window of a text may reach past its end.
+    stretches = stretches.where(F.when(first > 0, first + size - 1).otherwise(0) + settings.width <= F.size(words))
+    text = passage(words, first, F.col("last") - first + size + settings.width - 1)
+    stretches = stretches.withColumn("passage", text).withColumn("content", F.xxhash64("passage"))
+    return stretches.select(*_STRETCH, "passage").distinct()
+
+
+def _promising(hits: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Per document, lists of the ``size`` and of the ``first`` and ``last`` window of each stretch to examine.
 
     Every window of every size is considered. One is passed over only if all its shingles that occur in any item of
-    that size together weigh too little for the lightest of those items, so nothing similar is lost.
+    that size together weigh too little for the lightest such item that the document touches, so nothing similar is
+    lost. A stretch has at most ``size`` windows, so a page that lists many items is not compared whole with each.
     """
-    words, start, size = F.col("words"), F.col("start"), F.col("sizes")
-    split = texts(docs).select("doc_id", words_of("text").alias("words"))
-    shingles = split.withColumn("start", F.explode(shingle_starts(words, settings.width))).select(
-        "doc_id",
-        "start",
-        (F.size(words) - settings.width + 1).alias("n_shingles"),
-        shingle_hash(words, start, settings.width).alias("shingle"),
-    )
-    known = work.store(_item_shingles(items, settings))
-    hits = look_up(work.store(_sieved(shingles, known)), known, ["shingle"])
-    hits = hits.select("doc_id", "start", "n_shingles", "weight", F.inline(F.arrays_zip("sizes", "lightest")))
-    last_window = F.greatest(F.col("n_shingles") - size, F.lit(0))
-    stride = F.ceil(size / WINDOWS_PER_LENGTH).cast("int")
-
-    def on_grid(word: Column) -> Column:
-        return word + F.pmod(-word, stride)
-
-    covering = F.sequence(on_grid(F.greatest(start - size + 1, F.lit(0))), F.least(start, on_grid(last_window)), stride)
-    promising = (
-        hits.withColumn("first_word", F.explode(covering))
-        .groupBy("doc_id", "first_word", size.alias("size"))
-        .agg((F.sum("weight") / F.min("lightest")).alias("bound"))
+    sized = hits.select("doc_id", "start", "weight", F.inline(F.arrays_zip("sizes", "lightest")))
+    steps = _entering_and_leaving(sized.withColumnRenamed("sizes", "size")).groupBy("doc_id", "size", "shift")
+    steps = steps.agg(F.sum("change").alias("change"), F.min("lightest").alias("lightest"))
+    whole = Window.partitionBy("doc_id", "size")
+    bound = F.sum("change").over(whole.orderBy("shift")) / F.min("lightest").over(whole)
+    return (
+        steps.withColumns({"bound": bound, "until": F.lead("shift").over(whole.orderBy("shift")) - 1})
         .where(F.col("bound") >= settings.similarity)
+        .withColumn("shift", F.explode(F.sequence("shift", "until")))
+        .groupBy("doc_id", "size", F.expr("shift DIV size"))
+        .agg(F.min("shift").alias("first"), F.max("shift").alias("last"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first_word", "size")).alias("windows"))
-        .select("doc_id", "windows.first_word", "windows.size")
+        .agg(F.collect_list(F.struct("size", "first", "last")).alias("stretches"))
+        .select("doc_id", "stretches.size", "stretches.first", "stretches.last")
     )
-    reread = texts(docs).join(broadcast_if_small(work.store(promising)), "doc_id").withColumn("words", words_of("text"))
-    windows = reread.select("doc_id", "words", F.inline(F.arrays_zip("first_word", "size")))
-    # Another row with the same id may be too short for this one's windows.
-    windows = windows.where(F.col("first_word") + settings.width <= F.size(words))
-    text = passage(words, F.col("first_word"), F.col("size") + settings.width - 1)
-    return windows.select("doc_id", "first_word", "size", text.alias("passage"))

@@ -85,8 +85,20 @@ def test_very_long_items_are_found_too(spark):
     item, chant = prose(1, 3000), "la " * 50_000
     docs = documents(spark, [(1, f"{prose(2, 1001)} {item} {prose(3, 900)}"), (2, LONG_TEXT), (3, chant)])
     leaks = find_leaks(docs, benchmark(spark, [(1, item), (2, LONG_TEXT), (3, chant)]))
-    expected = [(1, 1, pytest.approx(1, abs=0.004)), (2, 2, 1.0), (3, 3, 1.0)]
-    assert rows_of(leaks, "doc_id", "item_id", "similarity") == expected
+    assert rows_of(leaks) == [(1, 1, 1.0, 1001, 0), (2, 2, 1.0, 0, 0), (3, 3, 1.0, 0, 0)]
+
+
+def test_sliding_similarities_are_exact_where_shingles_recur(spark):
+    def stammer(words: int) -> str:
+        return " ".join(rng.choices(["a", "bcd"], k=words))
+
+    rng = random.Random(5)
+    items = list(enumerate(map(stammer, (6, 30, 30, 55))))
+    rows = list(enumerate([*map(stammer, (5, 29, 30, 31, 54, 120, 400)), " ".join(item for _, item in items)]))
+    compared = [(doc_id, item_id, *best_window(text, item)) for doc_id, text in rows for item_id, item in items]
+    any_distance = LeakSettings(similarity=0.4, radius=64, blocks=32)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), any_distance)
+    assert rows_of(leaks.drop("distance")) == [match for match in compared if match[2] >= 0.4]
 
 
 def test_empty_tables_give_no_leaks_and_no_licenses(spark):
