@@ -17,7 +17,7 @@ def vault_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a vault was silent or reported under half of its usual disks."""
-    return fleet.reporting_gaps(Tables(spark, data_dir).archive())
+    return fleet.reporting_gaps(Tables(spark, data_dir).sized_archive())
 
 
 def daily_fleet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def approx_active_disks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_on_hours_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age profile of every vault over 1, 3 and 23 days."""
-    return population.hours_quartiles(Tables(spark, data_dir).archive())
+    return population.hours_quartiles(Tables(spark, data_dir).sized_archive())
 
 
 def disk_vault_history(spark: SparkSession, data_dir: str) -> DataFrame:

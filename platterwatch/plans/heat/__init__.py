@@ -19,7 +19,7 @@ def fleet_temperature_subtotals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hottest_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hottest disks of every vault in each 3-day window, as a list for inspection."""
-    return heat.hottest_disks(Tables(spark, data_dir).archive()).drop("window_days")
+    return heat.hottest_disks(Tables(spark, data_dir).sized_archive()).drop("window_days")
 
 
 def vault_temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
