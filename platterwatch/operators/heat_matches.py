@@ -3,7 +3,7 @@
 With time cut into periods of that span, a hot reading can only match failures of its own period or the next,
 which makes this an equi-join. A placeholder serial number may have very many of both, so each disk and period
 gets a grid of salts that grows with them. A failure visits one row and a hot reading one column, so a pair
-meets in exactly one cell. For an ordinary disk the grid is a single cell.
+meets in exactly one cell. For an ordinary disk the grid is a single cell, which need not be looked up.
 """
 
 from collections.abc import Iterator
@@ -34,11 +34,11 @@ def heat_matches(failures: DataFrame, hot: DataFrame, lookback: timedelta, cell_
     hot = hot.select("*", F.posexplode(F.array(period, period + micros(lookback))).alias("periods_back", "period"))
     grids = _grids(hot, failures, cell_rows)
     with cached(grids):
-        yield _pair(_failure_visits(look_up(failures, grids, _GRID), lookback), _hot_visits(look_up(hot, grids, _GRID)))
+        yield _pair(_failure_visits(_on_grid(failures, grids), lookback), _hot_visits(_on_grid(hot, grids)))
 
 
 def _grids(hot: DataFrame, failures: DataFrame, cell_rows: int) -> DataFrame:
-    """Per disk and period with failures: its grid, and the two hot readings that tell which failures match any."""
+    """Per disk and period that outgrows a cell: its grid, and two hot readings that tell which failures match any."""
     time, periods_back = F.col("event_time"), F.col("periods_back")
     return (
         hot.unionByName(failures, allowMissingColumns=True)
@@ -49,10 +49,15 @@ def _grids(hot: DataFrame, failures: DataFrame, cell_rows: int) -> DataFrame:
             F.max(F.when(periods_back == 1, time)).alias("last_hot_before"),
             F.min(F.when(periods_back == 0, time)).alias("first_hot_within"),
         )
-        .where(F.col("grid_rows") > 0)
+        .where((F.col("grid_rows") > 1) | (F.col("grid_columns") > 1))
     )
 
 
+def _on_grid(rows: DataFrame, grids: DataFrame) -> DataFrame:
+    """Add each row's grid, by default a single cell. A grid without rows has no failure for its readings to meet."""
+    return look_up(rows, grids, _GRID, "left").fillna(1, ["grid_rows", "grid_columns"]).where(F.col("grid_rows") > 0)
+
+
 def _failure_visits(failures: DataFrame, lookback: timedelta) -> DataFrame:
     time, since = F.col("event_time"), shifted("event_time", -lookback)
     return failures.select(

@@ -52,4 +52,5 @@ def failures_after_heat_job(
         return settling_writer(due.select(*_READING), since, hot, run, settle, in_order=True)
 
     Folder(spark, target).make()
-    return StreamJob(spark, "failures-after-heat", settings, writer, NO_GRACE, meaning={"hot_celsius": hot_celsius})
+    meaning = {"hot_celsius": hot_celsius}
+    return StreamJob(spark, "failures-after-heat", settings, writer, NO_GRACE, small_state=True, meaning=meaning)

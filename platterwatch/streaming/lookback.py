@@ -14,7 +14,7 @@ from platterwatch.functions.days import utc_day
 from platterwatch.operators.common import having
 from platterwatch.sources import parquet
 from platterwatch.sources.files import Folder
-from platterwatch.streaming.job import StreamSettings, each_batch
+from platterwatch.streaming.job import StreamSettings, keyed_batches
 
 
 def settling_writer(
@@ -50,7 +50,13 @@ def settling_writer(
                 for name in filed.pop(day):
                     log.remove(name)
 
+    def handle_stored(batch: DataFrame, batch_key: str) -> None:
+        # Every pass over a cached batch takes a task per state partition, which reports all its store's metrics again.
+        with log.staging() as staged:
+            batch.write.parquet(log / f"{staged}/rows")
+            handle(parquet.read_files(spark, log / f"{staged}/rows", batch.schema), batch_key)
+
     both = due.select(F.struct("*").alias("due"), utc_day(since).alias("first_day")).unionByName(
         readings.select(F.struct("*").alias("reading")), allowMissingColumns=True
     )
-    return each_batch(both, settings, handle)
+    return keyed_batches(both, settings, handle_stored)
