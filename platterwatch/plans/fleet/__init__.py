@@ -22,7 +22,7 @@ def vault_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_fleet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disks that join and leave the fleet each day, separating failures from silent removals."""
-    return fleet.daily_turnover(Tables(spark, data_dir).archive())
+    return fleet.daily_turnover(Tables(spark, data_dir).sized_archive())
 
 
 def approx_active_disks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +48,17 @@ def vault_exchange_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disk_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disks with an impossible history: several models, life after failure, or hours that run backwards."""
-    return disk_history.consistency_audit(Tables(spark, data_dir).archive())
+    return disk_history.consistency_audit(Tables(spark, data_dir).sized_archive())
 
 
 def stuck_temperature_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of a week or more in which a disk's sensor gave one and the same temperature."""
-    return disk_history.stuck_sensors(Tables(spark, data_dir).archive())
+    return disk_history.stuck_sensors(Tables(spark, data_dir).sized_archive())
 
 
 def filled_disk_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular daily temperature series for each disk, bridging gaps of up to a week."""
-    return disk_history.filled_series(Tables(spark, data_dir).archive())
+    return disk_history.filled_series(Tables(spark, data_dir).sized_archive())
 
 
 def cluster_disk_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,17 @@ from platterwatch.sources.scratch import work_folder
 
 def model_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annualised failure rate of each disk model, the usual figure for comparing drives."""
-    return reliability.model_failure_rates(Tables(spark, data_dir).archive())
+    return reliability.model_failure_rates(Tables(spark, data_dir).sized_archive())
 
 
 def vault_excess_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vault's failures against what its size and model mix predict."""
-    return reliability.vault_excess_failures(Tables(spark, data_dir).archive())
+    return reliability.vault_excess_failures(Tables(spark, data_dir).sized_archive())
 
 
 def failure_rate_by_heat_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate by temperature band and disk age, to see whether heat or wear is to blame."""
-    return reliability.rate_by_heat_and_age(Tables(spark, data_dir).archive())
+    return reliability.rate_by_heat_and_age(Tables(spark, data_dir).sized_archive())
 
 
 def warning_sign_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def predict_disk_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disk_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each disk day's health attributes are for its model."""
-    return anomalies.anomaly_scores(Tables(spark, data_dir).archive())
+    return anomalies.anomaly_scores(Tables(spark, data_dir).sized_archive())
 
 
 def disk_replacement_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,14 @@ def test_a_session_with_enough_tasks_keeps_them(spark, monkeypatch):
         fleet.power_on_hours_quartiles,
         fleet.vault_reporting_gaps,
         heat.hottest_disks,
+        fleet.stuck_temperature_sensors,
+        fleet.daily_fleet_turnover,
+        fleet.disk_consistency_audit,
+        fleet.filled_disk_series,
+        reliability.disk_anomaly_scores,
+        reliability.failure_rate_by_heat_and_age,
+        reliability.model_failure_rates,
+        reliability.vault_excess_failures,
     ],
 )
 def test_a_query_spreads_a_large_archive_over_more_tasks_and_gives_the_same_rows(spark, tmp_path, monkeypatch, query):
