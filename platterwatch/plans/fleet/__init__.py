@@ -12,7 +12,7 @@ from platterwatch.streaming import disks
 
 def vault_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily health line for every vault, with temperatures and failures side by side."""
-    return fleet.vault_daily_health(Tables(spark, data_dir).archive())
+    return fleet.vault_daily_health(Tables(spark, data_dir).sized_archive())
 
 
 def vault_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,12 @@ def vault_temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings more than three deviations from the others of their vault on that day."""
-    return outliers.temperature_outliers(Tables(spark, data_dir).archive())
+    return outliers.temperature_outliers(Tables(spark, data_dir).sized_archive())
 
 
 def clipped_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-day vault statistics that faulty sensors cannot distort."""
-    return outliers.clipped_temperature_stats(Tables(spark, data_dir).archive()).drop("window_days")
+    return outliers.clipped_temperature_stats(Tables(spark, data_dir).sized_archive()).drop("window_days")
 
 
 def vault_thermal_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def forecast_vault_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the missing temperatures, and of a held-out tenth of the known ones."""
-    return imputation.impute_and_test(Tables(spark, data_dir).archive())
+    return imputation.impute_and_test(Tables(spark, data_dir).sized_archive())
 
 
 def stream_approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

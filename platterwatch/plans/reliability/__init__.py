@@ -45,7 +45,7 @@ def model_lifetime_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How heat, age and sector errors each change the odds that a reading reports a failure."""
-    return failure_odds.failure_odds(Tables(spark, data_dir).archive())
+    return failure_odds.failure_odds(Tables(spark, data_dir).sized_archive())
 
 
 def predict_disk_failures(spark: SparkSession, data_dir: str) -> DataFrame:

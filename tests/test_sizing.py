@@ -44,6 +44,11 @@ def test_a_session_with_enough_tasks_keeps_them(spark, monkeypatch):
         reliability.failure_rate_by_heat_and_age,
         reliability.model_failure_rates,
         reliability.vault_excess_failures,
+        fleet.vault_daily_health,
+        heat.clipped_temperature_stats,
+        heat.impute_missing_temperatures,
+        heat.temperature_outliers,
+        reliability.failure_odds_model,
     ],
 )
 def test_a_query_spreads_a_large_archive_over_more_tasks_and_gives_the_same_rows(spark, tmp_path, monkeypatch, query):
