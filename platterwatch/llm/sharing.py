@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.arrays import binary_column, bytes_of, ranges, run_offsets
+from platterwatch.llm.arrays import binary_column, bytes_of, list_column, ranges, run_offsets
 from platterwatch.llm.batches import map_batches, map_shards, map_texts, slices
 from platterwatch.llm.groups import shuffle_partitions
 from platterwatch.llm.hashing import mix
@@ -33,6 +33,9 @@ _PARCEL_BYTES = 2**22
 _PARCEL = {"targets": np.int32, "homes": np.int32, "tails": np.uint32, "doc_ids": np.int64, "weights": np.int32}
 _PARCEL_SCHEMA = "shard long, " + ", ".join(f"{name} binary" for name in _PARCEL)
 
+# A key with more documents than this takes several rows.
+_IDS_PER_ROW = 1024
+
 
 def shard_count(rows: DataFrame, features: int) -> int:
     """Enough shards for about so many features."""
@@ -50,6 +53,7 @@ def shared_features(docs: DataFrame, features: Features, shards: int, work: Work
     The last two are the key's number of occurrences and smallest document. A key that one document holds very often
     may be listed too. However common a key is, its home shard gets fewer than ``CROWD`` entries from each slice of
     text. The members of a crowd wait in a shard chosen by their first document, and are joined to the totals there.
+    A key's documents stay in lists until after that join, so it handles a row per list and not one per member.
     """
     spans = [1]
     while spans[-1] * FAN_OUT < shards:
@@ -59,12 +63,13 @@ def shared_features(docs: DataFrame, features: Features, shards: int, work: Work
     for span in reversed(spans):
         gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
         parcels = map_batches(gathered, partial(_forward, span=span), _PARCEL_SCHEMA)
-    schema = "doc_id long, key long, holders long, first_holder long, waiting_in long"
+    schema = "doc_ids array<long>, key long, holders long, first_holder long, waiting_in long"
     counted = work.store(map_shards(parcels, shards, partial(_count, shards=shards), schema))
     in_crowd, answered = F.col("waiting_in").isNotNull(), F.col("holders").isNotNull()
-    totals = counted.where(in_crowd & answered).drop("doc_id").distinct()
-    members = counted.where(~answered).select("doc_id", "key", "waiting_in").join(totals, ["key", "waiting_in"])
-    return counted.where(~in_crowd).unionByName(members).drop("waiting_in")
+    totals = counted.where(in_crowd & answered).drop("doc_ids").distinct()
+    crowds = counted.where(~answered).select("doc_ids", "key", "waiting_in").join(totals, ["key", "waiting_in"])
+    listed = counted.where(~in_crowd).unionByName(crowds)
+    return listed.select(F.explode("doc_ids").alias("doc_id"), "key", "holders", "first_holder")
 
 
 def _waiting_shard(keys: np.ndarray, first_documents: np.ndarray, shards: int) -> np.ndarray:
@@ -124,16 +129,29 @@ def _count(parcels: pa.Table, shards: int) -> pa.Table:
     firsts = np.minimum.reduceat(doc_ids[counting], starts)
     shared = (firsts < np.maximum.reduceat(doc_ids[counting], starts)) | (holders > sizes)
     answered = counting[np.repeat(shared, sizes)]
-    answers = {
-        "doc_id": doc_ids[answered],
-        "key": keys[answered],
-        "holders": np.repeat(holders[shared], sizes[shared]),
-        "first_holder": np.repeat(firsts[shared], sizes[shared]),
-        "waiting_in": pa.array(_waiting_shard(keys[answered], doc_ids[answered], shards), mask=weights[answered] == 1),
-    }
+    answers = pa.table(
+        {
+            "doc_id": doc_ids[answered],
+            "key": keys[answered],
+            "holders": np.repeat(holders[shared], sizes[shared]),
+            "first_holder": np.repeat(firsts[shared], sizes[shared]),
+        }
+    )
+    is_crowd = weights[answered] > 1
+    waiting_in = _waiting_shard(keys[answered[is_crowd]], doc_ids[answered[is_crowd]], shards)
+    totals = answers.filter(is_crowd).drop_columns("doc_id").append_column("waiting_in", pa.array(waiting_in))
+    waiting = waiting[np.argsort(keys[waiting])]
     guests = {
         "doc_id": doc_ids[waiting],
         "key": keys[waiting],
         "waiting_in": np.full(len(waiting), parcels["shard"][0].as_py()),
     }
-    return pa.concat_tables([pa.table(answers), pa.table(guests)], promote_options="default")
+    parts = [_in_lists(answers.filter(~is_crowd)), totals, _in_lists(pa.table(guests))]
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _in_lists(rows: pa.Table) -> pa.Table:
+    """Merge neighbouring rows of one ``key``, which differ only in ``doc_id``, into rows that list ``doc_ids``."""
+    offsets = np.union1d(run_offsets(rows["key"].to_numpy()), np.arange(0, len(rows), _IDS_PER_ROW))
+    doc_ids = list_column(rows["doc_id"].to_numpy(), offsets)
+    return rows.drop_columns("doc_id").take(offsets[:-1]).add_column(0, "doc_ids", doc_ids)
